@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import re
 from abc import ABC, abstractmethod
 from collections import Counter
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tariffmatch.functions.numbers import is_finite_vector
 from tariffmatch.operators.search.matrices import unit_rows, unit_vectors
 from tariffmatch.operators.search.vectors import DENSE_VECTOR, Channel, Vectorizer, VectorTable
 from tariffmatch.operators.terms import term_counts
-from tariffmatch.runtime.sizing import fits_broadcast, spread
+from tariffmatch.runtime.sizing import fits_broadcast
 from tariffmatch.runtime.skew import join_skewed
 from tariffmatch.schema import require_columns, require_positive
 
@@ -33,8 +35,13 @@ Encode = Callable[[list[str]], np.ndarray]
 
 class Encoder(ABC):
     @abstractmethod
-    def add_channel(self, table: VectorTable, name: str, text: Column) -> VectorTable:
-        """Give ``table`` a channel with the unit-length embeddings of ``text``."""
+    def channel(self, rows: DataFrame, text: Column) -> Channel:
+        """The unit-length embeddings of ``text`` for ``rows``, whose key is the column ``id``."""
+
+    @property
+    @abstractmethod
+    def in_memory(self) -> ModelEncoder | None:
+        """This encoder as a model that one task can hold, or None if it is too large for that."""
 
 
 @dataclass(frozen=True)
@@ -48,33 +55,55 @@ class ModelEncoder(Encoder):
     def __post_init__(self) -> None:
         require_positive(dimensions=self.dimensions, batch_size=self.batch_size)
 
-    def add_channel(self, table: VectorTable, name: str, text: Column) -> VectorTable:
-        return table.with_channel(name, Channel(text, self._start, DENSE_VECTOR, F.lit(self.dimensions * 8)))
+    @property
+    def in_memory(self) -> ModelEncoder:
+        return self
+
+    def channel(self, rows: DataFrame, text: Column) -> Channel:
+        start = functools.partial(_start_model, self.load, self.dimensions, self.batch_size)
+        return Channel(text, start, DENSE_VECTOR, F.lit(self.dimensions * 8))
 
-    def _start(self) -> Vectorizer:
-        encode = self.load()
 
-        def embed(column: pa.Array) -> np.ndarray:
-            copies = column.dictionary_encode()
-            texts = copies.dictionary.to_pylist()
-            batches = [encode(texts[at : at + self.batch_size]) for at in range(0, len(texts), self.batch_size)]
-            vectors = np.concatenate(batches, dtype=np.float64)
-            if vectors.shape != (len(texts), self.dimensions) or not np.isfinite(vectors).all():
-                raise ValueError(f"the encoder must return {self.dimensions} finite numbers for each text")
-            return unit_rows(vectors)[copies.indices.to_numpy()]
+def _start_model(load: Callable[[], Encode], dimensions: int, batch_size: int) -> Vectorizer:
+    encode = load()
 
-        return embed
+    def embed_batch(column: pa.Array) -> np.ndarray:
+        copies = column.dictionary_encode()
+        texts = copies.dictionary.to_pylist()
+        batches = [encode(texts[at : at + batch_size]) for at in range(0, len(texts), batch_size)]
+        vectors = np.concatenate(batches, dtype=np.float64)
+        if vectors.shape != (len(texts), dimensions) or not np.isfinite(vectors).all():
+            raise ValueError(f"the encoder must return {dimensions} finite numbers for each text")
+        return unit_rows(vectors)[copies.indices.to_numpy()]
 
+    return embed_batch
 
-@dataclass(frozen=True, eq=False)
-class JoinedWordEncoder(Encoder):
-    """Sums word vectors with a join, for a table of words that is too large to broadcast."""
 
-    words: DataFrame
-    dimensions: int
+class WordVectorEncoder(Encoder):
+    """Adds up the ``weights`` of a text's words, repeats counted, from a table keyed by ``word``.
+
+    Words that the table lacks, or that have no complete finite vector, are skipped. The table is broadcast if it
+    fits the limit, and joined to the texts' words if it does not.
+    """
 
-    def add_channel(self, table: VectorTable, name: str, text: Column) -> VectorTable:
-        counts = term_counts(table.frame.select("id", text.alias("text")), WORDS).withColumnRenamed("term", "word")
+    def __init__(self, words: DataFrame, dimensions: int = DIMENSIONS, batch_size: int = BATCH_SIZE) -> None:
+        require_columns(words, ["word", "weights"])
+        require_positive(dimensions=dimensions, batch_size=batch_size)
+        self.words = words.select("word", "weights").where(is_finite_vector(F.col("weights"), dimensions))
+        self.dimensions, self.batch_size = dimensions, batch_size
+
+    @functools.cached_property
+    def in_memory(self) -> ModelEncoder | None:
+        if not fits_broadcast(self.words):
+            return None
+        shared = self.words.sparkSession.sparkContext.broadcast(self.words.toArrow().sort_by("word"))
+        load = functools.partial(_load_word_vectors, shared, self.dimensions)
+        return ModelEncoder(load, self.dimensions, self.batch_size)
+
+    def channel(self, rows: DataFrame, text: Column) -> Channel:
+        if self.in_memory is not None:
+            return self.in_memory.channel(rows, text)
+        counts = term_counts(rows.select("id", text.alias("text")), WORDS).withColumnRenamed("term", "word")
         sums = (
             join_skewed(counts, self.words, ["word"])
             .select("id", "term_count", F.posexplode("weights").alias("axis", "weight"))
@@ -83,38 +112,22 @@ class JoinedWordEncoder(Encoder):
             .groupBy("id")
             .agg(F.sort_array(F.collect_list(F.struct("axis", "total")))["total"].alias("vector"))
         )
-        summed = table.with_vectors(name, sums, DENSE_VECTOR, F.array_repeat(F.lit(0.0), self.dimensions))
-        return summed.with_channel(name, summed.channels[name]._replace(start=lambda: unit_vectors))
-
-
-def word_vector_encoder(words: DataFrame, dimensions: int = DIMENSIONS, batch_size: int = BATCH_SIZE) -> Encoder:
-    """An encoder that adds up the ``weights`` of a text's words, repeats counted, from a table keyed by ``word``.
-
-    Words that the table lacks, or that have no complete finite vector, are skipped.
-    """
-    require_columns(words, ["word", "weights"])
-    require_positive(batch_size=batch_size)
-    usable = words.select("word", "weights").where(is_finite_vector(F.col("weights"), dimensions))
-    if not fits_broadcast(usable):
-        return JoinedWordEncoder(usable, dimensions)
-    shared = words.sparkSession.sparkContext.broadcast(usable.toArrow().sort_by("word"))
+        return Channel.of_table(sums, DENSE_VECTOR, F.array_repeat(F.lit(0.0), self.dimensions), unit_vectors)
 
-    def load() -> Encode:
-        row_of = {word: row for row, word in enumerate(shared.value["word"].to_pylist())}
-        weights = shared.value["weights"].combine_chunks().flatten().to_numpy().astype(np.float64)
-        weights = weights.reshape(-1, dimensions)
-        find_words = re.compile(r"\w{2,}").findall
 
-        def add_up(text: str) -> np.ndarray:
-            counts = Counter(sorted(row_of[word] for word in find_words(text.lower()) if word in row_of))
-            return np.fromiter(counts.values(), np.float64) @ weights.take(list(counts), axis=0)
+def _load_word_vectors(table: Broadcast, dimensions: int) -> Encode:
+    row_of = {word: row for row, word in enumerate(table.value["word"].to_pylist())}
+    weights = table.value["weights"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, dimensions)
+    find_words = re.compile(r"\w{2,}").findall
 
-        return lambda texts: np.array([add_up(text) for text in texts])
+    def add_up(text: str) -> np.ndarray:
+        counts = Counter(sorted(row_of[word] for word in find_words(text.lower()) if word in row_of))
+        return np.fromiter(counts.values(), np.float64) @ weights.take(list(counts), axis=0)
 
-    return ModelEncoder(load, dimensions, batch_size)
+    return lambda texts: np.array([add_up(text) for text in texts])
 
 
 def embed(texts: DataFrame, encoder: Encoder) -> DataFrame:
     """Encode a table of ``id`` and ``text`` into one of ``id`` and ``embedding``, an array of floats."""
-    table = encoder.add_channel(VectorTable(spread(texts)), "embedding", F.col("text"))
+    table = VectorTable(texts, {"embedding": encoder.channel(texts, F.col("text"))})
     return table.to_frame().select("id", F.col("embedding").cast("array<float>"))

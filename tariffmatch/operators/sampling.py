@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tariffmatch.functions.numbers import is_finite
+from tariffmatch.functions.numbers import comparable_score, is_finite
 from tariffmatch.functions.wording import HARD_CASE_PATTERNS
 from tariffmatch.operators.reports import literal_rows
 from tariffmatch.operators.selection import Ids, drop_ids, keep_ids, tag_hard_cases
@@ -99,8 +99,8 @@ def evaluation_split(
 
     take(seeded_sample(candidates, holdout_size, seed), "holdout", F.lit("random"))
     take(challenge_sample(candidates, seed, picks), "dev", F.col("tag"))
-    hardest = hardest_queries(baseline.withColumn("run_name", F.lit("baseline")), drop_ids(candidates, picks))
-    take(hardest, "dev", F.lit("low_lexical_score"))
+    scored = baseline.withColumns({"run_name": F.lit("baseline"), "score": comparable_score(F.col("score"))})
+    take(hardest_queries(scored, drop_ids(candidates, picks)), "dev", F.lit("low_lexical_score"))
     take(seeded_sample(candidates, random_dev_size, seed + DEV_SEED_OFFSET, picks), "dev", F.lit("random"))
 
     splits = [split for split, _ in picks.values()]

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffmatch.operators.search.rankers import FittedScorer, Ranker, RankFusion, Scorer, ShardedSearch, list_values
+from tariffmatch.operators.search.rankers import FittedScorer, Ranker, RankFusion, Scorer, Search, list_values
 from tariffmatch.operators.search.tiles import Reduce, Tile, against_held_corpus, broadcast_if_small, pair_schema
-from tariffmatch.operators.search.vectors import VectorTable
+from tariffmatch.operators.search.vectors import Channel, VectorTable
 from tariffmatch.runtime.session import run_together
-from tariffmatch.runtime.sizing import spread
 from tariffmatch.runtime.skew import join_lookup
 from tariffmatch.schema import DECLARATION_TEXT_COLUMNS, TOP_K, require_columns
 
@@ -54,7 +53,7 @@ class Index:
         Documents that score zero fill the lists. ``details`` adds the component scores and ranks of a fusion.
         """
         self._check_length(top_k)
-        search, held = self._prepare(queries, ranker.scorers)
+        search, held = self._search(queries, ranker.scorers), self._held_corpus(ranker.scorers)
         if held is None:
             lists = ranker.merge(search, top_k)
         else:
@@ -69,7 +68,7 @@ class Index:
         for _, top_k in runs.values():
             self._check_length(top_k)
         scorers = tuple(dict.fromkeys(scorer for ranker, _ in runs.values() for scorer in ranker.scorers))
-        search, held = self._prepare(queries, scorers)
+        held = self._held_corpus(scorers)
         if held is None:
             rankings = (self.rank(queries, *run).withColumn("run_name", F.lit(name)) for name, run in runs.items())
             return functools.reduce(DataFrame.unionByName, rankings)
@@ -78,7 +77,7 @@ class Index:
             name: (ranker.lister(top_k), [scorers.index(scorer) for scorer in ranker.scorers])
             for name, (ranker, top_k) in runs.items()
         }
-        lister = functools.partial(_list_each_run, listers=listers)
+        search, lister = self._search(queries, scorers), functools.partial(_list_each_run, listers=listers)
         return self._named(self._in_one_pass(search, held, lister, f"{list_values()}, run_name string"), ["run_name"])
 
     def locate(self, queries: DataFrame, fusion: RankFusion, target: str) -> DataFrame:
@@ -87,7 +86,8 @@ class Index:
         The target's ranks are its true places in the whole corpus. Queries with an unknown target have no rows.
         """
         known = self._documents.select(F.col(self.doc_id).alias(target), F.col("id").alias("target"))
-        search, held = self._prepare(join_lookup(queries, known, [target]), fusion.scorers, carried=("target",))
+        search = self._search(join_lookup(queries, known, [target]), fusion.scorers, carried=("target",))
+        held = self._held_corpus(fusion.scorers)
         if held is None:
             lists = fusion.locate(search)
         else:
@@ -98,24 +98,24 @@ class Index:
         if not 1 <= top_k <= self.size:
             raise ValueError(f"top_k must be between 1 and the number of documents ({self.size}), not {top_k}")
 
-    def _prepare(
-        self, queries: DataFrame, scorers: tuple[Scorer, ...], carried: tuple[str, ...] = ()
-    ) -> tuple[ShardedSearch, Broadcast | None]:
-        require_columns(queries, [self.query_id])
+    def _corpus_vectors(self, scorers: tuple[Scorer, ...]) -> VectorTable:
         new = [scorer for scorer in dict.fromkeys(scorers) if scorer not in self._fitted]
         fits = (functools.partial(scorer.fit, self._documents, self.size) for scorer in new)
         self._fitted.update(zip(new, run_together(self.corpus.sparkSession, fits)))
+        return VectorTable(self._documents, _numbered(self._fitted[scorer].corpus_channel for scorer in scorers))
 
-        asked = VectorTable(spread(queries.withColumn("id", F.col(self.query_id))), carried=carried)
-        documents = VectorTable(spread(self._documents))
-        for number, scorer in enumerate(scorers):
-            asked = self._fitted[scorer].add_to_queries(asked, f"channel_{number}", self._query_fields)
-            documents = self._fitted[scorer].add_to_corpus(documents, f"channel_{number}")
+    def _held_corpus(self, scorers: tuple[Scorer, ...]) -> Broadcast | None:
         if scorers not in self._held:
-            self._held[scorers] = None if self._sharded else broadcast_if_small(documents)
-        return ShardedSearch(asked, documents), self._held[scorers]
+            self._held[scorers] = None if self._sharded else broadcast_if_small(self._corpus_vectors(scorers))
+        return self._held[scorers]
+
+    def _search(self, queries: DataFrame, scorers: tuple[Scorer, ...], carried: tuple[str, ...] = ()) -> Search:
+        require_columns(queries, [self.query_id])
+        corpus, asked = self._corpus_vectors(scorers), queries.withColumn("id", F.col(self.query_id))
+        channels = (self._fitted[scorer].query_channel(asked, self._query_fields) for scorer in scorers)
+        return Search(VectorTable(asked, _numbered(channels), carried), corpus)
 
-    def _in_one_pass(self, search: ShardedSearch, held: Broadcast, reduce: Reduce, values: str) -> DataFrame:
+    def _in_one_pass(self, search: Search, held: Broadcast, reduce: Reduce, values: str) -> DataFrame:
         schema = pair_schema(search.queries.frame, self._documents, values)
         return against_held_corpus(search.queries, held, reduce, schema)
 
@@ -127,6 +127,10 @@ class Index:
         return lists.select(query, rank, document.alias(self.doc_id), "score", *extras)
 
 
+def _numbered(channels: Iterable[Channel]) -> dict[str, Channel]:
+    return {f"channel_{number}": channel for number, channel in enumerate(channels)}
+
+
 def _detail_names(ranker: Ranker) -> list[str]:
     return [detail.split()[0] for detail in ranker.details]
 

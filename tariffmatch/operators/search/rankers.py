@@ -22,24 +22,25 @@ from tariffmatch.functions.numbers import comparable_score
 from tariffmatch.operators.fusion import RRF_CONSTANT, SIDES, reciprocal_rank_score
 from tariffmatch.operators.search.matrices import best_columns, comparable, places
 from tariffmatch.operators.search.tiles import Reduce, Tile, across_shards, pair_rows, pair_schema
-from tariffmatch.operators.search.vectors import VectorTable
+from tariffmatch.operators.search.vectors import Channel, VectorTable
 from tariffmatch.runtime.skew import Groups, first_rows, per_group
 from tariffmatch.runtime.workspace import materialize, store
 from tariffmatch.schema import require_positive
 
 
 @dataclass(frozen=True)
-class ShardedSearch:
-    """Queries and a corpus whose tiles each span only some of the documents."""
+class Search:
+    """Queries and a corpus with the same channels."""
 
     queries: VectorTable
     corpus: VectorTable
 
     def reduce(self, reduce: Reduce, values: str) -> DataFrame:
+        """Make one pass over the sharded corpus, in which each tile spans only some of the documents."""
         schema = pair_schema(self.queries.frame, self.corpus.frame, values)
         return across_shards(self.queries, self.corpus, reduce, schema)
 
-    def knowing(self, facts: DataFrame) -> ShardedSearch:
+    def knowing(self, facts: DataFrame) -> Search:
         """The same search, with what an earlier pass found out about each ``query_id`` at hand in its tiles."""
         return replace(self, queries=self.queries.carrying(materialize(facts.withColumnRenamed("query_id", "id"))))
 
@@ -59,15 +60,15 @@ class Ranker(ABC):
         """The function that makes the lists from a tile that spans the whole corpus."""
 
     @abstractmethod
-    def merge(self, search: ShardedSearch, top_k: int) -> DataFrame:
+    def merge(self, search: Search, top_k: int) -> DataFrame:
         """Make the lists over a sharded corpus."""
 
 
 class FittedScorer(NamedTuple):
-    """Adds a scorer's channel to either side. The score of a pair is the dot product of its two vectors."""
+    """The vectors of the corpus, and those of any queries and their text fields. A score is their dot product."""
 
-    add_to_queries: Callable[[VectorTable, str, Sequence[str]], VectorTable]
-    add_to_corpus: Callable[[VectorTable, str], VectorTable]
+    corpus_channel: Channel
+    query_channel: Callable[[DataFrame, Sequence[str]], Channel]
 
 
 class Scorer(Ranker):
@@ -84,7 +85,7 @@ class Scorer(Ranker):
     def lister(self, top_k: int) -> Reduce:
         return functools.partial(list_nearest, top_k=top_k)
 
-    def merge(self, search: ShardedSearch, top_k: int) -> DataFrame:
+    def merge(self, search: Search, top_k: int) -> DataFrame:
         partial = search.reduce(self.lister(top_k), list_values(self))
         return merge_lists(partial, top_k)
 
@@ -107,7 +108,7 @@ class WeightedBlend(Ranker):
     def lister(self, top_k: int) -> Reduce:
         return functools.partial(_list_blended, top_k=top_k, weights=(self.first_weight, self.second_weight))
 
-    def merge(self, search: ShardedSearch, top_k: int) -> DataFrame:
+    def merge(self, search: Search, top_k: int) -> DataFrame:
         leaders = search.reduce(functools.partial(_leaders, depth=1), "lexical double, semantic double, side bigint")
         peaks = leaders.groupBy("query_id").agg(F.max("lexical").alias("peak_0"), F.max("semantic").alias("peak_1"))
         partial = search.knowing(peaks).reduce(self.lister(top_k), list_values(self))
@@ -134,7 +135,7 @@ class RankFusion(Ranker):
     def lister(self, top_k: int) -> Reduce:
         return functools.partial(_list_fused, top_k=top_k, constant=self.constant)
 
-    def merge(self, search: ShardedSearch, top_k: int) -> DataFrame:
+    def merge(self, search: Search, top_k: int) -> DataFrame:
         """Find the possible winners in one pass over the corpus, and count the documents ahead of them in another.
 
         One ranking's first k documents each score over 1 / (c + k), and a document below place c + 2k - 1 in both
@@ -162,7 +163,7 @@ class RankFusion(Ranker):
         """Like :meth:`lister`, for each query's winner and its ``target`` document, however deep that lies."""
         return functools.partial(_locate_fused, constant=self.constant)
 
-    def locate(self, search: ShardedSearch) -> DataFrame:
+    def locate(self, search: Search) -> DataFrame:
         """Like :meth:`locator` over a sharded corpus. A target may be last, so here whole rankings are sorted."""
 
         def place_all(pairs: DataFrame, pools: Groups) -> DataFrame:
@@ -192,7 +193,7 @@ class TruncatedRankFusion(RankFusion):
     def lister(self, top_k: int) -> Reduce:
         return functools.partial(_list_fused, top_k=top_k, constant=self.constant, depth=max(self.depth, top_k))
 
-    def merge(self, search: ShardedSearch, top_k: int) -> DataFrame:
+    def merge(self, search: Search, top_k: int) -> DataFrame:
         depth = max(self.depth, top_k)
         ranks = {
             side: F.min(F.when(F.col("side") == number, F.col("place")).otherwise(2 * depth)).cast("long")
@@ -216,7 +217,7 @@ def merge_lists(partial: DataFrame, top_k: int, *ties: Column) -> DataFrame:
     return merged.withColumn("score", F.min("score").over(Window.partitionBy("query_id").orderBy("rank")))
 
 
-def _overall_leaders(search: ShardedSearch, depth: int) -> DataFrame:
+def _overall_leaders(search: Search, depth: int) -> DataFrame:
     """The first ``depth`` documents of both rankings of each query, with their ``place`` and both scores."""
     leaders = search.reduce(functools.partial(_leaders, depth=depth), "lexical double, semantic double, side bigint")
     own_score = F.when(F.col("side") == 0, F.col("lexical")).otherwise(F.col("semantic"))

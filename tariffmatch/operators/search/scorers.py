@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,7 @@ from tariffmatch.operators.embedding import PASSAGE_PREFIX, QUERY_PREFIX, Encode
 from tariffmatch.operators.search.counting import count_terms
 from tariffmatch.operators.search.matrices import SparseRows, unit_vectors
 from tariffmatch.operators.search.rankers import FittedScorer, Scorer
-from tariffmatch.operators.search.vectors import (
-    DENSE_VECTOR,
-    SPARSE_ENTRY_BYTES,
-    SPARSE_VECTOR,
-    Channel,
-    Vectorizer,
-    VectorTable,
-)
+from tariffmatch.operators.search.vectors import DENSE_VECTOR, SPARSE_ENTRY_BYTES, SPARSE_VECTOR, Channel, Vectorizer
 from tariffmatch.operators.terms import RAW_COUNT, TFIDF, Weighting, fit_idf, term_frequencies, term_weights, texts_of
 from tariffmatch.runtime.sizing import fits_broadcast
 from tariffmatch.runtime.workspace import materialize
@@ -42,7 +36,7 @@ class TfIdf(Scorer):
 
     def fit(self, corpus: DataFrame, corpus_size: int) -> FittedScorer:
         vocabulary = materialize(fit_idf(texts_of(corpus, "id", self.fields), self.analyzer, corpus_size))
-        return _Vocabulary(vocabulary, self.analyzer).scorer(self.fields, TFIDF, TFIDF)
+        return _Vocabulary(vocabulary, self.analyzer).scorer(corpus, self.fields, TFIDF, TFIDF)
 
 
 @dataclass(frozen=True)
@@ -68,7 +62,8 @@ class Bm25(Scorer):
         saturating = Weighting(
             lambda count, idf, length: idf * count * (k1 + 1) / (count + k1 * (1 - b + b * length / mean_length))
         )
-        return _Vocabulary(frequencies.withColumn("idf", idf), WORDS).scorer(self.fields, RAW_COUNT, saturating)
+        vocabulary = _Vocabulary(frequencies.withColumn("idf", idf), WORDS)
+        return vocabulary.scorer(corpus, self.fields, RAW_COUNT, saturating)
 
 
 @dataclass(frozen=True)
@@ -85,14 +80,11 @@ class Dense(Scorer):
             raise ValueError("semantic ranking needs an encoder")
 
     def fit(self, corpus: DataFrame, corpus_size: int) -> FittedScorer:
-        def add(table: VectorTable, name: str, fields: Sequence[str], prefix: str) -> VectorTable:
-            require_columns(table.frame, fields)
-            return self.encoder.add_channel(table, name, F.concat(F.lit(prefix), search_text(fields)))
+        def channel(prefix: str, rows: DataFrame, fields: Sequence[str]) -> Channel:
+            require_columns(rows, fields)
+            return self.encoder.channel(rows, F.concat(F.lit(prefix), search_text(fields)))
 
-        return FittedScorer(
-            lambda queries, name, fields: add(queries, name, fields, self.query_prefix),
-            lambda documents, name: add(documents, name, self.fields, self.passage_prefix),
-        )
+        return FittedScorer(channel(self.passage_prefix, corpus, self.fields), partial(channel, self.query_prefix))
 
 
 @dataclass(frozen=True)
@@ -102,16 +94,11 @@ class StoredVectors(Scorer):
     column: str = "embedding"
 
     def fit(self, corpus: DataFrame, corpus_size: int) -> FittedScorer:
-        def add(table: VectorTable, name: str, fields: Sequence[str] = ()) -> VectorTable:
-            require_columns(table.frame, [self.column])
-            return table.with_channel(name, unit_channel(F.col(self.column)))
-
-        return FittedScorer(add, add)
+        def channel(rows: DataFrame, fields: Sequence[str] = ()) -> Channel:
+            require_columns(rows, [self.column])
+            return Channel.of_column(F.col(self.column), DENSE_VECTOR, unit_vectors)
 
-
-def unit_channel(vector: Column) -> Channel:
-    """The channel of a column of vectors, each scaled to length 1."""
-    return Channel(vector, lambda: unit_vectors, DENSE_VECTOR, F.size(vector) * 8)
+        return FittedScorer(channel(corpus), channel)
 
 
 class _Vocabulary:
@@ -128,25 +115,23 @@ class _Vocabulary:
         else:
             self.table = materialize(self.table.withColumn("term_number", F.monotonically_increasing_id()))
 
-    def scorer(self, document_fields: Sequence[str], of_queries: Weighting, of_documents: Weighting) -> FittedScorer:
-        return FittedScorer(
-            lambda queries, name, fields: self._add(queries, name, fields, of_queries),
-            lambda documents, name: self._add(documents, name, document_fields, of_documents),
-        )
+    def scorer(
+        self, corpus: DataFrame, fields: Sequence[str], of_queries: Weighting, of_documents: Weighting
+    ) -> FittedScorer:
+        return FittedScorer(self._channel(of_documents, corpus, fields), partial(self._channel, of_queries))
 
-    def _add(self, table: VectorTable, name: str, fields: Sequence[str], weighting: Weighting) -> VectorTable:
-        require_columns(table.frame, fields)
-        shared, analyzer, text = self.shared, self.analyzer, join_fields(fields)
-        if shared is not None:
-            size = analyzer.max_terms(text) * SPARSE_ENTRY_BYTES
-            channel = Channel(analyzer.tokens(text), lambda: _weigher(shared, analyzer, weighting), SPARSE_VECTOR, size)
-            return table.with_channel(name, channel)
+    def _channel(self, weighting: Weighting, rows: DataFrame, fields: Sequence[str]) -> Channel:
+        require_columns(rows, fields)
+        if self.shared is not None:
+            text, start = join_fields(fields), partial(_weigher, self.shared, self.analyzer, weighting)
+            size = self.analyzer.max_terms(text) * SPARSE_ENTRY_BYTES
+            return Channel(self.analyzer.tokens(text), start, SPARSE_VECTOR, size)
 
         entries = F.sort_array(F.collect_list(F.struct("term_number", "weight")))
         vector = F.struct(entries["term_number"].alias("terms"), entries["weight"].alias("weights"))
-        weights = term_weights(texts_of(table.frame, "id", fields), analyzer, self.table, weighting)
+        weights = term_weights(texts_of(rows, "id", fields), self.analyzer, self.table, weighting)
         empty = F.struct(F.array(), F.array()).cast(SPARSE_VECTOR)
-        return table.with_vectors(name, weights.groupBy("id").agg(vector.alias("vector")), SPARSE_VECTOR, empty)
+        return Channel.of_table(weights.groupBy("id").agg(vector.alias("vector")), SPARSE_VECTOR, empty)
 
 
 def _weigher(vocabulary: Broadcast, analyzer: Analyzer, weighting: Weighting) -> Vectorizer:

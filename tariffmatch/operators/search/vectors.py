@@ -7,16 +7,17 @@ them out of shuffles and saves a round trip between the JVM and Python.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tariffmatch.operators.search.matrices import Matrix, from_arrow, slices_within, to_arrow
-from tariffmatch.runtime.sizing import MIB, Size, column_bytes, measure
-from tariffmatch.runtime.workspace import materialize
+from tariffmatch.runtime.sizing import MIB, Size, column_bytes, measure, spread
+from tariffmatch.runtime.workspace import store
 
 DENSE_VECTOR = "array<double>"
 SPARSE_VECTOR = "struct<terms: array<bigint>, weights: array<double>>"
@@ -34,12 +35,19 @@ class Channel(NamedTuple):
     start: Callable[[], Vectorizer]
     vector_type: str
     max_bytes: Column
+    joined: DataFrame | None = None
 
     @classmethod
-    def ready(cls, vector: Column, vector_type: str) -> Channel:
+    def of_column(cls, vector: Column, vector_type: str, read: Vectorizer = from_arrow) -> Channel:
         """The channel of a column that already holds vectors."""
         size = F.size(vector) * 8 if vector_type == DENSE_VECTOR else F.size(vector["terms"]) * SPARSE_ENTRY_BYTES
-        return cls(vector, lambda: from_arrow, vector_type, size)
+        return cls(vector, lambda: read, vector_type, size)
+
+    @classmethod
+    def of_table(cls, vectors: DataFrame, vector_type: str, default: Column, read: Vectorizer = from_arrow) -> Channel:
+        """The channel of a separate table of ``id`` and ``vector``. Rows that it lacks get the ``default``."""
+        stored = store(vectors)
+        return cls.of_column(F.coalesce(stored["vector"], default), vector_type, read)._replace(joined=stored)
 
 
 class Block(NamedTuple):
@@ -54,31 +62,19 @@ class VectorTable:
     """A DataFrame with an ``id`` column, the channels made from it, and columns that are carried along."""
 
     frame: DataFrame
-    channels: Mapping[str, Channel] = field(default_factory=dict)
+    channels: Mapping[str, Channel]
     carried: tuple[str, ...] = ()
 
-    def with_channel(self, name: str, channel: Channel) -> VectorTable:
-        return replace(self, channels={**self.channels, name: channel})
-
-    def with_vectors(self, name: str, vectors: DataFrame, vector_type: str, default: Column) -> VectorTable:
-        """Add a channel from a table of ``id`` and ``vector``. Rows that it lacks get the ``default``."""
-        joined = self.frame.join(vectors.withColumnRenamed("vector", name).hint("merge"), "id", "left")
-        return replace(self, frame=joined).with_channel(name, Channel.ready(F.coalesce(name, default), vector_type))
-
     def carrying(self, extras: DataFrame) -> VectorTable:
         """Carry along the columns of ``extras``, a table with one row per ``id``."""
         names = tuple(name for name in extras.columns if name != "id")
         return replace(self, frame=self.frame.join(extras, "id"), carried=self.carried + names)
 
-    def row_bytes(self) -> Column:
-        vectors = sum(channel.max_bytes.cast("long") for channel in self.channels.values())
-        return vectors + column_bytes(self.frame, ["id", *self.carried])
-
     def size(self) -> Size:
         """Count the rows and bound the size of their vectors, without making any."""
-        return measure(self.frame, self.row_bytes())
+        return measure(self._inputs(self.frame), F.col("row_bytes"))
 
-    def map_blocks(self, work: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    def map_blocks(self, work: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], schema: StructType) -> DataFrame:
         """Apply ``work`` to each partition's rows, handed over in blocks of bounded size."""
         kept = ["id", *self.carried]
         starters = {name: channel.start for name, channel in self.channels.items()}
@@ -89,9 +85,7 @@ class VectorTable:
                 vectorizers = vectorizers or {name: start() for name, start in starters.items()}
                 yield Block(batch.select(kept), {name: read(batch[name]) for name, read in vectorizers.items()})
 
-        sources = [channel.source.alias(name) for name, channel in self.channels.items()]
-        inputs = self.frame.select(*kept, *sources, self.row_bytes().alias("row_bytes"))
-        return inputs.mapInArrow(lambda batches: work(blocks(batches)), schema)
+        return self._inputs(spread(self.frame)).mapInArrow(lambda batches: work(blocks(batches)), schema)
 
     def to_frame(self) -> DataFrame:
         """The ids and carried columns, and one column of vectors per channel."""
@@ -107,8 +101,17 @@ class VectorTable:
 
     def stored(self) -> VectorTable:
         """Make all vectors once and keep them in the shared folder."""
-        channels = {name: Channel.ready(F.col(name), channel.vector_type) for name, channel in self.channels.items()}
-        return replace(self, frame=materialize(self.to_frame()), channels=channels)
+        ready = {name: Channel.of_column(F.col(name), channel.vector_type) for name, channel in self.channels.items()}
+        return replace(self, frame=store(self.to_frame()), channels=ready)
+
+    def _inputs(self, rows: DataFrame) -> DataFrame:
+        # One scorer may serve on both sides of a fusion, and its table is still joined only once.
+        for table in {id(c.joined): c.joined for c in self.channels.values() if c.joined is not None}.values():
+            rows = rows.join(table, "id", "left")
+        kept = ["id", *self.carried]
+        sources = [channel.source.alias(name) for name, channel in self.channels.items()]
+        size = column_bytes(rows, kept) + sum(channel.max_bytes.cast("long") for channel in self.channels.values())
+        return rows.select(*kept, *sources, size.alias("row_bytes"))
 
 
 def bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -132,7 +132,8 @@ def term_weights(
     if weighting.unit_length:
         length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(one_text))
         weighted = weighted.withColumn("weight", F.col("weight") / length)
-    return weighted.drop("term_count", "idf", "doc_freq")
+    further = [name for name in vocabulary.columns if name not in ("term", "doc_freq", "idf")]
+    return weighted.select("id", "term", "weight", *further)
 
 
 def shared_terms(matches: DataFrame, query_weights: DataFrame, document_weights: DataFrame) -> DataFrame:

@@ -25,24 +25,38 @@ from tariffmatch.sources.keyed_table import KeyedTable
 from tariffmatch.sources.tables import read_table, write_table
 
 RERANKED = "E7"
+# The experiments. Of two that are equally good, the earlier is preferred.
+DESCRIPTIONS = {
+    "E0": "word TF-IDF",
+    "E1": "TF-IDF of words and word pairs",
+    "E2": "character TF-IDF",
+    "E2b": "BM25",
+    "E3": "equal blend of word and character TF-IDF",
+    "E4a": "character TF-IDF with explanations",
+    "E4b": "character TF-IDF with explanations and notes",
+    "E4c": "character TF-IDF with the names of ancestors",
+    "E5": "cosine of embeddings",
+    "E6": "rank fusion of character TF-IDF and embeddings",
+    RERANKED: "the first thirty of E6, reranked by a pair model",
+}
 # The quality that a ranker must reach on the holdout before it goes into production.
 MINIMUM_QUALITY = {"hit_at_1": 0.3, "hit_at_5": 0.68, "hit_at_10": 0.8, "mrr_at_10": 0.45}
 
 
-def experiments(encoder: Encoder) -> dict[str, tuple[str, Ranker]]:
-    """Each experiment's description and ranker. Of two equally good experiments, the earlier is preferred."""
+def first_stage_rankers(encoder: Encoder) -> dict[str, Ranker]:
+    """The ranker of each experiment in ``DESCRIPTIONS``."""
     return {
-        "E0": ("word TF-IDF", ranking.WORD_TFIDF),
-        "E1": ("TF-IDF of words and word pairs", ranking.BIGRAM_TFIDF),
-        "E2": ("character TF-IDF", ranking.CHAR_TFIDF),
-        "E2b": ("BM25", Bm25()),
-        "E3": ("equal blend of word and character TF-IDF", ranking.WORD_CHAR_BLEND),
-        "E4a": ("character TF-IDF with explanations", ranking.WITH_EXPLANATION),
-        "E4b": ("character TF-IDF with explanations and notes", ranking.WITH_EXPLANATION_AND_NOTES),
-        "E4c": ("character TF-IDF with the names of ancestors", ranking.WITH_HIERARCHY),
-        "E5": ("cosine of embeddings", Dense(encoder)),
-        "E6": ("rank fusion of character TF-IDF and embeddings", ranking.hybrid(encoder)),
-        RERANKED: ("the first thirty of E6, reranked by a pair model", ranking.hybrid(encoder)),
+        "E0": ranking.WORD_TFIDF,
+        "E1": ranking.BIGRAM_TFIDF,
+        "E2": ranking.CHAR_TFIDF,
+        "E2b": Bm25(),
+        "E3": ranking.WORD_CHAR_BLEND,
+        "E4a": ranking.WITH_EXPLANATION,
+        "E4b": ranking.WITH_EXPLANATION_AND_NOTES,
+        "E4c": ranking.WITH_HIERARCHY,
+        "E5": Dense(encoder),
+        "E6": ranking.hybrid(encoder),
+        RERANKED: ranking.hybrid(encoder),
     }
 
 
@@ -59,10 +73,10 @@ def experiment_suite_job(
     All first-stage rankings come from one pass over the declarations. Returns the whole leaderboard, with the
     best experiment of each slice marked. Holdout labels are never looked at.
     """
-    known = experiments(inputs.local_encoder(spark, data_dir, encoder))
+    known = first_stage_rankers(inputs.local_encoder(spark, data_dir, encoder))
     if unknown := sorted(set(only) - set(known)):
         raise ValueError(f"unknown experiments: {unknown}")
-    rankers = {name: ranker for name, (_, ranker) in known.items() if name in only or not only}
+    rankers = {name: ranker for name, ranker in known.items() if name in only or not only}
 
     declarations, regulations = inputs.checked_inputs(spark, data_dir)
     if ranking.WITH_HIERARCHY in rankers.values():
@@ -72,8 +86,8 @@ def experiment_suite_job(
 
     labels = read_table(spark, data_dir, "label_sheet")
     scored = evaluation.slice_metrics(rankings, labels, list(rankers), ["dev", "dev_high"])
-    described = [(name, description) for name, (description, _) in known.items()]
-    rows = scored.join(literal_rows(spark, described, "run_name string, configuration string"), "run_name").select(
+    described = literal_rows(spark, list(DESCRIPTIONS.items()), "run_name string, configuration string")
+    rows = scored.join(described, "run_name").select(
         F.col("run_name").alias("experiment"), "slice_name", "configuration", *scored.columns[2:]
     )
     board = KeyedTable(spark, f"{output_folder(spark, out_dir, 'experiments')}/leaderboard", ["experiment"])

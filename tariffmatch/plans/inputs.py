@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tariffmatch.functions.labels import in_slice
 from tariffmatch.functions.numbers import has_direction
-from tariffmatch.operators.embedding import DIMENSIONS, Encoder, word_vector_encoder
+from tariffmatch.operators.embedding import DIMENSIONS, Encoder, WordVectorEncoder
 from tariffmatch.operators.input_checks import require_table
 from tariffmatch.operators.reports import Screened
 from tariffmatch.operators.terms import texts_of
@@ -46,7 +46,7 @@ def descriptions(regulations: DataFrame) -> DataFrame:
 
 def local_encoder(spark: SparkSession, data_dir: str, given: Encoder | None = None) -> Encoder:
     """The ``given`` encoder, or else the word vectors in ``encoder_words``. Having neither is an error."""
-    return given or word_vector_encoder(read_table(spark, data_dir, "encoder_words"))
+    return given or WordVectorEncoder(read_table(spark, data_dir, "encoder_words"))
 
 
 def read_slice(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffmatch.operators import clustering, code_groups, learning, reranking
-from tariffmatch.operators.embedding import Encoder, ModelEncoder
+from tariffmatch.operators.embedding import Encoder
 from tariffmatch.operators.evaluation import run_metrics
 from tariffmatch.operators.neighbours import approximate_neighbours
 from tariffmatch.operators.ranking_checks import validated
@@ -58,14 +58,14 @@ def train_reranker(
 
 
 def finetune_pair_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: ModelEncoder | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: Encoder | None = None
 ) -> DataFrame:
     """Tune the encoder's cosine on dev labels and their closest wrong regulations, and rerank with it.
 
     Writes the tuned ``axis_weights`` and their ``holdout_quality`` beside that of the production ranker.
     """
-    encoder = inputs.local_encoder(spark, data_dir, encoder)
-    if not isinstance(encoder, ModelEncoder):
+    encoder = inputs.local_encoder(spark, data_dir, encoder).in_memory
+    if encoder is None:
         raise ValueError("a pair model needs an encoder that fits in an executor's memory")
     first = shortlist(spark, data_dir, encoder)
     pairs = reranking.candidate_pairs(*first).kept
