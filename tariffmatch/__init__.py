@@ -1,8 +1,49 @@
-"""Match customs declarations to tariff regulations on Spark, and measure how good the matches are."""
+"""Match customs declarations to tariff regulations on Spark, and measure how good the matches are.
+
+The names below cover ranking, checking and scoring. Further operators are in :mod:`tariffmatch.operators`, and
+ready-made jobs in :mod:`tariffmatch.plans`.
+"""
 
 import sys
 
 from pyspark import cloudpickle
 
+from tariffmatch.functions.analyzers import CHARACTERS, CHARACTERS_IN_WORDS, WORDS, WORDS_AND_PAIRS, Analyzer
+from tariffmatch.operators.embedding import ModelEncoder, WordVectorEncoder
+from tariffmatch.operators.evaluation import score_ranking
+from tariffmatch.operators.fusion import fuse_rankings
+from tariffmatch.operators.ranking_checks import require_valid_ranking, validated
+from tariffmatch.operators.reranking import PairModel, candidate_pairs, rerank
+from tariffmatch.operators.search.index import Index
+from tariffmatch.operators.search.rankers import RankFusion, TruncatedRankFusion, WeightedBlend
+from tariffmatch.operators.search.scorers import Bm25, Dense, StoredVectors, TfIdf
+from tariffmatch.runtime.session import build_session
+
+__all__ = [
+    "CHARACTERS",
+    "CHARACTERS_IN_WORDS",
+    "WORDS",
+    "WORDS_AND_PAIRS",
+    "Analyzer",
+    "Bm25",
+    "Dense",
+    "Index",
+    "ModelEncoder",
+    "PairModel",
+    "RankFusion",
+    "StoredVectors",
+    "TfIdf",
+    "TruncatedRankFusion",
+    "WeightedBlend",
+    "WordVectorEncoder",
+    "build_session",
+    "candidate_pairs",
+    "fuse_rankings",
+    "require_valid_ranking",
+    "rerank",
+    "score_ranking",
+    "validated",
+]
+
 # The few functions that run in Python workers travel with their tasks, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

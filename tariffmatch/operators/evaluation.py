@@ -22,6 +22,7 @@ from tariffmatch.functions.wording import hard_case_tags
 from tariffmatch.operators.reports import each_of, examples, first_that_holds, grid
 from tariffmatch.runtime.sizing import distinct_names
 from tariffmatch.runtime.skew import join_lookup, join_skewed
+from tariffmatch.runtime.workspace import store
 from tariffmatch.schema import TOP_K
 
 CUTOFFS = (1, 5, 10)
@@ -88,13 +89,12 @@ def run_metrics(
 
 
 def complete_run_metrics(
-    rankings: DataFrame, labels: DataFrame, cutoffs: Iterable[int] = CUTOFFS, strict: bool = False
+    rankings: DataFrame, labels: DataFrame, runs: Sequence[str], cutoffs: Iterable[int] = CUTOFFS, strict: bool = False
 ) -> DataFrame:
     """Like :func:`run_metrics`, but a run that skips labelled declarations (``n_unranked``) is refused.
 
     A refused run has null metrics. With ``strict``, it raises ``ValueError``, and so does an empty label table.
     """
-    runs = run_names(rankings)
     scored = run_metrics(rankings, labels, runs, cutoffs)
     if repeated := examples(labels.groupBy("declaration_id").count().where("count > 1"), "declaration_id"):
         raise ValueError(f"declaration_id must be unique among the labels: {repeated}")
@@ -116,6 +116,12 @@ def complete_run_metrics(
     )
 
 
+def score_ranking(ranking: DataFrame, labels: DataFrame, cutoffs: Iterable[int] = CUTOFFS) -> DataFrame:
+    """One row with the :func:`metrics` of a single ranking, which must cover every labelled declaration."""
+    run = ranking.withColumn("run_name", F.lit("ranking"))
+    return complete_run_metrics(run, labels, ["ranking"], cutoffs, strict=True).drop("run_name", "n_unranked")
+
+
 def slice_metrics(
     rankings: DataFrame, labels: DataFrame, runs: Sequence[str], slices: Sequence[str] = SLICES
 ) -> DataFrame:
@@ -131,7 +137,7 @@ def hard_case_metrics(rankings: DataFrame, labels: DataFrame, declarations: Data
     tagged = labels.join(declarations, "declaration_id").select(
         "declaration_id", "expected_regulation_id", hard_case_tags(declaration_text()).alias("tags")
     )
-    outcomes = label_outcomes(rankings, tagged, run_names(rankings)).withColumn("tag", F.explode_outer("tags"))
+    outcomes = label_outcomes(rankings, store(tagged), run_names(rankings)).withColumn("tag", F.explode_outer("tags"))
     return metrics(outcomes.fillna({"tag": "untagged"}), ["run_name", "tag"])
 
 

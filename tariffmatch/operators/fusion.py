@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tariffmatch.functions.numbers import comparable_score, finite_or_null, share_of_peak
 from tariffmatch.operators.reports import Screened, examples, first_that_holds, stack
-from tariffmatch.runtime.skew import Groups, first_rows, join_skewed, per_group, split_groups
+from tariffmatch.runtime.skew import Groups, first_rows, join_skewed, per_group
+from tariffmatch.runtime.workspace import store
 from tariffmatch.schema import RANKING_COLUMNS, TOP_K, require_positive
 
 RRF_CONSTANT = 60
@@ -33,6 +34,8 @@ class ByReciprocalRank:
 
     constant: int = RRF_CONSTANT
 
+    details = ("lexical_rank", "semantic_rank")
+
     def __post_init__(self) -> None:
         require_positive(constant=self.constant)
 
@@ -57,6 +60,8 @@ class ByWeightedScore:
     lexical_weight: float = 0.5
     semantic_weight: float = 0.5
 
+    details = ()
+
     def score(self) -> Column:
         lexical, semantic = (share_of_peak(F.col(f"{side}_score"), F.col(f"{side}_peak")) for side in SIDES)
         return self.lexical_weight * lexical + self.semantic_weight * semantic
@@ -95,19 +100,16 @@ def _side_by_side(scores: DataFrame, *carried: Column) -> DataFrame:
     )
 
 
-def _fault() -> Column:
-    return first_that_holds(
-        {
-            "null_regulation": F.col("regulation_id").isNull(),
-            "repeated_pair": F.col("status") == "repeated",
-            "unmatched_pair": F.col("status") != "matched",
-            "score_not_finite": F.col("lexical_score").isNull() | F.col("semantic_score").isNull(),
-        }
-    )
-
-
-def _sound(pairs: DataFrame, pools: Groups) -> DataFrame:
-    return pools.annotate(pairs, faults=F.count(_fault())).where(F.col("faults") == 0)
+def _judged(pairs: DataFrame, pools: Groups) -> DataFrame:
+    """Give all pairs of an unsound declaration its first fault as ``reason``."""
+    faults = {
+        "null_regulation": F.col("regulation_id").isNull(),
+        "repeated_pair": F.col("status") == "repeated",
+        "unmatched_pair": F.col("status") != "matched",
+        "score_not_finite": F.col("lexical_score").isNull() | F.col("semantic_score").isNull(),
+    }
+    number = F.coalesce(*(F.when(holds, number) for number, holds in enumerate(faults.values())))
+    return pools.annotate(pairs, reason=F.min(number)).withColumn("reason", F.get(F.lit(list(faults)), "reason"))
 
 
 def align(scores: DataFrame, strict: bool = False) -> DataFrame:
@@ -122,23 +124,19 @@ def align(scores: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def fuse(scores: DataFrame, method: Method, top_k: int = TOP_K) -> Screened:
-    """List each sound declaration's best ``top_k`` regulations, with the values that ``method`` used.
+    """List each sound declaration's best ``top_k`` regulations, followed by the method's ``details``.
 
-    Unsound declarations are rejected, one row for each kind of fault.
+    Each unsound declaration is rejected as one row.
     """
     require_positive(top_k=top_k)
 
     def best(rows: DataFrame, pools: Groups) -> DataFrame:
-        pairs = method.prepare(_sound(_side_by_side(rows), pools), pools).withColumn("score", method.score())
-        return first_rows(pairs, DECLARATION, method.order(), top_k, "rank")
-
-    def faults(rows: DataFrame, pools: Groups) -> DataFrame:
-        return _side_by_side(rows).select(*pools.keys, _fault().alias("reason")).dropna().distinct()
+        pairs = _judged(method.prepare(_side_by_side(rows), pools), pools).withColumn("score", method.score())
+        lists = first_rows(pairs, DECLARATION, method.order(), top_k, "rank")
+        return lists.select(*RANKING_COLUMNS, *method.details, "reason")
 
-    pools = split_groups(_of_both_sides(scores), DECLARATION)
-    lists = pools.apply(best).drop("n_lexical", "n_semantic", "status", "faults")
-    details = [name for name in lists.columns if name not in RANKING_COLUMNS]
-    return Screened(lists.select(*RANKING_COLUMNS, *details), pools.apply(faults))
+    lists, unsound = Screened.by(store(per_group(_of_both_sides(scores), DECLARATION, best)), F.col("reason"))
+    return Screened(lists, unsound.where(F.col("rank") == 1).select("declaration_id", "reason"))
 
 
 def fuse_rankings(
@@ -165,7 +163,7 @@ def expected_ranks_by_method(scores: DataFrame, labels: DataFrame, methods: Mapp
     keys = {f"key_{number}": F.struct(*method.order()) for number, method in enumerate(methods.values())}
 
     def count_ahead(rows: DataFrame, pools: Groups) -> DataFrame:
-        pairs = _sound(_side_by_side(rows, is_expected), pools)
+        pairs = _judged(_side_by_side(rows, is_expected), pools).where(F.col("reason").isNull())
         for prepare in dict.fromkeys(method.prepare for method in methods.values()):
             pairs = prepare(pairs, pools)
         pairs = pairs.select("declaration_id", "is_expected", *(key.alias(name) for name, key in keys.items()))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmatch.functions.numbers import comparable_score, is_finite
-from tariffmatch.operators.embedding import PASSAGE_PREFIX, QUERY_PREFIX, ModelEncoder
+from tariffmatch.operators.embedding import PASSAGE_PREFIX, QUERY_PREFIX, Encode, ModelEncoder
 from tariffmatch.operators.fusion import SIDES
 from tariffmatch.operators.partial_sums import sum_over_rows
 from tariffmatch.operators.reports import literal_rows
@@ -118,18 +118,19 @@ def apply_reranker(compared: DataFrame, coefficients: Mapping[str, float], top_k
     return reorder(compared.withColumn("score", comparable_score(odds)), F.desc("score"), top_k).select(*RANKING_COLUMNS)
 
 
-def _load_agreement(encoder: ModelEncoder) -> ScorePairs:
+def _load_agreement(load_encoder: Callable[[], Encode]) -> ScorePairs:
     """Load a function that gives, for each pair of texts, the axis-by-axis products of their unit embeddings."""
-    encode = encoder.load()
+    encode = load_encoder()
     embed = functools.lru_cache(REMEMBERED_TEXTS)(lambda text: unit_rows(np.asarray(encode([text]), np.float64))[0])
     return lambda pairs: np.array([embed(QUERY_PREFIX + q) * embed(PASSAGE_PREFIX + d.strip()) for q, d in pairs])
 
 
 def weighted_cosine_model(encoder: ModelEncoder, axis_weights: np.ndarray) -> PairModel:
     """A pair model that weighs each axis of the embeddings. With equal weights it is the encoder's own cosine."""
+    load_encoder = encoder.load
 
     def load() -> ScorePairs:
-        agreement = _load_agreement(encoder)
+        agreement = _load_agreement(load_encoder)
         return lambda pairs: (agreement(pairs) * axis_weights).sum(axis=1)
 
     return PairModel(load, encoder.batch_size)
@@ -141,9 +142,10 @@ def tune_axis_weights(pairs: DataFrame, labels: DataFrame, encoder: ModelEncoder
     The encoder stays frozen. Its cosine is calibrated first, and each axis may then move away from that common
     weight by about ``freedom`` times its size, so few labels leave the pretrained behaviour nearly intact.
     """
+    load_encoder = encoder.load
 
     def agree(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        agreement = _load_agreement(encoder)
+        agreement = _load_agreement(load_encoder)
         for queries, documents in batches:
             products = agreement(list(zip(queries.to_pylist(), documents.to_pylist())))
             yield to_arrow(np.column_stack([np.ones(len(products)), products.sum(axis=1), products]))

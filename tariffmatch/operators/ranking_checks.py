@@ -6,6 +6,7 @@ other. Each holds k different known regulations at ranks 1 to k, with finite sco
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Mapping, Sequence
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
-from tariffmatch.operators.reports import EXAMPLE_COUNT, Screened, each_of, first_that_holds, grid, union_all
+from tariffmatch.operators.reports import EXAMPLE_COUNT, Screened, each_of, grid, union_all
 from tariffmatch.runtime.sizing import distinct_names
 from tariffmatch.runtime.skew import first_rows, join_lookup, join_skewed
 from tariffmatch.runtime.workspace import store
@@ -33,6 +34,8 @@ RULES = {
     "score_order": "a score rises as the rank increases",
 }
 
+# The cheap pass needs two columns per rank, so longer lists go straight to the exact diagnosis.
+MAX_SLOTS = 40
 # Ranks are compared within bands of 2 ** 16 and then band by band, which bounds the rows in any one window.
 RANK_BAND_BITS = 16
 
@@ -54,6 +57,42 @@ def _row_rules() -> dict[str, Column]:
     return {"missing_values": has_null | F.isnan(score), "infinite_score": F.abs(score) == math.inf}
 
 
+def _suspect_lists(
+    rankings: DataFrame, declarations: DataFrame, regulations: DataFrame, runs: Sequence[str], top_k: int
+) -> DataFrame:
+    """The lists that are missing or that one cheap pass cannot prove valid, and whether each ``is_wanted``.
+
+    The pass keeps one slot per rank. That state has a fixed size however many rows a list has, and it is combined
+    before the shuffle, so about one row per list is moved.
+    """
+    is_sound = ~F.greatest(*_row_rules().values()) & F.col("is_listed")
+    rows = join_lookup(rankings, _listed(regulations), ["regulation_id"], "left").select(
+        *LIST, "score", F.xxhash64("regulation_id").alias("mark"), F.when(is_sound, F.col("rank")).alias("slot")
+    )
+    wanted = declarations.select("declaration_id", each_of(runs).alias("run_name"), F.lit(True).alias("is_wanted"))
+
+    slots = [F.col("slot") == rank for rank in range(1, top_k + 1)] if top_k <= MAX_SLOTS else []
+    scores, marks = ([F.max(F.when(slot, F.col(name))) for slot in slots] for name in ("score", "mark"))
+    # Different hashes prove that regulations differ. Equal ones only send the list on to the exact diagnosis.
+    different = F.array_except(F.array(*marks).cast("array<bigint>"), F.array(F.lit(None).cast("bigint")))
+    is_valid = F.least(
+        F.count_if(F.col("is_wanted").isNull()) == top_k,
+        F.size(different) == top_k,
+        *(better >= worse for better, worse in itertools.pairwise(scores)),
+    )
+    return (
+        rows.unionByName(wanted, allowMissingColumns=True)
+        .groupBy(*LIST)
+        .agg(F.max("is_wanted").alias("is_wanted"), is_valid.alias("is_valid"))
+        .where(F.col("is_wanted").isNull() | ~F.col("is_valid"))
+        .drop("is_valid")
+    )
+
+
+def _listed(regulations: DataFrame) -> DataFrame:
+    return regulations.select("regulation_id", F.lit(True).alias("is_listed"))
+
+
 def _merge_rank_ranges(ranges: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge summaries of consecutive ranges of ranks into one summary per ``keys``."""
     before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -84,36 +123,44 @@ def _list_summaries(rankings: DataFrame, top_k: int) -> DataFrame:
     return _merge_rank_ranges(_merge_rank_ranges(ranks, [*LIST, "band"], "rank"), LIST, "band")
 
 
-def _findings(frame: DataFrame, offender: str, counts: Mapping[str, Column]) -> DataFrame:
+class _Diagnosis:
+    """The exact faults of the suspect lists. It takes several shuffles, but only over the rows of those lists."""
+
+    def __init__(self, rankings: DataFrame, suspects: DataFrame, regulations: DataFrame, top_k: int) -> None:
+        suspects, is_list = store(suspects), F.col("declaration_id").isNotNull()
+        rows = join_skewed(rankings, suspects, LIST, "left_semi").unionByName(rankings.where(~is_list))
+        pairs = rows.where(F.col("regulation_id").isNotNull()).groupBy(*LIST, "regulation_id").count()
+        is_unknown, is_repeated = F.col("is_listed").isNull(), is_list & (F.col("count") > 1)
+        bad_pairs = join_lookup(pairs, _listed(regulations), ["regulation_id"], "left").where(is_unknown | is_repeated)
+        self.unknown_regulations = bad_pairs.where(is_unknown).select("run_name", "regulation_id").distinct()
+
+        wrong_size = F.col("rows") != top_k
+        by_ranks = _list_summaries(rows, top_k).join(suspects, list(LIST), "full")
+        rank_rules = {
+            **{rule: F.col(rule) for rule in _row_rules()},
+            "declaration_mismatch": is_list & (F.col("rows").isNull() | F.col("is_wanted").isNull()),
+            "list_size": is_list & wrong_size,
+            "rank_sequence": is_list & (wrong_size | (F.col("ranks_in_range") != top_k)),
+            "score_order": is_list & F.col("rises"),
+        }
+        by_pairs = _findings(bad_pairs, {"unknown_regulations": is_unknown, "repeated_regulation": is_repeated})
+        self.of_lists = _findings(by_ranks, rank_rules).unionByName(by_pairs.distinct())
+
+    def violations(self) -> DataFrame:
+        """Rows of ``run_name``, ``offender``, ``rule_name`` and ``n``. An unknown regulation counts once per run."""
+        of_lists = self.of_lists.where(F.col("rule_name") != "unknown_regulations")
+        of_regulations = self.unknown_regulations.select("*", F.lit("unknown_regulations"), F.lit(1))
+        parts = (part.toDF("run_name", "offender", "rule_name", "n") for part in (of_lists, of_regulations))
+        return union_all(part.withColumn("offender", F.col("offender").cast("string")) for part in parts)
+
+
+def _findings(frame: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
     found = (F.struct(F.lit(rule).alias("rule_name"), n.cast("long").alias("n")) for rule, n in counts.items())
-    rows = frame.select("run_name", F.col(offender).cast("string").alias("offender"), F.inline(F.array(*found)))
-    return rows.where(F.col("n") > 0)
+    return frame.select(*LIST, F.inline(F.array(*found))).where(F.col("n") > 0)
 
 
-def violations(
-    rankings: DataFrame, declarations: DataFrame, regulations: DataFrame, runs: Sequence[str], top_k: int
-) -> DataFrame:
-    """Every breach of a rule: ``run_name``, the ``offender``'s id, ``rule_name`` and how much it counts (``n``)."""
-    wanted = declarations.select("declaration_id", each_of(runs).alias("run_name"), F.lit(True).alias("is_wanted"))
-    lists = _list_summaries(rankings, top_k).join(wanted, list(LIST), "full")
-    is_list, wrong_size = F.col("declaration_id").isNotNull(), F.col("rows") != top_k
-    by_list = {
-        **{rule: F.col(rule) for rule in _row_rules()},
-        "declaration_mismatch": is_list & (F.col("rows").isNull() | F.col("is_wanted").isNull()),
-        "list_size": is_list & wrong_size,
-        "rank_sequence": is_list & (wrong_size | (F.col("ranks_in_range") != top_k)),
-        "score_order": is_list & F.col("rises"),
-    }
-    named = rankings.where(F.col("regulation_id").isNotNull())
-    unknown = named.select("run_name", "regulation_id").distinct().join(regulations, "regulation_id", "left_anti")
-    repeating = named.where(is_list).groupBy(*LIST, "regulation_id").count().where("count > 1").select(*LIST).distinct()
-    return union_all(
-        [
-            _findings(lists, "declaration_id", by_list),
-            _findings(unknown, "regulation_id", {"unknown_regulations": F.lit(1)}),
-            _findings(repeating, "declaration_id", {"repeated_regulation": F.lit(1)}),
-        ]
-    )
+def _rule_number() -> Column:
+    return F.array_position(F.lit(list(RULES)), F.col("rule_name"))
 
 
 def check_rankings(
@@ -122,75 +169,38 @@ def check_rankings(
     """Count the violations of every rule in every run, and mark each run's ``first_failure``."""
     require_ranking_schema(rankings.drop("run_name"), top_k)
     runs = distinct_names(rankings, "run_name")
+    suspects = _suspect_lists(rankings, declarations, regulations, runs, top_k)
     every_rule = grid(rankings.sparkSession, run_name=runs, rule_name=RULES).withColumn("n", F.lit(0))
-    report = (
-        violations(rankings, declarations, regulations, runs, top_k)
-        .drop("offender")
-        .unionByName(every_rule)
-        .groupBy("run_name", "rule_name")
-        .agg(F.sum("n").alias("n_violations"))
-    )
-    failed_at = F.when(F.col("n_violations") > 0, F.array_position(F.lit(list(RULES)), F.col("rule_name")))
+    found = _Diagnosis(rankings, suspects, regulations, top_k).violations().drop("offender").unionByName(every_rule)
+    report = found.groupBy("run_name", "rule_name").agg(F.sum("n").alias("n_violations"))
+    failed_at = F.when(F.col("n_violations") > 0, _rule_number())
     is_first = failed_at == F.min(failed_at).over(Window.partitionBy("run_name"))
     return report.withColumn("first_failure", is_first.eqNullSafe(True))
 
 
-def judge_lists(rankings: DataFrame, declarations: DataFrame, regulations: DataFrame, top_k: int) -> DataFrame:
-    """One row per list, with the ``reason`` why it is invalid, or else null and its ``entries``.
-
-    A list with more than ``top_k`` rows is invalid whatever they hold, so only one further row is shuffled.
-    """
-    listed = regulations.select("regulation_id", F.lit(True).alias("is_listed"))
-    heads = first_rows(rankings, LIST, ["rank"], top_k + 1, "place")
-    heads = heads.withColumn("rises", F.col("score") > F.lag("score").over(Window.partitionBy(*LIST).orderBy("rank")))
-    reasons = {
-        "list_size": F.count("*") != top_k,
-        **{rule: F.bool_or(broken) for rule, broken in _row_rules().items()},
-        "unknown_regulations": F.count("is_listed") < top_k,
-        "repeated_regulation": F.size(F.array_distinct(F.collect_list("regulation_id"))) < top_k,
-        "rank_sequence": F.bool_or(F.col("rank") != F.col("place")),
-        "score_order": F.bool_or("rises"),
-    }
-    declared = declarations.select("declaration_id", F.lit(True).alias("is_declared"))
-    undeclared = F.when(F.col("is_declared").isNull(), "declaration_mismatch")
-    return (
-        join_lookup(heads, listed, ["regulation_id"], "left")
-        .groupBy(*LIST)
-        .agg(first_that_holds(reasons).alias("reason"), F.collect_list(F.struct(*RANKING_COLUMNS[1:])).alias("entries"))
-        .join(declared, "declaration_id", "left")
-        .select(*LIST, F.coalesce("reason", undeclared).alias("reason"), "entries")
-    )
-
-
 def screen_lists(rankings: DataFrame, declarations: DataFrame, regulations: DataFrame, top_k: int = TOP_K) -> Screened:
-    """Keep the rows of valid lists and reject all rows of the others."""
+    """Keep the rows of valid lists. All rows of the others are rejected, with the first rule that their list breaks."""
     require_ranking_schema(rankings.drop("run_name"), top_k)
-    lists = store(judge_lists(rankings, declarations, regulations, top_k))
-    valid = lists.where(F.col("reason").isNull()).select(*LIST, F.inline("entries"))
-    invalid = join_skewed(rankings, lists.where(F.col("reason").isNotNull()).drop("entries"), LIST)
-    in_no_list = rankings.where(F.col("declaration_id").isNull()).withColumn("reason", F.lit("missing_values"))
-    return Screened(valid, invalid.unionByName(in_no_list))
+    suspects = _suspect_lists(rankings, declarations, regulations, distinct_names(rankings, "run_name"), top_k)
+    faults = _Diagnosis(rankings, suspects, regulations, top_k).of_lists
+    invalid = store(faults.groupBy(*LIST).agg(F.min_by("rule_name", _rule_number()).alias("reason")))
+    reason = F.when(F.col("declaration_id").isNull(), "missing_values").otherwise(F.col("reason"))
+    return Screened.by(join_skewed(rankings, invalid, LIST, "left"), reason)
 
 
 def require_valid_runs(
     rankings: DataFrame, declarations: DataFrame, regulations: DataFrame, runs: Sequence[str], top_k: int = TOP_K
 ) -> None:
-    """Stop at the first rule that one of the ``runs`` breaks, and show a few offending ids.
-
-    Valid runs cost one shuffle. Only a failure pays for the full diagnosis.
-    """
+    """Stop at the first rule that one of the ``runs`` breaks, and show a few offending ids."""
     require_ranking_schema(rankings.drop("run_name"), top_k)
-    wanted = declarations.agg(F.count("*") * len(runs)).scalar()
-    lists = judge_lists(rankings, declarations, regulations, top_k)
-    if lists.agg((F.count("reason") == 0) & (F.count("*") == wanted)).first()[0]:
+    suspects = _suspect_lists(rankings, declarations, regulations, runs, top_k)
+    if not suspects.count():
         return
-    found = violations(rankings, declarations, regulations, runs, top_k)
+    found = _Diagnosis(rankings, suspects, regulations, top_k).violations()
     shown = first_rows(found, ["run_name", "rule_name"], ["offender"], EXAMPLE_COUNT, "place").sort("place").collect()
-    for run in runs:
-        for rule, message in RULES.items():
-            offenders = [row.offender for row in shown if (row.run_name, row.rule_name) == (run, rule)]
-            if offenders:
-                raise ValueError(f"{run}: {message.format(top_k=top_k)}: {offenders}")
+    for run, (rule, message) in itertools.product(runs, RULES.items()):
+        if offenders := [row.offender for row in shown if (row.run_name, row.rule_name) == (run, rule)]:
+            raise ValueError(f"{run}: {message.format(top_k=top_k)}: {offenders}")
 
 
 def require_valid_ranking(

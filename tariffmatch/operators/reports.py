@@ -63,6 +63,12 @@ class Screened(NamedTuple):
     kept: DataFrame
     rejected: DataFrame
 
+    @classmethod
+    def by(cls, frame: DataFrame, reason: Column) -> Screened:
+        """Keep the rows for which ``reason`` is null."""
+        judged, is_kept = frame.withColumn("reason", reason), F.col("reason").isNull()
+        return cls(judged.where(is_kept).drop("reason"), judged.where(~is_kept))
+
     def strict(self) -> DataFrame:
         """Return the result if nothing was rejected; otherwise raise ``ValueError``."""
         found = self.rejected.groupBy("reason").agg(F.count("*"), F.min("declaration_id")).orderBy("reason").collect()

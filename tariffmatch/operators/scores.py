@@ -17,9 +17,9 @@ from tariffmatch.schema import RANKING_COLUMNS, TOP_K, require_positive
 POOL = ("scorer", "declaration_id")
 
 
-def _fault() -> Column:
+def _screened(scores: DataFrame) -> Screened:
     null_id = F.col("declaration_id").isNull() | F.col("regulation_id").isNull()
-    return first_that_holds({"null_id": null_id, "score_not_finite": ~is_finite("score")})
+    return Screened.by(scores, first_that_holds({"null_id": null_id, "score_not_finite": ~is_finite("score")}))
 
 
 def _best_per_pair(scores: DataFrame) -> DataFrame:
@@ -36,9 +36,8 @@ def top_k(scores: DataFrame, k: int = TOP_K) -> Screened:
     def cut(rows: DataFrame, pools: Groups) -> DataFrame:
         return first_rows(_best_per_pair(rows), pools.keys, [F.desc("score"), "regulation_id"], k, "rank")
 
-    lists = per_group(scores.where(_fault().isNull()), POOL, cut)
-    rejected = scores.withColumn("reason", _fault()).where(F.col("reason").isNotNull())
-    return Screened(lists.select("scorer", *RANKING_COLUMNS), rejected)
+    usable, rejected = _screened(scores)
+    return Screened(per_group(usable, POOL, cut).select("scorer", *RANKING_COLUMNS), rejected)
 
 
 def normalize_scores(scores: DataFrame) -> DataFrame:
@@ -48,4 +47,4 @@ def normalize_scores(scores: DataFrame) -> DataFrame:
         pairs = pools.annotate(_best_per_pair(rows), peak=F.max("score"))
         return pairs.withColumn("normalized", share_of_peak(F.col("score"), F.col("peak"))).drop("peak")
 
-    return per_group(scores.where(_fault().isNull()), POOL, scale)
+    return per_group(_screened(scores).kept, POOL, scale)

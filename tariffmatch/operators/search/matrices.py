@@ -119,9 +119,13 @@ class Postings:
         rows, slots = other.row_numbers(), self.dense_slot[found]
 
         common = np.flatnonzero(shared & (slots >= 0))
-        dense = np.zeros((other.height, len(self.dense)))
-        dense[rows[common], slots[common]] = other.weights[common]
-        scores = dense @ self.dense
+        columns, held = slots[common], self.dense
+        is_used = np.bincount(columns, minlength=len(held)) > 0
+        if is_used.sum() < len(held) / 2:
+            columns, held = np.cumsum(is_used)[columns] - 1, held[is_used]
+        dense = np.zeros((other.height, len(held)))
+        dense[rows[common], columns] = other.weights[common]
+        scores = dense @ held
 
         rare = np.flatnonzero(shared & (slots < 0))
         for part in slices_within(self.lengths[found[rare]], MAX_PRODUCTS_AT_ONCE):
@@ -161,9 +165,9 @@ def places(scores: np.ndarray, depth: int | None = None, beyond: int = 0) -> np.
         order = np.sort(leading, axis=1) & ((1 << column_bits) - 1)
     else:
         order = np.argsort(-steps, axis=1, kind="stable")[:, :depth]
-    result = np.full(scores.shape, beyond)
-    np.put_along_axis(result, order, np.arange(1, depth + 1), axis=1)
-    return result
+    result = np.full(scores.size, beyond)
+    result[order + np.arange(0, scores.size, width)[:, None]] = np.arange(1, depth + 1)
+    return result.reshape(scores.shape)
 
 
 def best_columns(values: np.ndarray, k: int, ties: np.ndarray | None = None) -> np.ndarray:

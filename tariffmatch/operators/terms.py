@@ -14,6 +14,7 @@ from tariffmatch.functions.analyzers import WORDS, Analyzer
 from tariffmatch.functions.binding import evaluated_once
 from tariffmatch.functions.text import join_fields
 from tariffmatch.operators.search.counting import count_terms
+from tariffmatch.operators.search.matrices import SparseRows
 from tariffmatch.operators.search.vectors import SPARSE_ENTRY_BYTES, bounded_batches
 from tariffmatch.runtime.sizing import spread
 from tariffmatch.runtime.skew import join_lookup
@@ -45,36 +46,41 @@ def texts_of(frame: DataFrame, id_column: str, fields: Iterable[str]) -> DataFra
     return frame.select(F.col(id_column).alias("id"), join_fields(fields).alias("text"))
 
 
-def term_occurrences(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """One row of ``id`` and ``term`` for each place where a term occurs."""
-    tokens = texts.select("id", F.explode(analyzer.tokens(F.col("text"))).alias("term"))
-    if not analyzer.cuts_characters:
-        return tokens
-
-    token = F.concat(F.lit(" "), "term", F.lit(" ")) if analyzer.pads_tokens else F.col("term")
-    overlapping = f"(?s)(?=(.{{{analyzer.min_n},{SEGMENT_LENGTH + analyzer.max_n - 1}}})).{{1,{SEGMENT_LENGTH}}}"
-    is_long = F.length(token) > max(SEGMENT_LENGTH, analyzer.min_n)
-    segments = F.when(is_long, F.regexp_extract_all(token, F.lit(overlapping))).otherwise(F.array(token))
-    length, start, size = F.col("length"), F.col("start"), F.col("size")
-    last_start = F.least(F.greatest(length - analyzer.min_n + 1, F.lit(1)), F.lit(SEGMENT_LENGTH))
-    fits = start + size - 1 <= length
-    return (
-        tokens.select("id", F.explode(segments).alias("segment"))
-        .withColumn("length", F.length("segment"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn("size", F.explode(F.lit(list(analyzer.sizes))))
-        .where(fits | (size == analyzer.min_n) if analyzer.pads_tokens else fits)
-        .select("id", F.substring("segment", start, size).alias("term"))
-    )
+def word_occurrences(texts: DataFrame, analyzer: Analyzer = WORDS) -> DataFrame:
+    """One row of ``id`` and ``term`` for each place where a term of a ``word`` analyzer occurs."""
+    return texts.select("id", F.explode(analyzer.tokens(F.col("text"))).alias("term"))
 
 
-def term_counts(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Count each text's terms: ``id``, ``term``, ``term_count``.
+def _from_ngram_counts(
+    texts: DataFrame, analyzer: Analyzer, emit: Callable[[pa.Array, SparseRows, pa.Array], dict], schema: str
+) -> DataFrame:
+    """Count character n-grams batch by batch, and let ``emit(ids, counts, terms)`` make columns of the result.
 
-    The texts are partitioned by id beforehand, so the far more numerous terms are counted without a shuffle.
+    Exploding the n-grams and grouping them gives the same counts, but takes about five times as long.
     """
-    occurrences = term_occurrences(spread(texts, "id"), analyzer)
-    return occurrences.groupBy("id", "term").agg(F.count("*").alias("term_count"))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches):
+            yield pa.record_batch(emit(batch["id"], *count_terms(batch["tokens"], analyzer)))
+
+    text = F.col("text")
+    row_bytes = analyzer.max_terms(text) * SPARSE_ENTRY_BYTES
+    tokens = spread(texts).select("id", analyzer.tokens(text).alias("tokens"), row_bytes.alias("row_bytes"))
+    return tokens.mapInArrow(count, schema)
+
+
+def term_counts(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Count each text's terms: ``id``, ``term``, ``term_count``. The terms themselves are never shuffled."""
+    if not analyzer.cuts_characters:
+        occurrences = word_occurrences(spread(texts, "id"), analyzer)
+        return occurrences.groupBy("id", "term").agg(F.count("*").alias("term_count"))
+
+    def per_text(ids: pa.Array, counts: SparseRows, terms: pa.Array) -> dict:
+        owners, times = ids.take(counts.row_numbers()), counts.weights.astype(np.int64)
+        return {"id": owners, "term": terms.take(counts.terms), "term_count": times}
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    return _from_ngram_counts(texts, analyzer, per_text, f"id {id_type}, term string, term_count bigint")
 
 
 def term_frequencies(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -82,24 +88,19 @@ def term_frequencies(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
 
     Both are summed within each task first, so only partial vocabularies are shuffled.
     """
-    text = F.col("text")
-    if analyzer.cuts_characters:
 
-        def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in bounded_batches(batches):
-                counts, terms = count_terms(batch["tokens"], analyzer)
-                occurrences = np.bincount(counts.terms, counts.weights).astype(np.int64)
-                yield pa.record_batch({"term": terms, "texts": np.bincount(counts.terms), "times": occurrences})
+    def per_batch(ids: pa.Array, counts: SparseRows, terms: pa.Array) -> dict:
+        times = np.bincount(counts.terms, counts.weights).astype(np.int64)
+        return {"term": terms, "texts": np.bincount(counts.terms), "times": times}
 
-        row_bytes = analyzer.max_terms(text) * SPARSE_ENTRY_BYTES
-        tokens = spread(texts).select(analyzer.tokens(text).alias("tokens"), row_bytes.alias("row_bytes"))
-        partial = tokens.mapInArrow(tally, "term string, texts bigint, times bigint")
+    if analyzer.cuts_characters:
+        partial = _from_ngram_counts(texts, analyzer, per_batch, "term string, texts bigint, times bigint")
     else:
         # One pass lists a text's distinct terms and then all of its terms; the position tells which is which.
         is_distinct = (F.col("position") < F.col("distinct_terms")).cast("int")
         partial = (
             spread(texts)
-            .select(evaluated_once(analyzer.tokens(text)).alias("all"))
+            .select(evaluated_once(analyzer.tokens(F.col("text"))).alias("all"))
             .withColumn("distinct", F.array_distinct("all"))
             .withColumn("distinct_terms", F.size("distinct"))
             .select("distinct_terms", F.posexplode(F.concat("distinct", "all")).alias("position", "term"))
@@ -155,7 +156,7 @@ def shared_terms(matches: DataFrame, query_weights: DataFrame, document_weights:
 
 def vocabulary_gaps(queries: DataFrame, documents: DataFrame, context: DataFrame) -> DataFrame:
     """The query words that no document has, with their frequencies and whether the ``context`` texts have them."""
-    known, nearby = (term_occurrences(spread(texts), WORDS).select("term").distinct() for texts in (documents, context))
+    known, nearby = (word_occurrences(spread(texts)).select("term").distinct() for texts in (documents, context))
     return (
         term_frequencies(queries, WORDS)
         .join(known, "term", "left_anti")

@@ -5,3 +5,20 @@ that write take an ``out_dir``; without one they write to a new folder under ``s
 
 Beside each module, a ``_sql`` module states the same results as plain DuckDB SQL. The tests compare the two.
 """
+
+JOB_MODULES = (
+    "ranking",
+    "reranking",
+    "corpus",
+    "experiments",
+    "evaluation",
+    "fusion",
+    "checks",
+    "audit",
+    "text",
+    "tariff",
+    "labelling",
+    "learning",
+    "maintenance",
+    "streams",
+)

@@ -41,7 +41,8 @@ def ranking_metrics(
 ) -> DataFrame:
     """Hit@k and MRR of each run on all labels of known declarations. A run that skips any of them is refused."""
     rankings, labels, declarations = read_tables(spark, data_dir, "run_rankings", "label_sheet", "declarations")
-    return evaluation.complete_run_metrics(rankings, keep_ids(labels, declarations), cutoffs, strict)
+    declared = keep_ids(labels, declarations)
+    return evaluation.complete_run_metrics(rankings, declared, run_names(rankings), cutoffs, strict)
 
 
 def slice_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,7 +129,7 @@ def holdout_evaluation_job(
 
     Also writes each label's rank (``holdout_ranks``) and first three candidates (``holdout_candidates``).
     """
-    declarations, regulations = inputs.checked_inputs(spark, data_dir)
+    declarations, regulations = inputs.read_inputs(spark, data_dir)
     labels = inputs.read_slice(spark, data_dir, "holdout")
     # No list depends on other declarations, so the unlabelled ones need not be ranked.
     ranker = ranking.hybrid(inputs.local_encoder(spark, data_dir, encoder))

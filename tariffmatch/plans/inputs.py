@@ -29,9 +29,14 @@ def require_inputs(declarations: DataFrame, regulations: DataFrame) -> None:
     run_together(declarations.sparkSession, checks)
 
 
+def read_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The declarations and the regulations."""
+    return read_tables(spark, data_dir, "declarations", "regulations")
+
+
 def checked_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The declarations and the regulations, after :func:`require_inputs`."""
-    declarations, regulations = read_tables(spark, data_dir, "declarations", "regulations")
+    declarations, regulations = read_inputs(spark, data_dir)
     require_inputs(declarations, regulations)
     return declarations, regulations
 

@@ -15,10 +15,10 @@ from tariffmatch.operators.search.scorers import Bm25, Dense, StoredVectors, TfI
 from tariffmatch.plans import inputs
 from tariffmatch.runtime.session import run_together
 from tariffmatch.runtime.workspace import materialize, output_folder, store
-from tariffmatch.schema import RANKING_COLUMNS, TOP_K
+from tariffmatch.schema import RANKING_COLUMNS, REQUIRED_DECLARATION_COLUMNS, TOP_K
 from tariffmatch.sources.csv_files import read_ranking_csv, write_ranking_csv
 from tariffmatch.sources.records import read_declarations, read_regulations
-from tariffmatch.sources.tables import read_tables, write_table
+from tariffmatch.sources.tables import write_table
 
 WORD_TFIDF = TfIdf(WORDS)
 BIGRAM_TFIDF = TfIdf(WORDS_AND_PAIRS)
@@ -37,8 +37,13 @@ def hybrid(encoder: Encoder) -> RankFusion:
 def rank(
     declarations: DataFrame, regulations: DataFrame, ranker: Ranker, top_k: int = TOP_K, details: bool = False
 ) -> DataFrame:
-    """Rank all regulations for all declarations and return the validated lists."""
-    return validated(Index(regulations).rank(declarations, ranker, top_k, details), declarations, regulations, top_k)
+    """Check both tables while the index is being fitted, rank all declarations, and return the validated lists."""
+    steps = [
+        lambda: inputs.require_inputs(declarations, regulations),
+        lambda: Index(regulations).rank(declarations, ranker, top_k, details),
+    ]
+    _, lists = run_together(declarations.sparkSession, steps)
+    return validated(lists, declarations, regulations, top_k)
 
 
 def _publish(ranking: DataFrame, out_dir: str | None, single_file: bool = False) -> DataFrame:
@@ -60,15 +65,16 @@ def ranking_job(
     Nothing is written unless the inputs and the hybrid ranking pass their checks. Returns the rows as read back.
     """
     declarations, regulations = read_declarations(spark, data_dir), read_regulations(spark, data_dir)
-    inputs.require_inputs(declarations, regulations)
-    ranking = rank(declarations, regulations, hybrid(inputs.local_encoder(spark, data_dir, encoder)), top_k)
-    return _publish(ranking, out_dir, single_file)
+    ranker = hybrid(inputs.local_encoder(spark, data_dir, encoder))
+    # The checks read the ids again, so the JSON is parsed once into Parquet.
+    texts = store(declarations.select(*REQUIRED_DECLARATION_COLUMNS))
+    return _publish(rank(texts, regulations, ranker, top_k), out_dir, single_file)
 
 
 def rank_hybrid(spark: SparkSession, data_dir: str, encoder: Encoder | None = None, top_k: int = TOP_K) -> DataFrame:
     """The production ranking straight from the tables, without files on either side."""
     ranker = hybrid(inputs.local_encoder(spark, data_dir, encoder))
-    return rank(*inputs.checked_inputs(spark, data_dir), ranker, top_k)
+    return rank(*inputs.read_inputs(spark, data_dir), ranker, top_k)
 
 
 def rank_hybrid_approx(
@@ -76,37 +82,37 @@ def rank_hybrid_approx(
 ) -> DataFrame:
     """Nearly the production ranking, fused from only the first hundred places of its two parts."""
     ranker = TruncatedRankFusion(CHAR_TFIDF, Dense(inputs.local_encoder(spark, data_dir, encoder)))
-    return rank(*inputs.checked_inputs(spark, data_dir), ranker, top_k)
+    return rank(*inputs.read_inputs(spark, data_dir), ranker, top_k)
 
 
 def rank_tfidf_word(spark: SparkSession, data_dir: str, out_dir: str | None = None, top_k: int = TOP_K) -> DataFrame:
     """The baseline job: rank by word TF-IDF and write ``predictions.csv``. Returns the rows as read back."""
-    return _publish(rank(*inputs.checked_inputs(spark, data_dir), WORD_TFIDF, top_k), out_dir)
+    return _publish(rank(*inputs.read_inputs(spark, data_dir), WORD_TFIDF, top_k), out_dir)
 
 
 def rank_tfidf_bigram(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
     """Rank by TF-IDF over words and word pairs, which rewards fixed trade phrases."""
-    return rank(*inputs.checked_inputs(spark, data_dir), BIGRAM_TFIDF, top_k)
+    return rank(*inputs.read_inputs(spark, data_dir), BIGRAM_TFIDF, top_k)
 
 
 def rank_tfidf_char(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
     """Rank by TF-IDF over 3 to 5 characters inside words: the lexical half of the production ranker."""
-    return rank(*inputs.checked_inputs(spark, data_dir), CHAR_TFIDF, top_k)
+    return rank(*inputs.read_inputs(spark, data_dir), CHAR_TFIDF, top_k)
 
 
 def rank_bm25(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
     """Rank by Okapi BM25 over words."""
-    return rank(*inputs.checked_inputs(spark, data_dir), Bm25(), top_k)
+    return rank(*inputs.read_inputs(spark, data_dir), Bm25(), top_k)
 
 
 def rank_word_char_blend(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
     """Rank by an equal blend of word and character TF-IDF."""
-    return rank(*inputs.checked_inputs(spark, data_dir), WORD_CHAR_BLEND, top_k)
+    return rank(*inputs.read_inputs(spark, data_dir), WORD_CHAR_BLEND, top_k)
 
 
 def rank_dense(spark: SparkSession, data_dir: str, encoder: Encoder | None = None, top_k: int = TOP_K) -> DataFrame:
     """Rank by the cosine of embeddings: the semantic half of the production ranker."""
-    return rank(*inputs.checked_inputs(spark, data_dir), Dense(inputs.local_encoder(spark, data_dir, encoder)), top_k)
+    return rank(*inputs.read_inputs(spark, data_dir), Dense(inputs.local_encoder(spark, data_dir, encoder)), top_k)
 
 
 def rank_multi_field(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
@@ -153,7 +159,7 @@ def rank_stored_vectors(
 
 def explain_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each shared word adds to the score of the baseline's first choice."""
-    declarations, regulations = read_tables(spark, data_dir, "declarations", "regulations")
+    declarations, regulations = inputs.read_inputs(spark, data_dir)
     queries, documents = inputs.declaration_texts(declarations), inputs.descriptions(regulations)
     vocabulary = materialize(terms.fit_idf(documents, WORDS))
     return terms.shared_terms(

@@ -26,7 +26,7 @@ class Shortlist(NamedTuple):
 def shortlist(spark: SparkSession, data_dir: str, encoder: Encoder | None, details: bool = False) -> Shortlist:
     """The production ranker's validated first thirty, with the two tables that they come from."""
     ranker = ranking.hybrid(inputs.local_encoder(spark, data_dir, encoder))
-    tables = inputs.checked_inputs(spark, data_dir)
+    tables = inputs.read_inputs(spark, data_dir)
     return Shortlist(ranking.rank(*tables, ranker, SHORTLIST_LENGTH, details), *tables)
 
 

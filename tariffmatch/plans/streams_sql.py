@@ -1,14 +1,14 @@
-"""Reference SQL for what the streaming jobs hold once a whole table has arrived."""
+"""Reference SQL for what the jobs of :mod:`tariffmatch.plans.streams` hold once a whole table has arrived."""
 
 from tariffmatch.plans.evaluation_sql import RUNS
 from tariffmatch.plans.maintenance_sql import INGEST_DECLARATIONS, hybrid_lists_of
 from tariffmatch.plans.shared_sql import DEV_LABELS, METRICS, blank, outcomes
 
-FEED_RANKING = f"""
+STREAM_RANK_DECLARATIONS = f"""
     WITH accepted AS MATERIALIZED (SELECT * FROM ({INGEST_DECLARATIONS}) WHERE status = 'accepted')
     SELECT lists.*, line_id FROM {hybrid_lists_of("accepted")} lists JOIN accepted USING (declaration_id)"""
 
-FEED_AUDIT = f"""
+STREAM_FEED_AUDIT = f"""
     SELECT sent_at::DATE AS sent_day, count(*) AS n_lines, count(*) FILTER (status = 'blank') AS n_blank,
         count(*) FILTER (status = 'malformed') AS n_malformed, count(*) FILTER (status = 'no_id') AS n_no_id,
         count(declaration_id) FILTER ({blank("g31_1")} AND {blank("desc_extention")}) AS n_no_text,
@@ -16,4 +16,5 @@ FEED_AUDIT = f"""
     FROM ({INGEST_DECLARATIONS}) JOIN (SELECT DISTINCT line_id, sent_at FROM declaration_feed) USING (line_id)
     GROUP BY sent_day"""
 
-LIVE_METRICS = f"SELECT run_name, {METRICS} FROM {RUNS} LEFT JOIN {outcomes(DEV_LABELS)} USING (run_name) GROUP BY ALL"
+STREAM_RANKING_METRICS = f"""
+    SELECT run_name, {METRICS} FROM {RUNS} LEFT JOIN {outcomes(DEV_LABELS)} USING (run_name) GROUP BY ALL"""

@@ -100,7 +100,8 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     splits and is shuffled only if ``keys`` ask for its rows to be partitioned by those columns.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(frame)
+    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(scans.apply(number).stats().sizeInBytes())) for number in range(scans.size()))
     if size >= cores * ROW_GROUP_BYTES:
         return frame.repartition(*keys) if keys else frame
     tasks = max(1, min(cores, math.ceil(size / MIN_TASK_BYTES)))

@@ -10,7 +10,6 @@ import functools
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,11 +30,11 @@ def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -
 
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Return the keys with more rows than one task should take, ready to broadcast, or None if there are none."""
-    sizes = frame.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = sizes.where(F.col("_rows") > GROUP_ROWS.get(frame.sparkSession))
-    if hot.isEmpty():
-        return None
-    return F.broadcast(materialize(hot.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select(*keys)))
+    spark = frame.sparkSession
+    heavy = frame.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > GROUP_ROWS.get(spark))
+    heaviest = heavy.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select(*keys)
+    found = heaviest.toArrow()
+    return F.broadcast(spark.createDataFrame(found, heaviest.schema)) if len(found) else None
 
 
 def join_skewed(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -81,8 +80,9 @@ class HotGroups(Groups):
     """The same operations over at most ``MAX_HOT_KEYS`` groups, without bringing any of them into one task."""
 
     def annotate(self, frame: DataFrame, **aggregates: Column) -> DataFrame:
-        totals = frame.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-        return _join_on(frame, F.broadcast(totals), self.keys, "inner")
+        rows = materialize(frame)
+        totals = rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+        return _join_on(rows, F.broadcast(totals), self.keys, "inner")
 
     def running_total(self, frame: DataFrame, name: str, amount: Column, order: Sequence[Column]) -> DataFrame:
         # Range boundaries come from a sample, so the slices are stored before they are read twice.
@@ -105,34 +105,17 @@ class HotGroups(Groups):
         )
 
 
-GroupWork = Callable[[DataFrame, Groups], DataFrame]
+def per_group(frame: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+    """Run ``work`` over the groups of ``frame``, giving it the window operations that suit their size.
 
-
-class SplitGroups(NamedTuple):
-    """The rows of ordinary groups, partitioned by their keys, and those of hot groups, left where they were."""
-
-    keys: tuple[str, ...]
-    ordinary: DataFrame
-    hot: DataFrame | None
-
-    def apply(self, work: GroupWork) -> DataFrame:
-        """Run ``work`` over both parts, giving it the window operations that suit each."""
-        result = work(self.ordinary, Groups(self.keys))
-        return result if self.hot is None else result.unionByName(work(self.hot, HotGroups(self.keys)))
-
-
-def split_groups(frame: DataFrame, keys: Sequence[str]) -> SplitGroups:
+    Ordinary groups are partitioned by their keys beforehand, so all of the work on them shares one shuffle.
+    """
     keys = tuple(keys)
     hot = hot_keys(frame, keys)
     if hot is None:
-        return SplitGroups(keys, spread(frame, *keys), None)
-    ordinary = spread(_join_on(frame, hot, keys, "left_anti"), *keys)
-    return SplitGroups(keys, ordinary, _join_on(frame, hot, keys, "left_semi"))
-
-
-def per_group(frame: DataFrame, keys: Sequence[str], work: GroupWork) -> DataFrame:
-    """Run ``work`` over the groups of ``frame``. For ordinary groups, all of it shares a single shuffle."""
-    return split_groups(frame, keys).apply(work)
+        return work(spread(frame, *keys), Groups(keys))
+    ordinary = work(spread(_join_on(frame, hot, keys, "left_anti"), *keys), Groups(keys))
+    return ordinary.unionByName(work(_join_on(frame, hot, keys, "left_semi"), HotGroups(keys)))
 
 
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, name: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffmatch.operators.reports import Screened
+from tariffmatch.runtime.session import run_together
 from tariffmatch.runtime.workspace import exists
 
 
@@ -21,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    return run_together(spark, (functools.partial(read_table, spark, data_dir, name) for name in names))
 
 
 def write_table(frame: DataFrame, out_dir: str, name: str) -> DataFrame:

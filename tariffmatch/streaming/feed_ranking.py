@@ -31,7 +31,8 @@ class FeedRanking(StreamingJob):
 
     def write(self, batch: DataFrame) -> None:
         parsed = materialize(parse_lines(batch))
-        run_together(batch.sparkSession, [lambda: self._rank(parsed), lambda: self.quarantine.upsert(rejected_lines(parsed))])
+        broken = rejected_lines(parsed).distinct()
+        run_together(batch.sparkSession, [lambda: self._rank(parsed), lambda: self.quarantine.upsert(broken)])
 
     def _rank(self, parsed: DataFrame) -> None:
         records = materialize(current_records(parsed).select(*REQUIRED_DECLARATION_COLUMNS, *VERSION))

@@ -10,19 +10,26 @@ from pyspark.sql.streaming import StreamingQuery
 from tariffmatch.runtime.workspace import output_folder
 from tariffmatch.sources.csv_files import RANKING_SCHEMA
 from tariffmatch.sources.feed import FEED_SCHEMA
+from tariffmatch.sources.tables import require_path
 
 FILES_PER_BATCH = 1000
 
 
+def _follow(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
+    # A file stream needs a folder or a pattern. As a pattern, the path may also name a single file.
+    parent, slash, name = require_path(spark, path).rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
+
+
 def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow a folder into which Parquet files of feed lines are delivered."""
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return _follow(spark, folder, FEED_SCHEMA, files_per_batch)
 
 
 def read_ranking_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow a folder into which Parquet files of ranking rows, each with its ``run_name``, are delivered."""
-    schema = f"{RANKING_SCHEMA}, run_name string"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return _follow(spark, folder, f"{RANKING_SCHEMA}, run_name string", files_per_batch)
 
 
 class StreamingJob(ABC):
@@ -58,4 +65,9 @@ class StreamingJob(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived and return the :meth:`result`."""
         self.start(stream).awaitTermination()
-        return self.result()
+        try:
+            return self.result()
+        except FileNotFoundError:
+            # Nothing has ever arrived. An empty batch creates the tables.
+            self.write(self.transform(stream.sparkSession.createDataFrame([], stream.schema)))
+            return self.result()

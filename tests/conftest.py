@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    return build_session("local[*]", settings)
+    # A task may fail once, as it does when its executor is lost.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from tariffmatch.runtime.sizing import BLOCK_BYTES, BROADCAST_BYTES, GROUP_ROWS
 
@@ -74,3 +75,14 @@ def rows(frame, *columns) -> list[tuple]:
 
 def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def copy_tables(source, target: Path, **changes) -> str:
+    """Link the tables of ``source`` into ``target``, except that each of ``changes`` rewrites the one it names."""
+    target.mkdir(exist_ok=True)
+    for path in Path(source).glob("*.parquet"):
+        if path.stem in changes:
+            pq.write_table(changes[path.stem](pq.read_table(path)), target / path.name)
+        else:
+            (target / path.name).symlink_to(path)
+    return str(target)
