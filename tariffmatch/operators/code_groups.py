@@ -34,7 +34,8 @@ def _terms(text: Column) -> Column:
 
 def regulation_groups(regulations: DataFrame) -> DataFrame:
     """The regulations that have a full code, each with its ``group_code``."""
-    return regulations.where(is_full_code(F.col("code"))).withColumn("group_code", ancestor_code(F.col("code"), "group"))
+    code = F.col("code")
+    return regulations.where(is_full_code(code)).withColumn("group_code", ancestor_code(code, "group"))
 
 
 def label_groups(labels: DataFrame, regulations: DataFrame) -> DataFrame:

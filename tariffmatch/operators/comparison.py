@@ -95,7 +95,8 @@ def _overlap(listed: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         shared = F.when((size_a > 0) & (size_b > 0), F.col(f"both_{number}"))
         totals = F.count(shared), F.coalesce(F.sum(shared), F.lit(0)), F.count_if(shared == 0)
         reports.append(F.struct(F.lit(a), F.lit(b), *totals, F.avg(shared / (size_a + size_b - shared))))
-    return set_sizes.agg(F.array(*reports).cast(f"array<struct<{OVERLAP_SCHEMA}>>").alias("all")).select(F.inline("all"))
+    one_per_pair = F.array(*reports).cast(f"array<struct<{OVERLAP_SCHEMA}>>")
+    return set_sizes.agg(one_per_pair.alias("reports")).select(F.inline("reports"))
 
 
 def leaderboard(submissions: DataFrame, rankings: DataFrame, labels: DataFrame) -> DataFrame:

@@ -89,12 +89,13 @@ class WordVectorEncoder(Encoder):
     def __init__(self, words: DataFrame, dimensions: int = DIMENSIONS, batch_size: int = BATCH_SIZE) -> None:
         require_columns(words, ["word", "weights"])
         require_positive(dimensions=dimensions, batch_size=batch_size)
-        self.words = words.select("word", "weights").where(is_finite_vector(F.col("weights"), dimensions))
+        self.table = words.select("word", "weights")
+        self.words = self.table.where(is_finite_vector(F.col("weights"), dimensions))
         self.dimensions, self.batch_size = dimensions, batch_size
 
     @functools.cached_property
     def in_memory(self) -> ModelEncoder | None:
-        if not fits_broadcast(self.words):
+        if not fits_broadcast(self.table):
             return None
         shared = self.words.sparkSession.sparkContext.broadcast(self.words.toArrow().sort_by("word"))
         load = functools.partial(_load_word_vectors, shared, self.dimensions)

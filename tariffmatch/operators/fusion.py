@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmatch.functions.numbers import comparable_score, finite_or_null, share_of_peak
-from tariffmatch.operators.reports import Screened, examples, first_that_holds, stack
+from tariffmatch.operators.reports import Screened, examples, stack
 from tariffmatch.runtime.skew import Groups, first_rows, join_skewed, per_group
 from tariffmatch.runtime.workspace import store
 from tariffmatch.schema import RANKING_COLUMNS, TOP_K, require_positive

@@ -69,7 +69,8 @@ def _answers(labels: DataFrame) -> DataFrame:
 
 def _examples(answered_pairs: DataFrame, features: Column) -> DataFrame:
     is_expected = F.col("regulation_id") == F.col("expected_regulation_id")
-    return materialize(answered_pairs.select(features.cast("array<double>").alias("features"), is_expected.alias("label")))
+    columns = features.cast("array<double>").alias("features"), is_expected.alias("label")
+    return materialize(answered_pairs.select(*columns))
 
 
 def train_fusion_model(scores: DataFrame, labels: DataFrame) -> DataFrame:
@@ -115,7 +116,8 @@ def train_reranker(compared: DataFrame, labels: DataFrame) -> dict[str, float]:
 def apply_reranker(compared: DataFrame, coefficients: Mapping[str, float], top_k: int = TOP_K) -> DataFrame:
     """Rank the shortlist by the log-odds of a model from :func:`train_reranker`."""
     odds = sum(coefficients[name] * feature for name, feature in _reranker_features().items())
-    return reorder(compared.withColumn("score", comparable_score(odds)), F.desc("score"), top_k).select(*RANKING_COLUMNS)
+    scored = compared.withColumn("score", comparable_score(odds))
+    return reorder(scored, F.desc("score"), top_k).select(*RANKING_COLUMNS)
 
 
 def _load_agreement(load_encoder: Callable[[], Encode]) -> ScorePairs:
@@ -153,7 +155,8 @@ def tune_axis_weights(pairs: DataFrame, labels: DataFrame, encoder: ModelEncoder
     features = F.arrow_udf(agree, "array<double>")("query_text", "document_text")
     is_close = (F.col("first_rank") <= CLOSEST_RIVALS) | (F.col("regulation_id") == F.col("expected_regulation_id"))
     examples = _examples(pairs.join(_answers(labels), "declaration_id").where(is_close), features)
-    intercept, slope = fit_logistic(materialize(examples.withColumn("features", F.slice("features", 1, 2))), np.zeros(2))
+    cosine_only = materialize(examples.withColumn("features", F.slice("features", 1, 2)))
+    intercept, slope = fit_logistic(cosine_only, np.zeros(2))
 
     slope = max(slope, 1.0)
     prior = np.concatenate([[intercept, slope], np.zeros(encoder.dimensions)])

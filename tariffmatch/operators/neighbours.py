@@ -73,7 +73,8 @@ def approximate_neighbours(
     layout = visits.groupBy("cell").agg(blocks.alias("query_blocks"))
     layout = F.broadcast(materialize(layout.join(filed.groupBy("cell").agg(blocks.alias("corpus_blocks")), "cell")))
     sides = (side.join(layout, "cell") for side in (visits, filed))
-    partial = in_paired_blocks(*sides, {"embedding": unit_vectors}, functools.partial(list_nearest, top_k=top_k), schema)
+    nearest = functools.partial(list_nearest, top_k=top_k)
+    partial = in_paired_blocks(*sides, {"embedding": unit_vectors}, nearest, schema)
     return merge_lists(partial, top_k)
 
 

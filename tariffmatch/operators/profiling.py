@@ -63,8 +63,9 @@ def profile_columns(frame: DataFrame, id_column: str) -> DataFrame:
         percentage(F.count("value"), F.sum("n")).alias("unique_pct"),
     )
     earliest = first_rows(values.dropna(subset="value"), ["column_name"], ["first_record"], EXAMPLE_VALUES, "place")
+    places = range(1, EXAMPLE_VALUES + 1)
     shown = earliest.groupBy("column_name").agg(
-        *(F.max(F.when(F.col("place") == n, F.col("value"))).alias(f"example_{n}") for n in range(1, EXAMPLE_VALUES + 1))
+        *(F.max(F.when(F.col("place") == n, F.col("value"))).alias(f"example_{n}") for n in places)
     )
     types = literal_rows(frame.sparkSession, frame.dtypes, "column_name string, dtype string")
     report = types.join(counts, "column_name", "left").join(shown, "column_name", "left")

@@ -7,14 +7,13 @@ other. Each holds k different known regulations at ranks 1 to k, with finite sco
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
-from tariffmatch.operators.reports import EXAMPLE_COUNT, Screened, each_of, grid, union_all
+from tariffmatch.operators.reports import EXAMPLE_COUNT, Screened, each_of, grid
 from tariffmatch.runtime.sizing import distinct_names
 from tariffmatch.runtime.skew import first_rows, join_lookup, join_skewed
 from tariffmatch.runtime.workspace import store
@@ -33,8 +32,13 @@ RULES = {
     "rank_sequence": "a list's ranks must be exactly 1 to {top_k}",
     "score_order": "a score rises as the rank increases",
 }
+# The rules that a single row can break.
+ROW_RULES = {
+    "missing_values": " or ".join([*(f"{name} is null" for name in RANKING_COLUMNS), "isnan(score)"]),
+    "infinite_score": "abs(double(score)) = double('infinity')",
+}
 
-# The cheap pass needs two columns per rank, so longer lists go straight to the exact diagnosis.
+# The cheap pass needs two columns per rank, so it leaves longer lists to the exact diagnosis.
 MAX_SLOTS = 40
 # Ranks are compared within bands of 2 ** 16 and then band by band, which bounds the rows in any one window.
 RANK_BAND_BITS = 16
@@ -51,12 +55,6 @@ def require_ranking_schema(ranking: DataFrame, top_k: int) -> None:
         raise ValueError("score needs a numeric dtype")
 
 
-def _row_rules() -> dict[str, Column]:
-    score = F.col("score").cast("double")
-    has_null = F.greatest(*(F.col(name).isNull() for name in RANKING_COLUMNS))
-    return {"missing_values": has_null | F.isnan(score), "infinite_score": F.abs(score) == math.inf}
-
-
 def _suspect_lists(
     rankings: DataFrame, declarations: DataFrame, regulations: DataFrame, runs: Sequence[str], top_k: int
 ) -> DataFrame:
@@ -65,26 +63,25 @@ def _suspect_lists(
     The pass keeps one slot per rank. That state has a fixed size however many rows a list has, and it is combined
     before the shuffle, so about one row per list is moved.
     """
-    is_sound = ~F.greatest(*_row_rules().values()) & F.col("is_listed")
+    is_sound = ~F.expr(" or ".join(ROW_RULES.values())) & F.col("is_listed")
     rows = join_lookup(rankings, _listed(regulations), ["regulation_id"], "left").select(
         *LIST, "score", F.xxhash64("regulation_id").alias("mark"), F.when(is_sound, F.col("rank")).alias("slot")
     )
     wanted = declarations.select("declaration_id", each_of(runs).alias("run_name"), F.lit(True).alias("is_wanted"))
 
-    slots = [F.col("slot") == rank for rank in range(1, top_k + 1)] if top_k <= MAX_SLOTS else []
-    scores, marks = ([F.max(F.when(slot, F.col(name))) for slot in slots] for name in ("score", "mark"))
-    # Different hashes prove that regulations differ. Equal ones only send the list on to the exact diagnosis.
-    different = F.array_except(F.array(*marks).cast("array<bigint>"), F.array(F.lit(None).cast("bigint")))
-    is_valid = F.least(
-        F.count_if(F.col("is_wanted").isNull()) == top_k,
-        F.size(different) == top_k,
-        *(better >= worse for better, worse in itertools.pairwise(scores)),
-    )
+    slots = range(1, min(top_k, MAX_SLOTS) + 1)
+    scores, marks = ([f"max(if(slot = {slot}, {name}, null))" for slot in slots] for name in ("score", "mark"))
+    proofs = [
+        f"count_if(is_wanted is null) = {top_k}",
+        # Different hashes prove that regulations differ. Equal ones only send the list on to the exact diagnosis.
+        f"size(array_except(array({', '.join(marks)}), array(bigint(null)))) = {top_k}",
+        *(f"{better} >= {worse}" for better, worse in itertools.pairwise(scores)),
+    ]
     return (
         rows.unionByName(wanted, allowMissingColumns=True)
         .groupBy(*LIST)
-        .agg(F.max("is_wanted").alias("is_wanted"), is_valid.alias("is_valid"))
-        .where(F.col("is_wanted").isNull() | ~F.col("is_valid"))
+        .agg(F.max("is_wanted").alias("is_wanted"), F.expr(" and ".join(proofs)).alias("is_valid"))
+        .where("is_wanted is null or not is_valid")
         .drop("is_valid")
     )
 
@@ -104,7 +101,7 @@ def _merge_rank_ranges(ranges: DataFrame, keys: Sequence[str], order: str) -> Da
             F.min("lowest").alias("lowest"),
             F.max("highest").alias("highest"),
             F.bool_or("rises").alias("rises"),
-            *(F.sum(name).alias(name) for name in ("rows", "ranks_in_range", *_row_rules())),
+            *(F.sum(name).alias(name) for name in ("rows", "ranks_in_range", *ROW_RULES)),
         )
     )
 
@@ -117,46 +114,48 @@ def _list_summaries(rankings: DataFrame, top_k: int) -> DataFrame:
         F.lit(False).alias("rises"),
         F.count("*").alias("rows"),
         F.when(F.col("rank").between(1, top_k), 1).otherwise(0).alias("ranks_in_range"),
-        *(F.count_if(broken).alias(rule) for rule, broken in _row_rules().items()),
+        *(F.count_if(F.expr(broken)).alias(rule) for rule, broken in ROW_RULES.items()),
         F.shiftright("rank", RANK_BAND_BITS).alias("band"),
     )
     return _merge_rank_ranges(_merge_rank_ranges(ranks, [*LIST, "band"], "rank"), LIST, "band")
 
 
-class _Diagnosis:
-    """The exact faults of the suspect lists. It takes several shuffles, but only over the rows of those lists."""
-
-    def __init__(self, rankings: DataFrame, suspects: DataFrame, regulations: DataFrame, top_k: int) -> None:
-        suspects, is_list = store(suspects), F.col("declaration_id").isNotNull()
-        rows = join_skewed(rankings, suspects, LIST, "left_semi").unionByName(rankings.where(~is_list))
-        pairs = rows.where(F.col("regulation_id").isNotNull()).groupBy(*LIST, "regulation_id").count()
-        is_unknown, is_repeated = F.col("is_listed").isNull(), is_list & (F.col("count") > 1)
-        bad_pairs = join_lookup(pairs, _listed(regulations), ["regulation_id"], "left").where(is_unknown | is_repeated)
-        self.unknown_regulations = bad_pairs.where(is_unknown).select("run_name", "regulation_id").distinct()
-
-        wrong_size = F.col("rows") != top_k
-        by_ranks = _list_summaries(rows, top_k).join(suspects, list(LIST), "full")
-        rank_rules = {
-            **{rule: F.col(rule) for rule in _row_rules()},
-            "declaration_mismatch": is_list & (F.col("rows").isNull() | F.col("is_wanted").isNull()),
-            "list_size": is_list & wrong_size,
-            "rank_sequence": is_list & (wrong_size | (F.col("ranks_in_range") != top_k)),
-            "score_order": is_list & F.col("rises"),
-        }
-        by_pairs = _findings(bad_pairs, {"unknown_regulations": is_unknown, "repeated_regulation": is_repeated})
-        self.of_lists = _findings(by_ranks, rank_rules).unionByName(by_pairs.distinct())
-
-    def violations(self) -> DataFrame:
-        """Rows of ``run_name``, ``offender``, ``rule_name`` and ``n``. An unknown regulation counts once per run."""
-        of_lists = self.of_lists.where(F.col("rule_name") != "unknown_regulations")
-        of_regulations = self.unknown_regulations.select("*", F.lit("unknown_regulations"), F.lit(1))
-        parts = (part.toDF("run_name", "offender", "rule_name", "n") for part in (of_lists, of_regulations))
-        return union_all(part.withColumn("offender", F.col("offender").cast("string")) for part in parts)
+def _diagnose(
+    rankings: DataFrame, suspects: DataFrame, regulations: DataFrame, top_k: int, blame_unknown_on: str
+) -> DataFrame:
+    """The exact faults of the suspect lists: ``run_name``, ``rule_name``, an ``offender`` and its count ``n``.
 
+    The offender is the list's declaration; for an unknown regulation, it is the column ``blame_unknown_on``. This
+    takes several shuffles, but only over the rows of the suspects.
+    """
+    suspects, is_list = store(suspects), F.col("declaration_id").isNotNull()
+    rows = join_skewed(rankings, suspects, LIST, "left_semi").unionByName(rankings.where(~is_list))
 
-def _findings(frame: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
-    found = (F.struct(F.lit(rule).alias("rule_name"), n.cast("long").alias("n")) for rule, n in counts.items())
-    return frame.select(*LIST, F.inline(F.array(*found))).where(F.col("n") > 0)
+    def findings(frame: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+        found = (
+            F.struct(F.lit(rule), blame_unknown_on if rule == "unknown_regulations" else "declaration_id", n)
+            for rule, n in counts.items()
+        )
+        typed = (finding.cast("struct<rule_name string, offender string, n bigint>") for finding in found)
+        return frame.select("run_name", F.inline(F.array(*typed))).where("n > 0")
+
+    wrong_size = F.col("rows") != top_k
+    rank_rules = {
+        **{rule: F.col(rule) for rule in ROW_RULES},
+        "declaration_mismatch": is_list & (F.col("rows").isNull() | F.col("is_wanted").isNull()),
+        "list_size": is_list & wrong_size,
+        "rank_sequence": is_list & (wrong_size | (F.col("ranks_in_range") != top_k)),
+        "score_order": is_list & F.col("rises"),
+    }
+    lists = _list_summaries(rows, top_k).join(suspects, list(LIST), "full")
+
+    pair_rules = {
+        "unknown_regulations": F.col("is_listed").isNull(),
+        "repeated_regulation": is_list & (F.col("count") > 1),
+    }
+    pairs = rows.where(F.col("regulation_id").isNotNull()).groupBy(*LIST, "regulation_id").count()
+    pairs = join_lookup(pairs, _listed(regulations), ["regulation_id"], "left")
+    return findings(lists, rank_rules).unionByName(findings(pairs, pair_rules).distinct())
 
 
 def _rule_number() -> Column:
@@ -171,8 +170,8 @@ def check_rankings(
     runs = distinct_names(rankings, "run_name")
     suspects = _suspect_lists(rankings, declarations, regulations, runs, top_k)
     every_rule = grid(rankings.sparkSession, run_name=runs, rule_name=RULES).withColumn("n", F.lit(0))
-    found = _Diagnosis(rankings, suspects, regulations, top_k).violations().drop("offender").unionByName(every_rule)
-    report = found.groupBy("run_name", "rule_name").agg(F.sum("n").alias("n_violations"))
+    found = _diagnose(rankings, suspects, regulations, top_k, "regulation_id").drop("offender")
+    report = found.unionByName(every_rule).groupBy("run_name", "rule_name").agg(F.sum("n").alias("n_violations"))
     failed_at = F.when(F.col("n_violations") > 0, _rule_number())
     is_first = failed_at == F.min(failed_at).over(Window.partitionBy("run_name"))
     return report.withColumn("first_failure", is_first.eqNullSafe(True))
@@ -182,8 +181,9 @@ def screen_lists(rankings: DataFrame, declarations: DataFrame, regulations: Data
     """Keep the rows of valid lists. All rows of the others are rejected, with the first rule that their list breaks."""
     require_ranking_schema(rankings.drop("run_name"), top_k)
     suspects = _suspect_lists(rankings, declarations, regulations, distinct_names(rankings, "run_name"), top_k)
-    faults = _Diagnosis(rankings, suspects, regulations, top_k).of_lists
-    invalid = store(faults.groupBy(*LIST).agg(F.min_by("rule_name", _rule_number()).alias("reason")))
+    faults = _diagnose(rankings, suspects, regulations, top_k, "declaration_id")
+    by_list = faults.groupBy("run_name", F.col("offender").alias("declaration_id"))
+    invalid = store(by_list.agg(F.min_by("rule_name", _rule_number()).alias("reason")))
     reason = F.when(F.col("declaration_id").isNull(), "missing_values").otherwise(F.col("reason"))
     return Screened.by(join_skewed(rankings, invalid, LIST, "left"), reason)
 
@@ -196,7 +196,7 @@ def require_valid_runs(
     suspects = _suspect_lists(rankings, declarations, regulations, runs, top_k)
     if not suspects.count():
         return
-    found = _Diagnosis(rankings, suspects, regulations, top_k).violations()
+    found = _diagnose(rankings, suspects, regulations, top_k, "regulation_id")
     shown = first_rows(found, ["run_name", "rule_name"], ["offender"], EXAMPLE_COUNT, "place").sort("place").collect()
     for run, (rule, message) in itertools.product(runs, RULES.items()):
         if offenders := [row.offender for row in shown if (row.run_name, row.rule_name) == (run, rule)]:

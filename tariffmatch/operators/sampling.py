@@ -62,7 +62,8 @@ def challenge_sample(
 
 def hardest_queries(rankings: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each run, the candidate whose best finite score is the lowest; ties go to the smaller id."""
-    best = rankings.where(is_finite("score")).groupBy("run_name", "declaration_id").agg(F.max("score").alias("best_score"))
+    scored = rankings.where(is_finite("score"))
+    best = scored.groupBy("run_name", "declaration_id").agg(F.max("score").alias("best_score"))
     hardest = first_rows(keep_ids(best, candidates), ["run_name"], ["best_score", "declaration_id"], 1, "place")
     return hardest.select("run_name", "declaration_id", "best_score")
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -17,6 +18,8 @@ from tariffmatch.runtime.session import run_together
 from tariffmatch.runtime.skew import join_lookup
 from tariffmatch.schema import DECLARATION_TEXT_COLUMNS, TOP_K, require_columns
 
+T = TypeVar("T")
+
 
 class Index:
     """Ranks the documents of one corpus for any number of queries.
@@ -98,22 +101,37 @@ class Index:
         if not 1 <= top_k <= self.size:
             raise ValueError(f"top_k must be between 1 and the number of documents ({self.size}), not {top_k}")
 
-    def _corpus_vectors(self, scorers: tuple[Scorer, ...]) -> VectorTable:
-        new = [scorer for scorer in dict.fromkeys(scorers) if scorer not in self._fitted]
-        fits = (functools.partial(scorer.fit, self._documents, self.size) for scorer in new)
-        self._fitted.update(zip(new, run_together(self.corpus.sparkSession, fits)))
-        return VectorTable(self._documents, _numbered(self._fitted[scorer].corpus_channel for scorer in scorers))
+    def _fit(self, scorers: tuple[Scorer, ...], then: Callable[[FittedScorer], T]) -> list[T]:
+        """Fit the scorers side by side, unless they are fitted, and apply ``then`` to each."""
+
+        def fit(scorer: Scorer) -> T:
+            if scorer not in self._fitted:
+                self._fitted[scorer] = scorer.fit(self._documents, self.size)
+            return then(self._fitted[scorer])
+
+        distinct = list(dict.fromkeys(scorers))
+        results = run_together(self.corpus.sparkSession, (functools.partial(fit, scorer) for scorer in distinct))
+        return [results[distinct.index(scorer)] for scorer in scorers]
 
     def _held_corpus(self, scorers: tuple[Scorer, ...]) -> Broadcast | None:
         if scorers not in self._held:
-            self._held[scorers] = None if self._sharded else broadcast_if_small(self._corpus_vectors(scorers))
+            held = None
+            if not self._sharded and all(self._fit(scorers, lambda fitted: fitted.may_fit_broadcast())):
+                channels = (self._fitted[scorer].corpus_channel() for scorer in scorers)
+                held = broadcast_if_small(VectorTable(self._documents, _numbered(channels)))
+            self._held[scorers] = held
         return self._held[scorers]
 
     def _search(self, queries: DataFrame, scorers: tuple[Scorer, ...], carried: tuple[str, ...] = ()) -> Search:
         require_columns(queries, [self.query_id])
-        corpus, asked = self._corpus_vectors(scorers), queries.withColumn("id", F.col(self.query_id))
-        channels = (self._fitted[scorer].query_channel(asked, self._query_fields) for scorer in scorers)
-        return Search(VectorTable(asked, _numbered(channels), carried), corpus)
+        asked, is_held = queries.withColumn("id", F.col(self.query_id)), self._held_corpus(scorers) is not None
+
+        def both_channels(fitted: FittedScorer) -> tuple[Channel, Channel]:
+            fitted = fitted if is_held else fitted.narrowed(asked, self._query_fields)
+            return fitted.query_channel(asked, self._query_fields), fitted.corpus_channel()
+
+        of_queries, of_corpus = map(_numbered, zip(*self._fit(scorers, both_channels)))
+        return Search(VectorTable(asked, of_queries, carried), VectorTable(self._documents, of_corpus))
 
     def _in_one_pass(self, search: Search, held: Broadcast, reduce: Reduce, values: str) -> DataFrame:
         schema = pair_schema(search.queries.frame, self._documents, values)

@@ -33,11 +33,6 @@ class SparseRows(NamedTuple):
     def row_numbers(self) -> np.ndarray:
         return np.repeat(np.arange(self.height), np.diff(self.offsets))
 
-    def row_totals(self, values: np.ndarray) -> np.ndarray:
-        """For each entry, the sum of ``values`` over the entries of its row."""
-        rows = self.row_numbers()
-        return np.bincount(rows, values)[rows]
-
 
 Matrix = SparseRows | np.ndarray
 

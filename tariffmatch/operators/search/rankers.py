@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import functools
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -64,11 +64,22 @@ class Ranker(ABC):
         """Make the lists over a sharded corpus."""
 
 
-class FittedScorer(NamedTuple):
-    """The vectors of the corpus, and those of any queries and their text fields. A score is their dot product."""
+class FittedScorer(ABC):
+    """Makes the vectors of a corpus and of queries. The score of a pair is the dot product of its two vectors."""
 
-    corpus_channel: Channel
-    query_channel: Callable[[DataFrame, Sequence[str]], Channel]
+    @abstractmethod
+    def corpus_channel(self) -> Channel: ...
+
+    @abstractmethod
+    def query_channel(self, queries: DataFrame, fields: Sequence[str]) -> Channel: ...
+
+    def may_fit_broadcast(self) -> bool:
+        """False if it is already known that the corpus's vectors are too large to broadcast."""
+        return True
+
+    def narrowed(self, queries: DataFrame, fields: Sequence[str]) -> FittedScorer:
+        """A scorer that gives just these queries the same scores, at less cost per document."""
+        return self
 
 
 class Scorer(Ranker):

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffmatch.functions.analyzers import WORDS, Analyzer
-from tariffmatch.functions.text import join_fields, search_text
+from tariffmatch.functions.text import search_text
 from tariffmatch.operators.embedding import PASSAGE_PREFIX, QUERY_PREFIX, Encoder
-from tariffmatch.operators.search.counting import count_terms
-from tariffmatch.operators.search.matrices import SparseRows, unit_vectors
+from tariffmatch.operators.search.matrices import unit_vectors
 from tariffmatch.operators.search.rankers import FittedScorer, Scorer
-from tariffmatch.operators.search.vectors import DENSE_VECTOR, SPARSE_ENTRY_BYTES, SPARSE_VECTOR, Channel, Vectorizer
-from tariffmatch.operators.terms import RAW_COUNT, TFIDF, Weighting, fit_idf, term_frequencies, term_weights, texts_of
-from tariffmatch.runtime.sizing import fits_broadcast
+from tariffmatch.operators.search.term_vectors import TermVectors
+from tariffmatch.operators.search.vectors import DENSE_VECTOR, Channel
+from tariffmatch.operators.terms import RAW_COUNT, TFIDF, Weighting, fit_idf, term_frequencies, texts_of
 from tariffmatch.runtime.workspace import materialize
 from tariffmatch.schema import require_columns
 
@@ -36,7 +32,7 @@ class TfIdf(Scorer):
 
     def fit(self, corpus: DataFrame, corpus_size: int) -> FittedScorer:
         vocabulary = materialize(fit_idf(texts_of(corpus, "id", self.fields), self.analyzer, corpus_size))
-        return _Vocabulary(vocabulary, self.analyzer).scorer(corpus, self.fields, TFIDF, TFIDF)
+        return TermVectors(corpus, self.fields, self.analyzer, vocabulary.select("term", "idf"), TFIDF, TFIDF)
 
 
 @dataclass(frozen=True)
@@ -62,8 +58,8 @@ class Bm25(Scorer):
         saturating = Weighting(
             lambda count, idf, length: idf * count * (k1 + 1) / (count + k1 * (1 - b + b * length / mean_length))
         )
-        vocabulary = _Vocabulary(frequencies.withColumn("idf", idf), WORDS)
-        return vocabulary.scorer(corpus, self.fields, RAW_COUNT, saturating)
+        vocabulary = frequencies.select("term", idf.alias("idf"))
+        return TermVectors(corpus, self.fields, WORDS, vocabulary, RAW_COUNT, saturating)
 
 
 @dataclass(frozen=True)
@@ -84,7 +80,7 @@ class Dense(Scorer):
             require_columns(rows, fields)
             return self.encoder.channel(rows, F.concat(F.lit(prefix), search_text(fields)))
 
-        return FittedScorer(channel(self.passage_prefix, corpus, self.fields), partial(channel, self.query_prefix))
+        return _Embeddings(channel(self.passage_prefix, corpus, self.fields), partial(channel, self.query_prefix))
 
 
 @dataclass(frozen=True)
@@ -98,50 +94,16 @@ class StoredVectors(Scorer):
             require_columns(rows, [self.column])
             return Channel.of_column(F.col(self.column), DENSE_VECTOR, unit_vectors)
 
-        return FittedScorer(channel(corpus), channel)
+        return _Embeddings(channel(corpus), channel)
 
 
-class _Vocabulary:
-    """Turns texts into sparse vectors over a stored table of ``term`` and ``idf``.
+@dataclass(frozen=True, eq=False)
+class _Embeddings(FittedScorer):
+    of_corpus: Channel
+    of_queries: Callable[[DataFrame, Sequence[str]], Channel]
 
-    Terms are looked up inside the scoring task if the table can be broadcast, and by a join if it cannot.
-    """
+    def corpus_channel(self) -> Channel:
+        return self.of_corpus
 
-    def __init__(self, table: DataFrame, analyzer: Analyzer) -> None:
-        self.table, self.analyzer = table.select("term", "idf"), analyzer
-        self.shared = None
-        if fits_broadcast(self.table):
-            self.shared = table.sparkSession.sparkContext.broadcast(self.table.toArrow().sort_by("term"))
-        else:
-            self.table = materialize(self.table.withColumn("term_number", F.monotonically_increasing_id()))
-
-    def scorer(
-        self, corpus: DataFrame, fields: Sequence[str], of_queries: Weighting, of_documents: Weighting
-    ) -> FittedScorer:
-        return FittedScorer(self._channel(of_documents, corpus, fields), partial(self._channel, of_queries))
-
-    def _channel(self, weighting: Weighting, rows: DataFrame, fields: Sequence[str]) -> Channel:
-        require_columns(rows, fields)
-        if self.shared is not None:
-            text, start = join_fields(fields), partial(_weigher, self.shared, self.analyzer, weighting)
-            size = self.analyzer.max_terms(text) * SPARSE_ENTRY_BYTES
-            return Channel(self.analyzer.tokens(text), start, SPARSE_VECTOR, size)
-
-        entries = F.sort_array(F.collect_list(F.struct("term_number", "weight")))
-        vector = F.struct(entries["term_number"].alias("terms"), entries["weight"].alias("weights"))
-        weights = term_weights(texts_of(rows, "id", fields), self.analyzer, self.table, weighting)
-        empty = F.struct(F.array(), F.array()).cast(SPARSE_VECTOR)
-        return Channel.of_table(weights.groupBy("id").agg(vector.alias("vector")), SPARSE_VECTOR, empty)
-
-
-def _weigher(vocabulary: Broadcast, analyzer: Analyzer, weighting: Weighting) -> Vectorizer:
-    terms, idf = vocabulary.value["term"].combine_chunks().cast(pa.string()), vocabulary.value["idf"].to_numpy()
-
-    def weigh(tokens: pa.Array) -> SparseRows:
-        counts, _ = count_terms(tokens, analyzer, terms)
-        weights = weighting.formula(counts.weights, idf[counts.terms], counts.row_totals(counts.weights))
-        if weighting.unit_length:
-            weights = weights / np.sqrt(counts.row_totals(weights * weights))
-        return counts._replace(weights=weights)
-
-    return weigh
+    def query_channel(self, queries: DataFrame, fields: Sequence[str]) -> Channel:
+        return self.of_queries(queries, fields)

@@ -20,15 +20,12 @@ from tariffmatch.runtime.sizing import spread
 from tariffmatch.runtime.skew import join_lookup
 from tariffmatch.schema import require_columns
 
-# Finding a position in a UTF-8 string takes time in proportion to it, so long strings are cut into segments first.
-SEGMENT_LENGTH = 32
-
 
 class Weighting(NamedTuple):
     """How term counts become weights.
 
     ``formula(count, idf, length)`` is plain arithmetic, so it serves Spark columns and NumPy arrays alike.
-    ``length`` is the number of known terms in the text, repeats included.
+    ``length`` is meant for the words of the corpus's own texts: it is their number, repeats included.
     """
 
     formula: Callable[[Any, Any, Any], Any]

@@ -56,7 +56,7 @@ class Audit:
     def of_tables(cls, spark: SparkSession, data_dir: str) -> Audit:
         return cls(*read_tables(spark, data_dir, "declarations", "regulations"))
 
-    def _of_both(self, report: Callable[..., DataFrame], for_declarations: Sequence, for_regulations: Sequence) -> DataFrame:
+    def _of_both(self, report: Callable, for_declarations: Sequence, for_regulations: Sequence) -> DataFrame:
         halves = [
             lambda: report(self.declarations, *for_declarations),
             lambda: report(self.regulations, *for_regulations),

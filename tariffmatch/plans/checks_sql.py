@@ -55,7 +55,8 @@ CHECK_RANKING = """
 
 CHECK_LABELS = f"""
     SELECT declaration_id, 'bad_split' AS rule_name FROM label_sheet WHERE split NOT IN ('dev', 'holdout')
-    UNION ALL SELECT declaration_id, 'unknown_declaration' FROM label_sheet ANTI JOIN declarations USING (declaration_id)
+    UNION ALL SELECT declaration_id, 'unknown_declaration' FROM label_sheet
+    ANTI JOIN declarations USING (declaration_id)
     UNION ALL SELECT declaration_id, 'bad_confidence' FROM label_sheet
     WHERE confidence IS NULL OR confidence NOT IN ('high', 'medium', 'low')
     UNION ALL SELECT declaration_id, 'unknown_regulation' FROM label_sheet

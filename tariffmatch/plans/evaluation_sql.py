@@ -1,9 +1,8 @@
 """Reference SQL for :mod:`tariffmatch.plans.evaluation`."""
 
-from tariffmatch.plans.shared_sql import DEV_LABELS, METRICS, SLICED_LABELS, outcomes
+from tariffmatch.plans.shared_sql import DEV_LABELS, METRICS, RUNS, SLICED_LABELS, outcomes
 from tariffmatch.plans.text_sql import TAG_PATTERNS
 
-RUNS = "(SELECT DISTINCT run_name FROM run_rankings)"
 _DECLARED_LABELS = "(SELECT * FROM label_sheet SEMI JOIN declarations USING (declaration_id))"
 _TOP_TEN_OUTCOMES = f"(SELECT *, if(expected_rank <= 10, expected_rank, NULL) AS rank FROM {outcomes(DEV_LABELS)})"
 

@@ -93,7 +93,8 @@ def experiment_suite_job(
     board = KeyedTable(spark, f"{output_folder(spark, out_dir, 'experiments')}/leaderboard", ["experiment"])
     board.upsert(rows)
 
-    preference = [comparable_score(F.col("mrr_at_10")).desc(), F.array_position(F.lit(list(known)), F.col("experiment"))]
+    listed_at = F.array_position(F.lit(list(DESCRIPTIONS)), F.col("experiment"))
+    preference = [comparable_score(F.col("mrr_at_10")).desc(), listed_at]
     place = F.row_number().over(Window.partitionBy("slice_name").orderBy(*preference))
     return board.read().withColumn("is_best", place == 1)
 

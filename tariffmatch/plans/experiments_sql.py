@@ -18,7 +18,8 @@ _RANKINGS = {
     "E7": reranking_sql.RERANK_JOB,
 }
 _ALL_RANKINGS = " UNION ALL ".join(
-    f"SELECT '{name}' AS run_name, declaration_id, rank, regulation_id FROM ({lists})" for name, lists in _RANKINGS.items()
+    f"SELECT '{name}' AS run_name, declaration_id, rank, regulation_id FROM ({lists})"
+    for name, lists in _RANKINGS.items()
 )
 _RUNS = ", ".join(f"({number}, '{name}', '{DESCRIPTIONS[name]}')" for number, name in enumerate(_RANKINGS))
 

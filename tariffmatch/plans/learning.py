@@ -116,7 +116,8 @@ def cluster_declarations(
 
 def similar_labelled_approx(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
     """For each unlabelled declaration, the most similar labelled ones as precedents, without comparing all pairs."""
-    vectors, labels = inputs.read_vectors(spark, data_dir, "declaration").kept, read_table(spark, data_dir, "label_sheet")
+    vectors = inputs.read_vectors(spark, data_dir, "declaration").kept
+    labels = read_table(spark, data_dir, "label_sheet")
     sides = (select(vectors, labels).withColumnRenamed("declaration_id", "id") for select in (drop_ids, keep_ids))
     return approximate_neighbours(*sides, top_k).select(
         F.col("query_id").alias("declaration_id"), "rank", F.col("doc_id").alias("neighbour_id"), "score"

@@ -14,7 +14,7 @@ from tariffmatch.runtime.skew import first_rows
 from tariffmatch.runtime.workspace import output_folder, store
 from tariffmatch.schema import DECLARATION_TEXT_COLUMNS
 from tariffmatch.sources import feed
-from tariffmatch.sources.csv_files import read_runs_csv, write_runs_csv
+from tariffmatch.sources.csv_files import write_runs
 from tariffmatch.sources.keyed_table import KeyedTable
 from tariffmatch.sources.records import read_declarations, read_regulations
 from tariffmatch.sources.tables import quarantine, read_table, read_tables, write_table
@@ -65,8 +65,7 @@ def write_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     lists = screen_lists(*read_tables(spark, data_dir, "run_rankings", "declarations", "regulations"))
     out_dir = output_folder(spark, out_dir, "published")
-    run_together(spark, [lambda: write_runs_csv(lists.kept, f"{out_dir}/runs"), lambda: quarantine(lists, out_dir)])
-    return read_runs_csv(spark, f"{out_dir}/runs")
+    return run_together(spark, [lambda: write_runs(lists.kept, out_dir), lambda: quarantine(lists, out_dir)])[0]
 
 
 def upsert_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from tariffmatch.plans import inputs
 from tariffmatch.runtime.session import run_together
 from tariffmatch.runtime.workspace import materialize, output_folder, store
 from tariffmatch.schema import RANKING_COLUMNS, REQUIRED_DECLARATION_COLUMNS, TOP_K
-from tariffmatch.sources.csv_files import read_ranking_csv, write_ranking_csv
+from tariffmatch.sources.csv_files import write_predictions
 from tariffmatch.sources.records import read_declarations, read_regulations
 from tariffmatch.sources.tables import write_table
 
@@ -46,12 +46,6 @@ def rank(
     return validated(lists, declarations, regulations, top_k)
 
 
-def _publish(ranking: DataFrame, out_dir: str | None, single_file: bool = False) -> DataFrame:
-    path = f"{output_folder(ranking.sparkSession, out_dir, 'ranking')}/predictions.csv"
-    write_ranking_csv(ranking, path, single_file)
-    return read_ranking_csv(ranking.sparkSession, path)
-
-
 def ranking_job(
     spark: SparkSession,
     data_dir: str,
@@ -68,7 +62,8 @@ def ranking_job(
     ranker = hybrid(inputs.local_encoder(spark, data_dir, encoder))
     # The checks read the ids again, so the JSON is parsed once into Parquet.
     texts = store(declarations.select(*REQUIRED_DECLARATION_COLUMNS))
-    return _publish(rank(texts, regulations, ranker, top_k), out_dir, single_file)
+    lists = rank(texts, regulations, ranker, top_k)
+    return write_predictions(lists, output_folder(spark, out_dir, "ranking"), single_file)
 
 
 def rank_hybrid(spark: SparkSession, data_dir: str, encoder: Encoder | None = None, top_k: int = TOP_K) -> DataFrame:
@@ -87,7 +82,8 @@ def rank_hybrid_approx(
 
 def rank_tfidf_word(spark: SparkSession, data_dir: str, out_dir: str | None = None, top_k: int = TOP_K) -> DataFrame:
     """The baseline job: rank by word TF-IDF and write ``predictions.csv``. Returns the rows as read back."""
-    return _publish(rank(*inputs.read_inputs(spark, data_dir), WORD_TFIDF, top_k), out_dir)
+    lists = rank(*inputs.read_inputs(spark, data_dir), WORD_TFIDF, top_k)
+    return write_predictions(lists, output_folder(spark, out_dir, "ranking"))
 
 
 def rank_tfidf_bigram(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:

@@ -34,7 +34,8 @@ RERANK_NUMERIC_LIMITS = f"""
         WHERE fact.unit = bound.unit
         GROUP BY q, d, bound.quantity_no
         HAVING NOT bool_or(if(bound.relation = 'above', fact.amount > bound.amount, fact.amount <= bound.amount))),
-    judged AS (SELECT q, d, first_rank, coalesce(found, false) AS contradicted FROM shortlist LEFT JOIN broken USING (q, d))
+    judged AS (
+        SELECT q, d, first_rank, coalesce(found, false) AS contradicted FROM shortlist LEFT JOIN broken USING (q, d))
     SELECT q AS declaration_id, rank, d AS regulation_id, first_rank, contradicted
     FROM {sql.ranked("judged", "contradicted, first_rank")} WHERE rank <= 10"""
 

@@ -5,6 +5,7 @@ SPACE = f"[{SPACES}]"
 NON_SPACE = f"[^{SPACES}]"
 NON_WORD = r"[^\p{L}\p{N}_]"
 
+RUNS = "(SELECT DISTINCT run_name FROM run_rankings)"
 DEV = "split = 'dev' AND confidence IS DISTINCT FROM 'low'"
 DEV_LABELS = f"(SELECT * FROM label_sheet WHERE {DEV})"
 SLICED_LABELS = f"""(
@@ -58,7 +59,8 @@ TEXT_CELLS = """(
 
 
 def word_counts(texts: str) -> str:
-    return f"(SELECT id, term, count(*) AS n FROM (SELECT id, unnest({words('text')}) AS term FROM {texts}) GROUP BY ALL)"
+    return f"""(
+        SELECT id, term, count(*) AS n FROM (SELECT id, unnest({words("text")}) AS term FROM {texts}) GROUP BY ALL)"""
 
 
 def word_and_pair_counts(texts: str) -> str:
@@ -118,7 +120,8 @@ def bm25_scores(queries: str = QUERIES, documents: str = DOCUMENTS) -> str:
             SELECT term, ln((total - count(*) + 0.5::DOUBLE) / (count(*) + 0.5::DOUBLE)) AS raw
             FROM counts, corpus GROUP BY term, total),
         vocabulary AS (SELECT term, if(raw < 0, 0.25 * avg(raw) OVER (), raw) AS idf FROM raws)
-        SELECT a.id AS q, b.id AS d, sum(a.n * idf * b.n * 2.5 / (b.n + 1.5 * (0.25 + 0.75 * size / mean_size))) AS score
+        SELECT a.id AS q, b.id AS d,
+            sum(a.n * idf * b.n * 2.5 / (b.n + 1.5 * (0.25 + 0.75 * size / mean_size))) AS score
         FROM {word_counts(queries)} a JOIN counts b USING (term) JOIN vocabulary USING (term), corpus
         GROUP BY ALL"""
     return _for_every_pair(sums, queries, documents)
@@ -155,7 +158,7 @@ def top_ten(ranks: str, query_id: str = "declaration_id", doc_id: str = "regulat
     return f"SELECT q AS {query_id}, rank, d AS {doc_id}, score{more} FROM {ranks} WHERE rank <= 10"
 
 
-def outcomes(labels: str, runs: str = "(SELECT DISTINCT run_name FROM run_rankings)", rankings: str = "run_rankings") -> str:
+def outcomes(labels: str, runs: str = RUNS, rankings: str = "run_rankings") -> str:
     return f"""(
         SELECT * FROM {runs} CROSS JOIN {labels}
         LEFT JOIN (

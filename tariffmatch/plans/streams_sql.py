@@ -1,8 +1,7 @@
 """Reference SQL for what the jobs of :mod:`tariffmatch.plans.streams` hold once a whole table has arrived."""
 
-from tariffmatch.plans.evaluation_sql import RUNS
 from tariffmatch.plans.maintenance_sql import INGEST_DECLARATIONS, hybrid_lists_of
-from tariffmatch.plans.shared_sql import DEV_LABELS, METRICS, blank, outcomes
+from tariffmatch.plans.shared_sql import DEV_LABELS, METRICS, RUNS, blank, outcomes
 
 STREAM_RANK_DECLARATIONS = f"""
     WITH accepted AS MATERIALIZED (SELECT * FROM ({INGEST_DECLARATIONS}) WHERE status = 'accepted')

@@ -13,7 +13,8 @@ HIERARCHY_NODES = rf"""
     QUALIFY row_number() OVER (PARTITION BY {_HEAD} ORDER BY line_no) = 1"""
 
 KNOWN_CODES = f"""
-    SELECT DISTINCT code FROM (SELECT {_HEAD} AS code FROM tariff_lines) WHERE regexp_full_match(code, '[0-9]{{4,10}}')"""
+    SELECT DISTINCT code FROM (SELECT {_HEAD} AS code FROM tariff_lines)
+    WHERE regexp_full_match(code, '[0-9]{{4,10}}')"""
 
 CODE_LEVELS = f"SELECT code, {_LEVELS} FROM ({KNOWN_CODES})"
 

@@ -19,6 +19,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rankings compress so well that the default of 1 MB would put a hundred thousand rows in one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Jobs and micro-batches repeat the same few dozen stages, which overflow the default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

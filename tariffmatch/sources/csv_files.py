@@ -19,31 +19,28 @@ DIALECT = {
 }
 
 
-def write_ranking_csv(ranking: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace the ranking at ``path``. Its parts, taken in the order of their names, are ordered by id and rank.
+def write_predictions(ranking: DataFrame, out_dir: str, single_file: bool = False) -> DataFrame:
+    """Write a valid ranking as ``predictions.csv`` in place of an earlier one, and return it as read back.
 
-    ``single_file`` sends all rows through one task, so it is meant for small hand-overs only.
+    The parts, taken in the order of their names, are ordered by declaration and rank. ``single_file`` sends all
+    rows through one task, so it is meant for small hand-overs only.
     """
-    ordered = ranking.select(*RANKING_COLUMNS).orderBy("declaration_id", "rank")
+    path, ordered = f"{out_dir}/predictions.csv", ranking.select(*RANKING_COLUMNS).orderBy("declaration_id", "rank")
     (ordered.coalesce(1) if single_file else ordered).write.options(**DIALECT).csv(path, mode="overwrite")
+    return read_predictions(ranking.sparkSession, path)
 
 
-def read_ranking_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_predictions(spark: SparkSession, path: str, schema: str = RANKING_SCHEMA) -> DataFrame:
     """Read a written ranking, with its ids as strings. Valid rankings have no nulls, so an empty field is an id."""
-    return spark.read.options(**DIALECT).csv(path, schema=RANKING_SCHEMA).fillna("")
+    return spark.read.options(**DIALECT).csv(path, schema=schema).fillna("")
 
 
-def write_runs_csv(rankings: DataFrame, path: str) -> None:
-    """Replace the runs at ``path`` by one ordered folder ``run_name=...`` per run."""
-    ordered = rankings.select("run_name", *RANKING_COLUMNS).orderBy("run_name", "declaration_id", "rank")
-    writer = ordered.write.options(**DIALECT, partitionOverwriteMode="static")
-    writer.partitionBy("run_name").csv(path, mode="overwrite")
-
-
-def read_runs_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read what :func:`write_runs_csv` wrote."""
-    runs = spark.read.options(**DIALECT).csv(path, schema=f"{RANKING_SCHEMA}, run_name string")
-    return runs.fillna("").select("run_name", *RANKING_COLUMNS)
+def write_runs(rankings: DataFrame, out_dir: str) -> DataFrame:
+    """Like :func:`write_predictions` for several runs, each in its own folder ``runs/run_name=...``."""
+    path, columns = f"{out_dir}/runs", ["run_name", *RANKING_COLUMNS]
+    ordered = rankings.select(*columns).orderBy("run_name", "declaration_id", "rank")
+    ordered.write.options(**DIALECT, partitionOverwriteMode="static").partitionBy("run_name").csv(path, "overwrite")
+    return read_predictions(rankings.sparkSession, path, f"{RANKING_SCHEMA}, run_name string").select(*columns)
 
 
 def write_label_sheet(sheet: DataFrame, path: str) -> None:

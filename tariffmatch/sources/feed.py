@@ -25,15 +25,17 @@ DECLARATION_COLUMNS = tuple(key.lower() for key in DECLARATION_KEYS)
 def parse_lines(feed: DataFrame) -> DataFrame:
     """Add the declaration's columns to each line of a table or stream, and a ``fault`` if it is no record."""
     # Spark's parser ignores whatever follows the first value and unwraps lists. So the line is parsed as the first
-    # item of a list that ends in a checksum, which comes second only if the line was exactly one value.
+    # item of a list that ends in a checksum, which comes second only if the line was exactly one value. The parser
+    # also recovers from some syntax errors, and only the column for corrupt records gives that away.
     checksum = F.xxhash64("line").cast("string")
-    listed = F.concat(F.lit("["), "line", F.lit(',{"checksum":"'), checksum, F.lit('"}]'))
-    items = F.from_json(listed, f"array<struct<{raw_schema(DECLARATION_KEYS)}, checksum string>>", STANDARD_JSON)
-    record = F.when(F.get("items", 1)["checksum"] == checksum, F.get("items", 0))
+    wrapped = F.concat(F.lit('{"items":['), "line", F.lit(',{"checksum":"'), checksum, F.lit('"}]}'))
+    schema = f"items array<struct<{raw_schema(DECLARATION_KEYS)}, checksum string>>, corrupt string"
+    parsed = F.from_json(wrapped, schema, {**STANDARD_JSON, "columnNameOfCorruptRecord": "corrupt"})
+    is_whole = F.col("parsed.corrupt").isNull() & (F.get("parsed.items", 1)["checksum"] == checksum)
     faults = is_blank("line"), F.col("record").isNull(), F.col("record.declaration_id").isNull()
     return (
-        feed.withColumn("items", evaluated_once(items))
-        .withColumn("record", record)
+        feed.withColumn("parsed", evaluated_once(parsed))
+        .withColumn("record", F.when(is_whole, F.get("parsed.items", 0)))
         .select(*feed.columns, first_that_holds(dict(zip(FAULTS, faults))).alias("fault"), "record.*")
         .select(*feed.columns, "fault", *typed_columns(DECLARATION_KEYS))
     )

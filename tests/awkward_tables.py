@@ -15,7 +15,7 @@ TRAITS = [
     "из стали, с покрытием",
     "из кожи, без покрытия",
     "мощностью не более 30 кВт",
-    "мощностью более 30 кВт, но не более 75,5 кВт",
+    "мощностью более 30 кВт, но не\u00a0более 75,5 кВт",
     "(кроме новых), объёмом более 325 см3",
 ]
 DETAILS = [
@@ -32,17 +32,18 @@ DETAILS = [
 ODD_TEXTS = [
     None,
     "",
-    " \t  \r\n",
+    " \t\u00a0\u2009\r\n",
     "я",
     "-",
     "Ёж",
     "еж",
-    "a_b café ка́бель 📦 x📦📦y 样品 ٣ кг",
-    "  ВАЛЫ\tи трубы \n\n из стали\n",
+    "a_b café ка\u0301бель 📦 x📦📦y 样品 ٣ кг",
+    "  ВАЛЫ\tи\u00a0трубы \n\n из стали\n",
     'он сказал: "да", \\ нет',
     "неразрывное" * 30 + " насосы" * 400,
 ]
-AMOUNTS = ["12.5", " 7\t", ".5", "5.", "-1.5e3", "+0", "-0", "12,5", "15d", "NaN", "1e999", "", None, "0x10", "7 "]
+AMOUNTS = ["12.5", " 7\t", ".5", "5.", "-1.5e3", "+0", "-0", "12,5", "15d", "NaN", "1e999", "", None, "0x10", "7\u00a0"]
+SCORERS = ("lexical", "semantic")
 ODD_SCORES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -2.5]
 
 REGULATION_IDS = [f"R{n}" for n in range(54)] + ["", ' R "x", \\']
@@ -59,9 +60,10 @@ def regulations(rng: random.Random) -> pa.Table:
     texts = [f"{goods.capitalize()} {trait}" for goods in GOODS for trait in TRAITS]
     codes = [f"0{goods % 3}0{goods}{trait // 2}0{trait}000" for goods in range(9) for trait in range(5)]
     texts += [texts[0], texts[0].upper(), *ODD_TEXTS[:9]]
-    codes += [codes[0], None, "", "0", "010", "0101 00000", "01010000000", "٠١٠١٠٠٠٠٠٠", "0101000000\n", "9999999999", None]
+    codes += [codes[0], None, "", "0", "010", "0101 00000", "01010000000", "٠١٠١٠٠٠٠٠٠", "0101000000\n", "9" * 10, None]
     context = [None, "", "Сталь и чугун, 5 %", "сталь и  чугун, 5 %", "Прочие изделия без", "покрытия нет"]
-    records = [(*row, rng.choice(context), rng.choice(context)) for row in zip(REGULATION_IDS, codes, texts, strict=True)]
+    described = zip(REGULATION_IDS, codes, texts, strict=True)
+    records = [(*row, rng.choice(context), rng.choice(context)) for row in described]
     return _table(records, regulation_id=STRING, code=STRING, description=STRING, notes=STRING, explanation=STRING)
 
 
@@ -92,7 +94,7 @@ def declarations(rng: random.Random) -> pa.Table:
 
 def declaration_feed(rng: random.Random) -> pa.Table:
     whole = '{"declaration_id": "X", "G31_1": "трубы"}'
-    lines = [None, "", "  ", "null", "17", '"text"', "[]", f"[{whole}]", whole[:-1], whole[:9], "<error/>", "{}"]
+    lines = [None, "", " \u00a0", "null", "17", '"text"', "[]", f"[{whole}]", whole[:-1], whole[:9], "<error/>", "{}"]
     lines += [f"{whole} x", f"{whole}{whole}", f"{whole},{whole}", f"{whole}]", whole.replace('"', "'"), f" {whole}\t"]
     objects = [
         {"declaration_id": None, "G31_1": "валы"},
@@ -105,7 +107,8 @@ def declaration_feed(rng: random.Random) -> pa.Table:
         {"declaration_id": DECLARATION_IDS[21], "G31_1": "Моторы стальные"},
     ]
     for declaration_id in ["N1"] * 20 + DECLARATION_IDS[40:46] * 2:
-        objects.append({"declaration_id": declaration_id, "G31_1": rng.choice(GOODS), "desc_extention": rng.choice(DETAILS)})
+        wording = {"G31_1": rng.choice(GOODS), "desc_extention": rng.choice(DETAILS)}
+        objects.append({"declaration_id": declaration_id, **wording})
     lines += [json.dumps(record, ensure_ascii=rng.random() < 0.5) for record in objects]
     times = [None, *(datetime.datetime(2025, 3, day, hour) for day in (1, 2, 9) for hour in (0, 23))]
     records = [(3 * number, rng.choice(times), line) for number, line in enumerate(lines)]
@@ -113,9 +116,10 @@ def declaration_feed(rng: random.Random) -> pa.Table:
 
 
 def tariff_lines(rng: random.Random) -> pa.Table:
-    lines = [None, "", "код | название", "0 | один", "01234567890 | одиннадцать", "0202", " 0000000000 ", "02 |"]
-    lines += ["00 | Металлы:", "\t01 | – – Машины ::", "0000 | —- Металлы", "0101| : ", "010100 | валы | шт"]
-    lines += ["0003 | насосы", "000300 | Металлы", "000310 | из кожи:\n", "0101 | позже", "00 | позже", "0101000000 | вал"]
+    lines = [None, "", "код | название", "0 | один", "01234567890 | одиннадцать", "0202", " 0000000000\u00a0", "02 |"]
+    lines += ["00 | Металлы:", "\t01\u00a0|\u00a0– – Машины ::", "0000 | —- Металлы", "0101| : ", "010100 | валы | шт"]
+    lines += ["0003 | насосы", "000300 | Металлы", "000310 | из кожи:\n"]
+    lines += ["0101 | позже", "00 | позже", "0101000000 | вал"]
     return _table([(7 * number, line) for number, line in enumerate(lines + lines[8:])], line_no=LONG, line=STRING)
 
 
@@ -128,7 +132,7 @@ def label_sheet(rng: random.Random) -> pa.Table:
             rng.choice([*REGULATION_IDS[:12], *REGULATION_IDS[45:48], None, "R404"]),
             rng.choice(["high", "high", "medium", "low", "LOW", "All", None]),
             rng.choice([None, "", "R1"]),
-            rng.choice([None, "", "  ", ' a, "b"\nc\\', "one\r\ntwo", "#null"]),
+            rng.choice([None, "", " \u00a0", ' a, "b"\nc\\', "one\r\ntwo", "#null"]),
         )
         for declaration_id in [*DECLARATION_IDS[1::2], "D404"]
     ]
@@ -144,14 +148,16 @@ def run_rankings(rng: random.Random) -> pa.Table:
         return [[declaration_id, at + 1, chosen[at], scores[at] * scale, run] for at in range(10)]
 
     def spoiled(entries: list[list]) -> list[list]:
-        column, values = rng.choice([(0, [None]), (1, [None, 0, 3, 12, 70_000]), (2, [None, "R404", "R1"]), (3, ODD_SCORES)])
+        faults = [[None], [None, 0, 3, 12, 70_000], [None, "R404", "R1"], ODD_SCORES]
+        column, values = rng.choice(list(enumerate(faults)))
         rng.choice(entries)[column] = rng.choice(values)
         return rng.choice([entries, entries, entries, entries[1:], entries + entries[:1]])
 
     lists = [listed(run, name) for run in ("baseline", "challenger") for name in DECLARATION_IDS]
     lists += [listed("007/a=b", name) for name in DECLARATION_IDS[:30]]
     lists += [listed("live", name) for name in DECLARATION_IDS + [DECLARATION_IDS[1]] * 150]
-    lists += [spoiled(listed("broker", name)) for name in DECLARATION_IDS] + [listed("broker", "D404"), listed("lost", None)]
+    lists += [spoiled(listed("broker", name)) for name in DECLARATION_IDS]
+    lists += [listed("broker", "D404"), listed("lost", None)]
     records = [row for entries in lists for row in entries]
     return _table(records, declaration_id=STRING, rank=pa.int32(), regulation_id=STRING, score=DOUBLE, run_name=STRING)
 
@@ -164,9 +170,11 @@ def run_submissions(rng: random.Random) -> pa.Table:
 def pair_scores(rng: random.Random) -> pa.Table:
     records = []
     for number, declaration_id in enumerate([*DECLARATION_IDS, None]):
-        pool = [f"R{n}" for n in range(300)] if number == 1 else rng.sample(REGULATION_IDS[:14], rng.choice([1, 4, 5, 13]))
+        pool = rng.sample(REGULATION_IDS[:14], rng.choice([1, 4, 5, 13]))
+        if number == 1:
+            pool = [f"R{n}" for n in range(300)]
         low, high = rng.choice([(0, 9), (0, 9), (-4, 5), (0, 0), (-9, -1)])
-        scored = [[declaration_id, r, side, rng.randint(low, high) / 8] for r in pool for side in ("lexical", "semantic")]
+        scored = [[declaration_id, r, side, rng.randint(low, high) / 8] for r in pool for side in SCORERS]
         fault = number % 20
         if fault in (3, 4):
             scored[0][3] = rng.choice(ODD_SCORES)
@@ -228,4 +236,5 @@ def write_all(folder: Path) -> None:
     """Write every table, with its rows in no particular order."""
     for make in TABLES:
         table = make(random.Random(make.__name__))
-        pq.write_table(table.take(np.random.default_rng(0).permutation(len(table))), folder / f"{make.__name__}.parquet")
+        shuffled = table.take(np.random.default_rng(0).permutation(len(table)))
+        pq.write_table(shuffled, folder / f"{make.__name__}.parquet")

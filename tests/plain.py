@@ -46,7 +46,8 @@ def read(data_dir, name):
 
 def unit_vectors(data_dir):
     """The usable declaration vectors by id."""
-    vectors = {r["declaration_id"]: np.array(r["embedding"] or [], float) for r in read(data_dir, "declaration_vectors")}
+    stored = read(data_dir, "declaration_vectors")
+    vectors = {row["declaration_id"]: np.array(row["embedding"] or [], float) for row in stored}
     return {k: v / np.linalg.norm(v) for k, v in vectors.items() if len(v) == 384 and np.isfinite(v).all() and v.any()}
 
 
@@ -60,7 +61,7 @@ def reciprocal_ranks(ranking_rows, labels):
 
 
 def dev_labels(data_dir):
-    return [label for label in read(data_dir, "label_sheet") if label["split"] == "dev" and label["confidence"] != "low"]
+    return [row for row in read(data_dir, "label_sheet") if row["split"] == "dev" and row["confidence"] != "low"]
 
 
 def holdout_labels(data_dir):

@@ -47,7 +47,8 @@ def _same(left, right, tolerance: float = 1e-9) -> bool:
         # Vectors are single-precision floats.
         return len(left) == len(right) and all(_same(a, b, 1e-6) for a, b in zip(left, right))
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance / 1000) or (left != left and right != right)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance / 1000)
     return left == right
 
 

@@ -84,7 +84,11 @@ def test_proving_a_ranking_valid_takes_one_shuffle(spark, awkward_dir):
 
 @pytest.mark.parametrize(
     ("ids", "required", "message"),
-    [(["a"], ["id", "text"], "missing columns.*'text'"), ([None], ["id"], "id must.*1 null"), (["a", "a"], ["id"], "1 repeated")],
+    [
+        (["a"], ["id", "text"], "missing columns.*'text'"),
+        ([None], ["id"], "id must.*1 null"),
+        (["a", "a"], ["id"], "1 repeated"),
+    ],
 )
 def test_bad_tables_stop(spark, ids, required, message):
     with pytest.raises(ValueError, match=message):

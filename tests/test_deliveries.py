@@ -8,7 +8,17 @@ import pytest
 
 from tariffmatch import cli
 from tariffmatch.operators import ranking_checks
-from tariffmatch.plans import audit, audit_sql, labelling, labelling_sql, maintenance, maintenance_sql, ranking, ranking_sql, tariff
+from tariffmatch.plans import (
+    audit,
+    audit_sql,
+    labelling,
+    labelling_sql,
+    maintenance,
+    maintenance_sql,
+    ranking,
+    ranking_sql,
+    tariff,
+)
 from tariffmatch.sources.records import DECLARATION_KEYS, REGULATION_KEYS
 from tariffmatch.sources.tables import read_table
 from tariffmatch.sources.tariff_dump import read_numbered_lines
@@ -58,7 +68,11 @@ def test_the_production_job_writes_an_ordered_csv_and_replaces_it(spark, deliver
     ("name", "records", "message"),
     [
         ("declarations", [{"declaration_id": "a", "G31_1": "вал"}], "missing columns.*desc_extention"),
-        ("declarations", [{"declaration_id": 7, "G31_1": ""}, {"declaration_id": "7", "desc_extention": ""}], "1 repeated"),
+        (
+            "declarations",
+            [{"declaration_id": 7, "G31_1": ""}, {"declaration_id": "7", "desc_extention": ""}],
+            "1 repeated",
+        ),
         ("regulations", [{"regulation_id": None, "code": "1", "description": "вал"}], "regulation_id must be present"),
         ("regulations", [{"regulation_id": "a", "code": "1", "description": "вал"}], "number of documents"),
     ],
@@ -71,7 +85,10 @@ def test_bad_input_writes_nothing(spark, delivery, tmp_path, name, records, mess
 
 
 def test_an_invalid_ranking_writes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(ranking, "validated", lambda lists, *rest: ranking_checks.validated(lists.where("rank < 9"), *rest))
+    def lose_rows_before_the_check(lists, *rest):
+        return ranking_checks.validated(lists.where("rank < 9"), *rest)
+
+    monkeypatch.setattr(ranking, "validated", lose_rows_before_the_check)
     with pytest.raises(ValueError, match="exactly 10 predictions"):
         ranking.rank_tfidf_word(spark, awkward_dir, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
@@ -107,7 +124,7 @@ def test_the_audit_writes_reports_that_agree_with_its_headline(spark, delivery,
     }
     for name, sql in reports.items():
         assert_matches_sql(read_table(spark, out, name), sql, delivery)
-    counts = {row.measure: row.n for row in read_table(spark, out, "headline").where("dataset = 'regulations'").collect()}
+    counts = dict(rows(read_table(spark, out, "headline").where("dataset = 'regulations'"), "measure", "n"))
     assert read_table(spark, out, "unknown_codes").count() == counts["rows"] - counts["codes_known"]
 
 

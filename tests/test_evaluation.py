@@ -27,7 +27,8 @@ def test_misses_stay_in_the_denominator(spark, ranking):
 
 def test_cutoffs_are_sorted_and_the_largest_cuts_the_mrr(spark, ranking):
     scored = score_ranking(ranking, literal_rows(spark, [("a", "x")], LABELS), cutoffs=[2, 1, 2])
-    assert list(scored.first().asDict().items()) == [("n_queries", 1), ("hit_at_1", 0), ("hit_at_2", 0), ("mrr_at_2", 0)]
+    assert scored.columns == ["n_queries", "hit_at_1", "hit_at_2", "mrr_at_2"]
+    assert rows(scored) == [(1, 0, 0, 0)]
 
 
 @pytest.mark.parametrize(
@@ -48,7 +49,8 @@ def test_refusals(spark, ranking, labels, cutoffs, message):
 def test_reports_come_in_reading_order(spark, awkward_dir):
     changes = [row.rank_change for row in evaluation.compare_runs(spark, awkward_dir).collect()]
     assert changes == sorted(changes, key=lambda change: (change is None, -(change or 0)))
-    outcomes = [(row.run_name, row.expected_rank or np.inf) for row in evaluation.label_outcomes(spark, awkward_dir).collect()]
+    report = evaluation.label_outcomes(spark, awkward_dir).collect()
+    outcomes = [(row.run_name, row.expected_rank or np.inf) for row in report]
     assert outcomes == sorted(outcomes)
 
 
@@ -68,7 +70,8 @@ def test_intervals_agree_with_redrawing_the_labels_one_by_one(spark, data_root):
     draws = np.random.default_rng(7).integers(len(labels), size=(20_000, len(labels)))
     assert {(row.run_name, row.n_queries) for row in report.collect()} == {(run, len(labels)) for run in runs}
     for run, _, *estimates in report.collect():
-        for sample, (mean, low, high) in (values[run], estimates[:3]), (values[run] - values["baseline"], estimates[3:]):
+        samples = values[run], values[run] - values["baseline"]
+        for sample, (mean, low, high) in zip(samples, (estimates[:3], estimates[3:])):
             bounds = np.quantile(sample[draws].mean(axis=1), [0.015, 0.035, 0.965, 0.985])
             assert mean == pytest.approx(sample.mean())
             assert bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3]

@@ -40,7 +40,8 @@ def test_every_declaration_is_either_fused_or_quarantined(spark, awkward_dir, tm
     rejected = read_table(spark, str(tmp_path), "quarantine")
     everything = read_table(spark, awkward_dir, "pair_scores").select("declaration_id").dropna().distinct()
     assert rows(fused.union(rejected.select("declaration_id"))) == rows(everything)
-    assert {reason for _, reason in rows(rejected)} == {"null_regulation", "repeated_pair", "unmatched_pair", "score_not_finite"}
+    reasons = {reason for _, reason in rows(rejected)}
+    assert reasons == {"null_regulation", "repeated_pair", "unmatched_pair", "score_not_finite"}
 
 
 def test_a_shorter_cut_is_a_prefix_and_bad_rows_are_quarantined(spark, awkward_dir, tmp_path):

@@ -63,10 +63,11 @@ def test_fitting_copes_with_features_of_very_different_scales(spark):
 
 def test_the_reranker_beats_the_production_ranker_on_the_holdout(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.1")
-    lists = {"hybrid": ranking.rank_hybrid(spark, data_dir), "reranker": learning.train_reranker(spark, data_dir, str(tmp_path))}
-    quality = {run: plain.reciprocal_ranks(lists[run].collect(), plain.holdout_labels(data_dir)).mean() for run in lists}
+    out, holdout = str(tmp_path), plain.holdout_labels(data_dir)
+    lists = {"hybrid": ranking.rank_hybrid(spark, data_dir), "reranker": learning.train_reranker(spark, data_dir, out)}
+    quality = {run: plain.reciprocal_ranks(lists[run].collect(), holdout).mean() for run in lists}
     assert quality["reranker"] >= quality["hybrid"] + 0.01
-    assert dict(rows(read_table(spark, str(tmp_path), "holdout_quality"), "run_name", "mrr_at_10")) == pytest.approx(quality)
+    assert dict(rows(read_table(spark, out, "holdout_quality"), "run_name", "mrr_at_10")) == pytest.approx(quality)
     assert dict(rows(read_table(spark, str(tmp_path), "reranker_model")))["contradicted"] < 0
 
 
@@ -102,7 +103,8 @@ def test_group_predictions_are_accurate_on_the_holdout(spark, data_root, tmp_pat
 
 def test_clusters_are_settled_and_as_tight_as_plain_k_means(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.1")
-    members, usable = learning.cluster_declarations(spark, data_dir, str(tmp_path)).collect(), plain.unit_vectors(data_dir)
+    members = learning.cluster_declarations(spark, data_dir, str(tmp_path)).collect()
+    usable = plain.unit_vectors(data_dir)
     assert sorted(row.declaration_id for row in members) == sorted(usable)
     points, clusters = np.array([usable[row[0]] for row in members]), np.array([row.cluster_id for row in members])
 
@@ -114,7 +116,8 @@ def test_clusters_are_settled_and_as_tight_as_plain_k_means(spark, data_root, tm
 
     distances = distances_to(means_of(clusters))
     np.testing.assert_allclose([row.sq_distance for row in members], distances[np.arange(len(points)), clusters])
-    np.testing.assert_allclose([mean for _, mean in rows(read_table(spark, str(tmp_path), "cluster_means"))], means_of(clusters))
+    stored_means = [mean for _, mean in rows(read_table(spark, str(tmp_path), "cluster_means"))]
+    np.testing.assert_allclose(stored_means, means_of(clusters))
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.98
 
     rival = points[np.random.default_rng(0).choice(len(points), 16, replace=False)]

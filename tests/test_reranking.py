@@ -79,8 +79,10 @@ def test_pretrained_models_are_loaded_offline_at_their_pinned_revisions(monkeypa
         loaded[name] = options
         return SimpleNamespace(encode=lambda texts, **_: np.ones((len(texts), 384)), predict=lambda pairs, **_: [0.5])
 
-    monkeypatch.setitem(sys.modules, "sentence_transformers", SimpleNamespace(SentenceTransformer=model, CrossEncoder=model))
+    package = SimpleNamespace(SentenceTransformer=model, CrossEncoder=model)
+    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
     assert pretrained.pretrained_encoder().load()(["a", "b"]).shape == (2, 384)
     assert pretrained.pretrained_pair_model().load()([("a", "b")]) == [0.5]
-    assert [options["revision"] for options in loaded.values()] == [pretrained.ENCODER_REVISION, pretrained.PAIR_MODEL_REVISION]
+    revisions = [options["revision"] for options in loaded.values()]
+    assert revisions == [pretrained.ENCODER_REVISION, pretrained.PAIR_MODEL_REVISION]
     assert all(options["local_files_only"] for options in loaded.values())

@@ -15,7 +15,8 @@ def skewed(spark, settings):
     """Half of the rows share one key, and a sixth have none."""
     settings(AS_IF_HUGE | {sizing.GROUP_ROWS.setting: 500, "spark.sql.shuffle.partitions": 16})
     key = F.when(F.col("id") % 2 == 0, -1).when(F.col("id") % 3 != 0, F.col("id") % 401)
-    return workspace.store(spark.range(12_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("value")))
+    numbers = spark.range(12_000, numPartitions=8)
+    return workspace.store(numbers.select(key.alias("key"), F.xxhash64("id").alias("value")))
 
 
 def largest_partition(frame):

@@ -103,6 +103,17 @@ def test_fusion_uses_true_places_in_the_whole_corpus(spark, settings, monkeypatc
     assert rows(lists.drop("lexical_score", "semantic_score")) == expected
 
 
+@pytest.mark.parametrize("scorer", [Bm25(), TfIdf(CHARACTERS_IN_WORDS)], ids=["bm25", "cosine"])
+def test_a_vocabulary_too_large_to_broadcast_is_narrowed_to_the_queries(spark, settings, scorer):
+    documents = [f"{text} редкое{n} слово{n % 40}" if text else None for n, text in enumerate(phrases(300, seed=5))]
+    queries = asked(spark, ["вал слово7", "сталь неизвестная", None])
+    expected = listed(index_of(spark, documents).rank(queries, scorer))
+    settings({sizing.BROADCAST_BYTES.setting: 10_000})
+    lists = index_of(spark, documents).rank(queries, scorer)
+    assert "vector" not in physical_plan(lists)
+    assert listed(lists) == expected
+
+
 def test_many_rankings_at_once_equal_each_alone_on_both_routes(spark):
     documents, queries = phrases(120, seed=3), asked(spark, phrases(10, seed=4))
     characters = TfIdf(CHARACTERS_IN_WORDS)
@@ -132,7 +143,8 @@ def test_large_inputs_are_ranked_without_a_shuffle_from_only_their_text(spark, a
 
 
 def test_truncated_fusion_is_close_to_the_exact_one(spark, data_root):
-    exact, nearly = (rows(job(spark, str(data_root / "sf0.01"))) for job in (ranking.rank_hybrid, ranking.rank_hybrid_approx))
+    data_dir = str(data_root / "sf0.01")
+    exact, nearly = (rows(job(spark, data_dir)) for job in (ranking.rank_hybrid, ranking.rank_hybrid_approx))
     assert len({(d, r) for d, _, r, _ in exact} & {(d, r) for d, _, r, _ in nearly}) >= 0.9 * len(exact)
     assert np.mean([a[2] == b[2] for a, b in zip(exact, nearly, strict=True) if a[1] == 1]) >= 0.95
 

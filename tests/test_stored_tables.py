@@ -80,9 +80,11 @@ def test_ingestion_writes_what_it_reports(spark, awkward_dir, tmp_path):
     report = maintenance.ingest_declarations(spark, awkward_dir, str(tmp_path))
     accepted = read_table(spark, str(tmp_path), "accepted_declarations")
     assert accepted.dtypes == read_table(spark, awkward_dir, "declarations").dtypes
-    assert rows(accepted, "declaration_id", "g31_1") == rows(report.where("status = 'accepted'"), "declaration_id", "g31_1")
+    shown = "declaration_id", "g31_1"
+    assert rows(accepted, *shown) == rows(report.where("status = 'accepted'"), *shown)
     set_aside = report.where("status not in ('accepted', 'superseded')")
-    assert rows(read_table(spark, str(tmp_path), "quarantine"), "line_id", "status") == rows(set_aside, "line_id", "status")
+    quarantined = read_table(spark, str(tmp_path), "quarantine")
+    assert rows(quarantined, "line_id", "status") == rows(set_aside, "line_id", "status")
 
 
 def test_a_feed_without_a_required_key_stops(spark, awkward_dir, tmp_path):

@@ -10,7 +10,7 @@ from tariffmatch.streaming import FeedAudit, FeedRanking, LiveMetrics, read_feed
 from tests.support import assert_matches_sql, run_sql
 
 CASES = {
-    "ranking": (FeedRanking, streams.stream_rank_declarations, "declaration_feed", streams_sql.STREAM_RANK_DECLARATIONS),
+    "lists": (FeedRanking, streams.stream_rank_declarations, "declaration_feed", streams_sql.STREAM_RANK_DECLARATIONS),
     "audit": (FeedAudit, streams.stream_feed_audit, "declaration_feed", streams_sql.STREAM_FEED_AUDIT),
     "metrics": (LiveMetrics, streams.stream_ranking_metrics, "run_rankings", streams_sql.STREAM_RANKING_METRICS),
 }
@@ -38,7 +38,7 @@ def test_a_stopped_job_resumes_without_losing_or_doubling(spark, awkward_dir, tm
     pq.write_table(table[:0], source / "3.parquet")
     assert_matches_sql(run(), sql, awkward_dir)
 
-    if case == "ranking":
+    if case == "lists":
         days = run_sql(streams_sql.STREAM_FEED_AUDIT, awkward_dir).to_pylist()
         broken = sum(day["n_blank"] + day["n_malformed"] + day["n_no_id"] for day in days)
         assert KeyedTable(spark, f"{out}/quarantine", ["line_id"]).read().count() == broken

@@ -15,7 +15,8 @@ from tariffmatch.operators import terms
 from tests import plain
 from tests.support import physical_plan, rows
 
-TEXTS = st.lists(st.none() | st.text("абЁЖaZ_1³-.́📦 \t\n  \x1f", max_size=40), min_size=30, max_size=60)
+ALPHABET = "абЁЖaZ_1³-.📦 \t\n\x1f\xa0\N{THIN SPACE}\N{COMBINING ACUTE ACCENT}"
+TEXTS = st.lists(st.none() | st.text(ALPHABET, max_size=40), min_size=30, max_size=60)
 ANALYZERS = [Analyzer(kind, *sizes) for kind in ("word", "char_wb", "char") for sizes in ((1, 3), (4, 6))]
 
 
@@ -29,7 +30,7 @@ def evaluate(spark, expression, *values):
 
 def test_white_space_is_exactly_what_python_calls_so(spark):
     spaces = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()]
-    lookalikes = ["​", "﻿", "᠎", "\x00"]
+    lookalikes = ["\u200b", "\ufeff", "\u180e", "\x00"]
     assert evaluate(spark, text.is_blank, *spaces, *lookalikes) == [True] * len(spaces) + [False] * len(lookalikes)
 
 
@@ -95,7 +96,8 @@ def test_tags_respect_the_edges_of_cyrillic_words(spark):
 def test_quantities(spark):
     cases = {
         "более 5 кг, но НЕ  более 7,5кг": [(5.0, "кг", "above"), (7.5, "кг", "at_most")],
-        "450 см³ 1 год 5%6%": [(450.0, "см3", "equal"), (1.0, "лет", "equal"), (5.0, "%", "equal"), (6.0, "%", "equal")],
+        "450 см³ 1 год": [(450.0, "см3", "equal"), (1.0, "лет", "equal")],
+        "5%6%": [(5.0, "%", "equal"), (6.0, "%", "equal")],
         "вне более 3 л, наиболее 4 л": [(3.0, "л", "above"), (4.0, "л", "equal")],
         "1,2,3 кг а7 кг 2 года": [],
     }
