@@ -32,7 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             folder = _folder_of_this_process().name
-        if context.getCheckpointDir() is None:
+        files, location = _resolve(spark, folder)
+        if not (context.getCheckpointDir() or "").startswith(files.makeQualified(location).toString()):
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
