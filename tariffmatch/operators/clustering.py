@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmatch.operators.partial_sums import sum_over_rows
-from tariffmatch.operators.search.matrices import best_columns, comparable, to_arrow, unit_vectors
+from tariffmatch.operators.search.matrices import ordered_columns, to_arrow, unit_vectors
 from tariffmatch.runtime.sizing import BROADCAST_BYTES
 from tariffmatch.schema import require_positive
 
@@ -48,8 +48,7 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray, count: int = 1) ->
     """The numbers of each point's ``count`` nearest centres, nearest first."""
     half_lengths = (centres * centres).sum(axis=1) / 2
     parts = np.array_split(points, -(-len(points) * len(centres) // CELLS_AT_ONCE))
-    closeness = (comparable(part @ centres.T - half_lengths) for part in parts)
-    return np.concatenate([c.argmax(axis=1)[:, None] if count == 1 else best_columns(c, count) for c in closeness])
+    return np.concatenate([ordered_columns(part @ centres.T - half_lengths, count) for part in parts])
 
 
 def nearest_centres_column(frame: DataFrame, centres: np.ndarray, count: int) -> Column:

@@ -59,11 +59,16 @@ def rank_within(cutoff: int = TOP_K) -> Column:
 
 
 def metrics(
-    outcomes: DataFrame, by: Sequence[str] = (), cutoffs: Iterable[int] = CUTOFFS, groups: DataFrame | None = None
+    outcomes: DataFrame,
+    by: Sequence[str] = (),
+    cutoffs: Iterable[int] = CUTOFFS,
+    groups: DataFrame | None = None,
+    label_count: int | None = None,
 ) -> DataFrame:
     """Summarize ``expected_rank``: ``n_queries``, Hit@k for each cut-off, and MRR at the largest.
 
-    The ``groups``, if given, are reported even without outcomes; their metrics are then null.
+    The ``groups``, if given, are reported even without outcomes. Given the ``label_count`` of every group, misses
+    need no rows. Without labels the metrics are null.
     """
     cutoffs = sorted(set(cutoffs))
     if not cutoffs or cutoffs[0] < 1:
@@ -71,7 +76,7 @@ def metrics(
     counted = outcomes.select(*by, "expected_rank", F.lit(True).alias("is_label"))
     if groups is not None:
         counted = counted.unionByName(groups, allowMissingColumns=True)
-    labels = F.count("is_label")
+    labels = F.count("is_label") if label_count is None else F.lit(label_count).cast("long")
     reciprocal = F.coalesce(1.0 / rank_within(cutoffs[-1]), F.lit(0.0))
     return counted.groupBy(*by).agg(
         labels.alias("n_queries"),

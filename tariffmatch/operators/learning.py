@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmatch.functions.numbers import comparable_score, is_finite
-from tariffmatch.operators.embedding import PASSAGE_PREFIX, QUERY_PREFIX, Encode, ModelEncoder
 from tariffmatch.operators.fusion import SIDES
 from tariffmatch.operators.partial_sums import sum_over_rows
 from tariffmatch.operators.reports import literal_rows
-from tariffmatch.operators.reranking import REMEMBERED_TEXTS, PairModel, ScorePairs, reorder
-from tariffmatch.operators.search.matrices import from_arrow, to_arrow, unit_rows
+from tariffmatch.operators.reranking import reorder
+from tariffmatch.operators.search.matrices import from_arrow
 from tariffmatch.runtime.skew import join_skewed
 from tariffmatch.runtime.workspace import materialize
 from tariffmatch.schema import RANKING_COLUMNS, TOP_K
@@ -26,8 +24,6 @@ MAX_PASSES = 200
 LOSS_TOLERANCE = 1e-8
 # Rounding the coefficients hides the last bits, which depend on the order in which tasks finish.
 COEFFICIENT_DECIMALS = 6
-# A pair model is tuned to tell the expected regulation from the others among this many first candidates.
-CLOSEST_RIVALS = 10
 
 
 def fit_logistic(examples: DataFrame, prior: np.ndarray, penalty: float | np.ndarray = 1.0) -> np.ndarray:
@@ -63,11 +59,13 @@ def fit_logistic(examples: DataFrame, prior: np.ndarray, penalty: float | np.nda
     raise ValueError("the logistic model did not converge; look for extreme feature values")
 
 
-def _answers(labels: DataFrame) -> DataFrame:
+def answers_of(labels: DataFrame) -> DataFrame:
+    """The labels that name an expected regulation."""
     return labels.select("declaration_id", "expected_regulation_id").dropna()
 
 
-def _examples(answered_pairs: DataFrame, features: Column) -> DataFrame:
+def labelled_examples(answered_pairs: DataFrame, features: Column) -> DataFrame:
+    """The input of :func:`fit_logistic`, from pairs that were joined to their declaration's answer."""
     is_expected = F.col("regulation_id") == F.col("expected_regulation_id")
     columns = features.cast("array<double>").alias("features"), is_expected.alias("label")
     return materialize(answered_pairs.select(*columns))
@@ -80,12 +78,12 @@ def train_fusion_model(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """
     usable = scores.where(is_finite("score") & F.col("scorer").isin(*SIDES))
     pairs = (
-        join_skewed(usable, _answers(labels), ["declaration_id"])
+        join_skewed(usable, answers_of(labels), ["declaration_id"])
         .groupBy("declaration_id", "regulation_id", "expected_regulation_id")
         .agg(*(F.max(F.when(F.col("scorer") == side, F.col("score"))).alias(side) for side in SIDES))
         .dropna()
     )
-    examples = _examples(pairs, F.array(F.lit(1.0), *SIDES))
+    examples = labelled_examples(pairs, F.array(F.lit(1.0), *SIDES))
     counts = examples.agg(F.count("*"), F.count_if("label")).first()
     coefficients = fit_logistic(examples, np.zeros(1 + len(SIDES))).tolist()
     rows = [(feature, coefficient, *counts) for feature, coefficient in zip(("intercept", *SIDES), coefficients)]
@@ -109,7 +107,7 @@ def train_reranker(compared: DataFrame, labels: DataFrame) -> dict[str, float]:
     ``compared`` is a fused shortlist with its details, after :func:`~tariffmatch.operators.reranking.compare_wording`.
     """
     features = _reranker_features()
-    examples = _examples(compared.join(_answers(labels), "declaration_id"), F.array(*features.values()))
+    examples = labelled_examples(compared.join(answers_of(labels), "declaration_id"), F.array(*features.values()))
     return dict(zip(features, fit_logistic(examples, np.zeros(len(features))).round(COEFFICIENT_DECIMALS).tolist()))
 
 
@@ -118,48 +116,3 @@ def apply_reranker(compared: DataFrame, coefficients: Mapping[str, float], top_k
     odds = sum(coefficients[name] * feature for name, feature in _reranker_features().items())
     scored = compared.withColumn("score", comparable_score(odds))
     return reorder(scored, F.desc("score"), top_k).select(*RANKING_COLUMNS)
-
-
-def _load_agreement(load_encoder: Callable[[], Encode]) -> ScorePairs:
-    """Load a function that gives, for each pair of texts, the axis-by-axis products of their unit embeddings."""
-    encode = load_encoder()
-    embed = functools.lru_cache(REMEMBERED_TEXTS)(lambda text: unit_rows(np.asarray(encode([text]), np.float64))[0])
-    return lambda pairs: np.array([embed(QUERY_PREFIX + q) * embed(PASSAGE_PREFIX + d.strip()) for q, d in pairs])
-
-
-def weighted_cosine_model(encoder: ModelEncoder, axis_weights: np.ndarray) -> PairModel:
-    """A pair model that weighs each axis of the embeddings. With equal weights it is the encoder's own cosine."""
-    load_encoder = encoder.load
-
-    def load() -> ScorePairs:
-        agreement = _load_agreement(load_encoder)
-        return lambda pairs: (agreement(pairs) * axis_weights).sum(axis=1)
-
-    return PairModel(load, encoder.batch_size)
-
-
-def tune_axis_weights(pairs: DataFrame, labels: DataFrame, encoder: ModelEncoder, freedom: float = 0.5) -> np.ndarray:
-    """Fine-tune :func:`weighted_cosine_model` on the candidate pairs of labelled declarations.
-
-    The encoder stays frozen. Its cosine is calibrated first, and each axis may then move away from that common
-    weight by about ``freedom`` times its size, so few labels leave the pretrained behaviour nearly intact.
-    """
-    load_encoder = encoder.load
-
-    def agree(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        agreement = _load_agreement(load_encoder)
-        for queries, documents in batches:
-            products = agreement(list(zip(queries.to_pylist(), documents.to_pylist())))
-            yield to_arrow(np.column_stack([np.ones(len(products)), products.sum(axis=1), products]))
-
-    features = F.arrow_udf(agree, "array<double>")("query_text", "document_text")
-    is_close = (F.col("first_rank") <= CLOSEST_RIVALS) | (F.col("regulation_id") == F.col("expected_regulation_id"))
-    examples = _examples(pairs.join(_answers(labels), "declaration_id").where(is_close), features)
-    cosine_only = materialize(examples.withColumn("features", F.slice("features", 1, 2)))
-    intercept, slope = fit_logistic(cosine_only, np.zeros(2))
-
-    slope = max(slope, 1.0)
-    prior = np.concatenate([[intercept, slope], np.zeros(encoder.dimensions)])
-    penalty = np.concatenate([[1.0, 1.0], np.full(encoder.dimensions, (freedom * slope) ** -2)])
-    tuned = fit_logistic(examples, prior, penalty)
-    return (tuned[1] + tuned[2:]).round(COEFFICIENT_DECIMALS)

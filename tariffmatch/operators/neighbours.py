@@ -27,9 +27,11 @@ from tariffmatch.operators.clustering import (
 from tariffmatch.operators.embedding import DIMENSIONS
 from tariffmatch.operators.search.index import Index
 from tariffmatch.operators.search.matrices import unit_vectors
-from tariffmatch.operators.search.rankers import list_nearest, list_values, merge_lists
+from tariffmatch.operators.search.rankers import list_values, merge_lists
+from tariffmatch.operators.search.reducers import list_nearest
 from tariffmatch.operators.search.scorers import StoredVectors
 from tariffmatch.operators.search.tiles import block_count, in_paired_blocks, pair_schema
+from tariffmatch.runtime.session import run_together
 from tariffmatch.runtime.sizing import spread
 from tariffmatch.runtime.skew import first_rows
 from tariffmatch.runtime.workspace import materialize
@@ -53,8 +55,9 @@ def approximate_neighbours(
     # Ties go to the smaller id, so only the first top_k copies of a vector can ever be listed.
     hashed = candidates.withColumn("fingerprint", F.xxhash64("embedding"))
     first_copies = first_rows(hashed, ["fingerprint", "embedding"], ["id"], top_k, "copy")
-    candidates = materialize(first_copies.select("id", "embedding"))
-    query_count, candidate_count = queries.count(), candidates.count()
+    sides = spread(queries), first_copies.select("id", "embedding")
+    queries, candidates = run_together(spark, (functools.partial(materialize, side) for side in sides))
+    query_count, candidate_count = run_together(spark, [queries.count, candidates.count])
     if not query_count or not candidate_count:
         return spark.createDataFrame([], schema)
     top_k = min(top_k, candidate_count)
@@ -65,7 +68,7 @@ def approximate_neighbours(
         _depth_for_recall(queries, query_count, filed, centres, top_k, recall),
         _depth_for_full_lists(filed, centres, top_k),
     )
-    routed = materialize(spread(queries).withColumn("cells", nearest_centres_column(queries, centres, depth)))
+    routed = materialize(queries.withColumn("cells", nearest_centres_column(queries, centres, depth)))
     visits = routed.select("id", "embedding", F.explode("cells").alias("cell"))
 
     # One row per cell. A crowded cell is cut into blocks on both sides, so it is shared among many tasks.

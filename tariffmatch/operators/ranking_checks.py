@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType, NumericType
 
 from tariffmatch.operators.reports import EXAMPLE_COUNT, Screened, each_of, grid
 from tariffmatch.runtime.sizing import distinct_names
-from tariffmatch.runtime.skew import first_rows, join_lookup, join_skewed
+from tariffmatch.runtime.skew import first_rows, join_lookup
 from tariffmatch.runtime.workspace import store
 from tariffmatch.schema import RANKING_COLUMNS, TOP_K, require_positive
 
@@ -129,7 +129,7 @@ def _diagnose(
     takes several shuffles, but only over the rows of the suspects.
     """
     suspects, is_list = store(suspects), F.col("declaration_id").isNotNull()
-    rows = join_skewed(rankings, suspects, LIST, "left_semi").unionByName(rankings.where(~is_list))
+    rows = join_lookup(rankings, suspects, LIST, "left_semi").unionByName(rankings.where(~is_list))
 
     def findings(frame: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
         found = (
@@ -185,7 +185,7 @@ def screen_lists(rankings: DataFrame, declarations: DataFrame, regulations: Data
     by_list = faults.groupBy("run_name", F.col("offender").alias("declaration_id"))
     invalid = store(by_list.agg(F.min_by("rule_name", _rule_number()).alias("reason")))
     reason = F.when(F.col("declaration_id").isNull(), "missing_values").otherwise(F.col("reason"))
-    return Screened.by(join_skewed(rankings, invalid, LIST, "left"), reason)
+    return Screened.by(join_lookup(rankings, invalid, LIST, "left"), reason)
 
 
 def require_valid_runs(

@@ -14,7 +14,7 @@ import pyarrow as pa
 from tariffmatch.functions.numbers import SCORE_STEPS_PER_UNIT
 
 # A term in more than this share of the rows is cheaper to multiply as a dense column than posting by posting.
-DENSE_TERM_SHARE = 1 / 16
+DENSE_TERM_SHARE = 1 / 12
 MAX_DENSE_CELLS = 1 << 23
 MAX_PRODUCTS_AT_ONCE = 1 << 20
 
@@ -145,35 +145,37 @@ def comparable(scores: np.ndarray) -> np.ndarray:
     return np.rint(scores * SCORE_STEPS_PER_UNIT)
 
 
-def places(scores: np.ndarray, depth: int | None = None, beyond: int = 0) -> np.ndarray:
-    """Each cell's place in its row, from 1, by descending comparable score; ties go to the earlier column.
+def pick(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """From each row of ``matrix``, the cells in the same row of ``columns``."""
+    return np.take_along_axis(matrix, columns, axis=1)
 
-    With a ``depth`` only that many cells of a row are put in order, and the others get the place ``beyond``.
-    """
+
+def ordered_columns(scores: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Each row's columns, or its first ``depth``, by descending comparable score; ties go to the earlier column."""
     steps, width = comparable(scores), scores.shape[1]
-    depth = min(depth or width, width)
-    column_bits = width.bit_length()
-    if np.abs(steps).max() < 1 << (62 - column_bits):
-        # Score and column fit in one integer, and sorting integers is several times faster than a stable argsort.
-        packed = (-steps).astype(np.int64) << column_bits | np.arange(width)
-        leading = packed if depth == width else np.partition(packed, depth - 1, axis=1)[:, :depth]
-        order = np.sort(leading, axis=1) & ((1 << column_bits) - 1)
-    else:
-        order = np.argsort(-steps, axis=1, kind="stable")[:, :depth]
-    result = np.full(scores.size, beyond)
-    result[order + np.arange(0, scores.size, width)[:, None]] = np.arange(1, depth + 1)
-    return result.reshape(scores.shape)
-
-
-def best_columns(values: np.ndarray, k: int, ties: np.ndarray | None = None) -> np.ndarray:
-    """The columns of each row's ``k`` greatest values, best first.
-
-    Equal values are ordered by ``ties``, a matrix of :func:`places`, and then by column.
-    """
+    depth, column_bits = min(depth or width, width), width.bit_length()
+    if max(steps.max(), -steps.min()) >= 1 << (62 - column_bits):
+        return np.argsort(-steps, axis=1, kind="stable")[:, :depth]
+    # Score and column fit in one integer, and sorting integers is several times faster than a stable argsort.
+    packed = steps.astype(np.int64)
+    packed *= -(1 << column_bits)
+    packed += np.arange(width)
+    if depth < width:
+        packed.partition(depth - 1, axis=1)
+    return np.sort(packed[:, :depth], axis=1) & ((1 << column_bits) - 1)
+
+
+def places(order: np.ndarray, width: int, beyond: int = 0) -> np.ndarray:
+    """Turn :func:`ordered_columns` into each column's place, from 1; a column that it leaves out gets ``beyond``."""
+    result = np.full(len(order) * width, beyond)
+    result[order + np.arange(0, len(result), width)[:, None]] = np.arange(1, order.shape[1] + 1)
+    return result.reshape(-1, width)
+
+
+def best_columns(values: np.ndarray, k: int, ties: np.ndarray) -> np.ndarray:
+    """The columns of each row's ``k`` greatest values, best first. Equal values go to the smaller of ``ties``."""
     width = values.shape[1]
     k = min(k, width)
-    ties = np.broadcast_to(np.arange(width), values.shape) if ties is None else ties * width + np.arange(width)
     cut = np.partition(values, width - k, axis=1)[:, width - k, None]
     chosen = np.argpartition(ties + (ties.max() + 1) * np.sign(cut - values), k - 1, axis=1)[:, :k]
-    order = np.lexsort((np.take_along_axis(ties, chosen, 1), -np.take_along_axis(values, chosen, 1)))
-    return np.take_along_axis(chosen, order, 1)
+    return pick(chosen, np.lexsort((pick(ties, chosen), -pick(values, chosen))))

@@ -6,27 +6,28 @@ Where the corpus is sharded, tiles yield their own best documents and Spark merg
 
 from __future__ import annotations
 
-import functools
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import ClassVar
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffmatch.functions.numbers import comparable_score
-from tariffmatch.operators.fusion import RRF_CONSTANT, SIDES, reciprocal_rank_score
-from tariffmatch.operators.search.matrices import best_columns, comparable, places
-from tariffmatch.operators.search.tiles import Reduce, Tile, across_shards, pair_rows, pair_schema
+from tariffmatch.operators.fusion import RRF_CONSTANT, SIDES, ByReciprocalRank
+from tariffmatch.operators.search import reducers
+from tariffmatch.operators.search.tiles import Reduce, across_shards, pair_schema
 from tariffmatch.operators.search.vectors import Channel, VectorTable
-from tariffmatch.runtime.skew import Groups, first_rows, per_group
+from tariffmatch.runtime.skew import first_rows, join_skewed, per_group
 from tariffmatch.runtime.workspace import materialize, store
 from tariffmatch.schema import require_positive
 
+SCORES = ("lexical_score", "semantic_score")
+BOTH_SCORES = "lexical_score double, semantic_score double"
+CANDIDATES_PER_ROW = 1000
+
 
 @dataclass(frozen=True)
 class Search:
@@ -94,11 +95,10 @@ class Scorer(Ranker):
         return (self,)
 
     def lister(self, top_k: int) -> Reduce:
-        return functools.partial(list_nearest, top_k=top_k)
+        return partial(reducers.list_nearest, top_k=top_k)
 
     def merge(self, search: Search, top_k: int) -> DataFrame:
-        partial = search.reduce(self.lister(top_k), list_values(self))
-        return merge_lists(partial, top_k)
+        return merge_lists(search.reduce(self.lister(top_k), list_values(self)), top_k)
 
 
 @dataclass(frozen=True)
@@ -117,13 +117,14 @@ class WeightedBlend(Ranker):
         return self.first, self.second
 
     def lister(self, top_k: int) -> Reduce:
-        return functools.partial(_list_blended, top_k=top_k, weights=(self.first_weight, self.second_weight))
+        return partial(reducers.list_blended, top_k=top_k, weights=(self.first_weight, self.second_weight))
 
     def merge(self, search: Search, top_k: int) -> DataFrame:
-        leaders = search.reduce(functools.partial(_leaders, depth=1), "lexical double, semantic double, side bigint")
-        peaks = leaders.groupBy("query_id").agg(F.max("lexical").alias("peak_0"), F.max("semantic").alias("peak_1"))
-        partial = search.knowing(peaks).reduce(self.lister(top_k), list_values(self))
-        return merge_lists(partial, top_k, _descending("first_score"))
+        """Find each query's two best scores in one pass over the corpus, and blend by them in another."""
+        best = (F.max(score).alias(f"peak_{number}") for number, score in enumerate(SCORES))
+        peaks = _leaders(search, depth=1).groupBy("query_id").agg(*best)
+        lists = search.knowing(peaks).reduce(self.lister(top_k), list_values(self))
+        return merge_lists(lists, top_k, _descending(F.col("first_score")))
 
 
 @dataclass(frozen=True)
@@ -143,49 +144,54 @@ class RankFusion(Ranker):
     def scorers(self) -> tuple[Scorer, ...]:
         return self.lexical, self.semantic
 
-    def lister(self, top_k: int) -> Reduce:
-        return functools.partial(_list_fused, top_k=top_k, constant=self.constant)
-
-    def merge(self, search: Search, top_k: int) -> DataFrame:
-        """Find the possible winners in one pass over the corpus, and count the documents ahead of them in another.
+    def _depth(self, top_k: int) -> int:
+        """A depth within which every winner lies in at least one of the two rankings.
 
-        One ranking's first k documents each score over 1 / (c + k), and a document below place c + 2k - 1 in both
-        rankings scores at most that. So every winner is within that depth in at least one ranking.
+        One ranking's first k documents each score more than 1 / (c + k), and a document below place c + 2k - 1 in
+        both rankings scores at most that.
         """
-        leaders = _overall_leaders(search, self.constant + 2 * top_k - 1)
-        candidates = leaders.groupBy("query_id").agg(F.collect_set(F.struct("doc_id", *SIDES)).alias("candidates"))
-        ahead = search.knowing(candidates).reduce(
-            _count_ahead, "lexical double, semantic double, lexical_ahead bigint, semantic_ahead bigint"
-        )
-        return self._fuse(ahead, {side: F.sum(f"{side}_ahead") + 1 for side in SIDES}, top_k)
+        return self.constant + 2 * top_k - 1
 
-    def _fuse(self, parts: DataFrame, ranks: dict[str, Column], top_k: int) -> DataFrame:
-        pairs = parts.groupBy("query_id", "doc_id").agg(
-            *(ranks[side].alias(f"{side}_rank") for side in SIDES),
-            *(F.max(side).alias(f"{side}_score") for side in SIDES),
-        )
-        fused = pairs.withColumn("score", self._score())
-        return first_rows(fused, ["query_id"], [F.desc("score"), "lexical_rank", "doc_id"], top_k, "rank")
+    def lister(self, top_k: int) -> Reduce:
+        return partial(reducers.list_fused, top_k=top_k, constant=self.constant, depth=self._depth(top_k))
 
-    def _score(self) -> Column:
-        return reciprocal_rank_score(F.col("lexical_rank"), F.col("semantic_rank"), self.constant)
+    def merge(self, search: Search, top_k: int) -> DataFrame:
+        """Find the possible winners in one pass over the corpus, and their true places in another."""
+        return self._best(self._place(search, _leaders(search, self._depth(top_k)), F.lit(0)), top_k)
 
     def locator(self) -> Reduce:
         """Like :meth:`lister`, for each query's winner and its ``target`` document, however deep that lies."""
-        return functools.partial(_locate_fused, constant=self.constant)
+        return partial(reducers.locate_fused, constant=self.constant)
 
     def locate(self, search: Search) -> DataFrame:
-        """Like :meth:`locator` over a sharded corpus. A target may be last, so here whole rankings are sorted."""
-
-        def place_all(pairs: DataFrame, pools: Groups) -> DataFrame:
-            for side in SIDES:
-                pairs = pools.number(pairs, f"{side}_rank", [_descending(f"{side}_score"), F.asc("doc_id")])
-            fused = pairs.withColumn("score", self._score())
-            return pools.number(fused, "rank", [F.desc("score"), F.asc("lexical_rank")])
+        """Like :meth:`locator` over a sharded corpus. Only a rival by one of the scores can come before the target."""
+        targets = materialize(search.reduce(reducers.target_scores, BOTH_SCORES))
+        rivals = store(search.knowing(targets.drop("doc_id")).reduce(reducers.rivals, BOTH_SCORES))
+        parts = rivals.groupBy("query_id").agg(F.ceil(F.count("*") / CANDIDATES_PER_ROW).alias("parts"))
+        placed = self._place(search, join_skewed(rivals, parts, ["query_id"]), F.pmod(F.xxhash64("doc_id"), "parts"))
+
+        order = ByReciprocalRank(self.constant).order()
+        ranked = store(per_group(store(placed), ["query_id"], lambda rows, pools: pools.number(rows, "rank", order)))
+        beaten_targets = ranked.where("rank > 1").join(targets, ["query_id", "doc_id"], "left_semi")
+        return ranked.where("rank = 1").unionByName(beaten_targets)
+
+    def _place(self, search: Search, pairs: DataFrame, part: Column) -> DataFrame:
+        """Count the documents ahead of each of the ``pairs``. A query's pairs travel as one list per ``part``."""
+        listed = F.collect_set(F.struct("doc_id", *SCORES)).alias("candidates")
+        candidates = pairs.withColumn("part", part).groupBy("query_id", "part").agg(listed)
+        values = f"{BOTH_SCORES}, lexical_ahead bigint, semantic_ahead bigint"
+        ahead = search.knowing(candidates).reduce(reducers.count_ahead, values)
+        return self._fuse(ahead, [F.sum(f"{side}_ahead") + 1 for side in SIDES])
+
+    def _fuse(self, findings: DataFrame, ranks: Sequence[Column]) -> DataFrame:
+        pairs = findings.groupBy("query_id", "doc_id").agg(
+            *(rank.alias(f"{side}_rank") for side, rank in zip(SIDES, ranks)),
+            *(F.max(score).alias(score) for score in SCORES),
+        )
+        return pairs.withColumn("score", ByReciprocalRank(self.constant).score())
 
-        pairs = search.reduce(_every_score, "lexical_score double, semantic_score double, is_target boolean")
-        placed = per_group(store(pairs), ["query_id"], place_all)
-        return placed.where(F.col("is_target") | (F.col("rank") == 1)).drop("is_target")
+    def _best(self, pairs: DataFrame, top_k: int) -> DataFrame:
+        return first_rows(pairs, ["query_id"], ByReciprocalRank(self.constant).order(), top_k, "rank")
 
 
 @dataclass(frozen=True)
@@ -201,16 +207,16 @@ class TruncatedRankFusion(RankFusion):
     def __post_init__(self) -> None:
         require_positive(constant=self.constant, depth=self.depth)
 
+    def _depth(self, top_k: int) -> int:
+        return max(self.depth, top_k)
+
     def lister(self, top_k: int) -> Reduce:
-        return functools.partial(_list_fused, top_k=top_k, constant=self.constant, depth=max(self.depth, top_k))
+        return partial(super().lister(top_k), beyond=2 * self._depth(top_k))
 
     def merge(self, search: Search, top_k: int) -> DataFrame:
-        depth = max(self.depth, top_k)
-        ranks = {
-            side: F.min(F.when(F.col("side") == number, F.col("place")).otherwise(2 * depth)).cast("long")
-            for number, side in enumerate(SIDES)
-        }
-        return self._fuse(_overall_leaders(search, depth), ranks, top_k)
+        depth, place = self._depth(top_k), F.col("place").cast("long")
+        ranks = [F.min(F.when(F.col("side") == side, place).otherwise(2 * depth)) for side in (0, 1)]
+        return self._best(self._fuse(_leaders(search, depth), ranks), top_k)
 
 
 def list_values(ranker: Ranker | None = None) -> str:
@@ -218,97 +224,18 @@ def list_values(ranker: Ranker | None = None) -> str:
     return ", ".join(("rank int", "score double", *(ranker.details if ranker else ())))
 
 
-def _descending(score: Column | str) -> Column:
-    return comparable_score(F.col(score) if isinstance(score, str) else score).desc()
+def _descending(score: Column) -> Column:
+    return comparable_score(score).desc()
 
 
-def merge_lists(partial: DataFrame, top_k: int, *ties: Column) -> DataFrame:
+def merge_lists(lists: DataFrame, top_k: int, *ties: Column) -> DataFrame:
     """Merge the lists that several tiles made for each query into one."""
-    merged = first_rows(partial, ["query_id"], [_descending("score"), *ties, "doc_id"], top_k, "rank")
+    merged = first_rows(lists, ["query_id"], [_descending(F.col("score")), *ties, "doc_id"], top_k, "rank")
     return merged.withColumn("score", F.min("score").over(Window.partitionBy("query_id").orderBy("rank")))
 
 
-def _overall_leaders(search: Search, depth: int) -> DataFrame:
-    """The first ``depth`` documents of both rankings of each query, with their ``place`` and both scores."""
-    leaders = search.reduce(functools.partial(_leaders, depth=depth), "lexical double, semantic double, side bigint")
-    own_score = F.when(F.col("side") == 0, F.col("lexical")).otherwise(F.col("semantic"))
-    return first_rows(leaders, ["query_id", "side"], [_descending(own_score), "doc_id"], depth, "place")
-
-
-def _list_rows(tile: Tile, columns: np.ndarray, score: np.ndarray, **details: np.ndarray) -> pa.RecordBatch:
-    # Scores that tie at nine decimals may still rise in their last bits, which a valid ranking must not do.
-    never_rising = np.minimum.accumulate(np.take_along_axis(score, columns, 1), axis=1)
-    ranks = np.tile(np.arange(1, columns.shape[1] + 1, dtype=np.int32), len(columns))
-    rows = pair_rows(tile, columns, **details)
-    return rows.add_column(2, "rank", pa.array(ranks)).add_column(3, "score", pa.array(never_rising.ravel()))
-
-
-def list_nearest(tile: Tile, top_k: int) -> pa.RecordBatch:
-    """Each query's best documents by the tile's only score."""
-    (scores,) = tile.scores
-    return _list_rows(tile, best_columns(comparable(scores), top_k), scores)
-
-
-def _list_blended(tile: Tile, top_k: int, weights: tuple[float, float]) -> pa.RecordBatch:
-    blend = 0.0
-    for number, (scores, weight) in enumerate(zip(tile.scores, weights)):
-        known = f"peak_{number}"
-        peaks = tile.queries[known].to_numpy() if known in tile.queries.column_names else scores.max(axis=1)
-        blend = blend + weight * (scores / np.where(peaks > 0, peaks, 1.0)[:, None])
-    first, second = tile.scores
-    columns = best_columns(comparable(blend), top_k, ties=places(first))
-    return _list_rows(tile, columns, blend, first_score=first, second_score=second)
-
-
-def _fuse_tile(tile: Tile, constant: int, depth: int | None = None) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    ranks = [places(scores, depth, beyond=2 * (depth or 0)) for scores in tile.scores]
-    names = [f"{side}_{value}" for value in ("rank", "score") for side in SIDES]
-    return reciprocal_rank_score(*ranks, constant), dict(zip(names, [*ranks, *tile.scores]))
-
-
-def _list_fused(tile: Tile, top_k: int, constant: int, depth: int | None = None) -> pa.RecordBatch:
-    fused, details = _fuse_tile(tile, constant, depth)
-    return _list_rows(tile, best_columns(fused, top_k, ties=details["lexical_rank"]), fused, **details)
-
-
-def _locate_fused(tile: Tile, constant: int) -> pa.RecordBatch:
-    fused, details = _fuse_tile(tile, constant)
-    lexical = details["lexical_rank"]
-    winners = _list_rows(tile, best_columns(fused, 1, ties=lexical), fused, **details)
-
-    target = pc.index_in(tile.queries["target"], tile.doc_ids).to_numpy()[:, None]
-    own_score, own_lexical = np.take_along_axis(fused, target, 1), np.take_along_axis(lexical, target, 1)
-    ahead = ((fused > own_score) | ((fused == own_score) & (lexical < own_lexical))).sum(axis=1, dtype=np.int32)
-    targets = _list_rows(tile, target, fused, **details).set_column(2, "rank", pa.array(ahead + 1))
-    return pa.concat_batches([winners, targets.filter(ahead > 0)])
-
-
-def _every_score(tile: Tile) -> pa.RecordBatch:
-    lexical, semantic = tile.scores
-    columns = np.broadcast_to(np.arange(len(tile.doc_ids)), lexical.shape)
-    target = pc.index_in(tile.queries["target"], tile.doc_ids).fill_null(-1).to_numpy()[:, None]
-    return pair_rows(tile, columns, lexical_score=lexical, semantic_score=semantic, is_target=columns == target)
-
-
-def _leaders(tile: Tile, depth: int) -> pa.RecordBatch:
-    """The tile's best ``depth`` documents per query by each of its two scores; ``side`` tells by which."""
-    columns = np.hstack([best_columns(comparable(scores), depth) for scores in tile.scores])
-    side = np.tile(np.repeat([0, 1], columns.shape[1] // 2), len(columns))
-    return pair_rows(tile, columns, **dict(zip(SIDES, tile.scores))).append_column("side", pa.array(side))
-
-
-def _count_ahead(tile: Tile) -> pa.RecordBatch:
-    """For each of a query's ``candidates``, count the tile's documents that beat it in either ranking."""
-    candidates = tile.queries["candidates"]
-    owners = np.repeat(np.arange(len(candidates)), pc.list_value_length(candidates).to_numpy())
-    doc_ids, *own_scores = candidates.flatten().flatten()
-    smaller_ids = np.searchsorted(tile.doc_ids.to_numpy(zero_copy_only=False), doc_ids.to_numpy(zero_copy_only=False))
-
-    result = {"query_id": tile.queries["id"].take(owners), "doc_id": doc_ids, **dict(zip(SIDES, own_scores))}
-    for side, scores, own in zip(SIDES, tile.scores, own_scores):
-        # Complex numbers sort by their real part and then by their imaginary part: here, by score and then by id.
-        documents = np.sort(-comparable(scores) + 1j * np.arange(scores.shape[1]), axis=1)
-        keys = -comparable(own.to_numpy()) + 1j * smaller_ids
-        per_query = np.split(keys, np.searchsorted(owners, np.arange(1, len(candidates))))
-        result[f"{side}_ahead"] = np.concatenate(list(map(np.searchsorted, documents, per_query)))
-    return pa.record_batch(result)
+def _leaders(search: Search, depth: int) -> DataFrame:
+    """The first ``depth`` documents of both rankings of each query, with their ``side``, ``place`` and scores."""
+    of_tiles = search.reduce(partial(reducers.leaders, depth=depth), f"{BOTH_SCORES}, side bigint")
+    own_score = F.when(F.col("side") == 0, F.col("lexical_score")).otherwise(F.col("semantic_score"))
+    return first_rows(of_tiles, ["query_id", "side"], [_descending(own_score), "doc_id"], depth, "place")

@@ -28,7 +28,7 @@ from tariffmatch.operators.search.vectors import Block, Vectorizer, VectorTable
 from tariffmatch.runtime.sizing import BLOCK_BYTES, BROADCAST_BYTES
 
 # Small enough for a tile's matrices to stay in the processor's cache.
-TILE_CELLS = 1 << 16
+TILE_CELLS = 1 << 17
 MIN_TILE_ROWS = 32
 # A streamed corpus is reduced in wide tiles, so that few of its documents survive each cut.
 WIDE_TILE_CELLS = 1 << 23
@@ -121,13 +121,14 @@ def in_paired_blocks(
     """Reduce the tiles of each query block with each corpus block of the same ``cell``.
 
     Both tables hold the vector columns that ``channels`` names and reads, and the numbers ``query_blocks`` and
-    ``corpus_blocks`` into which the two sides of their row's cell are to be cut. Rows are dealt to blocks by id,
-    so copies never pile up in one.
+    ``corpus_blocks`` into which the two sides of their row's cell are to be cut. Rows are dealt to blocks
+    regardless of their vectors, so copies never pile up in one.
     """
 
     def placed(frame: DataFrame, own: str, other: str) -> DataFrame:
+        row_hash = F.xxhash64(*(name for name in frame.columns if name not in channels))
         copies = (
-            frame.withColumn(f"{own}_block", F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")) + 1)
+            frame.withColumn(f"{own}_block", F.pmod(row_hash, F.col(f"{own}_blocks")) + 1)
             .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(1), F.col(f"{other}_blocks").cast("long"))))
             .drop("query_blocks", "corpus_blocks")
         )
@@ -171,10 +172,3 @@ def pair_schema(queries: DataFrame, corpus: DataFrame, values: str) -> StructTyp
     """The schema of reduced tiles: ``query_id`` and ``doc_id`` in the types of the two ids, then ``values``."""
     query_type, doc_type = (frame.schema["id"].dataType.simpleString() for frame in (queries, corpus))
     return StructType.fromDDL(f"query_id {query_type}, doc_id {doc_type}, {values}")
-
-
-def pair_rows(tile: Tile, columns: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
-    """One row for each of the chosen ``columns`` of each query, with that cell of every matrix in ``values``."""
-    rows = np.repeat(np.arange(len(columns)), columns.shape[1])
-    ids = {"query_id": tile.queries["id"].take(rows), "doc_id": tile.doc_ids.take(columns.ravel())}
-    return pa.record_batch(ids | {name: matrix[rows, columns.ravel()] for name, matrix in values.items()})

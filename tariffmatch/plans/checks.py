@@ -1,4 +1,7 @@
-"""Reports that say whether the inputs, the labels and the stored runs keep their rules."""
+"""Reports that say whether the inputs, the labels and the stored runs keep their rules.
+
+With ``strict``, a broken rule raises ``ValueError`` instead of being reported.
+"""
 
 from __future__ import annotations
 
@@ -15,33 +18,46 @@ from tariffmatch.sources.tables import read_table, read_tables
 EXPECTED_REGULATIONS = 900
 
 
-def check_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_table(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Whether the declarations, the regulations and the feed have their required columns and unique ids."""
     declarations, regulations, feed = read_tables(spark, data_dir, "declarations", "regulations", "declaration_feed")
     parsed = parse_lines(feed)
     records = parsed.where(is_object()).drop(*absent_required_columns(parsed))
-    reports = {
-        "declarations": input_checks.check_table(declarations, REQUIRED_DECLARATION_COLUMNS),
-        "regulations": input_checks.check_table(regulations, REQUIRED_REGULATION_COLUMNS),
-        "declaration_feed": input_checks.check_table(records, REQUIRED_DECLARATION_COLUMNS),
+    datasets = {
+        "declarations": (declarations, REQUIRED_DECLARATION_COLUMNS),
+        "regulations": (regulations, REQUIRED_REGULATION_COLUMNS),
+        "declaration_feed": (records, REQUIRED_DECLARATION_COLUMNS),
     }
-    return stack("dataset", reports)
+    if strict:
+        for dataset in datasets.values():
+            input_checks.require_table(*dataset)
+    return stack("dataset", {name: input_checks.check_table(*dataset) for name, dataset in datasets.items()})
 
 
-def check_codes(spark: SparkSession, data_dir: str, expected_rows: int = EXPECTED_REGULATIONS) -> DataFrame:
+def check_codes(
+    spark: SparkSession, data_dir: str, expected_rows: int = EXPECTED_REGULATIONS, strict: bool = False
+) -> DataFrame:
     """Whether the corpus has the expected size and unique ten-digit codes."""
-    return input_checks.check_codes(read_table(spark, data_dir, "regulations"), expected_rows)
+    regulations = read_table(spark, data_dir, "regulations")
+    if strict:
+        input_checks.require_codes(regulations, expected_rows)
+    return input_checks.check_codes(regulations, expected_rows)
 
 
-def check_ranking(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
+def check_ranking(spark: SparkSession, data_dir: str, top_k: int = TOP_K, strict: bool = False) -> DataFrame:
     """How often each stored run breaks each rule for rankings, and which it breaks first."""
-    tables = read_tables(spark, data_dir, "run_rankings", "declarations", "regulations")
-    return ranking_checks.check_rankings(*tables, top_k)
+    rankings, *tables = read_tables(spark, data_dir, "run_rankings", "declarations", "regulations")
+    if strict:
+        ranking_checks.require_valid_runs(rankings, *tables, run_names(rankings), top_k)
+    return ranking_checks.check_rankings(rankings, *tables, top_k)
 
 
-def check_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_labels(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The hand labels that break a labelling rule."""
-    return input_checks.check_labels(*read_tables(spark, data_dir, "label_sheet", "declarations", "regulations"))
+    tables = read_tables(spark, data_dir, "label_sheet", "declarations", "regulations")
+    if strict:
+        input_checks.require_labels(*tables)
+    return input_checks.check_labels(*tables)
 
 
 def compare_id_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffmatch.operators import clustering, code_groups, learning, reranking
+from tariffmatch.operators import clustering, code_groups, finetuning, learning, reranking
 from tariffmatch.operators.embedding import Encoder
 from tariffmatch.operators.evaluation import run_metrics
 from tariffmatch.operators.neighbours import approximate_neighbours
@@ -62,20 +62,18 @@ def finetune_pair_model(
 ) -> DataFrame:
     """Tune the encoder's cosine on dev labels and their closest wrong regulations, and rerank with it.
 
-    Writes the tuned ``axis_weights`` and their ``holdout_quality`` beside that of the production ranker.
+    Writes the tuned ``pair_model`` and its ``holdout_quality`` beside that of the production ranker.
     """
     encoder = inputs.local_encoder(spark, data_dir, encoder).in_memory
     if encoder is None:
         raise ValueError("a pair model needs an encoder that fits in an executor's memory")
     first = shortlist(spark, data_dir, encoder)
     pairs = reranking.candidate_pairs(*first).kept
-    weights = learning.tune_axis_weights(pairs, inputs.read_slice(spark, data_dir, "dev"), encoder)
-    lists = reranking.rerank(pairs, learning.weighted_cosine_model(encoder, weights))
-    lists = validated(lists, first.declarations, first.regulations)
+    weights = finetuning.tune(pairs, inputs.read_slice(spark, data_dir, "dev"), encoder)
+    lists = validated(finetuning.rerank_tuned(pairs, encoder, weights), first.declarations, first.regulations)
 
     out_dir = output_folder(spark, out_dir, "pair-model")
-    model = spark.createDataFrame(pa.table({"axis": np.arange(len(weights)), "weight": weights}))
-    write_table(model, out_dir, "axis_weights")
+    write_table(spark.createDataFrame(pa.Table.from_pylist([weights._asdict()])), out_dir, "pair_model")
     _write_holdout_quality(spark, data_dir, out_dir, {"hybrid": first.lists, "tuned": lists})
     return lists
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffmatch.operators.evaluation import label_outcomes, run_metrics, run_names
+from tariffmatch.operators.evaluation import label_outcomes, metrics, run_names
+from tariffmatch.operators.reports import grid
 from tariffmatch.sources.keyed_table import KeyedTable
 from tariffmatch.streaming.job import StreamingJob
 
@@ -20,23 +21,18 @@ class LiveMetrics(StreamingJob):
         spark = labels.sparkSession
         super().__init__(spark, out_dir)
         self.labels = labels.select("declaration_id", "expected_regulation_id")
-        self.hits = KeyedTable(spark, f"{self.out_dir}/hits", ["run_name", "declaration_id"], version=["score"])
+        self.label_count = labels.count()
+        self.hits = KeyedTable(spark, f"{self.out_dir}/hits", ["run_name", "declaration_id"], version=["merit"])
         self.metrics = KeyedTable(spark, f"{self.out_dir}/metrics", ["run_name"])
 
     def write(self, batch: DataFrame) -> None:
         runs, rank = run_names(batch), F.col("expected_rank")
         found = label_outcomes(batch, self.labels, runs).where(rank.isNotNull())
-        # Scoring a hit by its reciprocal rank makes the better rank the higher version.
-        self.hits.upsert(
-            found.select(
-                "run_name",
-                "declaration_id",
-                rank.alias("rank"),
-                F.col("expected_regulation_id").alias("regulation_id"),
-                (1.0 / rank).alias("score"),
-            )
-        )
-        self.metrics.upsert(run_metrics(self.hits.read(), self.labels, runs))
+        # A better rank is a higher version, so the table keeps it whenever it arrives.
+        self.hits.upsert(found.select("run_name", "declaration_id", rank, (-rank).alias("merit")))
+        touched = self.hits.read().where(F.col("run_name").isin(runs))
+        every_run = grid(batch.sparkSession, run_name=runs)
+        self.metrics.upsert(metrics(touched, ["run_name"], groups=every_run, label_count=self.label_count))
 
     def result(self) -> DataFrame:
         return self.metrics.read()

@@ -71,13 +71,13 @@ def test_the_reranker_beats_the_production_ranker_on_the_holdout(spark, data_roo
     assert dict(rows(read_table(spark, str(tmp_path), "reranker_model")))["contradicted"] < 0
 
 
-def test_tuning_improves_the_encoders_cosine_on_the_holdout(spark, data_root):
+def test_tuning_beats_the_pretrained_cosine_and_the_first_stage_on_the_holdout(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    pretrained, tuned = (
+    pretrained, first_stage, tuned = (
         plain.reciprocal_ranks(job(spark, data_dir).collect(), plain.holdout_labels(data_dir)).mean()
-        for job in (ranking.rank_dense, learning.finetune_pair_model)
+        for job in (ranking.rank_dense, ranking.rank_hybrid, learning.finetune_pair_model)
     )
-    assert tuned > pretrained
+    assert tuned > max(pretrained, first_stage)
 
 
 @pytest.mark.parametrize("job", [learning.train_reranker, learning.finetune_pair_model, learning.predict_code_group])

@@ -27,9 +27,10 @@ def sparse(dense):
 def test_places_and_best_columns_follow_one_order(scores, k):
     orders = [plain.order(row) for row in scores]
     expected = np.argsort(orders, axis=1) + 1
-    assert (matrices.places(scores) == expected).all()
-    assert (matrices.places(scores, k, beyond=99) == np.where(expected <= k, expected, 99)).all()
-    assert matrices.best_columns(matrices.comparable(scores), k).tolist() == [order[:k] for order in orders]
+    whole, head, width = matrices.ordered_columns(scores), matrices.ordered_columns(scores, k), scores.shape[1]
+    assert (matrices.places(whole, width) == expected).all()
+    assert (matrices.places(head, width, beyond=99) == np.where(expected <= k, expected, 99)).all()
+    assert head.tolist() == [order[:k] for order in orders]
     assert matrices.best_columns(np.ones_like(scores), k, ties=expected).tolist() == [order[:k] for order in orders]
 
 

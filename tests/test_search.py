@@ -22,7 +22,7 @@ from tariffmatch import (
     WeightedBlend,
     WordVectorEncoder,
 )
-from tariffmatch.operators.search import tiles
+from tariffmatch.operators.search import rankers, tiles
 from tariffmatch.plans import ranking
 from tariffmatch.runtime import sizing
 from tariffmatch.runtime.workspace import store
@@ -103,6 +103,18 @@ def test_fusion_uses_true_places_in_the_whole_corpus(spark, settings, monkeypatc
     assert rows(lists.drop("lexical_score", "semantic_score")) == expected
 
 
+def test_deep_targets_are_located_alike_in_a_held_and_a_sharded_corpus(spark, monkeypatch):
+    monkeypatch.setattr(rankers, "CANDIDATES_PER_ROW", 40)
+    documents, fusion = phrases(200, seed=6), RankFusion(TfIdf(CHARACTERS), Bm25())
+    queries = asked(spark, phrases(12, seed=7)).withColumn("wanted", F.col("query") * 19)
+    index = index_of(spark, documents)
+    complete = index.rank(queries.where("wanted < 200"), fusion, 200, details=True)
+    shown = "query", "rank", "doc", "lexical_rank", "semantic_rank"
+    for route in (index, index_of(spark, documents, sharded=True)):
+        located = route.locate(queries, fusion, "wanted")
+        assert rows(located, *shown) == rows(complete.where("rank = 1 or doc = query * 19"), *shown)
+
+
 @pytest.mark.parametrize("scorer", [Bm25(), TfIdf(CHARACTERS_IN_WORDS)], ids=["bm25", "cosine"])
 def test_a_vocabulary_too_large_to_broadcast_is_narrowed_to_the_queries(spark, settings, scorer):
     documents = [f"{text} редкое{n} слово{n % 40}" if text else None for n, text in enumerate(phrases(300, seed=5))]
