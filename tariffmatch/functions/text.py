@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tariffmatch.schema import DECLARATION_TEXT_COLUMNS
 
-# Java's \s and \w cover ASCII only, and their Unicode modes differ from these sets: \w gains combining marks
-# and loses superscript digits.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
+# The same white space, and the characters of words, for regular expressions. Java's \s and \w cover ASCII only, and
+# their Unicode modes differ from these sets: \w gains combining marks and loses superscript digits.
 SPACE_CHARACTERS = r"\p{Z}\t-\r\x1c-\x1f\x85"
 SPACE = f"[{SPACE_CHARACTERS}]"
 NON_SPACE = f"[^{SPACE_CHARACTERS}]"
@@ -27,7 +29,7 @@ def or_empty(value: Column | str) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove white space from both ends."""
-    return F.regexp_extract(text, f"(?s){NON_SPACE}(?:.*{NON_SPACE})?", 0)
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def is_blank(value: Column | str) -> Column:
