@@ -38,6 +38,15 @@ def _character_ngrams(tokens: pa.Array, analyzer: Analyzer) -> tuple[np.ndarray,
     return np.concatenate(owners), pa.concat_arrays(ngrams)
 
 
+def _positions(terms: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Where each of the distinct ``terms`` stands in the vocabulary, or -1."""
+    # Arrow hashes the side that is searched anew on every call, so that side is the batch, not the vocabulary.
+    found = pc.index_in(vocabulary, terms).fill_null(-1).to_numpy()
+    positions = np.full(len(terms), -1, np.int32)
+    positions[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return positions
+
+
 def count_terms(
     token_lists: pa.Array, analyzer: Analyzer, vocabulary: pa.Array | None = None
 ) -> tuple[SparseRows, pa.Array]:
@@ -49,11 +58,12 @@ def count_terms(
     owners, terms = np.arange(len(tokens.dictionary)), tokens.dictionary
     if analyzer.cuts_characters and len(terms):
         owners, terms = _character_ngrams(terms, analyzer)
+    terms = terms.dictionary_encode()
+    numbers = terms.indices.to_numpy()
     if vocabulary is None:
-        encoded = terms.dictionary_encode()
-        numbers, vocabulary = encoded.indices.to_numpy(), encoded.dictionary
+        vocabulary = terms.dictionary
     else:
-        numbers = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
+        numbers = _positions(terms.dictionary, vocabulary)[numbers]
 
     owners, numbers = owners[numbers >= 0], numbers[numbers >= 0]
     numbers = numbers[np.argsort(owners, kind="stable")]

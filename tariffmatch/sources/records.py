@@ -34,17 +34,13 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 
 
 def raw_schema(keys: Mapping[str, str]) -> str:
-    """Every key as a string, so that one value of a wrong type cannot spoil its whole record."""
-    return ", ".join(f"{key} string" for key in keys)
+    """Types that accept any JSON value, so that one value of a wrong type cannot spoil its whole record."""
+    return ", ".join(f"{key} {'variant' if kind.startswith('array') else 'string'}" for key, kind in keys.items())
 
 
 def typed_columns(keys: Mapping[str, str]) -> list[Column]:
     """Convert the columns of :func:`raw_schema` to their types and names; a value that does not fit is null."""
-
-    def typed(key: str, kind: str) -> Column:
-        return F.from_json(key, kind) if kind.startswith("array") else F.col(key).try_cast(kind)
-
-    return [typed(key, kind).alias(key.lower()) for key, kind in keys.items()]
+    return [F.col(key).try_cast(kind).alias(key.lower()) for key, kind in keys.items()]
 
 
 def absent_columns(lines: DataFrame, keys: Mapping[str, str], required: Sequence[str]) -> list[str]:

@@ -97,7 +97,7 @@ def declaration_feed(rng: random.Random) -> pa.Table:
     lines = [None, "", " \u00a0", "null", "17", '"text"', "[]", f"[{whole}]", whole[:-1], whole[:9], "<error/>", "{}"]
     lines += [f"{whole} x", f"{whole}{whole}", f"{whole},{whole}", f"{whole}]", whole.replace('"', "'"), f" {whole}\t"]
     objects = [
-        {"declaration_id": None, "G31_1": "валы"},
+        {"declaration_id": None, "G31_1": "валы", "permitting_docs": '["only text"]'},
         {"declaration_id": "", "desc_extention": " ", "G32": "many", "permitting_docs": "none"},
         {"declaration_id": 800, "G34": "007", "G42": 12, "permitting_docs": [1, None, {"a": []}], "checksum": "1"},
         {"sender": {"G31_1": "черновик", "declaration_id": "Z"}, "declaration_id": "Y", "g31_1": "не тот ключ"},
