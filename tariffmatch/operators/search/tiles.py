@@ -94,7 +94,7 @@ def against_held_queries(queries: Broadcast, corpus: VectorTable, reduce: Reduce
     def work(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
         held = _HeldRows(queries.value, channels)
         products = held.products(blocks)
-        while gathered := _take_rows(products, WIDE_TILE_CELLS // len(held.rows)):
+        while gathered := _gather(products, WIDE_TILE_CELLS // len(held.rows)):
             rows, scores = zip(*gathered)
             ids = pa.concat_arrays([part["id"] for part in rows])
             order = pc.sort_indices(ids).to_numpy()
@@ -107,7 +107,8 @@ def against_held_queries(queries: Broadcast, corpus: VectorTable, reduce: Reduce
     return corpus.map_blocks(work, schema)
 
 
-def _take_rows(products: Iterator[tuple], wanted: int) -> list[tuple]:
+def _gather(products: Iterator[tuple], wanted: int) -> list[tuple]:
+    """The next products, until they cover at least ``wanted`` streamed rows."""
     taken = []
     while wanted > 0 and (product := next(products, None)):
         taken.append(product)
@@ -141,7 +142,7 @@ def in_paired_blocks(
         if not len(query_block) or not len(corpus_block):
             return nothing
         tiles = _HeldRows(corpus_block, channels).tiles([_as_block(query_block, channels)])
-        return pa.Table.from_batches(map(reduce, tiles))
+        return pa.Table.from_batches(map(reduce, tiles)).cast(nothing.schema)
 
     keys = ("cell", "query_block", "corpus_block")
     pairs = placed(queries, "query", "corpus").groupBy(*keys).cogroup(placed(corpus, "corpus", "query").groupBy(*keys))

@@ -14,7 +14,6 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 MIB = 1 << 20
 ROW_OVERHEAD_BYTES = 64
 ROW_GROUP_BYTES = 128 * MIB
-MIN_TASK_BYTES = 8 * 1024
 
 
 @dataclass(frozen=True)
@@ -34,6 +33,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.tariffmatch.maxBroadcastBytes", 256 * MIB)
 BLOCK_BYTES = Limit("spark.tariffmatch.blockBytes", 128 * MIB)
 GROUP_ROWS = Limit("spark.tariffmatch.maxGroupRows", 200_000)
+TASK_BYTES = Limit("spark.tariffmatch.minTaskBytes", 72 * 1024)
 NAME_COUNT = Limit("spark.tariffmatch.maxNames", 10_000)
 
 
@@ -102,7 +102,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     scans = frame._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(scans.apply(number).stats().sizeInBytes())) for number in range(scans.size()))
-    if size >= cores * ROW_GROUP_BYTES:
+    if size >= cores / 2 * ROW_GROUP_BYTES:
         return frame.repartition(*keys) if keys else frame
-    tasks = max(1, min(cores, math.ceil(size / MIN_TASK_BYTES)))
-    return frame.repartition(tasks, *keys)
+    tasks = max(1, min(cores, math.ceil(size / TASK_BYTES.get(frame.sparkSession))))
+    return frame.repartition(tasks, *keys) if keys or tasks > 1 else frame

@@ -14,13 +14,16 @@ from tariffmatch.functions.text import is_blank
 from tariffmatch.operators.reports import first_that_holds
 from tariffmatch.runtime.skew import first_rows
 from tariffmatch.schema import REQUIRED_DECLARATION_COLUMNS
-from tariffmatch.sources.records import DECLARATION_KEYS, STANDARD_JSON, absent_columns, raw_schema, typed_columns
+from tariffmatch.sources.records import DECLARATION_KEYS, absent_columns, raw_schema, typed_columns
 
 FEED_SCHEMA = "line_id bigint, sent_at timestamp_ntz, line string"
 VERSION = ("sent_at", "line_id")
 FAULTS = ("blank", "malformed", "no_id")
 DECLARATION_COLUMNS = tuple(key.lower() for key in DECLARATION_KEYS)
 
+# Spark accepts these extensions of JSON unless it is told not to.
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_lines(feed: DataFrame) -> DataFrame:
     """Add the declaration's columns to each line of a table or stream, and a ``fault`` if it is no record."""

@@ -29,9 +29,6 @@ DECLARATION_KEYS = {
 }
 REGULATION_KEYS = dict.fromkeys(("regulation_id", "code", "description", "notes", "explanation"), "string")
 
-# Spark accepts these extensions of JSON unless it is told not to.
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def raw_schema(keys: Mapping[str, str]) -> str:
     """Types that accept any JSON value, so that one value of a wrong type cannot spoil its whole record."""

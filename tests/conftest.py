@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Keeps the working directory off the workers' import path: as on a cluster, they lack the package.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.log.level": "OFF",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -8,13 +8,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tariffmatch.runtime.sizing import BLOCK_BYTES, BROADCAST_BYTES, GROUP_ROWS
+from tariffmatch.runtime.sizing import BLOCK_BYTES, BROADCAST_BYTES, GROUP_ROWS, TASK_BYTES
 
 # Makes small tables take the paths that are meant for large ones: nothing is broadcast, and many keys are hot.
 AS_IF_HUGE = {
     BROADCAST_BYTES.setting: 1,
     BLOCK_BYTES.setting: 100_000,
     GROUP_ROWS.setting: 12,
+    TASK_BYTES.setting: 3000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": 3,
