@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmatch.functions.numbers import comparable_score, is_finite
@@ -37,7 +37,9 @@ def seeded_sample(declarations: DataFrame, size: int, seed: int = SEED, excluded
     picks = materialize(drop_ids(declarations.select("declaration_id"), excluded).orderBy(*order).limit(size))
     if (available := picks.count()) < size:
         raise ValueError(f"cannot draw {size} declarations from {available} candidates")
-    return picks.select(F.row_number().over(Window.orderBy(*order)).alias("pick_no"), "declaration_id")
+    in_order = picks.agg(F.sort_array(F.collect_list(F.struct(*order)))["declaration_id"].alias("ids"))
+    numbered = in_order.select(F.posexplode("ids").alias("position", "declaration_id"))
+    return numbered.select((F.col("position") + 1).alias("pick_no"), "declaration_id")
 
 
 def challenge_sample(

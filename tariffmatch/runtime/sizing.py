@@ -102,7 +102,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     scans = frame._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(scans.apply(number).stats().sizeInBytes())) for number in range(scans.size()))
-    if size >= cores / 2 * ROW_GROUP_BYTES:
-        return frame.repartition(*keys) if keys else frame
-    tasks = max(1, min(cores, math.ceil(size / TASK_BYTES.get(frame.sparkSession))))
-    return frame.repartition(tasks, *keys) if keys or tasks > 1 else frame
+    tasks = min(cores, math.ceil(size / TASK_BYTES.get(frame.sparkSession)))
+    if tasks > 1 and size < cores / 2 * ROW_GROUP_BYTES:
+        return frame.repartition(tasks, *keys)
+    return frame.repartition(*keys) if keys else frame
