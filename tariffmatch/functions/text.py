@@ -16,6 +16,7 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 SPACE_CHARACTERS = r"\p{Z}\t-\r\x1c-\x1f\x85"
 SPACE = f"[{SPACE_CHARACTERS}]"
 NON_SPACE = f"[^{SPACE_CHARACTERS}]"
+DIGIT = r"\p{Nd}"
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 WORD_START = f"(?<!{WORD_CHARACTER})"
 WORD_END = f"(?!{WORD_CHARACTER})"

@@ -1 +1,13 @@
-"""Exact top-k search of a corpus by lexical, semantic and fused scores. Start with :mod:`.index`."""
+"""Exact top-k search of a corpus by lexical, semantic and fused scores.
+
+Every score is a dot product of a query's vector and a document's. From the top down:
+
+=================  ==========================================================================================
+``index``          The entry point. Fits scorers on a corpus and chooses between a held and a sharded corpus.
+``scorers``        TF-IDF, BM25 and embeddings, each as a way to make vectors; ``term_vectors`` serves the first two.
+``rankers``        Spark plans that turn one or two scores into lists.
+``vectors``        Tables whose rows are turned into vectors inside a task.
+``tiles``          How blocks of queries and of documents get into the same task.
+``reducers``       What that task keeps of their scores, with ``matrices`` and ``counting`` as its helpers.
+=================  ==========================================================================================
+"""

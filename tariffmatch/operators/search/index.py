@@ -127,7 +127,7 @@ class Index:
         asked, is_held = queries.withColumn("id", F.col(self.query_id)), self._held_corpus(scorers) is not None
 
         def both_channels(fitted: FittedScorer) -> tuple[Channel, Channel]:
-            fitted = fitted if is_held else fitted.narrowed(asked, self._query_fields)
+            fitted = fitted if is_held else fitted.for_shards(asked, self._query_fields)
             return fitted.query_channel(asked, self._query_fields), fitted.corpus_channel()
 
         of_queries, of_corpus = map(_numbered, zip(*self._fit(scorers, both_channels)))

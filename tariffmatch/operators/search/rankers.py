@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tariffmatch.functions.numbers import comparable_score
 from tariffmatch.operators.fusion import RRF_CONSTANT, SIDES, ByReciprocalRank
 from tariffmatch.operators.search import reducers
-from tariffmatch.operators.search.tiles import Reduce, across_shards, pair_schema
+from tariffmatch.operators.search.tiles import MAX_HELD_QUERIES, Reduce, across_shards, can_hold, pair_schema
 from tariffmatch.operators.search.vectors import Channel, VectorTable
 from tariffmatch.runtime.skew import first_rows, join_skewed, per_group
 from tariffmatch.runtime.workspace import materialize, store
@@ -41,6 +41,10 @@ class Search:
         schema = pair_schema(self.queries.frame, self.corpus.frame, values)
         return across_shards(self.queries, self.corpus, reduce, schema)
 
+    def for_several_passes(self) -> Search:
+        """The same search, with both sides' vectors stored once if every pass would otherwise store them anew."""
+        return self if can_hold(self.queries, MAX_HELD_QUERIES) else Search(self.queries.stored(), self.corpus.stored())
+
     def knowing(self, facts: DataFrame) -> Search:
         """The same search, with what an earlier pass found out about each ``query_id`` at hand in its tiles."""
         return replace(self, queries=self.queries.carrying(materialize(facts.withColumnRenamed("query_id", "id"))))
@@ -78,8 +82,8 @@ class FittedScorer(ABC):
         """False if it is already known that the corpus's vectors are too large to broadcast."""
         return True
 
-    def narrowed(self, queries: DataFrame, fields: Sequence[str]) -> FittedScorer:
-        """A scorer that gives just these queries the same scores, at less cost per document."""
+    def for_shards(self, queries: DataFrame, fields: Sequence[str]) -> FittedScorer:
+        """A scorer that gives these queries the same scores, at less cost for each pass over a sharded corpus."""
         return self
 
 
@@ -121,6 +125,7 @@ class WeightedBlend(Ranker):
 
     def merge(self, search: Search, top_k: int) -> DataFrame:
         """Find each query's two best scores in one pass over the corpus, and blend by them in another."""
+        search = search.for_several_passes()
         best = (F.max(score).alias(f"peak_{number}") for number, score in enumerate(SCORES))
         peaks = _leaders(search, depth=1).groupBy("query_id").agg(*best)
         lists = search.knowing(peaks).reduce(self.lister(top_k), list_values(self))
@@ -157,6 +162,7 @@ class RankFusion(Ranker):
 
     def merge(self, search: Search, top_k: int) -> DataFrame:
         """Find the possible winners in one pass over the corpus, and their true places in another."""
+        search = search.for_several_passes()
         return self._best(self._place(search, _leaders(search, self._depth(top_k)), F.lit(0)), top_k)
 
     def locator(self) -> Reduce:
@@ -165,6 +171,7 @@ class RankFusion(Ranker):
 
     def locate(self, search: Search) -> DataFrame:
         """Like :meth:`locator` over a sharded corpus. Only a rival by one of the scores can come before the target."""
+        search = search.for_several_passes()
         targets = materialize(search.reduce(reducers.target_scores, BOTH_SCORES))
         rivals = store(search.knowing(targets.drop("doc_id")).reduce(reducers.rivals, BOTH_SCORES))
         parts = rivals.groupBy("query_id").agg(F.ceil(F.count("*") / CANDIDATES_PER_ROW).alias("parts"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tariffmatch.operators.embedding import PASSAGE_PREFIX, QUERY_PREFIX, Encode
 from tariffmatch.operators.search.matrices import unit_vectors
 from tariffmatch.operators.search.rankers import FittedScorer, Scorer
 from tariffmatch.operators.search.term_vectors import TermVectors
-from tariffmatch.operators.search.vectors import DENSE_VECTOR, Channel
+from tariffmatch.operators.search.vectors import DENSE_VECTOR, Channel, VectorTable
 from tariffmatch.operators.terms import RAW_COUNT, TFIDF, Weighting, fit_idf, term_frequencies, texts_of
 from tariffmatch.runtime.workspace import materialize
 from tariffmatch.schema import require_columns
@@ -80,7 +80,7 @@ class Dense(Scorer):
             require_columns(rows, fields)
             return self.encoder.channel(rows, F.concat(F.lit(prefix), search_text(fields)))
 
-        return _Embeddings(channel(self.passage_prefix, corpus, self.fields), partial(channel, self.query_prefix))
+        return _Encoded(channel(self.passage_prefix, corpus, self.fields), partial(channel, self.query_prefix), corpus)
 
 
 @dataclass(frozen=True)
@@ -107,3 +107,18 @@ class _Embeddings(FittedScorer):
 
     def query_channel(self, queries: DataFrame, fields: Sequence[str]) -> Channel:
         return self.of_queries(queries, fields)
+
+
+@dataclass(frozen=True, eq=False)
+class _Encoded(_Embeddings):
+    """A model costs far more than a join, so a sharded corpus is encoded only once, into a table."""
+
+    corpus: DataFrame
+
+    def for_shards(self, queries: DataFrame, fields: Sequence[str]) -> FittedScorer:
+        return self._stored if self.of_corpus.joined is None else self
+
+    @cached_property
+    def _stored(self) -> FittedScorer:
+        vectors = VectorTable(self.corpus, {"vector": self.of_corpus}).to_frame()
+        return _Embeddings(Channel.of_table(vectors, DENSE_VECTOR, default=F.lit(None)), self.of_queries)

@@ -52,7 +52,7 @@ class TermVectors(FittedScorer):
     def query_channel(self, queries: DataFrame, fields: Sequence[str]) -> Channel:
         return self._channel(queries, fields, self.of_queries)
 
-    def narrowed(self, queries: DataFrame, fields: Sequence[str]) -> FittedScorer:
+    def for_shards(self, queries: DataFrame, fields: Sequence[str]) -> FittedScorer:
         needs_norms = self.of_documents.unit_length
         if needs_norms and self.may_fit_broadcast():
             return self

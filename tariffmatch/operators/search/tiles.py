@@ -72,13 +72,17 @@ def _as_block(table: pa.Table, channels: Mapping[str, Vectorizer]) -> Block:
     return Block(batch.drop_columns(list(channels)), {name: read(batch[name]) for name, read in channels.items()})
 
 
-def broadcast_if_small(table: VectorTable, max_rows: float = math.inf) -> Broadcast | None:
-    """Broadcast a table's vectors if their size, bounded before any is made, is within the limit."""
-    spark = table.frame.sparkSession
+def can_hold(table: VectorTable, max_rows: float = math.inf) -> bool:
+    """Whether the size of a table's vectors, bounded before any is made, is within the broadcast limit."""
     size = table.size()
-    if not 0 < size.rows <= max_rows or size.bytes > BROADCAST_BYTES.get(spark):
+    return 0 < size.rows <= max_rows and size.bytes <= BROADCAST_BYTES.get(table.frame.sparkSession)
+
+
+def broadcast_if_small(table: VectorTable, max_rows: float = math.inf) -> Broadcast | None:
+    """Broadcast a table's vectors if a task :func:`can_hold` them."""
+    if not can_hold(table, max_rows):
         return None
-    return spark.sparkContext.broadcast(table.to_frame().toArrow())
+    return table.frame.sparkSession.sparkContext.broadcast(table.to_frame().toArrow())
 
 
 def against_held_corpus(queries: VectorTable, corpus: Broadcast, reduce: Reduce, schema: StructType) -> DataFrame:

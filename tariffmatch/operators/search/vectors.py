@@ -64,6 +64,7 @@ class VectorTable:
     frame: DataFrame
     channels: Mapping[str, Channel]
     carried: tuple[str, ...] = ()
+    is_stored: bool = False
 
     def carrying(self, extras: DataFrame) -> VectorTable:
         """Carry along the columns of ``extras``, a table with one row per ``id``."""
@@ -101,8 +102,10 @@ class VectorTable:
 
     def stored(self) -> VectorTable:
         """Make all vectors once and keep them in the shared folder."""
+        if self.is_stored:
+            return self
         ready = {name: Channel.of_column(F.col(name), channel.vector_type) for name, channel in self.channels.items()}
-        return replace(self, frame=store(self.to_frame()), channels=ready)
+        return replace(self, frame=store(self.to_frame()), channels=ready, is_stored=True)
 
     def _inputs(self, rows: DataFrame) -> DataFrame:
         # One scorer may serve on both sides of a fusion, and its table is still joined only once.

@@ -176,6 +176,22 @@ def test_the_callers_encoder_gets_prefixed_texts_in_batches_and_survives_a_lost_
     assert listed(lists) == [(1, 1), (2, 1), (0, 0.8)]
 
 
+@pytest.mark.parametrize("held_queries", [10, 1])
+def test_two_passes_over_a_sharded_corpus_encode_each_document_once(spark, monkeypatch, held_queries):
+    monkeypatch.setattr(tiles, "MAX_HELD_QUERIES", held_queries)
+    monkeypatch.setattr(rankers, "MAX_HELD_QUERIES", held_queries)
+    encoded = spark.sparkContext.accumulator(0)
+
+    def encode(texts):
+        encoded.add(texts.count("passage: труба стальная"))
+        return np.array([[len(text), 20] for text in texts])
+
+    fusion, queries = RankFusion(TfIdf(), Dense(ModelEncoder(lambda: encode, 2))), asked(spark, QUERIES)
+    lists = listed(index_of(spark, CORPUS, sharded=True).rank(queries, fusion, 3))
+    assert encoded.value == 1
+    assert lists == listed(index_of(spark, CORPUS).rank(queries, fusion, 3))
+
+
 def test_a_non_finite_embedding_stops_the_job(spark):
     broken = ModelEncoder(lambda: lambda texts: np.full((len(texts), 2), np.nan), dimensions=2)
     with pytest.raises(PythonException, match="finite numbers"):
