@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tariffmatch.operators.reports import union_all
+from tariffmatch.runtime.sizing import estimated_bytes
 from tariffmatch.runtime.workspace import child_names, exists
 
+# The table is written anew only when its changes reach this share of its size. However large it grows, that adds
+# no more than a constant factor to what the upserts write.
+REWRITE_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -29,47 +33,49 @@ class KeyedTable:
     path: str
     keys: Sequence[str]
     version: Sequence[str] = ()
-    max_changes: int = 32
+    commits_between_rewrites: int = 32
 
     def exists(self) -> bool:
-        return bool(self._current_commits())
+        return any(self._newest_first())
 
     def upsert(self, rows: DataFrame) -> None:
-        """Store ``rows``, in which all rows of a key have the same version."""
-        commits = len(self._current_commits())
-        self._commit(rows, "changes" if commits else "full")
-        if commits >= self.max_changes:
-            self._commit(self.read(), "full")
+        """Store ``rows``, in which no key is null and all rows of a key have the same version."""
+        if self._commit(rows, "changes" if self.exists() else "full") % self.commits_between_rewrites == 0:
+            full, changes = self._scans()
+            if changes is not None and estimated_bytes(changes) >= REWRITE_SHARE * estimated_bytes(full):
+                self._commit(self.read(), "full")
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later upserts do not change the returned DataFrame."""
-        commits = self._current_commits()
-        if not commits:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        full = self.spark.read.parquet(commits[0])
-        if len(commits) == 1:
+        full, changes = self._scans()
+        if changes is None:
             return full
-
-        reader, keys = self.spark.read.schema(full.schema), list(self.keys)
-        changes = union_all(reader.parquet(path).withColumn("_commit", F.lit(path)) for path in commits[1:])
-        contested = full.join(changes, keys, "left_semi").withColumn("_commit", F.lit("")).unionByName(changes)
+        keys, commit = list(self.keys), F.regexp_extract("_metadata.file_path", r"(\d+)-changes/[^/]*$", 1)
+        challenged = full.join(changes, keys, "left_semi").withColumn("_commit", F.lit(""))
+        contested = challenged.unionByName(changes.withColumn("_commit", commit))
         newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, [*self.version, "_commit"]))
         winners = contested.withColumn("_place", F.rank().over(newest_first)).where("_place = 1")
         return winners.select(*full.columns).unionByName(full.join(changes, keys, "left_anti"))
 
+    def _scans(self) -> tuple[DataFrame, DataFrame | None]:
+        changes = []
+        for path in self._newest_first():
+            if path.endswith("full"):
+                full = self.spark.read.parquet(path)
+                return full, self.spark.read.schema(full.schema).parquet(*changes) if changes else None
+            changes.append(path)
+        raise FileNotFoundError(f"no table has been stored at {self.path}")
+
     def _names(self) -> list[str]:
         return [name for name in child_names(self.spark, self.path) if re.fullmatch(r"\d+-(full|changes)", name)]
 
-    def _current_commits(self) -> list[str]:
-        commits = []
-        for name in reversed(self._names()):
-            if exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                commits.insert(0, f"{self.path}/{name}")
-                if name.endswith("full"):
-                    break
-        return commits
+    def _newest_first(self) -> Iterator[str]:
+        """The paths of the complete commits."""
+        paths = (f"{self.path}/{name}" for name in reversed(self._names()))
+        return (path for path in paths if exists(self.spark, f"{path}/_SUCCESS"))
 
-    def _commit(self, rows: DataFrame, kind: str) -> None:
+    def _commit(self, rows: DataFrame, kind: str) -> int:
         number = max((int(name.split("-")[0]) for name in self._names()), default=0) + 1
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         marked.parquet(f"{self.path}/{number:010d}-{kind}")
+        return number

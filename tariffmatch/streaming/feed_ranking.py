@@ -19,7 +19,7 @@ class FeedRanking(StreamingJob):
     """Keeps the list of each declaration's current record, and sets aside the lines that are no record.
 
     Every list is stored with its record's version, and the table lets the newest win. So a late older record
-    does no harm, Spark keeps no state, and the cost of a batch does not depend on how much came before it.
+    does no harm, Spark keeps no state, and a batch need not read what came before it.
     """
 
     def __init__(self, index: Index, ranker: Ranker, out_dir: str | None = None, top_k: int = TOP_K) -> None:

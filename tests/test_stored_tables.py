@@ -15,7 +15,7 @@ def records(spark, *values):
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], commits_between_rewrites=3)
     with pytest.raises(FileNotFoundError):
         table.read()
     table.upsert(records(spark, ("a", 1, "x"), ("a", 1, "y"), ("b", 1, "x")))
@@ -27,6 +27,14 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(spark, tmp_path):
     assert len({path.rsplit("/", 2)[1] for path in table.read().inputFiles()}) == 2
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], commits_between_rewrites=1)
+    table.upsert(spark.range(50_000))
+    table.upsert(spark.range(49_999, 50_001, numPartitions=1))
+    assert [path.name.split("-")[1] for path in sorted(tmp_path.iterdir())] == ["full", "changes"]
+    assert table.read().count() == 50_001
+
+
 def test_an_older_version_never_wins(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], ["version"])
     for version in (2, None, 3, 1, 3):
