@@ -14,16 +14,15 @@ from tariffmatch.functions.numbers import parse_amount
 from tariffmatch.functions.text import is_blank
 from tariffmatch.operators import hierarchy, input_checks, profiling
 from tariffmatch.operators.reports import one_row_each, stack
-from tariffmatch.plans.inputs import DUMP_FILE
+from tariffmatch.plans.inputs import DUMP_FILE, read_delivery, read_inputs
 from tariffmatch.runtime.session import run_together
-from tariffmatch.runtime.workspace import output_folder, store
+from tariffmatch.runtime.workspace import output_folder
 from tariffmatch.schema import (
     DECLARATION_TEXT_COLUMNS,
     REGULATION_TEXT_COLUMNS,
     REQUIRED_DECLARATION_COLUMNS,
     REQUIRED_REGULATION_COLUMNS,
 )
-from tariffmatch.sources.records import read_declarations, read_regulations
 from tariffmatch.sources.tables import read_table, read_tables, write_table
 from tariffmatch.sources.tariff_dump import read_lines
 
@@ -54,7 +53,7 @@ class Audit:
 
     @classmethod
     def of_tables(cls, spark: SparkSession, data_dir: str) -> Audit:
-        return cls(*read_tables(spark, data_dir, "declarations", "regulations"))
+        return cls(*read_inputs(spark, data_dir))
 
     def _of_both(self, report: Callable, for_declarations: Sequence, for_regulations: Sequence) -> DataFrame:
         halves = [
@@ -120,9 +119,7 @@ def data_audit_job(
     file or required column does.
     """
     dump = read_lines(spark, f"{data_dir}/{dump_file}")
-    # Each report reads only a few columns, so the JSON is parsed once into Parquet.
-    loads = [lambda: store(read_declarations(spark, data_dir)), lambda: store(read_regulations(spark, data_dir))]
-    declarations, regulations = run_together(spark, loads)
+    declarations, regulations = read_delivery(spark, data_dir)
     audit, coverage = Audit(declarations, regulations), hierarchy.code_coverage(regulations, dump)
     reports = {
         "headline": lambda: audit.headline(dump, coverage),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from tariffmatch.operators.input_checks import require_table
 from tariffmatch.operators.reports import Screened
 from tariffmatch.operators.terms import texts_of
 from tariffmatch.runtime.session import run_together
-from tariffmatch.runtime.workspace import exists
+from tariffmatch.runtime.workspace import exists, store
 from tariffmatch.schema import DECLARATION_TEXT_COLUMNS, REQUIRED_DECLARATION_COLUMNS, REQUIRED_REGULATION_COLUMNS
+from tariffmatch.sources.records import read_declarations, read_regulations
 from tariffmatch.sources.tables import read_table, read_tables
 from tariffmatch.sources.tariff_dump import read_numbered_lines
 
@@ -41,6 +44,15 @@ def checked_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return declarations, regulations
 
 
+def read_delivery(spark: SparkSession, data_dir: str, declaration_columns: Sequence[str] = ("*",)) -> list[DataFrame]:
+    """The declarations and the regulations from JSON Lines, parsed once into Parquet for the steps that follow."""
+    loads = [
+        lambda: store(read_declarations(spark, data_dir).select(*declaration_columns)),
+        lambda: store(read_regulations(spark, data_dir)),
+    ]
+    return run_together(spark, loads)
+
+
 def declaration_texts(declarations: DataFrame) -> DataFrame:
     return texts_of(declarations, "declaration_id", DECLARATION_TEXT_COLUMNS)
 

@@ -17,7 +17,6 @@ from tariffmatch.runtime.session import run_together
 from tariffmatch.runtime.workspace import materialize, output_folder, store
 from tariffmatch.schema import RANKING_COLUMNS, REQUIRED_DECLARATION_COLUMNS, TOP_K
 from tariffmatch.sources.csv_files import write_predictions
-from tariffmatch.sources.records import read_declarations, read_regulations
 from tariffmatch.sources.tables import write_table
 
 WORD_TFIDF = TfIdf(WORDS)
@@ -58,11 +57,8 @@ def ranking_job(
 
     Nothing is written unless the inputs and the hybrid ranking pass their checks. Returns the rows as read back.
     """
-    declarations, regulations = read_declarations(spark, data_dir), read_regulations(spark, data_dir)
-    ranker = hybrid(inputs.local_encoder(spark, data_dir, encoder))
-    # The checks read the ids again, so the JSON is parsed once into Parquet.
-    texts = store(declarations.select(*REQUIRED_DECLARATION_COLUMNS))
-    lists = rank(texts, regulations, ranker, top_k)
+    tables = inputs.read_delivery(spark, data_dir, REQUIRED_DECLARATION_COLUMNS)
+    lists = rank(*tables, hybrid(inputs.local_encoder(spark, data_dir, encoder)), top_k)
     return write_predictions(lists, output_folder(spark, out_dir, "ranking"), single_file)
 
 

@@ -23,6 +23,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Jobs and micro-batches repeat the same few dozen stages, which overflow the default of 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The feed audit remembers every line number, which in time outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

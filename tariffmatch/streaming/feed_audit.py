@@ -18,7 +18,7 @@ class FeedAudit(StreamingJob):
     """Counts each day's distinct lines by what is wrong with them. Lines without a time form a day of their own.
 
     A copy may come however late, so there is no watermark and Spark remembers every ``line_id``, though nothing
-    else of a line. On a large feed, keep that state off the heap with the RocksDB state store.
+    else of a line. The recommended session settings keep that state off the heap, in RocksDB.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
