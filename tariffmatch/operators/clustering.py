@@ -5,6 +5,7 @@ Centres are seeded and settled on a bounded sample, so the passes over the whole
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,7 +21,9 @@ from tariffmatch.runtime.sizing import BROADCAST_BYTES
 from tariffmatch.schema import require_positive
 
 SEED_SAMPLE_ROWS = 4096
-SAMPLE_ITERATIONS = 30
+SAMPLE_RESTARTS = 3
+SAMPLE_ITERATIONS = 20
+SEED_TRIALS = 8
 MAX_PASSES = 100
 # The clustering is settled when at most this share of the rows would still change cluster.
 SETTLED_SHARE = 0.01
@@ -47,7 +50,7 @@ def collect_sample(vectors: DataFrame, rows: int, wanted: int) -> pa.Table:
 def nearest_centres(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
     """The numbers of each point's ``count`` nearest centres, nearest first."""
     half_lengths = (centres * centres).sum(axis=1) / 2
-    parts = np.array_split(points, -(-len(points) * len(centres) // CELLS_AT_ONCE))
+    parts = np.array_split(points, math.ceil(len(points) * len(centres) / CELLS_AT_ONCE))
     return np.concatenate([ordered_columns(part @ centres.T - half_lengths, count) for part in parts])
 
 
@@ -110,7 +113,7 @@ def _settle_on_sample(points: np.ndarray, clusters: int, seed: int) -> np.ndarra
     chosen, gaps = [0], 2 - 2 * points @ points[0]
     while len(chosen) < clusters and gaps.max() > SAME_DIRECTION:
         chances = np.where(gaps > SAME_DIRECTION, gaps, 0)
-        tried = random.choice(len(points), 8, p=chances / chances.sum())
+        tried = random.choice(len(points), SEED_TRIALS, p=chances / chances.sum())
         outcomes = np.minimum(gaps, 2 - 2 * points[tried] @ points.T)
         best = outcomes.sum(axis=1).argmin()
         chosen, gaps = [*chosen, tried[best]], outcomes[best]
@@ -120,6 +123,10 @@ def _settle_on_sample(points: np.ndarray, clusters: int, seed: int) -> np.ndarra
     return centres
 
 
+def _spread_around(points: np.ndarray, centres: np.ndarray) -> float:
+    return ((points - centres[nearest_centres(points, centres)[:, 0]]) ** 2).sum()
+
+
 def _members(vectors: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
     """Add the ``cluster_id`` that ``centres`` give each row, and its ``sq_distance`` to that cluster's mean."""
     assigning, measuring = _broadcast(vectors, centres), _broadcast(vectors, means)
@@ -141,8 +148,9 @@ def cluster(vectors: DataFrame, clusters: int, seed: int = 42) -> Clustering:
     if not rows:
         return Clustering(vectors.withColumns({"cluster_id": F.lit(0), "sq_distance": F.lit(0.0)}), np.zeros((0, 0)))
 
-    sample = collect_sample(vectors, rows, SEED_SAMPLE_ROWS)["embedding"].combine_chunks()
-    centres, previous = _settle_on_sample(unit_vectors(sample), clusters, seed), None
+    sample = unit_vectors(collect_sample(vectors, rows, SEED_SAMPLE_ROWS)["embedding"].combine_chunks())
+    starts = (_settle_on_sample(sample, clusters, seed + restart) for restart in range(SAMPLE_RESTARTS))
+    centres, previous = min(starts, key=lambda start: _spread_around(sample, start)), None
     for _ in range(MAX_PASSES + clusters):
         means, sizes, moved = lloyd_pass(vectors, centres, previous)
         if moved <= SETTLED_SHARE * rows:

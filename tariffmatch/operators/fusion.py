@@ -75,7 +75,29 @@ class ByWeightedScore:
         return pools.annotate(pairs, **{f"{side}_peak": F.max(f"{side}_score") for side in SIDES})
 
 
-Method = ByReciprocalRank | ByWeightedScore
+@dataclass(frozen=True)
+class ByLogOdds:
+    """Fuse the two unscaled scores by the coefficients of a trained fusion model."""
+
+    intercept: float
+    lexical: float
+    semantic: float
+
+    details = ()
+
+    def score(self) -> Column:
+        return self.intercept + self.lexical * F.col("lexical_score") + self.semantic * F.col("semantic_score")
+
+    def order(self) -> list[Column]:
+        """Ascending sort keys, best candidate first."""
+        return [-self.score(), F.col("regulation_id")]
+
+    @staticmethod
+    def prepare(pairs: DataFrame, pools: Groups) -> DataFrame:
+        return pairs
+
+
+Method = ByReciprocalRank | ByWeightedScore | ByLogOdds
 
 
 def _of_both_sides(scores: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def labelled_examples(answered_pairs: DataFrame, features: Column) -> DataFrame:
 def train_fusion_model(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit the chance that a pair is the expected one from its two unscaled scores; one row per ``feature``.
 
-    A pair is an example if both scorers gave it a finite score. Of repeated scores the best counts.
+    A pair is an example if both scorers gave it a finite score. Of repeated scores the best counts. To rank with the
+    model, pass its coefficients by feature to :class:`~tariffmatch.operators.fusion.ByLogOdds`.
     """
     usable = scores.where(is_finite("score") & F.col("scorer").isin(*SIDES))
     pairs = (

@@ -68,6 +68,10 @@ def approximate_neighbours(
         _depth_for_recall(queries, query_count, filed, centres, top_k, recall),
         _depth_for_full_lists(filed, centres, top_k),
     )
+    if depth > len(centres) / 2:
+        # The vectors have too little structure, and sending each query to most cells costs more than being exact.
+        return _exact_neighbours(queries, candidates, top_k).select(*schema.names)
+
     routed = materialize(queries.withColumn("cells", nearest_centres_column(queries, centres, depth)))
     visits = routed.select("id", "embedding", F.explode("cells").alias("cell"))
 
@@ -81,6 +85,11 @@ def approximate_neighbours(
     return merge_lists(partial, top_k)
 
 
+def _exact_neighbours(queries: DataFrame, candidates: DataFrame, top_k: int, sharded: bool = False) -> DataFrame:
+    index = Index(candidates.withColumnRenamed("id", "doc_id"), "doc_id", "query_id", sharded=sharded)
+    return index.rank(queries.withColumnRenamed("id", "query_id"), StoredVectors(), top_k)
+
+
 def _train_cells(candidates: DataFrame, rows: int, dimensions: int) -> np.ndarray:
     cells = min(math.isqrt(rows), max_centres(candidates, dimensions))
     training = materialize(hash_sample(candidates, rows, cells * TRAINING_ROWS_PER_CELL).hint("rebalance"))
@@ -95,10 +104,9 @@ def _depth_for_recall(
     queries: DataFrame, rows: int, filed: DataFrame, centres: np.ndarray, top_k: int, recall: float
 ) -> int:
     sample = collect_sample(queries, rows, CALIBRATION_QUERIES)
-    asked = queries.sparkSession.createDataFrame(sample).withColumnRenamed("id", "query_id")
-    corpus = filed.withColumnRenamed("id", "doc_id")
-    exact = Index(corpus, "doc_id", "query_id", sharded=True).rank(asked, StoredVectors(), top_k)
-    found = corpus.join(F.broadcast(exact), "doc_id").select("query_id", "cell").toArrow()
+    exact = _exact_neighbours(queries.sparkSession.createDataFrame(sample), filed, top_k, sharded=True)
+    cells = filed.select(F.col("id").alias("doc_id"), "cell")
+    found = cells.join(F.broadcast(exact), "doc_id").select("query_id", "cell").toArrow()
 
     visiting_order = nearest_centres(unit_vectors(sample["embedding"].combine_chunks()), centres, len(centres))
     query_rows = pc.index_in(found["query_id"], sample["id"]).to_numpy()

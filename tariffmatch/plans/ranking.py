@@ -57,8 +57,8 @@ def ranking_job(
 
     Nothing is written unless the inputs and the hybrid ranking pass their checks. Returns the rows as read back.
     """
-    tables = inputs.read_delivery(spark, data_dir, REQUIRED_DECLARATION_COLUMNS)
-    lists = rank(*tables, hybrid(inputs.local_encoder(spark, data_dir, encoder)), top_k)
+    ranker = hybrid(inputs.local_encoder(spark, data_dir, encoder))
+    lists = rank(*inputs.read_delivery(spark, data_dir, REQUIRED_DECLARATION_COLUMNS), ranker, top_k)
     return write_predictions(lists, output_folder(spark, out_dir, "ranking"), single_file)
 
 

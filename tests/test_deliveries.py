@@ -95,12 +95,11 @@ def test_an_invalid_ranking_writes_nothing(spark, awkward_dir, tmp_path, monkeyp
 
 
 def test_a_missing_file_or_model_is_an_error(spark, awkward_dir, tmp_path):
-    for name in ("declarations.parquet", "regulations.parquet"):
-        (tmp_path / name).symlink_to(Path(awkward_dir, name))
+    with pytest.raises(FileNotFoundError, match="encoder_words"):
+        ranking.ranking_job(spark, str(tmp_path))
+    (tmp_path / "encoder_words.parquet").symlink_to(Path(awkward_dir, "encoder_words.parquet"))
     with pytest.raises(FileNotFoundError, match="declarations.jsonl"):
         ranking.ranking_job(spark, str(tmp_path))
-    with pytest.raises(FileNotFoundError, match="encoder_words"):
-        ranking.rank_dense(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="tariff_lines.txt"):
         audit.data_audit_job(spark, str(tmp_path))
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from tariffmatch.operators import clustering
+from tariffmatch.operators import clustering, fusion
 from tariffmatch.operators.learning import fit_logistic
 from tariffmatch.operators.neighbours import approximate_neighbours
 from tariffmatch.plans import learning, ranking
@@ -15,7 +15,7 @@ from tariffmatch.runtime.sizing import BLOCK_BYTES
 from tariffmatch.runtime.workspace import store
 from tariffmatch.sources.tables import read_table
 from tests import plain
-from tests.support import copy_tables, rows
+from tests.support import copy_tables, physical_plan, rows
 
 
 def gradient(features, labels, coefficients):
@@ -52,6 +52,11 @@ def test_the_fusion_model_is_the_minimum_of_its_loss(spark, awkward_dir, tmp_pat
     assert {row[2:] for row in model} == {(len(examples), examples[:, 3].sum())}
     assert np.abs(gradient(examples[:, :3], examples[:, 3], np.array([row[1] for row in model]))).max() < 1e-7
 
+    method = fusion.ByLogOdds(**{row[0]: row[1] for row in model})
+    fused = rows(fusion.fuse(read_table(spark, awkward_dir, "pair_scores"), method).kept)
+    paired = [(1, best[row[0], row[2]]["lexical"], best[row[0], row[2]]["semantic"]) for row in fused]
+    np.testing.assert_allclose([row[3] for row in fused], np.array(paired) @ [row[1] for row in model])
+
 
 def test_fitting_copes_with_features_of_very_different_scales(spark):
     random = np.random.default_rng(0)
@@ -126,12 +131,12 @@ def test_clusters_are_settled_and_as_tight_as_plain_k_means(spark, data_root, tm
     assert sum(row.sq_distance for row in members) <= 1.05 * distances_to(rival).min(axis=1).sum()
 
 
-@pytest.mark.parametrize(("wanted", "sizes"), [(3, [1, 1, 200]), (16, [1, 1, 200])])
-def test_rare_directions_that_the_sample_misses_still_get_clusters(spark, monkeypatch, wanted, sizes):
+@pytest.mark.parametrize("wanted", [3, 16])
+def test_rare_directions_that_the_sample_misses_still_get_clusters(spark, monkeypatch, wanted):
     monkeypatch.setattr(clustering, "SEED_SAMPLE_ROWS", 5)
     members, _ = clustering.cluster(vectors(spark, [[1, 0, 0], [2, 0, 0]] * 100 + [[0, 1, 0], [0, 0, 1]]), wanted)
     counted = rows(members.groupBy("cluster_id").count())
-    assert [number for number, _ in counted] == [0, 1, 2] and sorted(size for _, size in counted) == sizes
+    assert [number for number, _ in counted] == [0, 1, 2] and sorted(size for _, size in counted) == [1, 1, 200]
 
 
 @pytest.mark.parametrize("tables", ["awkward", "sf0.1"])
@@ -154,11 +159,20 @@ def test_a_crowd_of_copies_is_split_into_blocks_and_ties_go_to_small_ids(spark,
     settings({BLOCK_BYTES.setting: 2000})
     points = np.vstack([np.ones((300, 4)), np.random.default_rng(0).normal(size=(300, 4))])
     found = approximate_neighbours(vectors(spark, points), vectors(spark, points), top_k=3, dimensions=4)
+    assert "CoGroup" in physical_plan(found)
     assert rows(found.where("query_id < 300"), "query_id", "rank", "doc_id") == [
         (query, doc + 1, doc) for query in range(300) for doc in range(3)
     ]
 
 
+def test_vectors_without_structure_are_searched_exactly(spark):
+    queries, candidates = np.random.default_rng(0).normal(size=(2, 400, 200)).astype(np.float32)
+    found = approximate_neighbours(vectors(spark, queries), vectors(spark, candidates), top_k=1, dimensions=200)
+    assert "CoGroup" not in physical_plan(found)
+    nearest = (queries @ candidates.T / np.linalg.norm(candidates, axis=1)).argmax(axis=1)
+    assert rows(found, "query_id", "doc_id") == list(enumerate(nearest))
+
+
 def test_with_few_candidates_all_are_listed(spark):
     found = approximate_neighbours(vectors(spark, [[1, 0.1]]), vectors(spark, [[0, 1], [1, 0], [-1, 0]]), dimensions=2)
     assert rows(found, "rank", "doc_id") == [(1, 1), (2, 0), (3, 2)]
