@@ -1,12 +1,13 @@
-"""Spark sessions, and independent actions run side by side in one of them."""
+"""Spark sessions, actions run side by side in one of them, and values shared with its tasks."""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -47,3 +48,16 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
+
+
+class _WithItsClasses:
+    def __init__(self, value: object) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast a value of bounded size together with its classes, so that executors need not install them."""
+    return spark.sparkContext.broadcast(_WithItsClasses(value))

@@ -31,6 +31,7 @@ class Limit:
 
 
 BROADCAST_BYTES = Limit("spark.tariffmatch.maxBroadcastBytes", 256 * MIB)
+JOIN_BROADCAST_BYTES = Limit("spark.tariffmatch.maxJoinBroadcastBytes", 32 * MIB)
 BLOCK_BYTES = Limit("spark.tariffmatch.blockBytes", 128 * MIB)
 GROUP_ROWS = Limit("spark.tariffmatch.maxGroupRows", 200_000)
 TASK_BYTES = Limit("spark.tariffmatch.minTaskBytes", 72 * 1024)
@@ -84,6 +85,21 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return measure(frame).bytes <= BROADCAST_BYTES.get(frame.sparkSession)
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Like :func:`fits_broadcast`, with the lower limit that holds for a join side that grows with the data."""
+    spark = frame.sparkSession
+    return measure(frame).bytes <= min(BROADCAST_BYTES.get(spark), JOIN_BROADCAST_BYTES.get(spark))
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast if it is measured to be small. A larger one is joined by a shuffle."""
+    return F.broadcast(frame) if is_small(frame) else frame
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def distinct_names(frame: DataFrame, column: str) -> list[str]:
     """Return the sorted non-null values of a column that names the few sections of a report, such as runs."""
     limit = NAME_COUNT.get(frame.sparkSession)

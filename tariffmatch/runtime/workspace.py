@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,18 +53,30 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, as a Parquet table.
+def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, as a new Parquet table in the shared folder or in ``folder``.
 
     This suits results that are far larger than their input, such as rankings: later steps read only the columns
     that they need, and Catalyst plans their joins by the table's real size instead of the input's.
     """
     spark = frame.sparkSession
-    path = output_folder(spark, None, "table")
+    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder for tables that only the enclosed block needs, and remove it when the block ends."""
+    folder = output_folder(spark, None, "scratch")
+    files, location = _resolve(spark, folder)
+    files.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        files.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
