@@ -15,7 +15,7 @@ from tariffmatch.operators.fusion import fuse_rankings
 from tariffmatch.operators.ranking_checks import require_valid_ranking, validated
 from tariffmatch.operators.reranking import PairModel, candidate_pairs, rerank
 from tariffmatch.operators.search.index import Index
-from tariffmatch.operators.search.rankers import RankFusion, TruncatedRankFusion, WeightedBlend
+from tariffmatch.operators.search.rankers import EstimatedRankFusion, RankFusion, TruncatedRankFusion, WeightedBlend
 from tariffmatch.operators.search.scorers import Bm25, Dense, StoredVectors, TfIdf
 from tariffmatch.runtime.session import build_session
 
@@ -27,6 +27,7 @@ __all__ = [
     "Analyzer",
     "Bm25",
     "Dense",
+    "EstimatedRankFusion",
     "Index",
     "ModelEncoder",
     "PairModel",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Summed scores are compared at nine decimals, so that the order of additions cannot decide a tie.
 SCORE_STEPS_PER_UNIT = 1e9
+TIE_WIDTH = 1 / SCORE_STEPS_PER_UNIT
 # A double this large has no ninth decimal left to round.
 COARSE_SCORE = 1e15
 

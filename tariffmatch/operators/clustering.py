@@ -1,6 +1,7 @@
 """k-means over the directions of embeddings. A table of vectors has ``id`` and a usable ``embedding``.
 
-Centres are seeded and settled on a bounded sample, so the passes over the whole table only have to confirm them.
+Seeding is k-means|| (Bahmani et al., 2012): a few passes over all rows draw many more centres than are wanted, and
+those, weighted by the rows nearest to them, are reduced to the wanted number. Lloyd's passes then run on all rows.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from tariffmatch.operators.search.matrices import ordered_columns, to_arrow, uni
 from tariffmatch.runtime.sizing import BROADCAST_BYTES
 from tariffmatch.schema import require_positive
 
-SEED_SAMPLE_ROWS = 4096
-SAMPLE_RESTARTS = 3
-SAMPLE_ITERATIONS = 20
+SEEDING_PASSES = 3
+# Each seeding pass draws this many rows for each wanted cluster.
+OVERSAMPLING = 8
+REDUCTION_RESTARTS = 8
+REDUCTION_ITERATIONS = 10
 SEED_TRIALS = 8
 MAX_PASSES = 100
 # The clustering is settled when at most this share of the rows would still change cluster.
@@ -37,16 +40,6 @@ class Clustering(NamedTuple):
     means: np.ndarray
 
 
-def hash_sample(vectors: DataFrame, rows: int, wanted: int) -> DataFrame:
-    """About ``wanted`` of a table's ``rows``, chosen by id alone and so the same for any partitioning."""
-    return vectors.where(F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(max(rows, 1))) < wanted)
-
-
-def collect_sample(vectors: DataFrame, rows: int, wanted: int) -> pa.Table:
-    """Collect at most ``wanted`` rows of a :func:`hash_sample`."""
-    return hash_sample(vectors, rows, 2 * wanted + 64).orderBy(F.xxhash64("id"), "id").limit(wanted).toArrow()
-
-
 def nearest_centres(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
     """The numbers of each point's ``count`` nearest centres, nearest first."""
     half_lengths = (centres * centres).sum(axis=1) / 2
@@ -107,24 +100,49 @@ def lloyd_pass(
     return _means(totals, centres), totals[:, -1], sums[-1]
 
 
-def _settle_on_sample(points: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007), then Lloyd iterations."""
-    random = np.random.default_rng(seed)
-    chosen, gaps = [0], 2 - 2 * points @ points[0]
-    while len(chosen) < clusters and gaps.max() > SAME_DIRECTION:
-        chances = np.where(gaps > SAME_DIRECTION, gaps, 0)
-        tried = random.choice(len(points), SEED_TRIALS, p=chances / chances.sum())
-        outcomes = np.minimum(gaps, 2 - 2 * points[tried] @ points.T)
-        best = outcomes.sum(axis=1).argmin()
-        chosen, gaps = [*chosen, tried[best]], outcomes[best]
-    centres = points[chosen]
-    for _ in range(SAMPLE_ITERATIONS):
-        centres = _means(_totals(points, nearest_centres(points, centres)[:, 0], len(centres)), centres)
-    return centres
+def draw_far_rows(vectors: DataFrame, centres: np.ndarray | None, count: int, seed: int) -> np.ndarray:
+    """Draw up to ``count`` unit vectors, each with a chance in proportion to its squared distance from ``centres``.
 
+    The luck of a row comes from its id (Efraimidis and Spirakis, 2006), so partitioning does not change the draw.
+    """
+    waiting_time = -F.log((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) + 1) / 2**53)
+    if centres is not None:
+        vectors = _members(vectors, centres, centres).where(F.col("sq_distance") > SAME_DIRECTION)
+        waiting_time = waiting_time / F.col("sq_distance")
+    drawn = vectors.orderBy(waiting_time, "id").limit(count).select("embedding").toArrow()
+    return unit_vectors(drawn["embedding"].combine_chunks()) if len(drawn) else centres[:0]
 
-def _spread_around(points: np.ndarray, centres: np.ndarray) -> float:
-    return ((points - centres[nearest_centres(points, centres)[:, 0]]) ** 2).sum()
+
+def _reduce(points: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> tuple[float, np.ndarray]:
+    """Weighted greedy k-means++ (Arthur and Vassilvitskii, 2007) and Lloyd iterations: their cost and centres."""
+    random, squares = np.random.default_rng(seed), (points * points).sum(axis=1)
+
+    def gaps_to(rows: np.ndarray) -> np.ndarray:
+        return squares[rows, None] + squares - 2 * points[rows] @ points.T
+
+    chosen = random.choice(len(points), 1, p=weights / weights.sum())
+    (gaps,) = gaps_to(chosen)
+    while len(chosen) < clusters and gaps.max() > SAME_DIRECTION:
+        chances = np.where(gaps > SAME_DIRECTION, gaps * weights, 0)
+        tried = random.choice(len(points), SEED_TRIALS, p=chances / chances.sum())
+        outcomes = np.minimum(gaps, gaps_to(tried))
+        best = (outcomes @ weights).argmin()
+        chosen, gaps = np.append(chosen, tried[best]), outcomes[best]
+    centres, weighted = points[chosen], np.column_stack([points * weights[:, None], weights])
+    for _ in range(REDUCTION_ITERATIONS):
+        nearest = nearest_centres(points, centres)[:, 0]
+        centres = _means(_totals(weighted, nearest, len(centres))[:, :-1], centres)
+    return ((points - centres[nearest]) ** 2).sum(axis=1) @ weights, centres
+
+
+def _seed(vectors: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    drawn = draw_far_rows(vectors, None, clusters, seed)
+    for number in range(1, SEEDING_PASSES + 1):
+        count = min(OVERSAMPLING * clusters, max_centres(vectors, drawn.shape[1]) - len(drawn))
+        drawn = np.vstack([drawn, draw_far_rows(vectors, drawn, max(count, 0), seed + number)])
+    means, sizes, _ = lloyd_pass(vectors, drawn)
+    starts = (_reduce(means[sizes > 0], sizes[sizes > 0], clusters, seed + n) for n in range(REDUCTION_RESTARTS))
+    return min(starts, key=lambda start: start[0])[1]
 
 
 def _members(vectors: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
@@ -148,16 +166,14 @@ def cluster(vectors: DataFrame, clusters: int, seed: int = 42) -> Clustering:
     if not rows:
         return Clustering(vectors.withColumns({"cluster_id": F.lit(0), "sq_distance": F.lit(0.0)}), np.zeros((0, 0)))
 
-    sample = unit_vectors(collect_sample(vectors, rows, SEED_SAMPLE_ROWS)["embedding"].combine_chunks())
-    starts = (_settle_on_sample(sample, clusters, seed + restart) for restart in range(SAMPLE_RESTARTS))
-    centres, previous = min(starts, key=lambda start: _spread_around(sample, start)), None
+    centres, previous = _seed(vectors, clusters, seed), None
     for _ in range(MAX_PASSES + clusters):
         means, sizes, moved = lloyd_pass(vectors, centres, previous)
         if moved <= SETTLED_SHARE * rows:
             return Clustering(_members(vectors, previous, centres), centres)
         centres, previous = means[sizes > 0], centres[sizes > 0]
         if len(centres) < clusters:
-            # A cluster emptied, or the sample missed a rare direction: the worst served row starts a new one.
+            # A cluster emptied, or the seeding missed a rare direction: the worst served row starts a new one.
             farthest = _members(vectors, previous, centres).orderBy(F.desc("sq_distance"), "id").limit(1).toArrow()
             if farthest["sq_distance"][0].as_py() > SAME_DIRECTION:
                 centres, previous = np.vstack([centres, unit_vectors(farthest["embedding"].combine_chunks())]), None

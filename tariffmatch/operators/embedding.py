@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import functools
-import re
 from abc import ABC, abstractmethod
-from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tariffmatch.functions.analyzers import WORDS
 from tariffmatch.functions.numbers import is_finite_vector
-from tariffmatch.operators.search.matrices import unit_rows, unit_vectors
+from tariffmatch.operators.search.counting import count_terms
+from tariffmatch.operators.search.matrices import times, unit_rows, unit_vectors
 from tariffmatch.operators.search.vectors import DENSE_VECTOR, Channel, Vectorizer, VectorTable
 from tariffmatch.operators.terms import term_counts
 from tariffmatch.runtime.sizing import fits_broadcast
@@ -34,33 +33,39 @@ Encode = Callable[[list[str]], np.ndarray]
 
 
 class Encoder(ABC):
+    dimensions: int
+
     @abstractmethod
     def channel(self, rows: DataFrame, text: Column) -> Channel:
         """The unit-length embeddings of ``text`` for ``rows``, whose key is the column ``id``."""
 
-    @property
     @abstractmethod
-    def in_memory(self) -> ModelEncoder | None:
-        """This encoder as a model that one task can hold, or None if it is too large for that."""
+    def configured(self, batch_size: int | None = None, device: str | None = None) -> Encoder:
+        """This encoder with another batch size or on another device; None keeps what it has."""
 
 
 @dataclass(frozen=True)
 class ModelEncoder(Encoder):
-    """Runs the caller's model. ``load()`` is called once per task and returns ``encode(texts) -> matrix``."""
+    """Runs the caller's model. ``load()`` is called once per task and returns ``encode(texts) -> matrix``.
+
+    If a ``device`` is set, it is passed on as ``load(device=device)``.
+    """
 
     load: Callable[[], Encode]
     dimensions: int = DIMENSIONS
     batch_size: int = BATCH_SIZE
+    device: str | None = None
 
     def __post_init__(self) -> None:
         require_positive(dimensions=self.dimensions, batch_size=self.batch_size)
 
-    @property
-    def in_memory(self) -> ModelEncoder:
-        return self
+    def configured(self, batch_size: int | None = None, device: str | None = None) -> Encoder:
+        batch_size = self.batch_size if batch_size is None else batch_size
+        return replace(self, batch_size=batch_size, device=device or self.device)
 
     def channel(self, rows: DataFrame, text: Column) -> Channel:
-        start = functools.partial(_start_model, self.load, self.dimensions, self.batch_size)
+        load = functools.partial(self.load, device=self.device) if self.device else self.load
+        start = functools.partial(_start_model, load, self.dimensions, self.batch_size)
         return Channel(text, start, DENSE_VECTOR, F.lit(self.dimensions * 8))
 
 
@@ -93,17 +98,21 @@ class WordVectorEncoder(Encoder):
         self.words = self.table.where(is_finite_vector(F.col("weights"), dimensions))
         self.dimensions, self.batch_size = dimensions, batch_size
 
+    def configured(self, batch_size: int | None = None, device: str | None = None) -> Encoder:
+        if device not in (None, "cpu"):
+            raise ValueError(f"word vectors are added up on the cpu, not on {device!r}")
+        return self if batch_size is None else WordVectorEncoder(self.table, self.dimensions, batch_size)
+
     @functools.cached_property
-    def in_memory(self) -> ModelEncoder | None:
+    def _shared(self) -> Broadcast | None:
         if not fits_broadcast(self.table):
             return None
-        shared = self.words.sparkSession.sparkContext.broadcast(self.words.toArrow().sort_by("word"))
-        load = functools.partial(_load_word_vectors, shared, self.dimensions)
-        return ModelEncoder(load, self.dimensions, self.batch_size)
+        return self.words.sparkSession.sparkContext.broadcast(self.words.toArrow().sort_by("word"))
 
     def channel(self, rows: DataFrame, text: Column) -> Channel:
-        if self.in_memory is not None:
-            return self.in_memory.channel(rows, text)
+        if self._shared is not None:
+            start = functools.partial(_start_word_vectors, self._shared, self.dimensions, self.batch_size)
+            return Channel(WORDS.tokens(text), start, DENSE_VECTOR, F.lit(self.dimensions * 8))
         counts = term_counts(rows.select("id", text.alias("text")), WORDS).withColumnRenamed("term", "word")
         sums = (
             join_skewed(counts, self.words, ["word"])
@@ -116,16 +125,11 @@ class WordVectorEncoder(Encoder):
         return Channel.of_table(sums, DENSE_VECTOR, F.array_repeat(F.lit(0.0), self.dimensions), unit_vectors)
 
 
-def _load_word_vectors(table: Broadcast, dimensions: int) -> Encode:
-    row_of = {word: row for row, word in enumerate(table.value["word"].to_pylist())}
+def _start_word_vectors(table: Broadcast, dimensions: int, batch_size: int) -> Vectorizer:
+    """Embed lists of words by one product of word counts and weights per batch."""
+    words = table.value["word"].combine_chunks().cast(pa.string())
     weights = table.value["weights"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, dimensions)
-    find_words = re.compile(r"\w{2,}").findall
-
-    def add_up(text: str) -> np.ndarray:
-        counts = Counter(sorted(row_of[word] for word in find_words(text.lower()) if word in row_of))
-        return np.fromiter(counts.values(), np.float64) @ weights.take(list(counts), axis=0)
-
-    return lambda texts: np.array([add_up(text) for text in texts])
+    return lambda tokens: unit_rows(times(count_terms(tokens, WORDS, words)[0], weights, batch_size))
 
 
 def embed(texts: DataFrame, encoder: Encoder) -> DataFrame:

@@ -20,7 +20,7 @@ from tariffmatch.functions.numbers import finite_or_null
 from tariffmatch.functions.text import declaration_text
 from tariffmatch.functions.wording import hard_case_tags
 from tariffmatch.operators.reports import each_of, examples, first_that_holds, grid
-from tariffmatch.runtime.sizing import distinct_names
+from tariffmatch.runtime.sizing import distinct_names, fits_broadcast, is_auto_broadcast
 from tariffmatch.runtime.skew import join_lookup, join_skewed
 from tariffmatch.runtime.workspace import store
 from tariffmatch.schema import TOP_K
@@ -36,21 +36,18 @@ def run_names(rankings: DataFrame) -> list[str]:
 def label_outcomes(rankings: DataFrame, labels: DataFrame, runs: Sequence[str]) -> DataFrame:
     """Every label once per run, with ``expected_rank`` and the best finite ``expected_score`` at that rank.
 
-    Both are null on a miss. Rankings are reduced to one row per pair before they are shuffled, so a declaration
-    that was ranked over and over does not load one task.
+    Both are null on a miss. Labels that can be broadcast pick their rows where those lie. The rest is reduced to one
+    row per pair before it is shuffled, so a declaration that was ranked over and over does not load one task.
     """
-    keys = ["run_name", "declaration_id", "expected_regulation_id"]
-    wanted = labels.withColumn("run_name", each_of(runs))
+    pair = ["declaration_id", "expected_regulation_id"]
+    rows = rankings.where((F.col("rank") >= 1) & F.col("run_name").isin(*runs))
+    rows, answers = rows.withColumnRenamed("regulation_id", "expected_regulation_id"), labels.select(*pair)
+    if is_auto_broadcast(answers) or fits_broadcast(answers):
+        rows = rows.join(F.broadcast(answers), pair, "left_semi")
     best = F.max(F.struct(-F.col("rank"), finite_or_null(F.col("score")).alias("score")))
-    found = (
-        rankings.where((F.col("rank") >= 1) & F.col("run_name").isin(*runs))
-        .withColumnRenamed("regulation_id", "expected_regulation_id")
-        .groupBy(*keys)
-        .agg(F.min("rank").alias("expected_rank"), best["score"].alias("expected_score"))
-        # Where the labels are few enough to broadcast, Catalyst moves this filter below the aggregation.
-        .join(wanted, keys, "left_semi")
-    )
-    return wanted.join(found, keys, "left")
+    ranks = F.min("rank").alias("expected_rank"), best["score"].alias("expected_score")
+    found = rows.groupBy("run_name", *pair).agg(*ranks)
+    return labels.withColumn("run_name", each_of(runs)).join(found, ["run_name", *pair], "left")
 
 
 def rank_within(cutoff: int = TOP_K) -> Column:
@@ -59,30 +56,28 @@ def rank_within(cutoff: int = TOP_K) -> Column:
 
 
 def metrics(
-    outcomes: DataFrame,
-    by: Sequence[str] = (),
-    cutoffs: Iterable[int] = CUTOFFS,
-    groups: DataFrame | None = None,
-    label_count: int | None = None,
+    outcomes: DataFrame, by: Sequence[str] = (), cutoffs: Iterable[int] = CUTOFFS, groups: DataFrame | None = None
 ) -> DataFrame:
     """Summarize ``expected_rank``: ``n_queries``, Hit@k for each cut-off, and MRR at the largest.
 
-    The ``groups``, if given, are reported even without outcomes. Given the ``label_count`` of every group, misses
-    need no rows. Without labels the metrics are null.
+    The ``groups``, if given, are reported even without outcomes. Without labels the metrics are null.
     """
-    cutoffs = sorted(set(cutoffs))
-    if not cutoffs or cutoffs[0] < 1:
-        raise ValueError("cutoffs must be one or more positive integers")
     counted = outcomes.select(*by, "expected_rank", F.lit(True).alias("is_label"))
     if groups is not None:
         counted = counted.unionByName(groups, allowMissingColumns=True)
-    labels = F.count("is_label") if label_count is None else F.lit(label_count).cast("long")
+    labels = F.count("is_label")
+    return counted.groupBy(*by).agg(labels.alias("n_queries"), *_shares(cutoffs, labels))
+
+
+def _shares(cutoffs: Iterable[int], labels: Column) -> list[Column]:
+    cutoffs = sorted(set(cutoffs))
+    if not cutoffs or cutoffs[0] < 1:
+        raise ValueError("cutoffs must be one or more positive integers")
     reciprocal = F.coalesce(1.0 / rank_within(cutoffs[-1]), F.lit(0.0))
-    return counted.groupBy(*by).agg(
-        labels.alias("n_queries"),
+    return [
         *(F.try_divide(F.count(rank_within(k)), labels).alias(f"hit_at_{k}") for k in cutoffs),
         F.try_divide(F.sum(reciprocal), labels).alias(f"mrr_at_{cutoffs[-1]}"),
-    )
+    ]
 
 
 def run_metrics(
@@ -93,38 +88,43 @@ def run_metrics(
     return metrics(label_outcomes(rankings, labels, runs), ["run_name"], cutoffs, every_run)
 
 
-def complete_run_metrics(
-    rankings: DataFrame, labels: DataFrame, runs: Sequence[str], cutoffs: Iterable[int] = CUTOFFS, strict: bool = False
-) -> DataFrame:
-    """Like :func:`run_metrics`, but a run that skips labelled declarations (``n_unranked``) is refused.
+def complete_run_metrics(rankings: DataFrame, labels: DataFrame, cutoffs: Iterable[int] = CUTOFFS) -> DataFrame:
+    """The :func:`metrics` of every run, from one scan. They are null if it skips labelled declarations (``n_unranked``).
 
-    A refused run has null metrics. With ``strict``, it raises ``ValueError``, and so does an empty label table.
+    The unlabelled rows of a run all get the same key, so they shrink to one row per task before the shuffle.
     """
-    scored = run_metrics(rankings, labels, runs, cutoffs)
-    if repeated := examples(labels.groupBy("declaration_id").count().where("count > 1"), "declaration_id"):
+    answers = labels.select("declaration_id", "expected_regulation_id", F.col("declaration_id").alias("label"))
+    rows, distinct = answers.agg(F.count("*"), F.count_distinct(F.array("label"))).first()
+    unranked = rows - F.count("label")
+    shares = _shares(cutoffs, F.when(unranked == 0, rows))
+    if distinct < rows:
+        repeated = examples(answers.groupBy("label").count().where("count > 1"), "label")
         raise ValueError(f"declaration_id must be unique among the labels: {repeated}")
+    is_hit = (F.col("regulation_id") == F.col("expected_regulation_id")) & (F.col("rank") >= 1)
+    return (
+        join_lookup(rankings.drop("score"), answers, ["declaration_id"], "left")
+        .groupBy("run_name", "label")
+        .agg(F.min(F.when(is_hit, F.col("rank"))).alias("expected_rank"))
+        .groupBy("run_name")
+        .agg(F.lit(rows).cast("long").alias("n_queries"), *shares, unranked.alias("n_unranked"))
+    )
+
 
+def require_complete_runs(rankings: DataFrame, labels: DataFrame, runs: Sequence[str]) -> None:
+    """Stop if there are no labels, or if one of the ``runs`` skips a labelled declaration."""
+    if labels.isEmpty():
+        raise ValueError("there are no labels to score against")
     keys = ["run_name", "declaration_id"]
     wanted = labels.select("declaration_id", each_of(runs).alias("run_name"))
-    unranked = wanted.join(rankings.select(*keys).distinct().join(wanted, keys, "left_semi"), keys, "left_anti")
-    if strict and labels.isEmpty():
-        raise ValueError("there are no labels to score against")
-    if strict and (skipped := examples(unranked, "declaration_id")):
+    if skipped := examples(wanted.join(rankings.select(*keys).distinct(), keys, "left_anti"), "declaration_id"):
         raise ValueError(f"predictions are missing for labelled declarations: {skipped}")
 
-    gaps = unranked.groupBy("run_name").agg(F.count("*").alias("n_unranked"))
-    return scored.join(gaps, "run_name", "left").select(
-        "run_name",
-        "n_queries",
-        *(F.when(F.col("n_unranked").isNull(), F.col(name)).alias(name) for name in scored.columns[2:]),
-        F.coalesce("n_unranked", F.lit(0)).alias("n_unranked"),
-    )
-
 
 def score_ranking(ranking: DataFrame, labels: DataFrame, cutoffs: Iterable[int] = CUTOFFS) -> DataFrame:
     """One row with the :func:`metrics` of a single ranking, which must cover every labelled declaration."""
     run = ranking.withColumn("run_name", F.lit("ranking"))
-    return complete_run_metrics(run, labels, ["ranking"], cutoffs, strict=True).drop("run_name", "n_unranked")
+    require_complete_runs(run, labels, ["ranking"])
+    return complete_run_metrics(run, labels, cutoffs).drop("run_name", "n_unranked")
 
 
 def slice_metrics(

@@ -1,84 +1,86 @@
 """Fine-tune a pair model that is built on a frozen encoder.
 
 The pretrained model is the encoder's cosine: the sum of the axis-by-axis products of two unit embeddings. Tuning
-gives each axis its own weight, and learns how far to trust the first-stage rank beside them.
+gives each axis its own weight, and learns how far to trust the first stage beside them. Every text is embedded once,
+in the encoder's own batches, and the embeddings are joined to the pairs, so an encoder may be of any size.
 """
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffmatch.operators.embedding import PASSAGE_PREFIX, QUERY_PREFIX, Encode, ModelEncoder
+from tariffmatch.functions.numbers import comparable_score
+from tariffmatch.functions.text import declaration_text, search_text
+from tariffmatch.operators.embedding import PASSAGE_PREFIX, QUERY_PREFIX, Encoder, embed
 from tariffmatch.operators.learning import COEFFICIENT_DECIMALS, answers_of, fit_logistic, labelled_examples
-from tariffmatch.operators.reranking import REMEMBERED_TEXTS, PairModel, ScorePairs, reorder
-from tariffmatch.operators.search.matrices import to_arrow, unit_rows
-from tariffmatch.runtime.workspace import materialize
-from tariffmatch.schema import RANKING_COLUMNS, TOP_K
+from tariffmatch.operators.reranking import FIRST_STAGE_NAMES, reorder
+from tariffmatch.runtime.session import run_together
+from tariffmatch.runtime.skew import join_lookup
+from tariffmatch.runtime.workspace import materialize, store
+from tariffmatch.schema import RANKING_COLUMNS, TOP_K, require_positive
 
-# The negatives of a label are the wrong regulations among this many first candidates.
 CLOSEST_RIVALS = 10
-# The intercept, the logarithm of the first-stage rank and the plain cosine come before the axes.
-COMMON_FEATURES = 3
+# The intercept, the first-stage rank, the lexical score and the plain cosine come before the axes.
+COMMON_FEATURES = 4
 
 
 class TunedWeights(NamedTuple):
     log_first_rank: float
-    axes: np.ndarray
+    lexical_score: float
+    axes: list[float]
 
 
-def _load_agreement(load_encoder: Callable[[], Encode]) -> ScorePairs:
-    """Load a function that gives, for each pair of texts, the axis-by-axis products of their unit embeddings."""
-    encode = load_encoder()
+def embedded_pairs(shortlist: DataFrame, declarations: DataFrame, regulations: DataFrame, encoder: Encoder) -> DataFrame:
+    """Add ``agreement``, the products of the two embeddings axis by axis, to a valid shortlist with its details."""
 
-    @functools.lru_cache(REMEMBERED_TEXTS)
-    def embed(prefix: str, text: str) -> np.ndarray:
-        return unit_rows(np.asarray(encode([prefix + text.strip()]), np.float64))[0]
+    def embedded(table: DataFrame, kind: str, prefix: str, text: Column) -> DataFrame:
+        texts = table.select(F.col(f"{kind}_id").alias("id"), F.concat(F.lit(prefix), text).alias("text"))
+        return store(embed(texts, encoder)).toDF(f"{kind}_id", f"{kind}_vector")
 
-    return lambda pairs: np.array([embed(QUERY_PREFIX, query) * embed(PASSAGE_PREFIX, text) for query, text in pairs])
+    sides = [
+        lambda: embedded(declarations, "declaration", QUERY_PREFIX, declaration_text()),
+        lambda: embedded(regulations, "regulation", PASSAGE_PREFIX, search_text(["description"])),
+    ]
+    queries, documents = run_together(shortlist.sparkSession, sides)
+    pairs = shortlist.withColumnsRenamed(FIRST_STAGE_NAMES).join(queries, "declaration_id")
+    products = F.zip_with("declaration_vector", "regulation_vector", lambda left, right: left.cast("double") * right)
+    return join_lookup(pairs, documents, ["regulation_id"]).withColumn("agreement", products)
 
 
-def tune(pairs: DataFrame, labels: DataFrame, encoder: ModelEncoder, freedom: float = 0.5) -> TunedWeights:
-    """Fit the weights on the candidate pairs of labelled declarations.
+def _total(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
-    The cosine is calibrated first. Each axis may then move away from that common weight by about ``freedom``
-    times its size, so few labels leave the pretrained behaviour nearly intact.
-    """
-    load_encoder = encoder.load
 
-    def agree(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        agreement = _load_agreement(load_encoder)
-        for queries, documents in batches:
-            products = agreement(list(zip(queries.to_pylist(), documents.to_pylist())))
-            yield to_arrow(np.column_stack([products.sum(axis=1), products]))
+def tune(
+    pairs: DataFrame, labels: DataFrame, dimensions: int, rivals: int = CLOSEST_RIVALS, freedom: float = 0.5
+) -> TunedWeights:
+    """Fit the weights on the :func:`embedded_pairs` of labelled declarations.
 
-    of_texts = F.arrow_udf(agree, "array<double>")("query_text", "document_text")
-    closest = pairs.where(F.col("first_rank") <= CLOSEST_RIVALS).join(answers_of(labels), "declaration_id")
-    examples = labelled_examples(closest, F.concat(F.array(F.lit(1.0), F.log("first_rank")), of_texts))
+    A label's negatives are the wrong regulations among its first ``rivals`` candidates. The cosine is calibrated
+    first. Each axis may then move away from that common weight by about ``freedom`` times its size, so few labels
+    leave the pretrained behaviour nearly intact.
+    """
+    require_positive(rivals=rivals)
+    closest = pairs.where(F.col("first_rank") <= rivals).join(answers_of(labels), "declaration_id")
+    common = F.array(F.lit(1.0), F.log("first_rank"), "lexical_score", _total("agreement"))
+    examples = labelled_examples(closest, F.concat(common, "agreement"))
     without_axes = materialize(examples.withColumn("features", F.slice("features", 1, COMMON_FEATURES)))
     calibrated = fit_logistic(without_axes, np.zeros(COMMON_FEATURES))
 
     leeway = freedom * max(calibrated[-1], 1.0)
-    prior = np.concatenate([calibrated, np.zeros(encoder.dimensions)])
-    penalty = np.concatenate([np.ones(COMMON_FEATURES), np.full(encoder.dimensions, leeway**-2)])
-    _, log_first_rank, cosine, *axes = fit_logistic(examples, prior, penalty).round(COEFFICIENT_DECIMALS).tolist()
-    return TunedWeights(log_first_rank, cosine + np.array(axes))
-
-
-def rerank_tuned(pairs: DataFrame, encoder: ModelEncoder, weights: TunedWeights, top_k: int = TOP_K) -> DataFrame:
-    """Rank candidate pairs by the tuned model, keeping ``first_rank``."""
-    load_encoder = encoder.load
+    prior = np.concatenate([calibrated, np.zeros(dimensions)])
+    penalty = np.concatenate([np.ones(COMMON_FEATURES), np.full(dimensions, leeway**-2)])
+    _, rank, lexical, cosine, *axes = fit_logistic(examples, prior, penalty).round(COEFFICIENT_DECIMALS).tolist()
+    return TunedWeights(rank, lexical, [cosine + axis for axis in axes])
 
-    def load() -> ScorePairs:
-        agreement = _load_agreement(load_encoder)
-        return lambda texts: (agreement(texts) * weights.axes).sum(axis=1)
 
-    of_texts = PairModel(load, encoder.batch_size).score(F.col("query_text"), F.col("document_text"))
-    scored = pairs.withColumn("score", of_texts + weights.log_first_rank * F.log("first_rank"))
+def rerank_tuned(pairs: DataFrame, weights: TunedWeights, top_k: int = TOP_K) -> DataFrame:
+    """Rank :func:`embedded_pairs` by the tuned model, keeping ``first_rank``."""
+    of_texts = _total(F.zip_with("agreement", F.lit(np.array(weights.axes)), lambda value, weight: value * weight))
+    score = of_texts + weights.log_first_rank * F.log("first_rank") + weights.lexical_score * F.col("lexical_score")
+    scored = pairs.withColumn("score", comparable_score(score))
     return reorder(scored, F.desc("score"), top_k).select(*RANKING_COLUMNS, "first_rank")

@@ -6,14 +6,14 @@ Fusing lists that cover different candidates gives misleading ranks. So a declar
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmatch.functions.numbers import comparable_score, finite_or_null, share_of_peak
-from tariffmatch.operators.reports import Screened, examples, stack
+from tariffmatch.operators.reports import Screened, examples, first_that_holds, stack
 from tariffmatch.runtime.skew import Groups, first_rows, join_skewed, per_group
 from tariffmatch.runtime.workspace import store
 from tariffmatch.schema import RANKING_COLUMNS, TOP_K, require_positive
@@ -161,18 +161,50 @@ def fuse(scores: DataFrame, method: Method, top_k: int = TOP_K) -> Screened:
     return Screened(lists, unsound.where(F.col("rank") == 1).select("declaration_id", "reason"))
 
 
+def fuse_runs(
+    rankings: DataFrame, baseline: str, others: Sequence[str], top_k: int = TOP_K, constant: int = RRF_CONSTANT
+) -> Screened:
+    """Fuse the run ``baseline`` with each ``other_run`` in turn, by their stored ranks; scores are ignored.
+
+    A pair is fused if it has both ids and exactly one row, of rank 1 or more, in each of the two runs. The rows of
+    all other pairs are rejected, those of the baseline once for each other run.
+    """
+    require_positive(top_k=top_k, constant=constant)
+    is_baseline, keys = F.col("run_name") == baseline, ["other_run", "declaration_id", "regulation_id"]
+    partners = F.when(is_baseline, F.lit(list(others)).cast("array<string>")).otherwise(F.array("run_name"))
+    rows = rankings.where(F.col("run_name").isin(baseline, *others)).withColumn("other_run", F.explode(partners))
+
+    counts = F.count_if(is_baseline), F.count_if(~is_baseline)
+    faults = {
+        "repeated_pair": F.greatest(*counts) > 1,
+        "bad_rank": F.min(F.coalesce("rank", F.lit(0))) < 1,
+        "unmatched_pair": F.least(*counts) == 0,
+    }
+    identified = rows.dropna(subset=keys)
+    pairs = identified.groupBy(*keys).agg(
+        F.max(F.when(is_baseline, F.col("rank"))).alias("baseline_rank"),
+        F.max(F.when(~is_baseline, F.col("rank"))).alias("other_rank"),
+        first_that_holds(faults).alias("reason"),
+    )
+    usable, unusable = Screened.by(store(pairs), F.col("reason"))
+
+    ranks = ["baseline_rank", "other_rank"]
+    scored = usable.withColumn("score", reciprocal_rank_score(*(F.col(name).cast("long") for name in ranks), constant))
+    lists = first_rows(scored, keys[:2], [F.desc("score"), *ranks, "regulation_id"], top_k, "rank")
+    nameless = rows.where("declaration_id is null or regulation_id is null").withColumn("reason", F.lit("null_id"))
+    rejected = nameless.unionByName(join_skewed(identified, unusable.select(*keys, "reason"), keys))
+    return Screened(lists.select("other_run", *RANKING_COLUMNS, *ranks), rejected)
+
+
 def fuse_rankings(
     lexical: DataFrame, semantic: DataFrame, top_k: int = TOP_K, constant: int = RRF_CONSTANT
 ) -> DataFrame:
     """Fuse two rankings by their given ranks. They must hold the same pairs, once each; scores are ignored."""
-    require_positive(top_k=top_k)
-    method = ByReciprocalRank(constant)
-    as_scores = ("declaration_id", "regulation_id", F.col("rank").cast("double").alias("score"))
-    both = stack("scorer", {"lexical": lexical.select(*as_scores), "semantic": semantic.select(*as_scores)})
-    pairs = align(both, strict=True).withColumnsRenamed({f"{side}_score": f"{side}_rank" for side in SIDES})
-    order = [*method.order(), "semantic_rank", "regulation_id"]
-    lists = first_rows(pairs.withColumn("score", method.score()), DECLARATION, order, top_k, "rank")
-    return lists.select(*RANKING_COLUMNS)
+    both = stack("run_name", {side: lists.select(*RANKING_COLUMNS) for side, lists in zip(SIDES, (lexical, semantic))})
+    fused, rejected = fuse_runs(both, "lexical", ["semantic"], top_k, constant)
+    if found := examples(rejected, "declaration_id"):
+        raise ValueError(f"both sides must hold the same pairs, once each; they differ for {found}")
+    return fused.select(*RANKING_COLUMNS)
 
 
 def expected_ranks_by_method(scores: DataFrame, labels: DataFrame, methods: Mapping[str, Method]) -> DataFrame:

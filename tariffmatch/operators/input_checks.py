@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tariffmatch.functions.codes import CODE_LENGTH
 from tariffmatch.functions.labels import CONFIDENCES, SPLITS, names_that_hold
 from tariffmatch.functions.text import is_blank
-from tariffmatch.operators.reports import EXAMPLE_COUNT, examples, grid, one_row_each
+from tariffmatch.operators.reports import EXAMPLE_COUNT, examples, first_that_holds, grid, one_row_each
 from tariffmatch.runtime.skew import first_rows, join_lookup
 from tariffmatch.schema import require_columns
 
@@ -79,6 +79,8 @@ def check_labels(
         "unknown_regulation": F.col("is_listed").isNull(),
         "blank_rationale": is_blank("rationale"),
     }
+    if "is_ragged" in labels.columns:
+        rules["wrong_field_count"] = F.col("is_ragged")
     report = looked_up.select("declaration_id", F.explode(names_that_hold(rules)).alias("rule_name"))
     if drawn is not None:
         labelled, picked = (frame.select("declaration_id", "split") for frame in (labels, drawn))
@@ -97,6 +99,35 @@ def require_labels(
         raise ValueError(f"bad labels: {found}")
 
 
+def reconcile_labels(
+    labels: DataFrame, declarations: DataFrame, regulations: DataFrame, drawn: DataFrame, strict: bool = False
+) -> DataFrame:
+    """One row for each id that was ``drawn`` or labelled, with its ``drawn_split``, ``sheet_split`` and ``status``.
+
+    The status is the first that applies of ``not_drawn``, ``not_returned``, ``wrong_split``, ``faulty`` (the label
+    breaks a rule of :func:`check_labels`) and ``accepted``. A repeated id is an error, and with ``strict`` so is
+    any row that is not accepted.
+    """
+    sides = []
+    for name, table in {"drawn": drawn, "sheet": labels}.items():
+        require_table(table, ["declaration_id", "split"])
+        sides.append(table.select("declaration_id", F.col("split").alias(f"{name}_split"), F.lit(True).alias(name)))
+    faulty = check_labels(labels, declarations, regulations).groupBy("declaration_id").agg(F.lit(True).alias("faulty"))
+    statuses = {
+        "not_drawn": F.col("drawn").isNull(),
+        "not_returned": F.col("sheet").isNull(),
+        "wrong_split": ~F.col("drawn_split").eqNullSafe(F.col("sheet_split")),
+        "faulty": F.col("faulty"),
+        "accepted": F.lit(True),
+    }
+    both = sides[0].join(sides[1].join(faulty, "declaration_id", "left"), "declaration_id", "full")
+    report = both.select("declaration_id", "drawn_split", "sheet_split", first_that_holds(statuses).alias("status"))
+    unaccepted = report.where("status != 'accepted'").select(F.concat_ws(": ", "declaration_id", "status").alias("row"))
+    if strict and (found := examples(unaccepted, "row")):
+        raise ValueError(f"the sheet does not match the draw: {found}")
+    return report
+
+
 def compare_id_sets(declarations: DataFrame, sources: DataFrame, source_names: Sequence[str]) -> DataFrame:
     """Compare the declarations' ids with those of each source in a table of ``source_name`` and ``declaration_id``.
 

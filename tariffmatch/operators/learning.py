@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmatch.functions.numbers import comparable_score, is_finite
-from tariffmatch.operators.fusion import SIDES
+from tariffmatch.operators.fusion import SIDES, ByLogOdds
 from tariffmatch.operators.partial_sums import sum_over_rows
 from tariffmatch.operators.reports import literal_rows
 from tariffmatch.operators.reranking import reorder
 from tariffmatch.operators.search.matrices import from_arrow
-from tariffmatch.runtime.skew import join_skewed
+from tariffmatch.runtime.skew import Groups, join_skewed, per_group
 from tariffmatch.runtime.workspace import materialize
 from tariffmatch.schema import RANKING_COLUMNS, TOP_K
 
@@ -24,6 +24,8 @@ MAX_PASSES = 200
 LOSS_TOLERANCE = 1e-8
 # Rounding the coefficients hides the last bits, which depend on the order in which tasks finish.
 COEFFICIENT_DECIMALS = 6
+PAIR = ["declaration_id", "regulation_id"]
+FUSION_FEATURES = ("intercept", *SIDES)
 
 
 def fit_logistic(examples: DataFrame, prior: np.ndarray, penalty: float | np.ndarray = 1.0) -> np.ndarray:
@@ -71,28 +73,42 @@ def labelled_examples(answered_pairs: DataFrame, features: Column) -> DataFrame:
     return materialize(answered_pairs.select(*columns))
 
 
+def _usable_scores(scores: DataFrame) -> DataFrame:
+    return scores.where(is_finite("score") & F.col("scorer").isin(*SIDES)).dropna(subset=PAIR)
+
+
+def _scored_by_both(scores: DataFrame, *carried: str) -> DataFrame:
+    """The pairs that both scorers scored, with the best score of each."""
+    best = (F.max(F.when(F.col("scorer") == side, F.col("score"))).alias(f"{side}_score") for side in SIDES)
+    return scores.groupBy(*PAIR, *carried).agg(*best).dropna()
+
+
 def train_fusion_model(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit the chance that a pair is the expected one from its two unscaled scores; one row per ``feature``.
 
-    A pair is an example if both scorers gave it a finite score. Of repeated scores the best counts. To rank with the
-    model, pass its coefficients by feature to :class:`~tariffmatch.operators.fusion.ByLogOdds`.
+    A pair is an example if both scorers gave it a finite score. Of repeated scores the best counts.
     """
-    usable = scores.where(is_finite("score") & F.col("scorer").isin(*SIDES))
-    pairs = (
-        join_skewed(usable, answers_of(labels), ["declaration_id"])
-        .groupBy("declaration_id", "regulation_id", "expected_regulation_id")
-        .agg(*(F.max(F.when(F.col("scorer") == side, F.col("score"))).alias(side) for side in SIDES))
-        .dropna()
-    )
-    examples = labelled_examples(pairs, F.array(F.lit(1.0), *SIDES))
+    answered = join_skewed(_usable_scores(scores), answers_of(labels), ["declaration_id"])
+    features = F.array(F.lit(1.0), "lexical_score", "semantic_score")
+    examples = labelled_examples(_scored_by_both(answered, "expected_regulation_id"), features)
     counts = examples.agg(F.count("*"), F.count_if("label")).first()
     coefficients = fit_logistic(examples, np.zeros(1 + len(SIDES))).tolist()
-    rows = [(feature, coefficient, *counts) for feature, coefficient in zip(("intercept", *SIDES), coefficients)]
+    rows = [(feature, coefficient, *counts) for feature, coefficient in zip(FUSION_FEATURES, coefficients)]
     schema = "feature string, coefficient double, n_examples bigint, n_positive bigint"
     return literal_rows(scores.sparkSession, rows, schema)
 
 
-def _reranker_features() -> dict[str, Column]:
+def apply_fusion_model(scores: DataFrame, model: ByLogOdds) -> DataFrame:
+    """Give every pair that could have been an example its ``probability``, and its ``rank`` within its declaration."""
+
+    def ranked(rows: DataFrame, pools: Groups) -> DataFrame:
+        pairs = _scored_by_both(rows).select(*PAIR, (1 / (1 + F.exp(-model.score()))).alias("probability"))
+        return pools.number(pairs, "rank", [F.desc("probability"), F.asc("regulation_id")])
+
+    return per_group(_usable_scores(scores), ["declaration_id"], ranked).withColumn("rank", F.col("rank").cast("int"))
+
+
+def reranker_features() -> dict[str, Column]:
     plain = ("lexical_score", "semantic_score", "coverage")
     flags = ("contradicted", "within_limits", "denied", "excluded", "denied_alike")
     return {
@@ -107,13 +123,13 @@ def train_reranker(compared: DataFrame, labels: DataFrame) -> dict[str, float]:
 
     ``compared`` is a fused shortlist with its details, after :func:`~tariffmatch.operators.reranking.compare_wording`.
     """
-    features = _reranker_features()
+    features = reranker_features()
     examples = labelled_examples(compared.join(answers_of(labels), "declaration_id"), F.array(*features.values()))
     return dict(zip(features, fit_logistic(examples, np.zeros(len(features))).round(COEFFICIENT_DECIMALS).tolist()))
 
 
 def apply_reranker(compared: DataFrame, coefficients: Mapping[str, float], top_k: int = TOP_K) -> DataFrame:
     """Rank the shortlist by the log-odds of a model from :func:`train_reranker`."""
-    odds = sum(coefficients[name] * feature for name, feature in _reranker_features().items())
+    odds = sum(coefficients[name] * feature for name, feature in reranker_features().items())
     scored = compared.withColumn("score", comparable_score(odds))
     return reorder(scored, F.desc("score"), top_k).select(*RANKING_COLUMNS)

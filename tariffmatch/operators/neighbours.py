@@ -1,9 +1,7 @@
 """Approximate nearest neighbours between two tables of vectors that both grow.
 
-Candidates are filed under about sqrt(n) k-means cells, and a query meets only those in its nearest cells (an
-inverted file; Jégou, Douze and Schmid, 2011). How many cells that takes depends on the data, so it is measured:
-a few queries are searched exactly, and the depth is chosen at which they find the wanted share of their true
-neighbours.
+The n candidates are filed under about 2 sqrt(n) k-means cells, and a query meets only those in its nearest cells
+(an inverted file; Jégou, Douze and Schmid, 2011).
 """
 
 from __future__ import annotations
@@ -12,108 +10,66 @@ import functools
 import math
 
 import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffmatch.operators.clustering import (
-    collect_sample,
-    hash_sample,
-    lloyd_pass,
-    max_centres,
-    nearest_centres,
-    nearest_centres_column,
-)
+from tariffmatch.operators.clustering import draw_far_rows, lloyd_pass, max_centres, nearest_centres_column
 from tariffmatch.operators.embedding import DIMENSIONS
-from tariffmatch.operators.search.index import Index
-from tariffmatch.operators.search.matrices import unit_vectors
+from tariffmatch.operators.search.matrices import unit_rows, unit_vectors
 from tariffmatch.operators.search.rankers import list_values, merge_lists
 from tariffmatch.operators.search.reducers import list_nearest
-from tariffmatch.operators.search.scorers import StoredVectors
 from tariffmatch.operators.search.tiles import block_count, in_paired_blocks, pair_schema
-from tariffmatch.runtime.session import run_together
 from tariffmatch.runtime.sizing import spread
 from tariffmatch.runtime.skew import first_rows
 from tariffmatch.runtime.workspace import materialize
 from tariffmatch.schema import TOP_K, require_positive
 
-TRAINING_ROWS_PER_CELL = 64
-TRAINING_PASSES = 2
-CALIBRATION_QUERIES = 400
+TRAINING_PASSES = 3
+EFFORT = 2.0
 
 
 def approximate_neighbours(
-    queries: DataFrame, candidates: DataFrame, top_k: int = TOP_K, recall: float = 0.96, dimensions: int = DIMENSIONS
+    queries: DataFrame, candidates: DataFrame, top_k: int = TOP_K, effort: float = EFFORT, dimensions: int = DIMENSIONS
 ) -> DataFrame:
     """List ``top_k`` candidates for every query, or all if there are fewer, with their true cosines.
 
     Both tables have ``id`` and a usable ``embedding``. The result has ``query_id``, ``doc_id``, ``rank`` and
-    ``score``, and about the share ``recall`` of its rows are true nearest neighbours.
+    ``score``. The cells are fitted to all candidates. Of c cells, a query visits the nearest ``effort`` times
+    sqrt(c), or as many as fill its list, so the share of pairs compared falls as the tables grow. More effort finds
+    more of the true neighbours.
     """
     require_positive(top_k=top_k)
     spark, schema = queries.sparkSession, pair_schema(queries, candidates, list_values())
     # Ties go to the smaller id, so only the first top_k copies of a vector can ever be listed.
     hashed = candidates.withColumn("fingerprint", F.xxhash64("embedding"))
-    first_copies = first_rows(hashed, ["fingerprint", "embedding"], ["id"], top_k, "copy")
-    sides = spread(queries), first_copies.select("id", "embedding")
-    queries, candidates = run_together(spark, (functools.partial(materialize, side) for side in sides))
-    query_count, candidate_count = run_together(spark, [queries.count, candidates.count])
-    if not query_count or not candidate_count:
+    candidates = materialize(first_rows(hashed, ["fingerprint", "embedding"], ["id"], top_k, "copy")[["id", "embedding"]])
+    if not (candidate_count := candidates.count()):
         return spark.createDataFrame([], schema)
     top_k = min(top_k, candidate_count)
 
-    centres = _train_cells(candidates, candidate_count, dimensions)
+    centres = _train_cells(candidates, min(2 * math.isqrt(candidate_count), max_centres(candidates, dimensions)))
     filed = materialize(candidates.withColumn("cell", nearest_centres_column(candidates, centres, 1)[0]))
-    depth = max(
-        _depth_for_recall(queries, query_count, filed, centres, top_k, recall),
-        _depth_for_full_lists(filed, centres, top_k),
-    )
-    if depth > len(centres) / 2:
-        # The vectors have too little structure, and sending each query to most cells costs more than being exact.
-        return _exact_neighbours(queries, candidates, top_k).select(*schema.names)
-
-    routed = materialize(queries.withColumn("cells", nearest_centres_column(queries, centres, depth)))
+    depth = max(math.ceil(effort * math.sqrt(len(centres))), _depth_for_full_lists(filed, centres, top_k))
+    routed = materialize(spread(queries).withColumn("cells", nearest_centres_column(queries, centres, depth)))
     visits = routed.select("id", "embedding", F.explode("cells").alias("cell"))
 
     # One row per cell. A crowded cell is cut into blocks on both sides, so it is shared among many tasks.
-    blocks = block_count(F.count("*") * dimensions * 8, queries)
+    blocks = block_count(F.count("*"), F.count("*") * dimensions * 8, queries)
     layout = visits.groupBy("cell").agg(blocks.alias("query_blocks"))
     layout = F.broadcast(materialize(layout.join(filed.groupBy("cell").agg(blocks.alias("corpus_blocks")), "cell")))
     sides = (side.join(layout, "cell") for side in (visits, filed))
     nearest = functools.partial(list_nearest, top_k=top_k)
-    partial = in_paired_blocks(*sides, {"embedding": unit_vectors}, nearest, schema)
-    return merge_lists(partial, top_k)
-
-
-def _exact_neighbours(queries: DataFrame, candidates: DataFrame, top_k: int, sharded: bool = False) -> DataFrame:
-    index = Index(candidates.withColumnRenamed("id", "doc_id"), "doc_id", "query_id", sharded=sharded)
-    return index.rank(queries.withColumnRenamed("id", "query_id"), StoredVectors(), top_k)
+    return merge_lists(in_paired_blocks(*sides, {"embedding": unit_vectors}, nearest, schema), top_k)
 
 
-def _train_cells(candidates: DataFrame, rows: int, dimensions: int) -> np.ndarray:
-    cells = min(math.isqrt(rows), max_centres(candidates, dimensions))
-    training = materialize(hash_sample(candidates, rows, cells * TRAINING_ROWS_PER_CELL).hint("rebalance"))
-    centres = unit_vectors(collect_sample(training, training.count(), cells)["embedding"].combine_chunks())
+def _train_cells(candidates: DataFrame, cells: int) -> np.ndarray:
+    centres = draw_far_rows(candidates, None, cells, seed=0)
     for _ in range(TRAINING_PASSES):
-        means, sizes, _ = lloyd_pass(training, centres)
-        centres = means[sizes > 0]
+        means, sizes, _ = lloyd_pass(candidates, centres)
+        centres = unit_rows(means[sizes > 0])
     return centres
 
 
-def _depth_for_recall(
-    queries: DataFrame, rows: int, filed: DataFrame, centres: np.ndarray, top_k: int, recall: float
-) -> int:
-    sample = collect_sample(queries, rows, CALIBRATION_QUERIES)
-    exact = _exact_neighbours(queries.sparkSession.createDataFrame(sample), filed, top_k, sharded=True)
-    cells = filed.select(F.col("id").alias("doc_id"), "cell")
-    found = cells.join(F.broadcast(exact), "doc_id").select("query_id", "cell").toArrow()
-
-    visiting_order = nearest_centres(unit_vectors(sample["embedding"].combine_chunks()), centres, len(centres))
-    query_rows = pc.index_in(found["query_id"], sample["id"]).to_numpy()
-    needed = np.argsort(visiting_order, axis=1)[query_rows, found["cell"].to_numpy()] + 1
-    return int(np.quantile(needed, recall, method="higher"))
-
-
 def _depth_for_full_lists(filed: DataFrame, centres: np.ndarray, top_k: int) -> int:
     """How many cells hold ``top_k`` candidates even if they are the emptiest ones."""
     sizes = np.sort(filed.groupBy("cell").count().toArrow()["count"].to_numpy())

@@ -26,7 +26,7 @@ def pretrained_encoder(
 ) -> ModelEncoder:
     """An encoder that runs a locally cached sentence-embedding model."""
 
-    def load() -> Encode:
+    def load(device: str = device) -> Encode:
         import sentence_transformers
 
         model = sentence_transformers.SentenceTransformer(name, **_offline(revision, device))

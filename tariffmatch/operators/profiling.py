@@ -13,11 +13,12 @@ from tariffmatch.functions.text import is_blank, normal_form, or_empty, piece_co
 from tariffmatch.operators.reports import each_of, grid, literal_rows, one_row_each
 from tariffmatch.runtime.sizing import distinct_names, spread
 from tariffmatch.runtime.skew import Groups, first_rows, per_group
-from tariffmatch.runtime.workspace import materialize
+from tariffmatch.runtime.workspace import materialize, store
 from tariffmatch.schema import require_columns, require_positive
 
 EXAMPLE_VALUES = 3
 MARGIN = "All"
+DIGEST_BYTES = 32
 # Sketch sizes for estimates: about 0.8% standard error in distinct counts, 0.1% of the rows in quantiles.
 DISTINCT_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1000
@@ -35,6 +36,10 @@ def _cells(frame: DataFrame, columns: Sequence[str], *kept: Column) -> DataFrame
     return frame.select(*kept, F.inline(F.array(*map(cell, columns))))
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 8 * DIGEST_BYTES))
+
+
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The frequency ``n`` of each ``value``, null included."""
     return _cells(frame, columns).groupBy("column_name", "value").agg(F.count("*").alias("n"))
@@ -49,20 +54,31 @@ def top_values(frame: DataFrame, list_lengths: Mapping[str, int]) -> DataFrame:
 
 
 def profile_columns(frame: DataFrame, id_column: str) -> DataFrame:
-    """Every column's type, null and distinct counts, and its first few distinct values in id order."""
-    values = materialize(
-        _cells(spread(frame), frame.columns, F.col(id_column).alias("record"))
-        .groupBy("column_name", "value")
+    """Every column's type, null and distinct counts, and its first few distinct values in id order.
+
+    Long values are counted by their digests, so no text is shuffled; the few examples are then fetched by id.
+    """
+    content = F.col("value").cast("binary")
+    key = F.when(F.length(content) < DIGEST_BYTES, content).otherwise(_digest(content))
+    record = F.col(id_column).alias("record")
+    values = store(
+        _cells(spread(frame), frame.columns, record)
+        .groupBy("column_name", key.alias("key"))
         .agg(F.count("*").alias("n"), F.min("record").alias("first_record"))
+        .select("column_name", F.when(F.col("key").isNotNull(), F.hash("key")).alias("mark"), "n", "first_record")
     )
-    missing = F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0))
+    missing = F.sum(F.when(F.col("mark").isNull(), F.col("n")).otherwise(0))
     counts = values.groupBy("column_name").agg(
         missing.alias("missing_n"),
         percentage(missing, F.sum("n")).alias("missing_pct"),
-        F.count("value").alias("n_unique"),
-        percentage(F.count("value"), F.sum("n")).alias("unique_pct"),
+        F.count("mark").alias("n_unique"),
+        percentage(F.count("mark"), F.sum("n")).alias("unique_pct"),
     )
-    earliest = first_rows(values.dropna(subset="value"), ["column_name"], ["first_record"], EXAMPLE_VALUES, "place")
+    # These have at most three rows per column. The mark tells values apart where an id is repeated.
+    wanted = store(first_rows(values.dropna(subset="mark"), ["column_name"], ["first_record"], EXAMPLE_VALUES, "place"))
+    records = frame.join(F.broadcast(wanted), frame[id_column].eqNullSafe(wanted["first_record"]), "left_semi")
+    cells = _cells(records, frame.columns).withColumn("mark", F.hash(key))
+    earliest = cells.join(F.broadcast(wanted), ["column_name", "mark"])
     places = range(1, EXAMPLE_VALUES + 1)
     shown = earliest.groupBy("column_name").agg(
         *(F.max(F.when(F.col("place") == n, F.col("value"))).alias(f"example_{n}") for n in places)
@@ -101,14 +117,10 @@ def blank_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def duplicate_audit(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many values are copies of an earlier one, as written and in normal form. All nulls are one value."""
-
-    def digest(text: Column) -> Column:
-        return F.unhex(F.sha2(text, 256))
-
     # Digests stand in for the texts, so a shuffled row has the same small size however long its text is.
     forms = (
         _cells(spread(frame), columns)
-        .groupBy("column_name", digest(normal_form("value")).alias("form"), digest(F.col("value")))
+        .groupBy("column_name", _digest(normal_form("value")).alias("form"), _digest(F.col("value")))
         .agg(F.count("*").alias("rows"))
         .groupBy("column_name", "form")
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("spellings"))

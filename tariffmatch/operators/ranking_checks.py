@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
-from tariffmatch.operators.reports import EXAMPLE_COUNT, Screened, each_of, grid
-from tariffmatch.runtime.sizing import distinct_names
+from tariffmatch.operators.reports import EXAMPLE_COUNT, Screened, each_of
 from tariffmatch.runtime.skew import first_rows, join_lookup
 from tariffmatch.runtime.workspace import store
 from tariffmatch.schema import RANKING_COLUMNS, TOP_K, require_positive
@@ -55,10 +54,8 @@ def require_ranking_schema(ranking: DataFrame, top_k: int) -> None:
         raise ValueError("score needs a numeric dtype")
 
 
-def _suspect_lists(
-    rankings: DataFrame, declarations: DataFrame, regulations: DataFrame, runs: Sequence[str], top_k: int
-) -> DataFrame:
-    """The lists that are missing or that one cheap pass cannot prove valid, and whether each ``is_wanted``.
+def _proven_lists(rankings: DataFrame, regulations: DataFrame, top_k: int, wanted: DataFrame | None = None) -> DataFrame:
+    """Each list, and whether one cheap pass can prove that it ``is_valid``. ``wanted`` lists are marked, or added.
 
     The pass keeps one slot per rank. That state has a fixed size however many rows a list has, and it is combined
     before the shuffle, so about one row per list is moved.
@@ -67,7 +64,9 @@ def _suspect_lists(
     rows = join_lookup(rankings, _listed(regulations), ["regulation_id"], "left").select(
         *LIST, "score", F.xxhash64("regulation_id").alias("mark"), F.when(is_sound, F.col("rank")).alias("slot")
     )
-    wanted = declarations.select("declaration_id", each_of(runs).alias("run_name"), F.lit(True).alias("is_wanted"))
+    rows = rows.withColumn("is_wanted", F.lit(None).cast("boolean"))
+    if wanted is not None:
+        rows = rows.unionByName(wanted.withColumn("is_wanted", F.lit(True)), allowMissingColumns=True)
 
     slots = range(1, min(top_k, MAX_SLOTS) + 1)
     scores, marks = ([f"max(if(slot = {slot}, {name}, null))" for slot in slots] for name in ("score", "mark"))
@@ -77,13 +76,18 @@ def _suspect_lists(
         f"size(array_except(array({', '.join(marks)}), array(bigint(null)))) = {top_k}",
         *(f"{better} >= {worse}" for better, worse in itertools.pairwise(scores)),
     ]
-    return (
-        rows.unionByName(wanted, allowMissingColumns=True)
-        .groupBy(*LIST)
-        .agg(F.max("is_wanted").alias("is_wanted"), F.expr(" and ".join(proofs)).alias("is_valid"))
-        .where("is_wanted is null or not is_valid")
-        .drop("is_valid")
-    )
+    is_valid = F.expr(" and ".join(proofs)).alias("is_valid")
+    return rows.groupBy(*LIST).agg(F.max("is_wanted").alias("is_wanted"), is_valid)
+
+
+def _suspects(lists: DataFrame) -> DataFrame:
+    return lists.where("is_wanted is null or not is_valid").select(*LIST, "is_wanted")
+
+
+def _present_lists(rankings: DataFrame, declarations: DataFrame, regulations: DataFrame, top_k: int) -> DataFrame:
+    """:func:`_proven_lists` for whatever runs there are. Missing lists get no row."""
+    declared = declarations.select("declaration_id", F.lit(True).alias("is_wanted"))
+    return _proven_lists(rankings, regulations, top_k).drop("is_wanted").join(declared, "declaration_id", "left")
 
 
 def _listed(regulations: DataFrame) -> DataFrame:
@@ -126,10 +130,11 @@ def _diagnose(
     """The exact faults of the suspect lists: ``run_name``, ``rule_name``, an ``offender`` and its count ``n``.
 
     The offender is the list's declaration; for an unknown regulation, it is the column ``blame_unknown_on``. This
-    takes several shuffles, but only over the rows of the suspects.
+    reads the rankings once more, and takes several shuffles, but only over the rows of the suspects.
     """
     suspects, is_list = store(suspects), F.col("declaration_id").isNotNull()
-    rows = join_lookup(rankings, suspects, LIST, "left_semi").unionByName(rankings.where(~is_list))
+    marked = join_lookup(rankings, suspects.select(*LIST, F.lit(True).alias("is_suspect")), LIST, "left")
+    rows = store(marked.where(F.col("is_suspect") | ~is_list).drop("is_suspect"))
 
     def findings(frame: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
         found = (
@@ -167,10 +172,11 @@ def check_rankings(
 ) -> DataFrame:
     """Count the violations of every rule in every run, and mark each run's ``first_failure``."""
     require_ranking_schema(rankings.drop("run_name"), top_k)
-    runs = distinct_names(rankings, "run_name")
-    suspects = _suspect_lists(rankings, declarations, regulations, runs, top_k)
-    every_rule = grid(rankings.sparkSession, run_name=runs, rule_name=RULES).withColumn("n", F.lit(0))
-    found = _diagnose(rankings, suspects, regulations, top_k, "regulation_id").drop("offender")
+    lists = store(_present_lists(rankings, declarations, regulations, top_k))
+    runs = lists.groupBy("run_name").agg((declarations.count() - F.count("is_wanted")).alias("missing"))
+    missing = F.when(F.col("rule_name") == "declaration_mismatch", F.col("missing")).otherwise(0)
+    every_rule = runs.withColumn("rule_name", each_of(RULES)).select("run_name", "rule_name", missing.alias("n"))
+    found = _diagnose(rankings, _suspects(lists), regulations, top_k, "regulation_id").drop("offender")
     report = found.unionByName(every_rule).groupBy("run_name", "rule_name").agg(F.sum("n").alias("n_violations"))
     failed_at = F.when(F.col("n_violations") > 0, _rule_number())
     is_first = failed_at == F.min(failed_at).over(Window.partitionBy("run_name"))
@@ -180,7 +186,7 @@ def check_rankings(
 def screen_lists(rankings: DataFrame, declarations: DataFrame, regulations: DataFrame, top_k: int = TOP_K) -> Screened:
     """Keep the rows of valid lists. All rows of the others are rejected, with the first rule that their list breaks."""
     require_ranking_schema(rankings.drop("run_name"), top_k)
-    suspects = _suspect_lists(rankings, declarations, regulations, distinct_names(rankings, "run_name"), top_k)
+    suspects = _suspects(_present_lists(rankings, declarations, regulations, top_k))
     faults = _diagnose(rankings, suspects, regulations, top_k, "declaration_id")
     by_list = faults.groupBy("run_name", F.col("offender").alias("declaration_id"))
     invalid = store(by_list.agg(F.min_by("rule_name", _rule_number()).alias("reason")))
@@ -193,7 +199,8 @@ def require_valid_runs(
 ) -> None:
     """Stop at the first rule that one of the ``runs`` breaks, and show a few offending ids."""
     require_ranking_schema(rankings.drop("run_name"), top_k)
-    suspects = _suspect_lists(rankings, declarations, regulations, runs, top_k)
+    wanted = declarations.select("declaration_id", each_of(runs).alias("run_name"))
+    suspects = _suspects(_proven_lists(rankings, regulations, top_k, wanted))
     if not suspects.count():
         return
     found = _diagnose(rankings, suspects, regulations, top_k, "regulation_id")

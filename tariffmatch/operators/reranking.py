@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -12,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffmatch.functions.text import declaration_text, or_empty
+from tariffmatch.functions.text import declaration_text, or_empty, words
 from tariffmatch.functions.wording import affirmed_stems, denied_phrases, quantities
 from tariffmatch.operators.reports import Screened, first_that_holds
 from tariffmatch.runtime.sizing import spread
@@ -21,8 +19,6 @@ from tariffmatch.schema import RANKING_COLUMNS, TOP_K, require_positive
 
 PAIR_BATCH_SIZE = 16
 FIRST_STAGE_NAMES = {"rank": "first_rank", "score": "first_score"}
-# A shortlist repeats each text many times, so pair models remember this many of the latest.
-REMEMBERED_TEXTS = 4096
 
 ScorePairs = Callable[[list[tuple[str, str]]], np.ndarray]
 
@@ -59,17 +55,6 @@ def _strings(column: pa.Array) -> np.ndarray:
     return copies.dictionary.to_numpy(zero_copy_only=False)[copies.indices.to_numpy()]
 
 
-def word_overlap_model(batch_size: int = PAIR_BATCH_SIZE) -> PairModel:
-    """A pair model that needs no weights: the share of the query's distinct words that the document has too."""
-
-    def load() -> ScorePairs:
-        find_words = re.compile(r"\w{2,}").findall
-        words = functools.lru_cache(REMEMBERED_TEXTS)(lambda text: frozenset(find_words(text.lower())))
-        return lambda pairs: np.array([len(words(q) & words(d)) / (len(words(q)) or 1) for q, d in pairs])
-
-    return PairModel(load, batch_size)
-
-
 def candidate_pairs(shortlist: DataFrame, declarations: DataFrame, regulations: DataFrame) -> Screened:
     """Attach ``query_text`` and ``document_text`` to each row of a ranking. Null and unknown ids are rejected."""
     queries = declarations.select("declaration_id", declaration_text().alias("query_text"))
@@ -98,6 +83,32 @@ def rerank(pairs: DataFrame, model: PairModel, top_k: int = TOP_K) -> DataFrame:
     return reorder(scored, F.desc("score"), top_k).select(*RANKING_COLUMNS, "first_rank")
 
 
+def _with_both_sides(
+    shortlist: DataFrame, declarations: DataFrame, stated: list[Column], regulations: DataFrame, required: list[Column]
+) -> DataFrame:
+    """Join to a valid shortlist what is worked out once for each declaration and once for each regulation."""
+    queries = spread(declarations, "declaration_id").select("declaration_id", *stated)
+    pairs = shortlist.withColumnsRenamed(FIRST_STAGE_NAMES).join(queries.hint("merge"), "declaration_id")
+    return join_lookup(pairs, regulations.select("regulation_id", *required), ["regulation_id"])
+
+
+def rerank_shortlist(
+    shortlist: DataFrame,
+    declarations: DataFrame,
+    regulations: DataFrame,
+    model: PairModel | None = None,
+    top_k: int = TOP_K,
+) -> DataFrame:
+    """Rerank a valid shortlist by a pair model, or else by the share of the query's words that the document has."""
+    if model is not None:
+        return rerank(candidate_pairs(shortlist, declarations, regulations).kept, model, top_k)
+    asked = F.array_distinct(words(declaration_text())).alias("asked")
+    offered = F.array_distinct(words(or_empty("description"))).alias("offered")
+    overlap = F.size(F.array_intersect("asked", "offered")) / F.greatest(F.size("asked"), F.lit(1))
+    scored = _with_both_sides(shortlist, declarations, [asked], regulations, [offered]).withColumn("score", overlap)
+    return reorder(scored, F.desc("score"), top_k).select(*RANKING_COLUMNS, "first_rank")
+
+
 def compare_wording(shortlist: DataFrame, declarations: DataFrame, regulations: DataFrame) -> DataFrame:
     """Add to a valid shortlist what the two texts of each pair say about one another.
 
@@ -126,10 +137,7 @@ def compare_wording(shortlist: DataFrame, declarations: DataFrame, regulations:
 
     stated = wording(declaration_text(), "declaration", lambda quantity: quantity["relation"] == "equal")
     required = wording(or_empty("description"), "regulation", lambda quantity: quantity["relation"] != "equal")
-    pairs = shortlist.withColumnsRenamed(FIRST_STAGE_NAMES).join(
-        spread(declarations, "declaration_id").select("declaration_id", *stated).hint("merge"), "declaration_id"
-    )
-    pairs = join_lookup(pairs, regulations.select("regulation_id", *required), ["regulation_id"])
+    pairs = _with_both_sides(shortlist, declarations, stated, regulations, required)
     facts, limits = F.col("declaration_quantities"), F.col("regulation_quantities")
 
     def is_measured(limit: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import TypeVar
 
@@ -11,15 +12,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tariffmatch.operators.search import tiles
+from tariffmatch.operators.search.corpus import Corpus
 from tariffmatch.operators.search.rankers import FittedScorer, Ranker, RankFusion, Scorer, Search, list_values
-from tariffmatch.operators.search.tiles import Reduce, Tile, against_held_corpus, broadcast_if_small, pair_schema
+from tariffmatch.operators.search.tiles import Reduce, Scoring, Tile, exact_scoring
 from tariffmatch.operators.search.vectors import Channel, VectorTable
 from tariffmatch.runtime.session import run_together
+from tariffmatch.runtime.sizing import BROADCAST_BYTES, column_bytes
 from tariffmatch.runtime.skew import join_lookup
 from tariffmatch.schema import DECLARATION_TEXT_COLUMNS, TOP_K, require_columns
 
 T = TypeVar("T")
 
+# A vocabulary has at most a row for each entry of the vectors, and a row is about this many times as large.
+VOCABULARY_FACTOR = 8
+
 
 class Index:
     """Ranks the documents of one corpus for any number of queries.
@@ -43,24 +50,29 @@ class Index:
     ) -> None:
         require_columns(corpus, [doc_id, order_column or doc_id])
         self.corpus, self.doc_id, self.query_id = corpus, doc_id, query_id
-        self.size = corpus.count()
         self._query_fields, self._sharded = tuple(query_fields), sharded
         self._documents = corpus.withColumn("id", F.col(order_column or doc_id))
+        self._facts = Corpus(self._documents)
         self._true_ids = corpus.select(order_column, doc_id).toDF("doc_id", "true_id") if order_column else None
         self._fitted: dict[Scorer, FittedScorer] = {}
         self._held: dict[tuple[Scorer, ...], Broadcast | None] = {}
 
+    @property
+    def size(self) -> int:
+        """The number of documents."""
+        return self._facts.size
+
     def rank(self, queries: DataFrame, ranker: Ranker, top_k: int = TOP_K, details: bool = False) -> DataFrame:
         """List exactly ``top_k`` documents for every query: its id, ``rank``, the document's id and ``score``.
 
         Documents that score zero fill the lists. ``details`` adds the component scores and ranks of a fusion.
         """
-        self._check_length(top_k)
-        search, held = self._search(queries, ranker.scorers), self._held_corpus(ranker.scorers)
+        held = self._held_corpus(ranker.scorers, top_k)
+        search = self._search(queries, ranker.scorers)
         if held is None:
             lists = ranker.merge(search, top_k)
         else:
-            lists = self._in_one_pass(search, held, ranker.lister(top_k), list_values(ranker))
+            lists = self._in_one_pass(search, held, ranker.lister(top_k), list_values(ranker), ranker.scoring)
         return self._named(lists, _detail_names(ranker) if details else [])
 
     def rank_many(self, queries: DataFrame, runs: Mapping[str, tuple[Ranker, int]]) -> DataFrame:
@@ -68,11 +80,9 @@ class Index:
 
         The queries are read once, and a score that several rankers use is computed once.
         """
-        for _, top_k in runs.values():
-            self._check_length(top_k)
         scorers = tuple(dict.fromkeys(scorer for ranker, _ in runs.values() for scorer in ranker.scorers))
-        held = self._held_corpus(scorers)
-        if held is None:
+        held = self._held_corpus(scorers, *(top_k for _, top_k in runs.values()))
+        if held is None or any(ranker.scoring is not exact_scoring for ranker, _ in runs.values()):
             rankings = (self.rank(queries, *run).withColumn("run_name", F.lit(name)) for name, run in runs.items())
             return functools.reduce(DataFrame.unionByName, rankings)
 
@@ -88,43 +98,48 @@ class Index:
 
         The target's ranks are its true places in the whole corpus. Queries with an unknown target have no rows.
         """
+        held = self._held_corpus(fusion.scorers, 1)
         known = self._documents.select(F.col(self.doc_id).alias(target), F.col("id").alias("target"))
         search = self._search(join_lookup(queries, known, [target]), fusion.scorers, carried=("target",))
-        held = self._held_corpus(fusion.scorers)
         if held is None:
             lists = fusion.locate(search)
         else:
             lists = self._in_one_pass(search, held, fusion.locator(), list_values(fusion))
         return self._named(lists, _detail_names(fusion))
 
-    def _check_length(self, top_k: int) -> None:
-        if not 1 <= top_k <= self.size:
-            raise ValueError(f"top_k must be between 1 and the number of documents ({self.size}), not {top_k}")
-
     def _fit(self, scorers: tuple[Scorer, ...], then: Callable[[FittedScorer], T]) -> list[T]:
         """Fit the scorers side by side, unless they are fitted, and apply ``then`` to each."""
 
         def fit(scorer: Scorer) -> T:
             if scorer not in self._fitted:
-                self._fitted[scorer] = scorer.fit(self._documents, self.size)
+                self._fitted[scorer] = scorer.fit(self._facts)
             return then(self._fitted[scorer])
 
         distinct = list(dict.fromkeys(scorers))
         results = run_together(self.corpus.sparkSession, (functools.partial(fit, scorer) for scorer in distinct))
         return [results[distinct.index(scorer)] for scorer in scorers]
 
-    def _held_corpus(self, scorers: tuple[Scorer, ...]) -> Broadcast | None:
-        if scorers not in self._held:
+    def _held_corpus(self, scorers: tuple[Scorer, ...], *list_lengths: int) -> Broadcast | None:
+        """Prepare the scorers for lists of these lengths, and return the corpus's vectors if they can be broadcast."""
+        is_new, limit = scorers not in self._held, BROADCAST_BYTES.get(self.corpus.sparkSession)
+        row_bytes = column_bytes(self._documents, ["id"]) + sum(s.vector_bytes(self._documents) for s in scorers)
+        vector_bytes = self._facts.measure(row_bytes) if is_new and not self._sharded else math.inf
+        for top_k in list_lengths:
+            if not 1 <= top_k <= self.size:
+                raise ValueError(f"top_k must be between 1 and the number of documents ({self.size}), not {top_k}")
+        if is_new:
+            sources = (source for scorer in scorers for source in scorer.term_sources)
+            self._facts.count_terms(sources, is_small=vector_bytes * VOCABULARY_FACTOR <= limit)
             held = None
-            if not self._sharded and all(self._fit(scorers, lambda fitted: fitted.may_fit_broadcast())):
+            if vector_bytes <= limit and all(self._fit(scorers, lambda fitted: fitted.may_fit_broadcast())):
                 channels = (self._fitted[scorer].corpus_channel() for scorer in scorers)
-                held = broadcast_if_small(VectorTable(self._documents, _numbered(channels)))
+                held = tiles.held(VectorTable(self._documents, _numbered(channels)))
             self._held[scorers] = held
         return self._held[scorers]
 
     def _search(self, queries: DataFrame, scorers: tuple[Scorer, ...], carried: tuple[str, ...] = ()) -> Search:
         require_columns(queries, [self.query_id])
-        asked, is_held = queries.withColumn("id", F.col(self.query_id)), self._held_corpus(scorers) is not None
+        asked, is_held = queries.withColumn("id", F.col(self.query_id)), self._held[scorers] is not None
 
         def both_channels(fitted: FittedScorer) -> tuple[Channel, Channel]:
             fitted = fitted if is_held else fitted.for_shards(asked, self._query_fields)
@@ -133,9 +148,11 @@ class Index:
         of_queries, of_corpus = map(_numbered, zip(*self._fit(scorers, both_channels)))
         return Search(VectorTable(asked, of_queries, carried), VectorTable(self._documents, of_corpus))
 
-    def _in_one_pass(self, search: Search, held: Broadcast, reduce: Reduce, values: str) -> DataFrame:
-        schema = pair_schema(search.queries.frame, self._documents, values)
-        return against_held_corpus(search.queries, held, reduce, schema)
+    def _in_one_pass(
+        self, search: Search, held: Broadcast, reduce: Reduce, values: str, scoring: Scoring = exact_scoring
+    ) -> DataFrame:
+        schema = tiles.pair_schema(search.queries.frame, self._documents, values)
+        return tiles.against_held_corpus(search.queries, held, reduce, schema, scoring)
 
     def _named(self, lists: DataFrame, extras: Sequence[str]) -> DataFrame:
         document = F.col("doc_id")

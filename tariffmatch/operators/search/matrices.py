@@ -17,6 +17,7 @@ from tariffmatch.functions.numbers import SCORE_STEPS_PER_UNIT
 DENSE_TERM_SHARE = 1 / 12
 MAX_DENSE_CELLS = 1 << 23
 MAX_PRODUCTS_AT_ONCE = 1 << 20
+DENSE_PART_ROWS = 32
 
 
 class SparseRows(NamedTuple):
@@ -30,6 +31,10 @@ class SparseRows(NamedTuple):
     def height(self) -> int:
         return len(self.offsets) - 1
 
+    @property
+    def shape(self) -> tuple[int, int]:
+        return self.height, int(self.terms.max(initial=0)) + 1
+
     def row_numbers(self) -> np.ndarray:
         return np.repeat(np.arange(self.height), np.diff(self.offsets))
 
@@ -86,6 +91,41 @@ def slices_within(costs: np.ndarray, budget: int) -> Iterator[slice]:
     return map(slice, edges, edges[1:])
 
 
+def dense_parts(matrix: Matrix, rows: int = DENSE_PART_ROWS) -> Iterator[tuple[slice, np.ndarray | slice, np.ndarray]]:
+    """Yield some rows at a time: which they are, the columns that they use, and their values in those columns."""
+    if isinstance(matrix, np.ndarray):
+        yield slice(None), slice(None), matrix
+        return
+    for first in range(0, matrix.height, rows):
+        part = take_rows(matrix, first, first + rows)
+        columns, column = np.unique(part.terms, return_inverse=True)
+        values = np.zeros((part.height, len(columns)))
+        values[part.row_numbers(), column] = part.weights
+        yield slice(first, first + rows), columns, values
+
+
+def times(matrix: Matrix, dense: np.ndarray, rows: int = DENSE_PART_ROWS) -> np.ndarray:
+    """The matrix product, ``rows`` at a time."""
+    return np.concatenate([values @ dense[columns] for _, columns, values in dense_parts(matrix, rows)])
+
+
+def paired_products(left: Matrix, right: Matrix, partners: np.ndarray) -> np.ndarray:
+    """The dot product of each row ``i`` of ``left`` with the rows ``partners[i]`` of ``right``."""
+    if isinstance(left, np.ndarray):
+        return np.column_stack([np.vecdot(left, right[rows]) for rows in partners.T])
+    products = []
+    for part, columns, values in dense_parts(left):
+        column_of = np.zeros(right.shape[1], np.int64)
+        column_of[columns] = np.arange(1, len(columns) + 1)
+        values, lengths = np.pad(values, [(0, 0), (1, 0)]), np.diff(right.offsets)[partners[part]]
+        entries = concatenated_ranges(right.offsets[partners[part]].ravel(), lengths.ravel())
+        cells = np.repeat(np.arange(0, values.size, values.shape[1]), lengths.sum(axis=1))
+        cells += column_of.take(right.terms.take(entries))
+        terms = np.append(values.take(cells) * right.weights.take(entries), 0)
+        products.append(np.add.reduceat(terms, lengths.cumsum() - lengths.ravel()).reshape(lengths.shape) * (lengths > 0))
+    return np.concatenate(products)
+
+
 class Postings:
     """Sparse rows arranged by term, to be multiplied with many batches of other rows."""
 

@@ -15,10 +15,12 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tariffmatch.functions.numbers import comparable_score
+from tariffmatch.functions.numbers import TIE_WIDTH, comparable_score
 from tariffmatch.operators.fusion import RRF_CONSTANT, SIDES, ByReciprocalRank
 from tariffmatch.operators.search import reducers
-from tariffmatch.operators.search.tiles import MAX_HELD_QUERIES, Reduce, across_shards, can_hold, pair_schema
+from tariffmatch.operators.search.corpus import Corpus, TermSource
+from tariffmatch.operators.search.estimates import Estimator
+from tariffmatch.operators.search.tiles import Reduce, Scoring, across_shards, can_hold, exact_scoring, pair_schema
 from tariffmatch.operators.search.vectors import Channel, VectorTable
 from tariffmatch.runtime.skew import first_rows, join_skewed, per_group
 from tariffmatch.runtime.workspace import materialize, store
@@ -43,7 +45,7 @@ class Search:
 
     def for_several_passes(self) -> Search:
         """The same search, with both sides' vectors stored once if every pass would otherwise store them anew."""
-        return self if can_hold(self.queries, MAX_HELD_QUERIES) else Search(self.queries.stored(), self.corpus.stored())
+        return self if can_hold(self.queries) else Search(self.queries.stored(), self.corpus.stored())
 
     def knowing(self, facts: DataFrame) -> Search:
         """The same search, with what an earlier pass found out about each ``query_id`` at hand in its tiles."""
@@ -60,6 +62,11 @@ class Ranker(ABC):
     def scorers(self) -> tuple[Scorer, ...]:
         """The scores that the rule needs, in the order of a tile's matrices."""
 
+    @property
+    def scoring(self) -> Scoring:
+        """How a task fills the tiles of a corpus that it holds."""
+        return exact_scoring
+
     @abstractmethod
     def lister(self, top_k: int) -> Reduce:
         """The function that makes the lists from a tile that spans the whole corpus."""
@@ -91,8 +98,17 @@ class Scorer(Ranker):
     """One score per pair. On its own it ranks by that score at nine decimals, ties to the smaller document id."""
 
     @abstractmethod
-    def fit(self, corpus: DataFrame, corpus_size: int) -> FittedScorer:
-        """Learn what the score needs to know about the corpus, whose key is the column ``id``."""
+    def fit(self, corpus: Corpus) -> FittedScorer:
+        """Learn what the score needs to know about the corpus."""
+
+    @abstractmethod
+    def vector_bytes(self, documents: DataFrame) -> Column:
+        """An upper bound on the size of a document's vector. A column that the documents lack is an error."""
+
+    @property
+    def term_sources(self) -> list[TermSource]:
+        """The terms whose frequencies :meth:`fit` will ask the corpus for."""
+        return []
 
     @property
     def scorers(self) -> tuple[Scorer, ...]:
@@ -170,10 +186,17 @@ class RankFusion(Ranker):
         return partial(reducers.locate_fused, constant=self.constant)
 
     def locate(self, search: Search) -> DataFrame:
-        """Like :meth:`locator` over a sharded corpus. Only a rival by one of the scores can come before the target."""
+        """Like :meth:`locator` over a sharded corpus.
+
+        A document that reaches the target's fused score s lies within place 2 / s - c of one ranking, which is about
+        twice the target's better place. Only those rivals are listed, however badly the other ranking treats it.
+        """
         search = search.for_several_passes()
-        targets = materialize(search.reduce(reducers.target_scores, BOTH_SCORES))
-        rivals = store(search.knowing(targets.drop("doc_id")).reduce(reducers.rivals, BOTH_SCORES))
+        targets = materialize(self._place(search, search.reduce(reducers.target_scores, BOTH_SCORES), F.lit(0)))
+        depths = targets.select("query_id", F.ceil(2 / F.col("score") - self.constant).alias("depth"))
+        of_tiles = store(search.knowing(depths).reduce(reducers.rivals, f"{BOTH_SCORES}, side bigint"))
+        leaders = per_group(of_tiles, ["query_id", "side"], lambda rows, lists: lists.number(rows, "place", _side_order()))
+        rivals = store(join_skewed(leaders, depths, ["query_id"]).where("place <= depth"))
         parts = rivals.groupBy("query_id").agg(F.ceil(F.count("*") / CANDIDATES_PER_ROW).alias("parts"))
         placed = self._place(search, join_skewed(rivals, parts, ["query_id"]), F.pmod(F.xxhash64("doc_id"), "parts"))
 
@@ -226,6 +249,26 @@ class TruncatedRankFusion(RankFusion):
         return self._best(self._fuse(_leaders(search, depth), ranks), top_k)
 
 
+@dataclass(frozen=True)
+class EstimatedRankFusion(TruncatedRankFusion):
+    """Nearly :class:`RankFusion`, with exact scores for only ``rescored`` documents per query.
+
+    Both scores are estimated from ``axes`` principal axes of the corpus. The documents with the best sum of
+    estimates are scored exactly, and the others keep their estimates, by which they still take up places. A
+    sharded corpus has no task that could find its axes, and is ranked as by :class:`TruncatedRankFusion`.
+    """
+
+    axes: int = 128
+    rescored: int = 48
+
+    def __post_init__(self) -> None:
+        require_positive(constant=self.constant, depth=self.depth, axes=self.axes, rescored=self.rescored)
+
+    @property
+    def scoring(self) -> Scoring:
+        return partial(Estimator, axes=self.axes, rescored=self.rescored)
+
+
 def list_values(ranker: Ranker | None = None) -> str:
     """The columns that follow the two ids in a ranker's lists."""
     return ", ".join(("rank int", "score double", *(ranker.details if ranker else ())))
@@ -238,11 +281,17 @@ def _descending(score: Column) -> Column:
 def merge_lists(lists: DataFrame, top_k: int, *ties: Column) -> DataFrame:
     """Merge the lists that several tiles made for each query into one."""
     merged = first_rows(lists, ["query_id"], [_descending(F.col("score")), *ties, "doc_id"], top_k, "rank")
-    return merged.withColumn("score", F.min("score").over(Window.partitionBy("query_id").orderBy("rank")))
+    lowest = F.min("score").over(Window.partitionBy("query_id").orderBy("rank"))
+    misordered = F.raise_error("a list is out of order by more than a tie")
+    return merged.withColumn("score", F.when(F.col("score") - lowest > TIE_WIDTH, misordered).otherwise(lowest))
+
+
+def _side_order() -> list[Column]:
+    own_score = F.when(F.col("side") == 0, F.col("lexical_score")).otherwise(F.col("semantic_score"))
+    return [_descending(own_score), F.col("doc_id")]
 
 
 def _leaders(search: Search, depth: int) -> DataFrame:
     """The first ``depth`` documents of both rankings of each query, with their ``side``, ``place`` and scores."""
     of_tiles = search.reduce(partial(reducers.leaders, depth=depth), f"{BOTH_SCORES}, side bigint")
-    own_score = F.when(F.col("side") == 0, F.col("lexical_score")).otherwise(F.col("semantic_score"))
-    return first_rows(of_tiles, ["query_id", "side"], [_descending(own_score), "doc_id"], depth, "place")
+    return first_rows(of_tiles, ["query_id", "side"], _side_order(), depth, "place")

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tariffmatch.functions.numbers import TIE_WIDTH
 from tariffmatch.operators.fusion import SIDES, reciprocal_rank_score
 from tariffmatch.operators.search.matrices import best_columns, comparable, ordered_columns, pick, places
 from tariffmatch.operators.search.tiles import Tile
@@ -21,6 +22,8 @@ def _pair_rows(tile: Tile, columns: np.ndarray, **values: np.ndarray) -> pa.Reco
 def _list_rows(tile: Tile, columns: np.ndarray, score: np.ndarray, **details: np.ndarray) -> pa.RecordBatch:
     # Scores that tie at nine decimals may still rise in their last bits, which a valid ranking must not do.
     never_rising = np.minimum.accumulate(score, axis=1)
+    if (score - never_rising).max(initial=0) > TIE_WIDTH:
+        raise ValueError("a list is out of order by more than a tie")
     ranks = np.arange(1, columns.shape[1] + 1, dtype=np.int32)
     return _pair_rows(tile, columns, rank=ranks, score=never_rising, **details)
 
@@ -98,13 +101,10 @@ def target_scores(tile: Tile) -> pa.RecordBatch:
 
 
 def rivals(tile: Tile) -> pa.RecordBatch:
-    """The documents that reach, to within one step, at least one of the two scores that each query carries."""
-    reached = False
-    for side, scores in zip(SIDES, tile.scores):
-        reached |= comparable(scores) >= comparable(tile.queries[f"{side}_score"].to_numpy())[:, None] - 1
-    rows, columns = np.nonzero(reached)
-    both = {f"{side}_score": scores[rows, columns] for side, scores in zip(SIDES, tile.scores)}
-    return pa.record_batch({"query_id": tile.queries["id"].take(rows), "doc_id": tile.doc_ids.take(columns), **both})
+    """Like :func:`leaders`, to the ``depth`` that each query carries."""
+    depths = np.minimum(tile.queries["depth"].to_numpy(), len(tile.doc_ids))
+    is_wanted = np.tile(np.arange(depths.max()), 2) < depths[:, None]
+    return leaders(tile, int(depths.max())).filter(is_wanted.ravel())
 
 
 def count_ahead(tile: Tile) -> pa.RecordBatch:

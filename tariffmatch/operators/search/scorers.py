@@ -6,37 +6,53 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmatch.functions.analyzers import WORDS, Analyzer
-from tariffmatch.functions.text import search_text
+from tariffmatch.functions.text import join_fields, search_text
 from tariffmatch.operators.embedding import PASSAGE_PREFIX, QUERY_PREFIX, Encoder
+from tariffmatch.operators.search.corpus import Corpus, TermSource
 from tariffmatch.operators.search.matrices import unit_vectors
 from tariffmatch.operators.search.rankers import FittedScorer, Scorer
 from tariffmatch.operators.search.term_vectors import TermVectors
-from tariffmatch.operators.search.vectors import DENSE_VECTOR, Channel, VectorTable
-from tariffmatch.operators.terms import RAW_COUNT, TFIDF, Weighting, fit_idf, term_frequencies, texts_of
-from tariffmatch.runtime.workspace import materialize
+from tariffmatch.operators.search.vectors import DENSE_VECTOR, SPARSE_ENTRY_BYTES, Channel, VectorTable
+from tariffmatch.operators.terms import RAW_COUNT, TFIDF, Weighting, smoothed_idf
 from tariffmatch.schema import require_columns
 
 DOCUMENT_FIELDS = ("description",)
 
 
+class _ByTerms(Scorer):
+    """A score over the terms that an ``analyzer`` finds in the documents' joined ``fields``."""
+
+    analyzer: Analyzer = WORDS
+    fields: tuple[str, ...]
+
+    @property
+    def term_sources(self) -> list[TermSource]:
+        return [TermSource(self.analyzer, self.fields)]
+
+    def vector_bytes(self, documents: DataFrame) -> Column:
+        require_columns(documents, self.fields)
+        return self.analyzer.max_terms(join_fields(self.fields)) * SPARSE_ENTRY_BYTES
+
+
 @dataclass(frozen=True)
-class TfIdf(Scorer):
+class TfIdf(_ByTerms):
     """The cosine of TF-IDF vectors over the corpus's own vocabulary. Documents are their joined ``fields``."""
 
     analyzer: Analyzer = WORDS
     fields: tuple[str, ...] = DOCUMENT_FIELDS
 
-    def fit(self, corpus: DataFrame, corpus_size: int) -> FittedScorer:
-        vocabulary = materialize(fit_idf(texts_of(corpus, "id", self.fields), self.analyzer, corpus_size))
-        return TermVectors(corpus, self.fields, self.analyzer, vocabulary.select("term", "idf"), TFIDF, TFIDF)
+    def fit(self, corpus: Corpus) -> FittedScorer:
+        frequencies, is_small = corpus.frequencies[self.analyzer, self.fields]
+        vocabulary = frequencies.select("term", smoothed_idf(corpus.size))
+        return TermVectors(corpus.documents, self.fields, self.analyzer, vocabulary, TFIDF, TFIDF, is_small)
 
 
 @dataclass(frozen=True)
-class Bm25(Scorer):
+class Bm25(_ByTerms):
     """Okapi BM25 over words.
 
     A word in more than half of the documents would get a negative idf; it gets ``common_word_share`` times the
@@ -48,18 +64,22 @@ class Bm25(Scorer):
     fields: tuple[str, ...] = DOCUMENT_FIELDS
     common_word_share: float = 0.25
 
-    def fit(self, corpus: DataFrame, corpus_size: int) -> FittedScorer:
-        frequencies = materialize(term_frequencies(texts_of(corpus, "id", self.fields), WORDS))
-        raw = F.log((corpus_size + 0.5 - F.col("doc_freq")) / (F.col("doc_freq") + 0.5))
+    def __post_init__(self) -> None:
+        if self.k1 < 0 or not 0 <= self.b <= 1:
+            raise ValueError("k1 must not be negative, and b must be between 0 and 1")
+
+    def fit(self, corpus: Corpus) -> FittedScorer:
+        frequencies, is_small = corpus.frequencies[WORDS, self.fields]
+        raw = F.log((corpus.size + 0.5 - F.col("doc_freq")) / (F.col("doc_freq") + 0.5))
         mean_raw, corpus_length = frequencies.agg(F.avg(raw), F.sum("occurrences")).first()
         idf = F.when(raw >= 0, raw).otherwise(self.common_word_share * (mean_raw or 0.0))
 
-        k1, b, mean_length = self.k1, self.b, (corpus_length or 1) / corpus_size
+        k1, b, mean_length = self.k1, self.b, (corpus_length or 1) / corpus.size
         saturating = Weighting(
             lambda count, idf, length: idf * count * (k1 + 1) / (count + k1 * (1 - b + b * length / mean_length))
         )
         vocabulary = frequencies.select("term", idf.alias("idf"))
-        return TermVectors(corpus, self.fields, WORDS, vocabulary, RAW_COUNT, saturating)
+        return TermVectors(corpus.documents, self.fields, WORDS, vocabulary, RAW_COUNT, saturating, is_small)
 
 
 @dataclass(frozen=True)
@@ -75,12 +95,17 @@ class Dense(Scorer):
         if self.encoder is None:
             raise ValueError("semantic ranking needs an encoder")
 
-    def fit(self, corpus: DataFrame, corpus_size: int) -> FittedScorer:
+    def fit(self, corpus: Corpus) -> FittedScorer:
         def channel(prefix: str, rows: DataFrame, fields: Sequence[str]) -> Channel:
             require_columns(rows, fields)
             return self.encoder.channel(rows, F.concat(F.lit(prefix), search_text(fields)))
 
-        return _Encoded(channel(self.passage_prefix, corpus, self.fields), partial(channel, self.query_prefix), corpus)
+        of_corpus = channel(self.passage_prefix, corpus.documents, self.fields)
+        return _Encoded(of_corpus, partial(channel, self.query_prefix), corpus.documents)
+
+    def vector_bytes(self, documents: DataFrame) -> Column:
+        require_columns(documents, self.fields)
+        return F.lit(self.encoder.dimensions * 8)
 
 
 @dataclass(frozen=True)
@@ -89,16 +114,22 @@ class StoredVectors(Scorer):
 
     column: str = "embedding"
 
-    def fit(self, corpus: DataFrame, corpus_size: int) -> FittedScorer:
+    def fit(self, corpus: Corpus) -> FittedScorer:
         def channel(rows: DataFrame, fields: Sequence[str] = ()) -> Channel:
             require_columns(rows, [self.column])
             return Channel.of_column(F.col(self.column), DENSE_VECTOR, unit_vectors)
 
-        return _Embeddings(channel(corpus), channel)
+        return ReadyVectors(channel(corpus.documents), channel)
+
+    def vector_bytes(self, documents: DataFrame) -> Column:
+        require_columns(documents, [self.column])
+        return F.size(self.column) * 8
 
 
 @dataclass(frozen=True, eq=False)
-class _Embeddings(FittedScorer):
+class ReadyVectors(FittedScorer):
+    """A scorer that has nothing to learn: the channel of its corpus, and a way to make that of any queries."""
+
     of_corpus: Channel
     of_queries: Callable[[DataFrame, Sequence[str]], Channel]
 
@@ -110,7 +141,7 @@ class _Embeddings(FittedScorer):
 
 
 @dataclass(frozen=True, eq=False)
-class _Encoded(_Embeddings):
+class _Encoded(ReadyVectors):
     """A model costs far more than a join, so a sharded corpus is encoded only once, into a table."""
 
     corpus: DataFrame
@@ -121,4 +152,4 @@ class _Encoded(_Embeddings):
     @cached_property
     def _stored(self) -> FittedScorer:
         vectors = VectorTable(self.corpus, {"vector": self.of_corpus}).to_frame()
-        return _Embeddings(Channel.of_table(vectors, DENSE_VECTOR, default=F.lit(None)), self.of_queries)
+        return ReadyVectors(Channel.of_table(vectors, DENSE_VECTOR, default=F.lit(None)), self.of_queries)

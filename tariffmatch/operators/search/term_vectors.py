@@ -33,7 +33,10 @@ from tariffmatch.schema import require_columns
 
 @dataclass(frozen=True, eq=False)
 class TermVectors(FittedScorer):
-    """``vocabulary`` is a stored table of ``term`` and ``idf``; ``norms`` makes up for terms that it leaves out."""
+    """``vocabulary`` has ``term``, ``idf`` and, if vectors are to outlive the session, a lasting ``term_number``.
+
+    It is a stored table unless it ``is_small`` for certain. ``norms`` makes up for terms that it leaves out.
+    """
 
     corpus: DataFrame
     fields: Sequence[str]
@@ -41,6 +44,7 @@ class TermVectors(FittedScorer):
     vocabulary: DataFrame
     of_queries: Weighting
     of_documents: Weighting
+    is_small: bool = False
     norms: DataFrame | None = None
 
     def may_fit_broadcast(self) -> bool:
@@ -56,20 +60,26 @@ class TermVectors(FittedScorer):
         needs_norms = self.of_documents.unit_length
         if needs_norms and self.may_fit_broadcast():
             return self
-        used = term_frequencies(texts_of(queries, "id", fields), self.analyzer)
-        narrow = replace(self, vocabulary=materialize(self.vocabulary.join(used, "term", "left_semi")))
+        narrow = self.narrowed(queries, fields)
         if not narrow.may_fit_broadcast():
             return self
         return replace(narrow, norms=self._document_norms) if needs_norms else narrow
 
+    def narrowed(self, queries: DataFrame, fields: Sequence[str]) -> TermVectors:
+        """The same, knowing only the terms of these queries."""
+        used = term_frequencies(texts_of(queries, "id", fields), self.analyzer)
+        return replace(self, vocabulary=materialize(self.vocabulary.join(used, "term", "left_semi")))
+
     @cached_property
     def _shared(self) -> Broadcast | None:
-        if not fits_broadcast(self.vocabulary):
+        if not (self.is_small or fits_broadcast(self.vocabulary)):
             return None
         return self.corpus.sparkSession.sparkContext.broadcast(self.vocabulary.toArrow().sort_by("term"))
 
     @cached_property
     def _numbered(self) -> DataFrame:
+        if "term_number" in self.vocabulary.columns:
+            return self.vocabulary
         return store(self.vocabulary.withColumn("term_number", F.monotonically_increasing_id()))
 
     @cached_property
@@ -100,6 +110,7 @@ class TermVectors(FittedScorer):
 
 def _weigher(vocabulary: Broadcast, analyzer: Analyzer, weighting: Weighting) -> Vectorizer:
     terms, idf = vocabulary.value["term"].combine_chunks().cast(pa.string()), vocabulary.value["idf"].to_numpy()
+    numbers = vocabulary.value["term_number"].to_numpy() if "term_number" in vocabulary.value.column_names else None
 
     def weigh(source: pa.Array) -> SparseRows:
         tokens, *norms = source.flatten()
@@ -109,6 +120,6 @@ def _weigher(vocabulary: Broadcast, analyzer: Analyzer, weighting: Weighting) ->
         if weighting.unit_length:
             lengths = norms[0].to_numpy(zero_copy_only=False) if norms else np.sqrt(np.bincount(rows, weights**2))
             weights = weights / lengths[rows]
-        return counts._replace(weights=weights)
+        return counts._replace(terms=counts.terms if numbers is None else numbers[counts.terms], weights=weights)
 
     return weigh

@@ -10,8 +10,7 @@ to a few rows per query at once. What differs is how the two sides get into the
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tariffmatch.operators.search.matrices import from_arrow, multiplier, take_rows
+from tariffmatch.operators.search.matrices import Matrix, from_arrow, multiplier, take_rows
 from tariffmatch.operators.search.vectors import Block, Vectorizer, VectorTable
 from tariffmatch.runtime.sizing import BLOCK_BYTES, BROADCAST_BYTES
 
@@ -32,7 +31,10 @@ TILE_CELLS = 1 << 17
 MIN_TILE_ROWS = 32
 # A streamed corpus is reduced in wide tiles, so that few of its documents survive each cut.
 WIDE_TILE_CELLS = 1 << 23
-MAX_HELD_QUERIES = 2048
+# Many held queries take turns in groups, so that their tiles stay that wide.
+QUERY_GROUP_ROWS = 1 << 10
+# Bounds the work on a pair of blocks, however small their vectors are.
+BLOCK_ROWS = 1 << 14
 
 
 class Tile(NamedTuple):
@@ -44,21 +46,28 @@ class Tile(NamedTuple):
 
 
 Reduce = Callable[[Tile], pa.RecordBatch]
+# Given the held rows' matrices, a function from those of other rows to their scores.
+Scoring = Callable[[Sequence[Matrix]], Callable[[Sequence[Matrix]], list[np.ndarray]]]
+
+
+def exact_scoring(held: Sequence[Matrix]) -> Callable[[Sequence[Matrix]], list[np.ndarray]]:
+    multipliers = [multiplier(matrix) for matrix in held]
+    return lambda others: [times(matrix) for times, matrix in zip(multipliers, others)]
 
 
 class _HeldRows:
     """The side that a task keeps in memory while the other streams past."""
 
-    def __init__(self, table: pa.Table, channels: Mapping[str, Vectorizer]) -> None:
+    def __init__(self, table: pa.Table, channels: Mapping[str, Vectorizer], scoring: Scoring = exact_scoring) -> None:
         self.rows, matrices = _as_block(table.sort_by("id"), channels)
-        self.multipliers = {name: multiplier(matrix) for name, matrix in matrices.items()}
+        self.score = scoring(list(matrices.values()))
 
     def products(self, blocks: Iterable[Block]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
         """Yield some streamed rows at a time, with their scores against all held rows."""
         step = max(MIN_TILE_ROWS, TILE_CELLS // len(self.rows))
         for rows, matrices in blocks:
             for at in range(0, len(rows), step):
-                scores = [times(take_rows(matrices[name], at, at + step)) for name, times in self.multipliers.items()]
+                scores = self.score([take_rows(matrix, at, at + step) for matrix in matrices.values()])
                 if not all(np.isfinite(matrix).all() for matrix in scores):
                     raise ValueError("scores must contain only finite values")
                 yield rows[at : at + step], scores
@@ -72,52 +81,68 @@ def _as_block(table: pa.Table, channels: Mapping[str, Vectorizer]) -> Block:
     return Block(batch.drop_columns(list(channels)), {name: read(batch[name]) for name, read in channels.items()})
 
 
-def can_hold(table: VectorTable, max_rows: float = math.inf) -> bool:
+def can_hold(table: VectorTable) -> bool:
     """Whether the size of a table's vectors, bounded before any is made, is within the broadcast limit."""
-    size = table.size()
-    return 0 < size.rows <= max_rows and size.bytes <= BROADCAST_BYTES.get(table.frame.sparkSession)
+    return table.size.bytes <= BROADCAST_BYTES.get(table.frame.sparkSession)
 
 
-def broadcast_if_small(table: VectorTable, max_rows: float = math.inf) -> Broadcast | None:
-    """Broadcast a table's vectors if a task :func:`can_hold` them."""
-    if not can_hold(table, max_rows):
-        return None
+def held(table: VectorTable) -> Broadcast:
+    """Broadcast the vectors of a table that is known to be small enough."""
     return table.frame.sparkSession.sparkContext.broadcast(table.to_frame().toArrow())
 
 
-def against_held_corpus(queries: VectorTable, corpus: Broadcast, reduce: Reduce, schema: StructType) -> DataFrame:
+def against_held_corpus(
+    queries: VectorTable, corpus: Broadcast, reduce: Reduce, schema: StructType, scoring: Scoring = exact_scoring
+) -> DataFrame:
     """Reduce tiles that span the whole corpus."""
     channels = dict.fromkeys(queries.channels, from_arrow)
-    return queries.map_blocks(lambda blocks: map(reduce, _HeldRows(corpus.value, channels).tiles(blocks)), schema)
+
+    def work(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        return map(reduce, _HeldRows(corpus.value, channels, scoring).tiles(blocks))
+
+    return queries.map_blocks(work, schema)
 
 
 def against_held_queries(queries: Broadcast, corpus: VectorTable, reduce: Reduce, schema: StructType) -> DataFrame:
-    """Reduce tiles that each span a part of one partition of the corpus."""
-    channels = dict.fromkeys(corpus.channels, from_arrow)
+    """Reduce tiles that each span a part of one partition of the corpus, whose vectors are made once."""
+    channels, block_bytes = dict.fromkeys(corpus.channels, from_arrow), BLOCK_BYTES.get(corpus.frame.sparkSession)
 
-    def work(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        held = _HeldRows(queries.value, channels)
-        products = held.products(blocks)
-        while gathered := _gather(products, WIDE_TILE_CELLS // len(held.rows)):
+    def wide_tiles(group: _HeldRows, blocks: Iterable[Block]) -> Iterator[Tile]:
+        for gathered in _gather(group.products(blocks), lambda part: len(part[0]), WIDE_TILE_CELLS // len(group.rows)):
             rows, scores = zip(*gathered)
             ids = pa.concat_arrays([part["id"] for part in rows])
             order = pc.sort_indices(ids).to_numpy()
             ids, matrices = ids.take(order), [np.concatenate(parts)[order].T for parts in zip(*scores)]
             step = max(1, TILE_CELLS // len(ids))
-            for at in range(0, len(held.rows), step):
+            for at in range(0, len(group.rows), step):
                 cut = [np.ascontiguousarray(matrix[at : at + step]) for matrix in matrices]
-                yield reduce(Tile(held.rows[at : at + step], ids, cut))
+                yield Tile(group.rows[at : at + step], ids, cut)
+
+    def work(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        firsts = range(0, len(queries.value), QUERY_GROUP_ROWS)
+        groups = [_HeldRows(queries.value.slice(first, QUERY_GROUP_ROWS), channels) for first in firsts]
+        for stretch in _gather(blocks, _bytes_of, block_bytes) if len(groups) > 1 else [blocks]:
+            for group in groups:
+                yield from map(reduce, wide_tiles(group, stretch))
 
     return corpus.map_blocks(work, schema)
 
 
-def _gather(products: Iterator[tuple], wanted: int) -> list[tuple]:
-    """The next products, until they cover at least ``wanted`` streamed rows."""
-    taken = []
-    while wanted > 0 and (product := next(products, None)):
-        taken.append(product)
-        wanted -= len(product[0])
-    return taken
+def _bytes_of(block: Block) -> int:
+    return sum(m.nbytes if isinstance(m, np.ndarray) else sum(a.nbytes for a in m) for m in block.matrices.values())
+
+
+def _gather(items: Iterable, size_of: Callable, wanted: int) -> Iterator[list]:
+    """Put consecutive items together until their sizes add up to ``wanted``."""
+    taken, size = [], 0
+    for item in items:
+        taken.append(item)
+        size += size_of(item)
+        if size >= wanted:
+            yield taken
+            taken, size = [], 0
+    if taken:
+        yield taken
 
 
 def in_paired_blocks(
@@ -153,21 +178,20 @@ def in_paired_blocks(
     return pairs.applyInArrow(work, schema)
 
 
-def block_count(size_in_bytes: Column, frame: DataFrame) -> Column:
-    """Into how many blocks that many bytes have to be cut."""
-    return F.greatest(F.ceil(size_in_bytes / BLOCK_BYTES.get(frame.sparkSession)), F.lit(1))
+def block_count(rows: Column, size_in_bytes: Column, frame: DataFrame) -> Column:
+    """Into how many blocks that many rows and bytes have to be cut."""
+    return F.greatest(F.ceil(size_in_bytes / BLOCK_BYTES.get(frame.sparkSession)), F.ceil(rows / BLOCK_ROWS), F.lit(1))
 
 
 def across_shards(queries: VectorTable, corpus: VectorTable, reduce: Reduce, schema: StructType) -> DataFrame:
     """Reduce tiles that each span a part of a corpus of any size, by the cheaper way that the queries allow."""
-    held = broadcast_if_small(queries, MAX_HELD_QUERIES)
-    if held is not None:
-        return against_held_queries(held, corpus, reduce, schema)
+    if can_hold(queries):
+        return against_held_queries(held(queries), corpus, reduce, schema)
     queries, corpus = queries.stored(), corpus.stored()
     layout = {
         "cell": F.lit(0),
-        "query_blocks": block_count(F.lit(queries.size().bytes), queries.frame),
-        "corpus_blocks": block_count(F.lit(corpus.size().bytes), corpus.frame),
+        "query_blocks": block_count(*map(F.lit, queries.size), queries.frame),
+        "corpus_blocks": block_count(*map(F.lit, corpus.size), corpus.frame),
     }
     sides = queries.frame.withColumns(layout), corpus.frame.withColumns(layout)
     return in_paired_blocks(*sides, dict.fromkeys(corpus.channels, from_arrow), reduce, schema)

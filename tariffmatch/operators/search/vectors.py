@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -71,6 +72,7 @@ class VectorTable:
         names = tuple(name for name in extras.columns if name != "id")
         return replace(self, frame=self.frame.join(extras, "id"), carried=self.carried + names)
 
+    @cached_property
     def size(self) -> Size:
         """Count the rows and bound the size of their vectors, without making any."""
         return measure(self._inputs(self.frame), F.col("row_bytes"))

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffmatch.functions.analyzers import WORDS, Analyzer
 from tariffmatch.functions.binding import evaluated_once
 from tariffmatch.functions.text import join_fields
 from tariffmatch.operators.search.counting import count_terms
-from tariffmatch.operators.search.matrices import SparseRows
 from tariffmatch.operators.search.vectors import SPARSE_ENTRY_BYTES, bounded_batches
 from tariffmatch.runtime.sizing import spread
 from tariffmatch.runtime.skew import join_lookup
@@ -48,36 +47,49 @@ def word_occurrences(texts: DataFrame, analyzer: Analyzer = WORDS) -> DataFrame:
     return texts.select("id", F.explode(analyzer.tokens(F.col("text"))).alias("term"))
 
 
-def _from_ngram_counts(
-    texts: DataFrame, analyzer: Analyzer, emit: Callable[[pa.Array, SparseRows, pa.Array], dict], schema: str
-) -> DataFrame:
-    """Count character n-grams batch by batch, and let ``emit(ids, counts, terms)`` make columns of the result.
+def _tokenized(rows: DataFrame, texts: Sequence[tuple[Analyzer, Column]], *kept: str) -> DataFrame:
+    tokens = (analyzer.tokens(text).alias(f"tokens_{number}") for number, (analyzer, text) in enumerate(texts))
+    row_bytes = sum(analyzer.max_terms(text) for analyzer, text in texts) * SPARSE_ENTRY_BYTES
+    return spread(rows).select(*tokens, *kept, row_bytes.alias("row_bytes"))
+
+
+def term_counts(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Count each text's terms: ``id``, ``term``, ``term_count``. The terms themselves are never shuffled.
 
-    Exploding the n-grams and grouping them gives the same counts, but takes about five times as long.
+    Character n-grams are counted batch by batch: exploding and grouping them takes about five times as long.
     """
+    if not analyzer.cuts_characters:
+        occurrences = word_occurrences(spread(texts, "id"), analyzer)
+        return occurrences.groupBy("id", "term").agg(F.count("*").alias("term_count"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
-            yield pa.record_batch(emit(batch["id"], *count_terms(batch["tokens"], analyzer)))
+            counts, terms = count_terms(batch.column(0), analyzer)
+            owners, times = batch["id"].take(counts.row_numbers()), counts.weights.astype(np.int64)
+            yield pa.record_batch({"id": owners, "term": terms.take(counts.terms), "term_count": times})
 
-    text = F.col("text")
-    row_bytes = analyzer.max_terms(text) * SPARSE_ENTRY_BYTES
-    tokens = spread(texts).select("id", analyzer.tokens(text).alias("tokens"), row_bytes.alias("row_bytes"))
-    return tokens.mapInArrow(count, schema)
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, term string, term_count bigint"
+    return _tokenized(texts, [(analyzer, F.col("text"))], "id").mapInArrow(count, schema)
 
 
-def term_counts(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Count each text's terms: ``id``, ``term``, ``term_count``. The terms themselves are never shuffled."""
-    if not analyzer.cuts_characters:
-        occurrences = word_occurrences(spread(texts, "id"), analyzer)
-        return occurrences.groupBy("id", "term").agg(F.count("*").alias("term_count"))
+def _summed(partial: DataFrame, *keys: str) -> DataFrame:
+    return partial.groupBy(*keys).agg(F.sum("texts").alias("doc_freq"), F.sum("times").alias("occurrences"))
 
-    def per_text(ids: pa.Array, counts: SparseRows, terms: pa.Array) -> dict:
-        owners, times = ids.take(counts.row_numbers()), counts.weights.astype(np.int64)
-        return {"id": owners, "term": terms.take(counts.terms), "term_count": times}
 
-    id_type = texts.schema["id"].dataType.simpleString()
-    return _from_ngram_counts(texts, analyzer, per_text, f"id {id_type}, term string, term_count bigint")
+def several_term_frequencies(rows: DataFrame, texts: Sequence[tuple[Analyzer, Column]]) -> DataFrame:
+    """The :func:`term_frequencies` of several analyzers and texts from one scan, numbered in ``source``."""
+    analyzers = [analyzer for analyzer, _ in texts]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches):
+            for number, analyzer in enumerate(analyzers):
+                counts, terms = count_terms(batch.column(number), analyzer)
+                source, times = np.full(len(terms), number), np.bincount(counts.terms, counts.weights).astype(np.int64)
+                yield pa.record_batch([source, terms, np.bincount(counts.terms), times], names)
+
+    names = ["source", "term", "texts", "times"]
+    partial = _tokenized(rows, texts).mapInArrow(count, "source bigint, term string, texts bigint, times bigint")
+    return _summed(partial, "source", "term")
 
 
 def term_frequencies(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -85,35 +97,30 @@ def term_frequencies(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
 
     Both are summed within each task first, so only partial vocabularies are shuffled.
     """
+    if analyzer.cuts_characters:
+        return several_term_frequencies(texts, [(analyzer, F.col("text"))]).drop("source")
+    # One pass lists a text's distinct terms and then all of its terms; the position tells which is which.
+    is_distinct = (F.col("position") < F.col("distinct_terms")).cast("int")
+    partial = (
+        spread(texts)
+        .select(evaluated_once(analyzer.tokens(F.col("text"))).alias("all"))
+        .withColumn("distinct", F.array_distinct("all"))
+        .withColumn("distinct_terms", F.size("distinct"))
+        .select("distinct_terms", F.posexplode(F.concat("distinct", "all")).alias("position", "term"))
+        .select("term", is_distinct.alias("texts"), (1 - is_distinct).alias("times"))
+    )
+    return _summed(partial, "term")
 
-    def per_batch(ids: pa.Array, counts: SparseRows, terms: pa.Array) -> dict:
-        times = np.bincount(counts.terms, counts.weights).astype(np.int64)
-        return {"term": terms, "texts": np.bincount(counts.terms), "times": times}
 
-    if analyzer.cuts_characters:
-        partial = _from_ngram_counts(texts, analyzer, per_batch, "term string, texts bigint, times bigint")
-    else:
-        # One pass lists a text's distinct terms and then all of its terms; the position tells which is which.
-        is_distinct = (F.col("position") < F.col("distinct_terms")).cast("int")
-        partial = (
-            spread(texts)
-            .select(evaluated_once(analyzer.tokens(F.col("text"))).alias("all"))
-            .withColumn("distinct", F.array_distinct("all"))
-            .withColumn("distinct_terms", F.size("distinct"))
-            .select("distinct_terms", F.posexplode(F.concat("distinct", "all")).alias("position", "term"))
-            .select("term", is_distinct.alias("texts"), (1 - is_distinct).alias("times"))
-        )
-    return partial.groupBy("term").agg(F.sum("texts").alias("doc_freq"), F.sum("times").alias("occurrences"))
+def smoothed_idf(corpus_size: int) -> Column:
+    """ln((1 + N) / (1 + ``doc_freq``)) + 1, where N counts empty texts too."""
+    return (F.log((1.0 + corpus_size) / (1 + F.col("doc_freq"))) + 1).alias("idf")
 
 
 def fit_idf(corpus: DataFrame, analyzer: Analyzer, corpus_size: int | None = None) -> DataFrame:
-    """The corpus's vocabulary: ``term``, ``doc_freq`` and ``idf`` = ln((1 + N) / (1 + doc_freq)) + 1.
-
-    N counts empty texts too. Pass it as ``corpus_size`` if it is already known.
-    """
+    """The corpus's vocabulary: ``term``, ``doc_freq`` and :func:`smoothed_idf`. Pass its size if it is known."""
     size = corpus.count() if corpus_size is None else corpus_size
-    idf = F.log((1.0 + size) / (1 + F.col("doc_freq"))) + 1
-    return term_frequencies(corpus, analyzer).select("term", "doc_freq", idf.alias("idf"))
+    return term_frequencies(corpus, analyzer).select("term", "doc_freq", smoothed_idf(size))
 
 
 def term_weights(

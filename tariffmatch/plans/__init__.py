@@ -19,6 +19,7 @@ JOB_MODULES = (
     "tariff",
     "labelling",
     "learning",
+    "serving",
     "maintenance",
     "streams",
 )

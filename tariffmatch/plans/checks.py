@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tariffmatch.operators import input_checks, ranking_checks
 from tariffmatch.operators.evaluation import run_names
 from tariffmatch.operators.reports import stack
+from tariffmatch.plans.inputs import read_sheet_or_table
 from tariffmatch.schema import REQUIRED_DECLARATION_COLUMNS, REQUIRED_REGULATION_COLUMNS, TOP_K
 from tariffmatch.sources.feed import absent_required_columns, is_object, parse_lines
 from tariffmatch.sources.tables import read_table, read_tables
@@ -52,12 +53,13 @@ def check_ranking(spark: SparkSession, data_dir: str, top_k: int = TOP_K, strict
     return ranking_checks.check_rankings(rankings, *tables, top_k)
 
 
-def check_labels(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The hand labels that break a labelling rule."""
+def check_labels(spark: SparkSession, data_dir: str, strict: bool = False, draw: str | None = None) -> DataFrame:
+    """The hand labels that break a labelling rule, or depart from a stored ``draw`` of ids and splits."""
     tables = read_tables(spark, data_dir, "label_sheet", "declarations", "regulations")
+    drawn = read_sheet_or_table(spark, draw) if draw else None
     if strict:
-        input_checks.require_labels(*tables)
-    return input_checks.check_labels(*tables)
+        input_checks.require_labels(*tables, drawn)
+    return input_checks.check_labels(*tables, drawn)
 
 
 def compare_id_sets(spark: SparkSession, data_dir: str) -> DataFrame:

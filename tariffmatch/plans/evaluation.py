@@ -42,7 +42,9 @@ def ranking_metrics(
     """Hit@k and MRR of each run on all labels of known declarations. A run that skips any of them is refused."""
     rankings, labels, declarations = read_tables(spark, data_dir, "run_rankings", "label_sheet", "declarations")
     declared = keep_ids(labels, declarations)
-    return evaluation.complete_run_metrics(rankings, declared, run_names(rankings), cutoffs, strict)
+    if strict:
+        evaluation.require_complete_runs(rankings, declared, run_names(rankings))
+    return evaluation.complete_run_metrics(rankings, declared, cutoffs)
 
 
 def slice_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

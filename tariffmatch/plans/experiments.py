@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,16 +11,18 @@ from tariffmatch.functions.numbers import comparable_score
 from tariffmatch.operators import evaluation, hierarchy, reranking
 from tariffmatch.operators.embedding import Encoder
 from tariffmatch.operators.fusion import SIDES
-from tariffmatch.operators.ranking_checks import require_valid_runs
+from tariffmatch.operators.ranking_checks import require_valid_runs, validated
 from tariffmatch.operators.reports import literal_rows
 from tariffmatch.operators.search.index import Index
 from tariffmatch.operators.search.rankers import Ranker
 from tariffmatch.operators.search.scorers import Bm25, Dense
 from tariffmatch.operators.selection import keep_ids
 from tariffmatch.plans import inputs, ranking
+from tariffmatch.plans.settings import RankerSettings
 from tariffmatch.runtime.session import run_together
 from tariffmatch.runtime.workspace import output_folder, store
-from tariffmatch.schema import RANKING_COLUMNS, SHORTLIST_LENGTH, TOP_K
+from tariffmatch.schema import RANKING_COLUMNS, SHORTLIST_LENGTH, TOP_K, require_positive
+from tariffmatch.sources.csv_files import write_predictions
 from tariffmatch.sources.keyed_table import KeyedTable
 from tariffmatch.sources.tables import read_table, write_table
 
@@ -41,6 +43,17 @@ DESCRIPTIONS = {
 }
 # The quality that a ranker must reach on the holdout before it goes into production.
 MINIMUM_QUALITY = {"hit_at_1": 0.3, "hit_at_5": 0.68, "hit_at_10": 0.8, "mrr_at_10": 0.45}
+# What a tuning run tries unless it is told otherwise.
+TRIED_SETTINGS = (
+    RankerSettings(),
+    RankerSettings(constant=10),
+    RankerSettings("bm25", k1=1.2, b=0.75),
+    RankerSettings("bm25", k1=0.9, b=0.4),
+    RankerSettings("tfidf", "word", (1, 3)),
+    RankerSettings("tfidf", "char_wb", (2, 4)),
+    RankerSettings("tfidf", "char"),
+    RankerSettings("tfidf", "char", document_columns=("description", "explanation")),
+)
 
 
 def first_stage_rankers(encoder: Encoder) -> dict[str, Ranker]:
@@ -82,7 +95,7 @@ def experiment_suite_job(
     if ranking.WITH_HIERARCHY in rankers.values():
         nodes = hierarchy.hierarchy_nodes(inputs.read_dump(spark, data_dir))
         regulations = store(hierarchy.with_ancestors(regulations, nodes))
-    rankings = _run_experiments(declarations, regulations, rankers, model or reranking.word_overlap_model())
+    rankings = _run_experiments(declarations, regulations, rankers, model)
 
     labels = read_table(spark, data_dir, "label_sheet")
     scored = evaluation.slice_metrics(rankings, labels, list(rankers), ["dev", "dev_high"])
@@ -100,7 +113,7 @@ def experiment_suite_job(
 
 
 def _run_experiments(
-    declarations: DataFrame, regulations: DataFrame, rankers: dict[str, Ranker], model: reranking.PairModel
+    declarations: DataFrame, regulations: DataFrame, rankers: dict[str, Ranker], model: reranking.PairModel | None
 ) -> DataFrame:
     runs = {name: (ranker, SHORTLIST_LENGTH if name == RERANKED else TOP_K) for name, ranker in rankers.items()}
     first_stage = store(Index(regulations).rank_many(declarations, runs))
@@ -115,7 +128,7 @@ def _run_experiments(
 
     def reranked() -> DataFrame:
         shortlist = checked(first_stage.where(is_shortlist), [RERANKED], SHORTLIST_LENGTH)
-        lists = reranking.rerank(reranking.candidate_pairs(shortlist, declarations, regulations).kept, model)
+        lists = reranking.rerank_shortlist(shortlist, declarations, regulations, model)
         return checked(store(lists.select(*RANKING_COLUMNS, F.lit(RERANKED).alias("run_name"))), [RERANKED])
 
     if RERANKED not in rankers:
@@ -123,6 +136,42 @@ def _run_experiments(
     return DataFrame.unionByName(*run_together(declarations.sparkSession, [finished, reranked]))
 
 
+def tune_ranking_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Sequence[RankerSettings | Mapping | str] = (),
+    encoder: Encoder | None = None,
+    top_k: int = TOP_K,
+    batch_size: int | None = None,
+    device: str | None = None,
+) -> DataFrame:
+    """Try ranker ``settings`` on the dev labels, then write ``predictions.csv`` for all declarations with the best.
+
+    A setting is a JSON object such as ``{"method": "bm25", "k1": 1.2}``; without any, eight usual ones are tried.
+    Returns their metrics in the order given. The best has the highest MRR, and the earlier wins a tie.
+    """
+    require_positive(top_k=top_k)
+    tried = [RankerSettings.of(setting) for setting in settings or TRIED_SETTINGS]
+    if batch_size is not None or any(setting.needs_encoder for setting in tried):
+        encoder = inputs.local_encoder(spark, data_dir, encoder).configured(batch_size, device)
+    runs = {str(number): (setting.ranker(encoder), TOP_K) for number, setting in enumerate(tried, start=1)}
+    declarations, regulations = inputs.checked_inputs(spark, data_dir)
+    index, labels = Index(regulations), inputs.read_slice(spark, data_dir, "dev")
+
+    # No list depends on other declarations, so the settings that lose never see the unlabelled ones.
+    labelled = keep_ids(declarations, labels)
+    trials = store(index.rank_many(labelled, runs))
+    require_valid_runs(trials, labelled, regulations, list(runs))
+    scored = evaluation.run_metrics(trials, labels, list(runs))
+    report = store(scored.select(F.col("run_name").cast("int").alias("setting_no"), *scored.columns[1:]))
+    best = report.orderBy(comparable_score(F.col("mrr_at_10")).desc(), "setting_no").first().setting_no
+
+    lists = index.rank(declarations, runs[str(best)][0], top_k)
+    write_predictions(validated(lists, declarations, regulations, top_k), output_folder(spark, out_dir, "tuning"))
+    return report.withColumn("is_best", F.col("setting_no") == best)
+
+
 def holdout_evaluation_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: Encoder | None = None
 ) -> DataFrame:

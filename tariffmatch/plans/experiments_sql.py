@@ -1,6 +1,9 @@
 """Reference SQL for :mod:`tariffmatch.plans.experiments`."""
 
+from functools import partial
+
 from tariffmatch.plans import ranking_sql, reranking_sql
+from tariffmatch.plans import shared_sql as sql
 from tariffmatch.plans.experiments import DESCRIPTIONS
 from tariffmatch.plans.shared_sql import METRICS, SLICED_LABELS, outcomes
 
@@ -35,6 +38,24 @@ EXPERIMENT_SUITE_JOB = f"""
         row_number() OVER (PARTITION BY slice_name ORDER BY round(mrr_at_10, 9) DESC, number) = 1 AS is_best
     FROM scored"""
 
+_TRIED = [
+    *(sql.fused(ranking_sql.CHAR_SCORES, ranking_sql.DENSE_SCORES, constant) for constant in (60, 10)),
+    sql.ranked(sql.bm25_scores(k1=1.2, b=0.75)),
+    sql.ranked(sql.bm25_scores(k1=0.9, b=0.4)),
+    sql.ranked(sql.tfidf_scores(partial(sql.word_run_counts, longest=3))),
+    sql.ranked(sql.tfidf_scores(partial(sql.char_wb_counts, shortest=2, longest=4))),
+    sql.ranked(sql.tfidf_scores(sql.char_counts)),
+    sql.ranked(sql.tfidf_scores(sql.char_counts, documents=sql.regulation_texts("description", "explanation"))),
+]
+_TRIALS = " UNION ALL ".join(
+    f"""SELECT {number} AS setting_no, {METRICS}
+        FROM {sql.DEV_LABELS} LEFT JOIN (SELECT q, d, rank AS expected_rank FROM {ranks})
+        ON q = declaration_id AND d = expected_regulation_id"""
+    for number, ranks in enumerate(_TRIED, start=1)
+)
+TUNE_RANKING_JOB = f"""
+    SELECT *, row_number() OVER (ORDER BY round(mrr_at_10, 9) DESC, setting_no) = 1 AS is_best FROM ({_TRIALS})"""
+
 HOLDOUT_EVALUATION_JOB = f"""
     WITH ranks AS (
         SELECT declaration_id, regulation_id AS expected_regulation_id, rank AS expected_rank

@@ -1,4 +1,4 @@
-"""Jobs on ``pair_scores``, the stored output of an outside lexical and an outside semantic scorer."""
+"""Jobs that combine stored results: the ``pair_scores`` of two outside scorers, or the ranks of earlier runs."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffmatch.operators import fusion, scores
-from tariffmatch.operators.evaluation import metrics
-from tariffmatch.operators.reports import grid
+from tariffmatch.operators.evaluation import metrics, run_names
+from tariffmatch.operators.reports import grid, stack
 from tariffmatch.plans.inputs import read_slice
 from tariffmatch.runtime.workspace import output_folder
 from tariffmatch.schema import RANKING_COLUMNS, TOP_K
+from tariffmatch.sources.csv_files import read_ranking
 from tariffmatch.sources.tables import quarantine, read_table
 
 
@@ -62,6 +63,33 @@ def fuse_weighted(
     return quarantine(lists, output_folder(spark, out_dir, "fusion"), strict).select(*RANKING_COLUMNS)
 
 
+def fuse_stored_runs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    baseline: str = "baseline",
+    paths: Sequence[str] = (),
+    k: int = TOP_K,
+    constant: int = fusion.RRF_CONSTANT,
+    strict: bool = False,
+) -> DataFrame:
+    """Fuse the ``baseline`` of ``run_rankings`` with each other run, by their stored ranks and without scoring again.
+
+    With ``paths``, of tables or of the ranking jobs' CSV, the first of those is fused with each of the others
+    instead. The rows of pairs that do not line up go to ``quarantine``.
+    """
+    if len(paths) == 1 or len(set(paths)) < len(paths):
+        raise ValueError("paths must name at least two rankings, each once")
+    if paths:
+        baseline, *others = paths
+        rankings = stack("run_name", {path: read_ranking(spark, path) for path in paths})
+    else:
+        rankings = read_table(spark, data_dir, "run_rankings")
+        others = [run for run in run_names(rankings) if run != baseline]
+    lists = fusion.fuse_runs(rankings, baseline, others, k, constant)
+    return quarantine(lists, output_folder(spark, out_dir, "fusion"), strict)
+
+
 def fusion_parameter_sweep(
     spark: SparkSession,
     data_dir: str,

@@ -53,6 +53,22 @@ def _by_weight(percent: int) -> str:
 FUSE_RRF = f"WITH sound AS {_SOUND_PAIRS} {top_ten(_by_rank(60), more=', lexical_rank, semantic_rank')}"
 FUSE_WEIGHTED = f"WITH sound AS {_SOUND_PAIRS} {top_ten(_by_weight(50))}"
 
+FUSE_STORED_RUNS = """
+    WITH usable AS (
+        SELECT run_name, declaration_id, regulation_id, max(rank) AS place FROM run_rankings
+        GROUP BY ALL HAVING count(*) = 1 AND place >= 1),
+    pairs AS (
+        SELECT b.run_name AS other_run, declaration_id, regulation_id, a.place AS baseline_rank, b.place AS other_rank,
+            1 / (60 + a.place::BIGINT) + 1 / (60 + b.place::BIGINT) AS score
+        FROM usable a JOIN usable b USING (declaration_id, regulation_id)
+        WHERE a.run_name = 'baseline' AND b.run_name <> 'baseline')
+    SELECT other_run, declaration_id, (row_number() OVER list)::INTEGER AS rank, regulation_id, score,
+        baseline_rank, other_rank
+    FROM pairs
+    WINDOW list AS (
+        PARTITION BY other_run, declaration_id ORDER BY score DESC, baseline_rank, other_rank, regulation_id)
+    QUALIFY rank <= 10"""
+
 _SETTINGS = [
     *(("rrf", constant, _by_rank(constant)) for constant in (1, 10, 30, 60, 100)),
     *(("weighted", percent, _by_weight(percent)) for percent in (0, 25, 50, 75, 100)),

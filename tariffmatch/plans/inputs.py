@@ -14,10 +14,12 @@ from tariffmatch.operators.input_checks import require_table
 from tariffmatch.operators.reports import Screened
 from tariffmatch.operators.terms import texts_of
 from tariffmatch.runtime.session import run_together
-from tariffmatch.runtime.workspace import exists, store
+from tariffmatch.runtime.workspace import exists
 from tariffmatch.schema import DECLARATION_TEXT_COLUMNS, REQUIRED_DECLARATION_COLUMNS, REQUIRED_REGULATION_COLUMNS
+from tariffmatch.sources import feed
+from tariffmatch.sources.csv_files import is_csv, read_sheet
 from tariffmatch.sources.records import read_declarations, read_regulations
-from tariffmatch.sources.tables import read_table, read_tables
+from tariffmatch.sources.tables import read_table, read_tables, require_path
 from tariffmatch.sources.tariff_dump import read_numbered_lines
 
 DUMP_FILE = "tariff_lines.txt"
@@ -44,15 +46,25 @@ def checked_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return declarations, regulations
 
 
-def read_delivery(spark: SparkSession, data_dir: str, declaration_columns: Sequence[str] = ("*",)) -> list[DataFrame]:
-    """The declarations and the regulations from JSON Lines, parsed once into Parquet for the steps that follow."""
-    loads = [
-        lambda: store(read_declarations(spark, data_dir).select(*declaration_columns)),
-        lambda: store(read_regulations(spark, data_dir)),
-    ]
+def read_delivery(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> list[DataFrame]:
+    """The declarations, or some of their ``columns``, and the regulations from JSON Lines."""
+    loads = [lambda: read_declarations(spark, data_dir, columns), lambda: read_regulations(spark, data_dir)]
     return run_together(spark, loads)
 
 
+def checked_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of ``declaration_feed``. A required key that none of them has is an error."""
+    lines = read_table(spark, data_dir, "declaration_feed")
+    if (absent := feed.absent_required_columns(feed.parse_lines(lines))) and not lines.isEmpty():
+        raise ValueError(f"missing columns: {absent} in the feed")
+    return lines
+
+
+def read_sheet_or_table(spark: SparkSession, path: str) -> DataFrame:
+    """Labels or a draw, from CSV if the name ends in ``.csv`` and otherwise from Parquet."""
+    return read_sheet(spark, path) if is_csv(path) else spark.read.parquet(require_path(spark, path))
+
+
 def declaration_texts(declarations: DataFrame) -> DataFrame:
     return texts_of(declarations, "declaration_id", DECLARATION_TEXT_COLUMNS)
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tariffmatch.functions.labels import SLICES, in_slice, slice_names
 from tariffmatch.operators import sampling
-from tariffmatch.operators.input_checks import check_labels
+from tariffmatch.operators.input_checks import check_labels, reconcile_labels
 from tariffmatch.operators.reports import stack
 from tariffmatch.operators.sampling import DEV_SEED_OFFSET, SEED
 from tariffmatch.operators.search.index import Index
 from tariffmatch.operators.selection import drop_ids, keep_ids
+from tariffmatch.plans.inputs import read_sheet_or_table
 from tariffmatch.plans.ranking import WORD_TFIDF
 from tariffmatch.runtime.workspace import exists, output_folder, store
 from tariffmatch.schema import LABEL_COLUMNS, REQUIRED_DECLARATION_COLUMNS
@@ -69,9 +70,15 @@ def evaluation_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
 
 
 def label_sheet_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
-    """Draw an evaluation split and write it as an empty ``label_sheet.csv``, unless a sheet is already there."""
+    """Draw an evaluation split and write it as an empty ``label_sheet.csv``, unless a sheet is already there.
+
+    A new sheet's ids and splits are also kept in the table ``draw``, against which it is checked when it comes back.
+    """
     sheet = sampling.label_template(evaluation_split(spark, data_dir, seed))
-    write_label_sheet(sheet, f"{output_folder(spark, out_dir, 'labelling')}/{SHEET_FILE}")
+    out_dir = output_folder(spark, out_dir, "labelling")
+    if not exists(spark, f"{out_dir}/{SHEET_FILE}"):
+        write_table(sheet.select("declaration_id", "split"), out_dir, "draw")
+        write_label_sheet(sheet, f"{out_dir}/{SHEET_FILE}")
     return sheet
 
 
@@ -83,15 +90,30 @@ def current_label_sheet(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_label_sheet(spark, f"{out_dir}/{SHEET_FILE}").select(*LABEL_COLUMNS)
 
 
-def read_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None, sheet: str | None = None) -> DataFrame:
+def read_labels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheet: str | None = None, draw: str | None = None
+) -> DataFrame:
     """Read a filled-in ``sheet``, by default ``label_sheet.csv``, and mark each label's slices.
 
-    Labels that break a rule are kept, and listed in the table ``label_faults``.
+    Labels that break a rule, have too many or too few fields, or depart from a stored ``draw`` are kept, and listed
+    in the table ``label_faults``.
     """
     labels = read_label_sheet(spark, sheet or f"{data_dir}/{SHEET_FILE}")
-    faults = check_labels(labels, *read_tables(spark, data_dir, "declarations", "regulations"))
+    drawn = read_sheet_or_table(spark, draw) if draw else None
+    faults = check_labels(labels, *read_tables(spark, data_dir, "declarations", "regulations"), drawn)
     write_table(faults, output_folder(spark, out_dir, "labelling"), "label_faults")
-    return labels.withColumns({f"in_{name}": in_slice(name) for name in SLICES})
+    return labels.drop("is_ragged").withColumns({f"in_{name}": in_slice(name) for name in SLICES})
+
+
+def reconcile_labels_job(
+    spark: SparkSession, data_dir: str, draw: str, sheet: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Check that no label of a stored ``draw`` was lost, added or moved between dev and holdout.
+
+    The draw and the ``sheet``, by default the table ``label_sheet``, may each be Parquet or CSV.
+    """
+    labels, drawn = (read_sheet_or_table(spark, path) for path in (sheet or f"{data_dir}/label_sheet.parquet", draw))
+    return reconcile_labels(labels, *read_tables(spark, data_dir, "declarations", "regulations"), drawn, strict)
 
 
 def slice_labels(spark: SparkSession, data_dir: str) -> DataFrame:

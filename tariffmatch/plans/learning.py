@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 from tariffmatch.operators import clustering, code_groups, finetuning, learning, reranking
 from tariffmatch.operators.embedding import Encoder
 from tariffmatch.operators.evaluation import run_metrics
-from tariffmatch.operators.neighbours import approximate_neighbours
+from tariffmatch.operators.neighbours import EFFORT, approximate_neighbours
 from tariffmatch.operators.ranking_checks import validated
 from tariffmatch.operators.reports import literal_rows, stack
 from tariffmatch.operators.search.matrices import to_arrow
@@ -25,10 +23,9 @@ from tariffmatch.schema import RANKING_COLUMNS, TOP_K
 from tariffmatch.sources.tables import read_table, read_tables, write_table
 
 
-def _write_holdout_quality(spark: SparkSession, data_dir: str, out_dir: str, runs: Mapping[str, DataFrame]) -> None:
+def _holdout_quality(spark: SparkSession, data_dir: str, **runs: DataFrame) -> DataFrame:
     rankings = stack("run_name", {name: lists.select(*RANKING_COLUMNS) for name, lists in runs.items()})
-    quality = run_metrics(rankings, inputs.read_slice(spark, data_dir, "holdout"), list(runs))
-    write_table(quality, out_dir, "holdout_quality")
+    return run_metrics(rankings, inputs.read_slice(spark, data_dir, "holdout"), list(runs))
 
 
 def train_fusion_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,28 +50,31 @@ def train_reranker(
     out_dir = output_folder(spark, out_dir, "reranker")
     model = literal_rows(spark, list(coefficients.items()), "feature string, coefficient double")
     write_table(model, out_dir, "reranker_model")
-    _write_holdout_quality(spark, data_dir, out_dir, {"hybrid": first.lists, "reranker": lists})
+    write_table(_holdout_quality(spark, data_dir, hybrid=first.lists, reranker=lists), out_dir, "holdout_quality")
     return lists
 
 
 def finetune_pair_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: Encoder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    encoder: Encoder | None = None,
+    rivals: int = finetuning.CLOSEST_RIVALS,
 ) -> DataFrame:
     """Tune the encoder's cosine on dev labels and their closest wrong regulations, and rerank with it.
 
-    Writes the tuned ``pair_model`` and its ``holdout_quality`` beside that of the production ranker.
+    The wrong regulations are those among a label's first ``rivals``. Writes the tuned ``pair_model``, and its
+    holdout quality beside that of the production ranker as ``pair_model_quality``.
     """
-    encoder = inputs.local_encoder(spark, data_dir, encoder).in_memory
-    if encoder is None:
-        raise ValueError("a pair model needs an encoder that fits in an executor's memory")
-    first = shortlist(spark, data_dir, encoder)
-    pairs = reranking.candidate_pairs(*first).kept
-    weights = finetuning.tune(pairs, inputs.read_slice(spark, data_dir, "dev"), encoder)
-    lists = validated(finetuning.rerank_tuned(pairs, encoder, weights), first.declarations, first.regulations)
+    encoder = inputs.local_encoder(spark, data_dir, encoder)
+    first = shortlist(spark, data_dir, encoder, details=True)
+    pairs = finetuning.embedded_pairs(*first, encoder)
+    weights = finetuning.tune(pairs, inputs.read_slice(spark, data_dir, "dev"), encoder.dimensions, rivals)
+    lists = validated(finetuning.rerank_tuned(pairs, weights), first.declarations, first.regulations)
 
     out_dir = output_folder(spark, out_dir, "pair-model")
     write_table(spark.createDataFrame(pa.Table.from_pylist([weights._asdict()])), out_dir, "pair_model")
-    _write_holdout_quality(spark, data_dir, out_dir, {"hybrid": first.lists, "tuned": lists})
+    write_table(_holdout_quality(spark, data_dir, hybrid=first.lists, tuned=lists), out_dir, "pair_model_quality")
     return lists
 
 
@@ -112,11 +112,13 @@ def cluster_declarations(
     return members.select(F.col("id").alias("declaration_id"), "cluster_id", "sq_distance")
 
 
-def similar_labelled_approx(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
+def similar_labelled_approx(
+    spark: SparkSession, data_dir: str, top_k: int = TOP_K, effort: float = EFFORT
+) -> DataFrame:
     """For each unlabelled declaration, the most similar labelled ones as precedents, without comparing all pairs."""
     vectors = inputs.read_vectors(spark, data_dir, "declaration").kept
     labels = read_table(spark, data_dir, "label_sheet")
     sides = (select(vectors, labels).withColumnRenamed("declaration_id", "id") for select in (drop_ids, keep_ids))
-    return approximate_neighbours(*sides, top_k).select(
+    return approximate_neighbours(*sides, top_k, effort).select(
         F.col("query_id").alias("declaration_id"), "rank", F.col("doc_id").alias("neighbour_id"), "score"
     )

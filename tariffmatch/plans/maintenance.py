@@ -12,12 +12,11 @@ from tariffmatch.plans import evaluation, inputs, ranking
 from tariffmatch.runtime.session import run_together
 from tariffmatch.runtime.skew import first_rows
 from tariffmatch.runtime.workspace import output_folder, store
-from tariffmatch.schema import DECLARATION_TEXT_COLUMNS
+from tariffmatch.schema import DECLARATION_TEXT_COLUMNS, REQUIRED_DECLARATION_COLUMNS
 from tariffmatch.sources import feed
 from tariffmatch.sources.csv_files import write_runs
 from tariffmatch.sources.keyed_table import KeyedTable
-from tariffmatch.sources.records import read_declarations, read_regulations
-from tariffmatch.sources.tables import quarantine, read_table, read_tables, write_table
+from tariffmatch.sources.tables import quarantine, read_tables, write_table
 
 
 def load_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -25,23 +24,16 @@ def load_records(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Returns the stored declarations.
     """
-    declarations, regulations = read_declarations(spark, data_dir), read_regulations(spark, data_dir)
+    declarations, regulations = inputs.read_delivery(spark, data_dir)
     inputs.require_inputs(declarations, regulations)
     out_dir = output_folder(spark, out_dir, "records")
     write_table(regulations, out_dir, "regulations")
     return write_table(declarations, out_dir, "declarations")
 
 
-def _checked_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "declaration_feed")
-    if (absent := feed.absent_required_columns(feed.parse_lines(lines))) and not lines.isEmpty():
-        raise ValueError(f"missing columns: {absent} in the feed")
-    return lines
-
-
 def ingest_declarations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the feed into ``accepted_declarations``, set its broken lines aside, and account for every line."""
-    distinct = first_rows(_checked_feed(spark, data_dir), ["line_id"], ["line_id"], 1, "copy").drop("copy")
+    distinct = first_rows(inputs.checked_feed(spark, data_dir), ["line_id"], ["line_id"], 1, "copy").drop("copy")
     # Only a line that is no record needs its raw text later on.
     raw_text = F.when(F.col("fault").isNotNull(), F.col("line"))
     parsed = store(feed.parse_lines(distinct).withColumn("line", raw_text))
@@ -83,6 +75,9 @@ def refresh_predictions(
 
     The first run in an ``out_dir`` starts by storing the input declarations and their ``predictions``. Returns all
     stored lists, each with the ``change_type`` that this run applied: ``inserted``, ``updated`` or ``unchanged``.
+
+    Every list is stored with a digest of the wording that it was made from, and a declaration is ranked whenever
+    the two differ. So a run also finishes the work of a stopped one, even if the feed has changed in between.
     """
     initial, regulations = inputs.checked_inputs(spark, data_dir)
     index, ranker = Index(regulations), ranking.hybrid(inputs.local_encoder(spark, data_dir, encoder))
@@ -90,21 +85,24 @@ def refresh_predictions(
     declarations = KeyedTable(spark, f"{out_dir}/declarations", ["declaration_id"])
     predictions = KeyedTable(spark, f"{out_dir}/predictions", ["declaration_id"])
 
-    def merge(records: DataFrame, to_rank: DataFrame) -> None:
-        # Lists go first: after a stop between the two steps, the same records are found changed again.
-        predictions.upsert(validated(index.rank(to_rank, ranker), to_rank, regulations))
-        declarations.upsert(records.select(*feed.DECLARATION_COLUMNS))
+    wording = F.unhex(F.sha2(F.to_json(F.struct(*DECLARATION_TEXT_COLUMNS)), 256))
 
-    if not declarations.exists():
-        merge(initial, initial)
+    def rank(records: DataFrame) -> None:
+        lists = validated(index.rank(records, ranker), records, regulations)
+        predictions.upsert(lists.join(records.select("declaration_id", wording.alias("wording")), "declaration_id"))
 
-    wording = F.struct(*DECLARATION_TEXT_COLUMNS)
-    before = declarations.read().select("declaration_id", wording.alias("before"))
-    change = F.when(F.col("before").isNull(), "inserted").when(F.col("before") != wording, "updated")
-    arrived = feed.current_records(feed.parse_lines(_checked_feed(spark, data_dir)))
-    arrived = store(arrived.join(before, "declaration_id", "left").withColumn("change_type", change).drop("before"))
-    changed = arrived.where(F.col("change_type").isNotNull())
-    merge(arrived, changed)
+    if not declarations.exists():
+        declarations.upsert(initial.select(*feed.DECLARATION_COLUMNS))
+    if not predictions.exists():
+        rank(declarations.read())
+    arrived = feed.current_records(feed.parse_lines(inputs.checked_feed(spark, data_dir)))
+    declarations.upsert(arrived.select(*feed.DECLARATION_COLUMNS))
+
+    ranked = predictions.read().where(F.col("rank") == 1).select("declaration_id", "wording")
+    change = F.when(F.col("wording").isNull(), "inserted").when(F.col("wording") != wording, "updated")
+    merged = declarations.read().select(*REQUIRED_DECLARATION_COLUMNS).join(ranked, "declaration_id", "left")
+    changed = store(merged.withColumn("change_type", change).dropna(subset="change_type").drop("wording"))
+    rank(changed)
 
     lists = predictions.read().join(changed.select("declaration_id", "change_type"), "declaration_id", "left")
-    return lists.fillna({"change_type": "unchanged"})
+    return lists.drop("wording").fillna({"change_type": "unchanged"})

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffmatch.functions.analyzers import CHARACTERS_IN_WORDS, WORDS, WORDS_AND_PAIRS
 from tariffmatch.operators import hierarchy, terms
 from tariffmatch.operators.embedding import Encoder
+from tariffmatch.operators.fusion import RRF_CONSTANT
 from tariffmatch.operators.ranking_checks import require_valid_runs, validated
 from tariffmatch.operators.search.index import Index
-from tariffmatch.operators.search.rankers import Ranker, RankFusion, TruncatedRankFusion, WeightedBlend
-from tariffmatch.operators.search.scorers import Bm25, Dense, StoredVectors, TfIdf
+from tariffmatch.operators.search.rankers import EstimatedRankFusion, Ranker, RankFusion, WeightedBlend
+from tariffmatch.operators.search.scorers import DOCUMENT_FIELDS, Bm25, Dense, StoredVectors, TfIdf
 from tariffmatch.plans import inputs
+from tariffmatch.plans.settings import RankerSettings
 from tariffmatch.runtime.session import run_together
 from tariffmatch.runtime.workspace import materialize, output_folder, store
 from tariffmatch.schema import RANKING_COLUMNS, REQUIRED_DECLARATION_COLUMNS, TOP_K
@@ -52,33 +56,65 @@ def ranking_job(
     encoder: Encoder | None = None,
     top_k: int = TOP_K,
     single_file: bool = False,
+    constant: int = RRF_CONSTANT,
+    batch_size: int | None = None,
+    device: str | None = None,
+    analyzer: str = "char_wb",
+    ngram_range: Sequence[int] = (3, 5),
+    document_columns: Sequence[str] = DOCUMENT_FIELDS,
 ) -> DataFrame:
     """The production job: from ``declarations.jsonl`` and ``regulations.jsonl`` to ``predictions.csv``.
 
-    Nothing is written unless the inputs and the hybrid ranking pass their checks. Returns the rows as read back.
+    ``constant`` is that of the rank fusion, ``batch_size`` and ``device`` go to the encoder, and the last three
+    settings to TF-IDF. Nothing is written unless the inputs and the ranking pass their checks. Returns the rows as
+    read back.
     """
-    ranker = hybrid(inputs.local_encoder(spark, data_dir, encoder))
+    encoder = inputs.local_encoder(spark, data_dir, encoder).configured(batch_size, device)
+    ranker = RankerSettings("hybrid", analyzer, ngram_range, document_columns, constant=constant).ranker(encoder)
     lists = rank(*inputs.read_delivery(spark, data_dir, REQUIRED_DECLARATION_COLUMNS), ranker, top_k)
     return write_predictions(lists, output_folder(spark, out_dir, "ranking"), single_file)
 
 
-def rank_hybrid(spark: SparkSession, data_dir: str, encoder: Encoder | None = None, top_k: int = TOP_K) -> DataFrame:
+def rank_hybrid(
+    spark: SparkSession,
+    data_dir: str,
+    encoder: Encoder | None = None,
+    top_k: int = TOP_K,
+    constant: int = RRF_CONSTANT,
+    batch_size: int | None = None,
+    device: str | None = None,
+) -> DataFrame:
     """The production ranking straight from the tables, without files on either side."""
-    ranker = hybrid(inputs.local_encoder(spark, data_dir, encoder))
-    return rank(*inputs.read_inputs(spark, data_dir), ranker, top_k)
+    encoder = inputs.local_encoder(spark, data_dir, encoder).configured(batch_size, device)
+    return rank(*inputs.read_inputs(spark, data_dir), RankerSettings(constant=constant).ranker(encoder), top_k)
 
 
 def rank_hybrid_approx(
-    spark: SparkSession, data_dir: str, encoder: Encoder | None = None, top_k: int = TOP_K
+    spark: SparkSession,
+    data_dir: str,
+    encoder: Encoder | None = None,
+    top_k: int = TOP_K,
+    constant: int = RRF_CONSTANT,
+    rescored: int = EstimatedRankFusion.rescored,
 ) -> DataFrame:
-    """Nearly the production ranking, fused from only the first hundred places of its two parts."""
-    ranker = TruncatedRankFusion(CHAR_TFIDF, Dense(inputs.local_encoder(spark, data_dir, encoder)))
+    """Nearly the production ranking, with exact scores for only the most promising regulations of each declaration."""
+    semantic = Dense(inputs.local_encoder(spark, data_dir, encoder))
+    ranker = EstimatedRankFusion(CHAR_TFIDF, semantic, constant, rescored=rescored)
     return rank(*inputs.read_inputs(spark, data_dir), ranker, top_k)
 
 
-def rank_tfidf_word(spark: SparkSession, data_dir: str, out_dir: str | None = None, top_k: int = TOP_K) -> DataFrame:
+def rank_tfidf_word(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    top_k: int = TOP_K,
+    analyzer: str = "word",
+    ngram_range: Sequence[int] = (1, 1),
+    document_columns: Sequence[str] = DOCUMENT_FIELDS,
+) -> DataFrame:
     """The baseline job: rank by word TF-IDF and write ``predictions.csv``. Returns the rows as read back."""
-    lists = rank(*inputs.read_inputs(spark, data_dir), WORD_TFIDF, top_k)
+    ranker = RankerSettings("tfidf", analyzer, ngram_range, document_columns).ranker()
+    lists = rank(*inputs.read_inputs(spark, data_dir), ranker, top_k)
     return write_predictions(lists, output_folder(spark, out_dir, "ranking"))
 
 
@@ -87,24 +123,48 @@ def rank_tfidf_bigram(spark: SparkSession, data_dir: str, top_k: int = TOP_K) ->
     return rank(*inputs.read_inputs(spark, data_dir), BIGRAM_TFIDF, top_k)
 
 
-def rank_tfidf_char(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
+def rank_tfidf_char(
+    spark: SparkSession,
+    data_dir: str,
+    top_k: int = TOP_K,
+    analyzer: str = "char_wb",
+    ngram_range: Sequence[int] = (3, 5),
+    document_columns: Sequence[str] = DOCUMENT_FIELDS,
+) -> DataFrame:
     """Rank by TF-IDF over 3 to 5 characters inside words: the lexical half of the production ranker."""
-    return rank(*inputs.read_inputs(spark, data_dir), CHAR_TFIDF, top_k)
+    ranker = RankerSettings("tfidf", analyzer, ngram_range, document_columns).ranker()
+    return rank(*inputs.read_inputs(spark, data_dir), ranker, top_k)
 
 
-def rank_bm25(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
+def rank_bm25(
+    spark: SparkSession,
+    data_dir: str,
+    top_k: int = TOP_K,
+    k1: float = Bm25.k1,
+    b: float = Bm25.b,
+    document_columns: Sequence[str] = DOCUMENT_FIELDS,
+) -> DataFrame:
     """Rank by Okapi BM25 over words."""
-    return rank(*inputs.read_inputs(spark, data_dir), Bm25(), top_k)
+    return rank(*inputs.read_inputs(spark, data_dir), Bm25(k1, b, tuple(document_columns)), top_k)
 
 
-def rank_word_char_blend(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
-    """Rank by an equal blend of word and character TF-IDF."""
-    return rank(*inputs.read_inputs(spark, data_dir), WORD_CHAR_BLEND, top_k)
+def rank_word_char_blend(spark: SparkSession, data_dir: str, top_k: int = TOP_K, word_weight: float = 0.5) -> DataFrame:
+    """Rank by a blend of word and character TF-IDF, by default in equal parts."""
+    ranker = WeightedBlend(WORD_TFIDF, CHAR_TFIDF, word_weight, 1 - word_weight)
+    return rank(*inputs.read_inputs(spark, data_dir), ranker, top_k)
 
 
-def rank_dense(spark: SparkSession, data_dir: str, encoder: Encoder | None = None, top_k: int = TOP_K) -> DataFrame:
+def rank_dense(
+    spark: SparkSession,
+    data_dir: str,
+    encoder: Encoder | None = None,
+    top_k: int = TOP_K,
+    batch_size: int | None = None,
+    device: str | None = None,
+) -> DataFrame:
     """Rank by the cosine of embeddings: the semantic half of the production ranker."""
-    return rank(*inputs.read_inputs(spark, data_dir), Dense(inputs.local_encoder(spark, data_dir, encoder)), top_k)
+    encoder = inputs.local_encoder(spark, data_dir, encoder).configured(batch_size, device)
+    return rank(*inputs.read_inputs(spark, data_dir), Dense(encoder), top_k)
 
 
 def rank_multi_field(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:

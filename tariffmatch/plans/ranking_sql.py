@@ -5,8 +5,8 @@ from tariffmatch.plans.shared_sql import DOCUMENTS, QUERIES, ranked, top_ten
 from tariffmatch.plans.tariff_sql import HIERARCHY_PATH
 
 _WORD = sql.tfidf_scores(sql.word_counts)
-_CHAR = sql.tfidf_scores(sql.char_wb_counts)
-_DENSE = f"""(
+CHAR_SCORES = sql.tfidf_scores(sql.char_wb_counts)
+DENSE_SCORES = f"""(
     SELECT a.id AS q, b.id AS d, list_inner_product(a.v, b.v) AS score
     FROM {sql.embeddings(QUERIES, "query")} a, {sql.embeddings(DOCUMENTS, "passage")} b)"""
 
@@ -21,13 +21,13 @@ def _usable(table: str) -> str:
         WHERE {sql.finite_vector("embedding")} AND len(list_filter(embedding, lambda x: x <> 0)) > 0)"""
 
 
-UNCUT_HYBRID_RANKS = sql.fused(_CHAR, _DENSE)
+UNCUT_HYBRID_RANKS = sql.fused(CHAR_SCORES, DENSE_SCORES)
 RANK_HYBRID = top_ten(UNCUT_HYBRID_RANKS)
 RANK_TFIDF_WORD = top_ten(ranked(_WORD))
 RANK_TFIDF_BIGRAM = top_ten(ranked(sql.tfidf_scores(sql.word_and_pair_counts)))
-RANK_TFIDF_CHAR = top_ten(ranked(_CHAR))
+RANK_TFIDF_CHAR = top_ten(ranked(CHAR_SCORES))
 RANK_BM25 = top_ten(ranked(sql.bm25_scores()))
-RANK_DENSE = top_ten(ranked(_DENSE))
+RANK_DENSE = top_ten(ranked(DENSE_SCORES))
 RANK_WITH_EXPLANATION = _by_characters_of("description", "explanation")
 RANK_WITH_EXPLANATION_AND_NOTES = _by_characters_of("description", "explanation", "notes")
 
@@ -43,7 +43,7 @@ _BLEND = f"""(
     SELECT q, d, a.rank AS word_rank,
         (a.score / if(max(a.score) OVER w > 0, max(a.score) OVER w, 1)
          + b.score / if(max(b.score) OVER w > 0, max(b.score) OVER w, 1)) / 2 AS score
-    FROM {ranked(_WORD)} a JOIN {_CHAR} b USING (q, d) WINDOW w AS (PARTITION BY q))"""
+    FROM {ranked(_WORD)} a JOIN {CHAR_SCORES} b USING (q, d) WINDOW w AS (PARTITION BY q))"""
 RANK_WORD_CHAR_BLEND = top_ten(ranked(_BLEND, "round(score, 9) DESC, word_rank"))
 
 _COSINES = f"""(

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffmatch.operators import reranking
 from tariffmatch.operators.embedding import Encoder
 from tariffmatch.operators.pretrained import pretrained_encoder, pretrained_pair_model
 from tariffmatch.operators.ranking_checks import screen_lists, validated
+from tariffmatch.operators.search.index import Index
 from tariffmatch.plans import inputs, ranking
-from tariffmatch.runtime.workspace import output_folder
-from tariffmatch.schema import SHORTLIST_LENGTH
-from tariffmatch.sources.tables import quarantine, read_tables
+from tariffmatch.runtime.skew import join_lookup
+from tariffmatch.runtime.workspace import output_folder, store
+from tariffmatch.schema import REQUIRED_DECLARATION_COLUMNS, SHORTLIST_LENGTH
+from tariffmatch.sources.tables import quarantine, read_tables, write_table
 
 
 class Shortlist(NamedTuple):
@@ -35,7 +37,7 @@ def rerank_job(
 ) -> DataFrame:
     """Rescore the shortlist with a pair model, by default word overlap, and keep ten."""
     first = shortlist(spark, data_dir, encoder)
-    lists = reranking.rerank(reranking.candidate_pairs(*first).kept, model or reranking.word_overlap_model())
+    lists = reranking.rerank_shortlist(*first, model)
     return validated(lists, first.declarations, first.regulations)
 
 
@@ -54,6 +56,42 @@ def rerank_negation(spark: SparkSession, data_dir: str, encoder: Encoder | None
     return reranking.demote(reranking.compare_wording(*shortlist(spark, data_dir, encoder)), "denied")
 
 
+def review_queue_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: Encoder | None = None
+) -> DataFrame:
+    """Flag, without labels, the declarations whose first regulation shows a known sign of error.
+
+    The signs are: no regulation shares a character n-gram with the text (``no_match``); the two halves of the ranker
+    put different regulations first (``components_differ``); the winner's limits are ``contradicted``; or its condition
+    is ``denied``. Flagged rows are written to ``review_queue`` with both texts, for a person to read.
+    """
+    declarations, regulations = inputs.checked_inputs(spark, data_dir)
+    hybrid = ranking.hybrid(inputs.local_encoder(spark, data_dir, encoder))
+    runs = {"hybrid": (hybrid, 1), "lexical": (hybrid.lexical, 1), "semantic": (hybrid.semantic, 1)}
+
+    def first_of(run: str, column: str = "regulation_id") -> Column:
+        return F.max(F.when(F.col("run_name") == run, F.col(column)))
+
+    winners = store(Index(regulations).rank_many(declarations, runs)).groupBy("declaration_id")
+    winners = winners.agg(
+        first_of("hybrid").alias("regulation_id"),
+        first_of("lexical").alias("lexical_first_id"),
+        first_of("semantic").alias("semantic_first_id"),
+        (first_of("lexical", "score") == 0).alias("no_match"),
+        (first_of("lexical") != first_of("semantic")).alias("components_differ"),
+    )
+    compared = reranking.compare_wording(winners, declarations, regulations)
+    flags = ["no_match", "components_differ", "contradicted", "denied"]
+    shown = ["declaration_id", "regulation_id", "code", "lexical_first_id", "semantic_first_id", *flags]
+    coded = join_lookup(compared, regulations.select("regulation_id", "code"), ["regulation_id"])
+    report = store(coded.select(*shown, F.greatest(*flags).alias("needs_review")))
+
+    queue = report.where("needs_review").join(declarations.select(*REQUIRED_DECLARATION_COLUMNS), "declaration_id")
+    queue = join_lookup(queue, regulations.select("regulation_id", "description"), ["regulation_id"])
+    write_table(queue, output_folder(spark, out_dir, "review"), "review_queue")
+    return report
+
+
 def candidate_pairs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run: str = "broker", strict: bool = False
 ) -> DataFrame:
@@ -74,4 +112,4 @@ def rerank_stored_run(
     rankings, *tables = read_tables(spark, data_dir, "run_rankings", "declarations", "regulations")
     lists = screen_lists(rankings.where(F.col("run_name") == run), *tables)
     valid = quarantine(lists, output_folder(spark, out_dir, "rerank"))
-    return reranking.rerank(reranking.candidate_pairs(valid, *tables).kept, model or reranking.word_overlap_model())
+    return reranking.rerank_shortlist(valid, *tables, model)

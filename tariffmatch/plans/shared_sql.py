@@ -71,17 +71,31 @@ def word_and_pair_counts(texts: str) -> str:
         GROUP BY ALL)"""
 
 
-def substring_counts(pieces: str) -> str:
+def word_run_counts(texts: str, longest: int) -> str:
+    return f"""(
+        SELECT id, term, count(*) AS n
+        FROM (SELECT id, array_to_string(w[i:i + size - 1], ' ') AS term
+              FROM (SELECT id, w, size, unnest(range(1, len(w) - size + 2)) AS i
+                    FROM (SELECT id, {words("text")} AS w FROM {texts}), range(1, {longest + 1}) sizes(size)))
+        GROUP BY ALL)"""
+
+
+def substring_counts(pieces: str, shortest: int = 3, longest: int = 5) -> str:
     return f"""(
         SELECT id, term, count(*) AS n
         FROM (SELECT id, substring(piece, unnest(range(1, length(piece) - size + 2)), size) AS term
-              FROM {pieces}, range(3, 6) sizes(size))
+              FROM {pieces}, range({shortest}, {longest + 1}) sizes(size))
         GROUP BY ALL)"""
 
 
-def char_wb_counts(texts: str) -> str:
+def char_wb_counts(texts: str, shortest: int = 3, longest: int = 5) -> str:
     pieces = f"unnest(regexp_extract_all(lower(text), '{NON_SPACE}+'))"
-    return substring_counts(f"(SELECT id, ' ' || {pieces} || ' ' AS piece FROM {texts})")
+    return substring_counts(f"(SELECT id, ' ' || {pieces} || ' ' AS piece FROM {texts})", shortest, longest)
+
+
+def char_counts(texts: str) -> str:
+    whole = f"regexp_replace(lower({stripped('text')}), '{SPACE}{{2,}}', ' ', 'g')"
+    return substring_counts(f"(SELECT id, {whole} AS piece FROM {texts})")
 
 
 def idf(counts: str, documents: str) -> str:
@@ -112,7 +126,7 @@ def tfidf_scores(count, queries: str = QUERIES, documents: str = DOCUMENTS) -> s
     return _for_every_pair(sums, queries, documents)
 
 
-def bm25_scores(queries: str = QUERIES, documents: str = DOCUMENTS) -> str:
+def bm25_scores(queries: str = QUERIES, documents: str = DOCUMENTS, k1: float = 1.5, b: float = 0.75) -> str:
     sums = f"""
         WITH counts AS MATERIALIZED (SELECT *, sum(n) OVER (PARTITION BY id) AS size FROM {word_counts(documents)}),
         corpus AS (SELECT count(*) AS total, (SELECT sum(n) FROM counts) / count(*) AS mean_size FROM {documents}),
@@ -121,7 +135,7 @@ def bm25_scores(queries: str = QUERIES, documents: str = DOCUMENTS) -> str:
             FROM counts, corpus GROUP BY term, total),
         vocabulary AS (SELECT term, if(raw < 0, 0.25 * avg(raw) OVER (), raw) AS idf FROM raws)
         SELECT a.id AS q, b.id AS d,
-            sum(a.n * idf * b.n * 2.5 / (b.n + 1.5 * (0.25 + 0.75 * size / mean_size))) AS score
+            sum(a.n * idf * b.n * ({k1} + 1) / (b.n + {k1} * (1 - {b} + {b} * size / mean_size))) AS score
         FROM {word_counts(queries)} a JOIN counts b USING (term) JOIN vocabulary USING (term), corpus
         GROUP BY ALL"""
     return _for_every_pair(sums, queries, documents)
@@ -147,9 +161,10 @@ def ranked(scores: str, order: str = "round(score, 9) DESC, d") -> str:
     return f"(SELECT *, (row_number() OVER (PARTITION BY q ORDER BY {order}))::INTEGER AS rank FROM {scores})"
 
 
-def fused(first: str, second: str) -> str:
+def fused(first: str, second: str, constant: int = 60) -> str:
     scores = f"""(
-        SELECT q, d, a.rank AS lexical_rank, b.rank AS semantic_rank, 1 / (60 + a.rank) + 1 / (60 + b.rank) AS score
+        SELECT q, d, a.rank AS lexical_rank, b.rank AS semantic_rank,
+            1 / ({constant} + a.rank) + 1 / ({constant} + b.rank) AS score
         FROM {ranked(first)} a JOIN {ranked(second)} b USING (q, d))"""
     return ranked(scores, "score DESC, lexical_rank")
 

@@ -16,8 +16,7 @@ WORD_TERM_COUNTS = f"""
 
 CHAR_WB_TERM_COUNTS = f"SELECT id AS declaration_id, term, n AS term_count FROM {sql.char_wb_counts(QUERIES)}"
 
-_WHOLE = f"(SELECT id, regexp_replace(lower({stripped('text')}), '{SPACE}{{2,}}', ' ', 'g') AS piece FROM {QUERIES})"
-CHAR_TERM_COUNTS = f"SELECT id AS declaration_id, term, n AS term_count FROM {sql.substring_counts(_WHOLE)}"
+CHAR_TERM_COUNTS = f"SELECT id AS declaration_id, term, n AS term_count FROM {sql.char_counts(QUERIES)}"
 
 TFIDF_WEIGHTS = f"""
     WITH terms AS {sql.idf(word_counts(DOCUMENTS), DOCUMENTS)}

@@ -48,6 +48,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(frame: DataFrame) -> int:
+    """Return the stored size of everything that ``frame`` reads, which costs no job either."""
+    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(number).stats().sizeInBytes())) for number in range(scans.size()))
+
+
 def is_auto_broadcast(frame: DataFrame) -> bool:
     """Tell whether Spark's own size check will broadcast ``frame`` in a join."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -116,8 +122,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     splits and is shuffled only if ``keys`` ask for its rows to be partitioned by those columns.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(scans.apply(number).stats().sizeInBytes())) for number in range(scans.size()))
+    size = scanned_bytes(frame)
     tasks = min(cores, math.ceil(size / TASK_BYTES.get(frame.sparkSession)))
     if tasks > 1 and size < cores / 2 * ROW_GROUP_BYTES:
         return frame.repartition(tasks, *keys)

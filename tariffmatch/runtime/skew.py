@@ -1,7 +1,7 @@
 """Joins and per-group work that stay balanced when one key holds a large share of the rows.
 
 Keys are counted first. Ordinary keys take the plain join or window; the rows of hot keys stay spread over the
-cluster and reach the same result another way. No row is dropped on either path.
+cluster and reach the same result another way. No row is dropped on either path, and no hot key is left unsplit.
 """
 
 from __future__ import annotations
@@ -14,27 +14,54 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tariffmatch.runtime.sizing import GROUP_ROWS, fits_broadcast, is_auto_broadcast, spread
+from tariffmatch.runtime.sizing import (
+    GROUP_ROWS,
+    fits_broadcast,
+    is_auto_broadcast,
+    scanned_bytes,
+    shuffle_partitions,
+    spread,
+)
 from tariffmatch.runtime.workspace import materialize
 
-# Bounds every broadcast in this module. A key beyond the heaviest 100,000 holds under 0.001% of the rows.
-MAX_HOT_KEYS = 100_000
+STORED_ROW_BYTES = 32
 
 
-def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on ``keys``, with null as a key like any other."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    same = functools.reduce(operator.and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
-    return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+class HotSide:
+    """A stored table with a row for each of some hot keys, which can be joined without gathering any key's rows.
 
+    It is broadcast if it is measured to fit. Otherwise its rows are copied once per shuffle partition, and the
+    other side's rows pick a copy by hash. Null is a key like any other.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self.table, self.keys = materialize(table), list(keys)
+
+    @functools.cached_property
+    def _fits(self) -> bool:
+        return fits_broadcast(self.table)
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        table, keys = F.broadcast(self.table), self.keys
+        if not self._fits:
+            copies = shuffle_partitions(rows.sparkSession)
+            table, keys = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(1), F.lit(copies)))), [*keys, "_salt"]
+            rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(copies)) + 1)
+        aliases = {key: f"_right_{key}" for key in keys}
+        same = functools.reduce(operator.and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
+        return rows.join(table.withColumnsRenamed(aliases), same, how).drop("_salt", *aliases.values())
 
-def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Return the keys with more rows than one task should take, ready to broadcast, or None if there are none."""
-    spark = frame.sparkSession
-    heavy = frame.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > GROUP_ROWS.get(spark))
-    heaviest = heavy.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select(*keys)
-    found = heaviest.toArrow()
-    return F.broadcast(spark.createDataFrame(found, heaviest.schema)) if len(found) else None
+
+def hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotSide | None:
+    """Return all keys with more rows than one task should take, or None if there are none.
+
+    An input that is as a whole no larger than one such group is not counted.
+    """
+    most = GROUP_ROWS.get(frame.sparkSession)
+    if scanned_bytes(frame) <= most * STORED_ROW_BYTES:
+        return None
+    hot = HotSide(frame.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > most).drop("_rows"), keys)
+    return None if hot.table.isEmpty() else hot
 
 
 def join_skewed(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,9 +70,9 @@ def join_skewed(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     hot = None if is_auto_broadcast(table) else hot_keys(facts, keys)
     if hot is None:
         return facts.join(table, keys, how)
-    partners = F.broadcast(_join_on(table, hot, keys, "left_semi"))
-    ordinary = _join_on(facts, hot, keys, "left_anti").join(table, keys, how)
-    return ordinary.unionByName(_join_on(facts, hot, keys, "left_semi").join(partners, keys, how))
+    partners = HotSide(hot.join(table.dropna(subset=keys), "left_semi"), keys)
+    ordinary = hot.join(facts, "left_anti").join(table, keys, how)
+    return ordinary.unionByName(partners.join(hot.join(facts, "left_semi"), how))
 
 
 def join_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -77,12 +104,12 @@ class Groups:
 
 
 class HotGroups(Groups):
-    """The same operations over at most ``MAX_HOT_KEYS`` groups, without bringing any of them into one task."""
+    """The same operations over hot groups, without bringing any of them into one task."""
 
     def annotate(self, frame: DataFrame, **aggregates: Column) -> DataFrame:
         rows = materialize(frame)
         totals = rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-        return _join_on(rows, F.broadcast(totals), self.keys, "inner")
+        return HotSide(totals, self.keys).join(rows, "inner")
 
     def running_total(self, frame: DataFrame, name: str, amount: Column, order: Sequence[Column]) -> DataFrame:
         # Range boundaries come from a sample, so the slices are stored before they are read twice.
@@ -114,8 +141,8 @@ def per_group(frame: DataFrame, keys: Sequence[str], work: Callable[[DataFrame,
     hot = hot_keys(frame, keys)
     if hot is None:
         return work(spread(frame, *keys), Groups(keys))
-    ordinary = work(spread(_join_on(frame, hot, keys, "left_anti"), *keys), Groups(keys))
-    return ordinary.unionByName(work(_join_on(frame, hot, keys, "left_semi"), HotGroups(keys)))
+    ordinary = work(spread(hot.join(frame, "left_anti"), *keys), Groups(keys))
+    return ordinary.unionByName(work(hot.join(frame, "left_semi"), HotGroups(keys)))
 
 
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, name: str) -> DataFrame:

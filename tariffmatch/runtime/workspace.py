@@ -65,6 +65,15 @@ def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for the enclosed block. Its lineage stays, so a lost part is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 @contextlib.contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new folder for tables that only the enclosed block needs, and remove it when the block ends."""

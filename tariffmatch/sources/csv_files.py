@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tariffmatch.runtime.workspace import store
 from tariffmatch.schema import LABEL_COLUMNS, RANKING_COLUMNS, require_columns
 from tariffmatch.sources.tables import require_path
 
@@ -35,6 +37,16 @@ def read_predictions(spark: SparkSession, path: str, schema: str = RANKING_SCHEM
     return spark.read.options(**DIALECT).csv(path, schema=schema).fillna("")
 
 
+def is_csv(path: str) -> bool:
+    return path.rstrip("/").lower().endswith(".csv")
+
+
+def read_ranking(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored ranking: a ranking job's CSV if the name ends in ``.csv``, and otherwise a Parquet table."""
+    require_path(spark, path)
+    return (read_predictions(spark, path) if is_csv(path) else spark.read.parquet(path)).select(*RANKING_COLUMNS)
+
+
 def write_runs(rankings: DataFrame, out_dir: str) -> DataFrame:
     """Like :func:`write_predictions` for several runs, each in its own folder ``runs/run_name=...``."""
     path, columns = f"{out_dir}/runs", ["run_name", *RANKING_COLUMNS]
@@ -49,8 +61,26 @@ def write_label_sheet(sheet: DataFrame, path: str) -> None:
     ordered.write.options(**DIALECT).csv(path, mode="ignore")
 
 
+def read_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a hand-edited CSV by its header. All values are untrimmed strings, and an empty field is null.
+
+    ``is_ragged`` marks the rows with more or fewer fields than the header, as when a comma was left unquoted.
+    """
+    # Left to detect CR LF, the parser would also rewrite it inside quotes. So rows end at LF, and their CR is cut here.
+    reader = spark.read.options(**DIALECT, lineSep="\n", columnNameOfCorruptRecord="ragged")
+    names = [name.removesuffix("\r") for name in reader.csv(require_path(spark, path)).columns]
+    fields = [f"field_{number}" for number in range(len(names))]
+    # Fields are only counted while all of them are read.
+    rows = store(reader.schema(", ".join(f"{field} string" for field in [*fields, "ragged"])).csv(path))
+    *inner, last = map(F.col, fields)
+    values = [*inner, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))]
+    rows = rows.where(F.concat_ws("", *fields) != "\r")
+    named = (value.alias(name) for value, name in zip(values, names))
+    return rows.select(*named, F.col("ragged").isNotNull().alias("is_ragged"))
+
+
 def read_label_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a filled-in sheet by its header. All values are untrimmed strings, and an empty field is null."""
-    sheet = spark.read.options(**DIALECT).csv(require_path(spark, path))
+    """Read a filled-in label sheet, as :func:`read_sheet` does, with the id first."""
+    sheet = read_sheet(spark, path)
     require_columns(sheet, LABEL_COLUMNS)
-    return sheet.select("declaration_id", *(name for name in LABEL_COLUMNS if name != "declaration_id"))
+    return sheet.select("declaration_id", *(name for name in LABEL_COLUMNS if name != "declaration_id"), "is_ragged")

@@ -9,36 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffmatch.functions.binding import evaluated_once
 from tariffmatch.functions.text import is_blank
 from tariffmatch.operators.reports import first_that_holds
 from tariffmatch.runtime.skew import first_rows
 from tariffmatch.schema import REQUIRED_DECLARATION_COLUMNS
-from tariffmatch.sources.records import DECLARATION_KEYS, absent_columns, raw_schema, typed_columns
+from tariffmatch.sources.records import DECLARATION_KEYS, absent_columns, typed_columns, with_record
 
 FEED_SCHEMA = "line_id bigint, sent_at timestamp_ntz, line string"
 VERSION = ("sent_at", "line_id")
 FAULTS = ("blank", "malformed", "no_id")
 DECLARATION_COLUMNS = tuple(key.lower() for key in DECLARATION_KEYS)
 
-# Spark accepts these extensions of JSON unless it is told not to.
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def parse_lines(feed: DataFrame) -> DataFrame:
     """Add the declaration's columns to each line of a table or stream, and a ``fault`` if it is no record."""
-    # Spark's parser ignores whatever follows the first value and unwraps lists. So the line is parsed as the first
-    # item of a list that ends in a checksum, which comes second only if the line was exactly one value. The parser
-    # also recovers from some syntax errors, and only the column for corrupt records gives that away.
-    checksum = F.xxhash64("line").cast("string")
-    wrapped = F.concat(F.lit('{"items":['), "line", F.lit(',{"checksum":"'), checksum, F.lit('"}]}'))
-    schema = f"items array<struct<{raw_schema(DECLARATION_KEYS)}, checksum string>>, corrupt string"
-    parsed = F.from_json(wrapped, schema, {**STANDARD_JSON, "columnNameOfCorruptRecord": "corrupt"})
-    is_whole = F.col("parsed.corrupt").isNull() & (F.get("parsed.items", 1)["checksum"] == checksum)
     faults = is_blank("line"), F.col("record").isNull(), F.col("record.declaration_id").isNull()
     return (
-        feed.withColumn("parsed", evaluated_once(parsed))
-        .withColumn("record", F.when(is_whole, F.get("parsed.items", 0)))
+        with_record(feed, DECLARATION_KEYS)
         .select(*feed.columns, first_that_holds(dict(zip(FAULTS, faults))).alias("fault"), "record.*")
         .select(*feed.columns, "fault", *typed_columns(DECLARATION_KEYS))
     )

@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tariffmatch.functions.binding import evaluated_once
+from tariffmatch.functions.text import is_blank
+from tariffmatch.runtime.workspace import store
 from tariffmatch.schema import REQUIRED_DECLARATION_COLUMNS, REQUIRED_REGULATION_COLUMNS
 from tariffmatch.sources.tables import require_path
 
@@ -29,6 +32,10 @@ DECLARATION_KEYS = {
 }
 REGULATION_KEYS = dict.fromkeys(("regulation_id", "code", "description", "notes", "explanation"), "string")
 
+# Spark accepts these extensions of JSON unless it is told not to.
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+SHOWN_CHARACTERS = 200
+
 
 def raw_schema(keys: Mapping[str, str]) -> str:
     """Types that accept any JSON value, so that one value of a wrong type cannot spoil its whole record."""
@@ -40,6 +47,20 @@ def typed_columns(keys: Mapping[str, str]) -> list[Column]:
     return [F.col(key).try_cast(kind).alias(key.lower()) for key, kind in keys.items()]
 
 
+def with_record(lines: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    """Add ``record``, in the :func:`raw_schema`. It is null unless ``line`` is exactly one standard JSON object."""
+    # Spark's parser ignores whatever follows the first value and unwraps lists. So the line is parsed as the first
+    # item of a list that ends in a checksum, which comes second only if the line was exactly one value. The parser
+    # also recovers from some syntax errors, and only the column for corrupt records gives that away.
+    checksum = F.xxhash64("line").cast("string")
+    wrapped = F.concat(F.lit('{"items":['), "line", F.lit(',{"checksum":"'), checksum, F.lit('"}]}'))
+    schema = f"items array<struct<{raw_schema(keys)}, checksum string>>, corrupt string"
+    parsed = F.from_json(wrapped, schema, {**STANDARD_JSON, "columnNameOfCorruptRecord": "corrupt"})
+    is_whole = F.col("parsed.corrupt").isNull() & (F.get("parsed.items", 1)["checksum"] == checksum)
+    record = F.when(is_whole, F.get("parsed.items", 0))
+    return lines.withColumn("parsed", evaluated_once(parsed)).withColumn("record", record).drop("parsed")
+
+
 def absent_columns(lines: DataFrame, keys: Mapping[str, str], required: Sequence[str]) -> list[str]:
     """The ``required`` columns whose key is in no JSON object of the column ``line``.
 
@@ -53,15 +74,24 @@ def absent_columns(lines: DataFrame, keys: Mapping[str, str], required: Sequence
 
 
 def read_json_lines(spark: SparkSession, path: str, keys: Mapping[str, str], required: Sequence[str]) -> DataFrame:
-    """Read records with a declared schema. A required key that no record has, or a malformed line, is an error."""
-    if absent := absent_columns(spark.read.text(require_path(spark, path)).toDF("line"), keys, required):
+    """Parse records with a declared schema, once, into a stored table. Blank lines are skipped.
+
+    A required key that no record has is an error, and so is any line that is not exactly one JSON object.
+    """
+    lines = spark.read.text(require_path(spark, path)).toDF("line").where(~is_blank("line"))
+    malformed = F.when(F.col("record").isNull(), F.left("line", F.lit(SHOWN_CHARACTERS))).alias("malformed")
+    parsed = store(with_record(lines, keys).select(malformed, "record.*").select("malformed", *typed_columns(keys)))
+    if example := parsed.select("malformed").dropna().first():
+        raise ValueError(f"malformed line in {path}: {example[0]}")
+    if absent := absent_columns(lines, keys, required):
         raise ValueError(f"missing columns: {absent} in {path}")
-    return spark.read.json(path, schema=raw_schema(keys), mode="FAILFAST").select(*typed_columns(keys))
+    return parsed.drop("malformed")
 
 
-def read_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read ``declarations.jsonl``, which may be one file or a folder of them."""
-    return read_json_lines(spark, f"{data_dir}/declarations.jsonl", DECLARATION_KEYS, REQUIRED_DECLARATION_COLUMNS)
+def read_declarations(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read ``declarations.jsonl``, which may be one file or a folder of them; all its ``columns`` by default."""
+    keys = {key: kind for key, kind in DECLARATION_KEYS.items() if columns is None or key.lower() in columns}
+    return read_json_lines(spark, f"{data_dir}/declarations.jsonl", keys, REQUIRED_DECLARATION_COLUMNS)
 
 
 def read_regulations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(require_path(spark, f"{data_dir}/{name}.parquet"))
 
 
+def read_complete(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read what :func:`write_table` wrote in an earlier job. A table whose write was stopped is an error."""
+    path = require_path(spark, f"{folder}/{name}.parquet")
+    if not exists(spark, f"{path}/_SUCCESS"):
+        raise ValueError(f"{path} is incomplete")
+    return spark.read.parquet(path)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return run_together(spark, (functools.partial(read_table, spark, data_dir, name) for name in names))
 
@@ -30,7 +38,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def write_table(frame: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Write a job's output ``name`` in place of that of an earlier run, and return it as stored."""
     path = f"{out_dir}/{name}.parquet"
-    frame.write.parquet(path, mode="overwrite")
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tariffmatch.operators.ranking_checks import validated
+from tariffmatch.operators.ranking_checks import require_valid_ranking
 from tariffmatch.operators.search.index import Index
 from tariffmatch.operators.search.rankers import Ranker
 from tariffmatch.runtime.session import run_together
-from tariffmatch.runtime.workspace import materialize
+from tariffmatch.runtime.workspace import cached
 from tariffmatch.schema import RANKING_COLUMNS, REQUIRED_DECLARATION_COLUMNS, TOP_K
 from tariffmatch.sources.feed import VERSION, current_records, parse_lines, rejected_lines
 from tariffmatch.sources.keyed_table import KeyedTable
@@ -19,7 +19,8 @@ class FeedRanking(StreamingJob):
     """Keeps the list of each declaration's current record, and sets aside the lines that are no record.
 
     Every list is stored with its record's version, and the table lets the newest win. So a late older record
-    does no harm, Spark keeps no state, and a batch need not read what came before it.
+    does no harm, Spark keeps no state, and a batch need not read what came before it. A batch's own steps are
+    cached rather than stored, so they leave nothing behind.
     """
 
     def __init__(self, index: Index, ranker: Ranker, out_dir: str | None = None, top_k: int = TOP_K) -> None:
@@ -30,14 +31,17 @@ class FeedRanking(StreamingJob):
         self.quarantine = KeyedTable(spark, f"{self.out_dir}/quarantine", ["line_id"])
 
     def write(self, batch: DataFrame) -> None:
-        parsed = materialize(parse_lines(batch))
-        broken = rejected_lines(parsed).distinct()
-        run_together(batch.sparkSession, [lambda: self._rank(parsed), lambda: self.quarantine.upsert(broken)])
+        with cached(parse_lines(batch)) as parsed:
+            broken = rejected_lines(parsed).distinct()
+            run_together(batch.sparkSession, [lambda: self._rank(parsed), lambda: self.quarantine.upsert(broken)])
 
     def _rank(self, parsed: DataFrame) -> None:
-        records = materialize(current_records(parsed).select(*REQUIRED_DECLARATION_COLUMNS, *VERSION))
-        lists = validated(self.index.rank(records, self.ranker, self.top_k), records, self.index.corpus, self.top_k)
-        self.lists.upsert(lists.join(records.select("declaration_id", *VERSION), "declaration_id"))
+        with (
+            cached(current_records(parsed).select(*REQUIRED_DECLARATION_COLUMNS, *VERSION)) as records,
+            cached(self.index.rank(records, self.ranker, self.top_k)) as lists,
+        ):
+            require_valid_ranking(lists, records, self.index.corpus, self.top_k)
+            self.lists.upsert(lists.join(records.select("declaration_id", *VERSION), "declaration_id"))
 
     def result(self) -> DataFrame:
         """The current lists, each row with the ``line_id`` of the record that it was made from."""

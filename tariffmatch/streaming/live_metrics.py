@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffmatch.operators.evaluation import label_outcomes, metrics, run_names
-from tariffmatch.operators.reports import grid
+from tariffmatch.operators.evaluation import CUTOFFS
+from tariffmatch.runtime.sizing import broadcast_if_small
+from tariffmatch.schema import TOP_K
 from tariffmatch.sources.keyed_table import KeyedTable
 from tariffmatch.streaming.job import StreamingJob
 
@@ -14,25 +15,37 @@ from tariffmatch.streaming.job import StreamingJob
 class LiveMetrics(StreamingJob):
     """Keeps Hit@k and MRR of every run seen so far. A label whose rows have not arrived is a miss.
 
-    Of the stream, only each label's best rank in each run is stored, so repeated and reordered rows change nothing.
+    A hit at rank r reaches the cut-offs r to 10. The stream's state remembers which cut-offs each label has reached
+    in each run, and only newly reached ones are added to the run's counts. So repeated and reordered rows change
+    nothing, and a batch never reads what came before it.
     """
 
     def __init__(self, labels: DataFrame, out_dir: str | None = None) -> None:
         spark = labels.sparkSession
         super().__init__(spark, out_dir)
-        self.labels = labels.select("declaration_id", "expected_regulation_id")
-        self.label_count = labels.count()
-        self.hits = KeyedTable(spark, f"{self.out_dir}/hits", ["run_name", "declaration_id"], version=["merit"])
+        answers = labels.select("declaration_id", F.col("expected_regulation_id").alias("regulation_id"))
+        self.answers, self.label_count = broadcast_if_small(answers), labels.count()
         self.metrics = KeyedTable(spark, f"{self.out_dir}/metrics", ["run_name"])
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        hits = stream.where(F.col("rank").between(1, TOP_K)).join(self.answers, ["declaration_id", "regulation_id"])
+        reached = hits.select("run_name", "declaration_id", F.explode(F.sequence("rank", F.lit(TOP_K))).alias("cutoff"))
+        # Every row also counts as no hit at all, so that a run without hits is reported.
+        counted = reached.dropDuplicates().unionByName(stream.select("run_name"), allowMissingColumns=True)
+
+        def within(cutoff: int) -> Column:
+            return F.count_if(F.col("cutoff") == cutoff)
+
+        labels = F.lit(self.label_count).cast("long")
+        reciprocal_ranks = sum((within(rank) - within(rank - 1)) / rank for rank in range(1, TOP_K + 1))
+        return counted.groupBy("run_name").agg(
+            labels.alias("n_queries"),
+            *(F.try_divide(within(cutoff), labels).alias(f"hit_at_{cutoff}") for cutoff in CUTOFFS),
+            F.try_divide(reciprocal_ranks, labels).alias(f"mrr_at_{TOP_K}"),
+        )
+
     def write(self, batch: DataFrame) -> None:
-        runs, rank = run_names(batch), F.col("expected_rank")
-        found = label_outcomes(batch, self.labels, runs).where(rank.isNotNull())
-        # A better rank is a higher version, so the table keeps it whenever it arrives.
-        self.hits.upsert(found.select("run_name", "declaration_id", rank, (-rank).alias("merit")))
-        touched = self.hits.read().where(F.col("run_name").isin(runs))
-        every_run = grid(batch.sparkSession, run_name=runs)
-        self.metrics.upsert(metrics(touched, ["run_name"], groups=every_run, label_count=self.label_count))
+        self.metrics.upsert(batch)
 
     def result(self) -> DataFrame:
         return self.metrics.read()

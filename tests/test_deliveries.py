@@ -19,6 +19,7 @@ from tariffmatch.plans import (
     ranking_sql,
     tariff,
 )
+from tariffmatch.schema import LABEL_COLUMNS
 from tariffmatch.sources.records import DECLARATION_KEYS, REGULATION_KEYS
 from tariffmatch.sources.tables import read_table
 from tariffmatch.sources.tariff_dump import read_numbered_lines
@@ -84,6 +85,18 @@ def test_bad_input_writes_nothing(spark, delivery, tmp_path, name, records, mess
     assert not (tmp_path / "out").exists()
 
 
+# Made-up damage, such as joining files that lack a final line break would cause.
+@pytest.mark.parametrize("damage", ["{0}{1}", "{0},{1}", "{0} garbage", "[{0},{1}]", "{{'declaration_id': 'b'}}", "null"])
+def test_a_line_that_is_not_exactly_one_object_stops_every_job(spark, delivery, tmp_path, damage):
+    records = (json.dumps({"declaration_id": name, "G31_1": "вал", "desc_extention": ""}) for name in "bc")
+    with open(f"{delivery}/declarations.jsonl", "a") as file:
+        file.write("\n" + damage.format(*records))
+    for job in (maintenance.load_records, ranking.ranking_job, audit.data_audit_job):
+        with pytest.raises(ValueError, match="malformed line in .*declarations.jsonl"):
+            job(spark, delivery, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_an_invalid_ranking_writes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
     def lose_rows_before_the_check(lists, *rest):
         return ranking_checks.validated(lists.where("rank < 9"), *rest)
@@ -128,16 +141,48 @@ def test_the_audit_writes_reports_that_agree_with_its_headline(spark, delivery,
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-def test_a_hand_edited_sheet_is_read_whole(spark, delivery, tmp_path, quoting):
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_hand_edited_sheet_is_read_whole(spark, delivery, tmp_path, quoting, ending):
     labels = plain.read(delivery, "label_sheet")
     with open(f"{delivery}/label_sheet.csv", "w", newline="", encoding="utf-8") as sheet:
-        writer = csv.DictWriter(sheet, sorted(labels[0]), quoting=quoting, lineterminator="\n")
+        writer = csv.DictWriter(sheet, sorted(labels[0]), quoting=quoting, lineterminator=ending)
         writer.writeheader()
         writer.writerows(labels)
     assert_matches_sql(labelling.read_labels(spark, delivery, str(tmp_path)), labelling_sql.READ_LABELS, delivery)
     assert ("D404", "unknown_declaration") in rows(read_table(spark, str(tmp_path), "label_faults"))
 
 
+def test_an_unquoted_comma_is_reported_and_a_quoted_line_break_is_kept(spark, delivery, tmp_path):
+    lines = [",".join(LABEL_COLUMNS), "dev,random,a,r,high,,x,, z", "", 'dev,random,b,r,high,,"one\r\ntwo"', ""]
+    Path(delivery, "label_sheet.csv").write_bytes("\r\n".join(lines).encode())
+    labels = labelling.read_labels(spark, delivery, str(tmp_path))
+    assert rows(labels, "declaration_id", "rationale") == [("a", "x"), ("b", "one\r\ntwo")]
+    faults = read_table(spark, str(tmp_path), "label_faults").where("rule_name = 'wrong_field_count'")
+    assert rows(faults, "declaration_id") == [("a",)]
+
+
+def test_a_returned_sheet_is_reconciled_with_its_stored_draw(spark, awkward_dir, tmp_path):
+    labelling.label_sheet_job(spark, awkward_dir, str(tmp_path))
+    header, picks = csv_rows(tmp_path / "label_sheet.csv")
+    answer = [plain.read(awkward_dir, "regulations")[0]["regulation_id"], "high", "", "подходит"]
+    filled = [[*pick[:3], *answer] for pick in picks]
+
+    def reconciled(labels, strict=False):
+        with open(tmp_path / "returned.csv", "w", newline="", encoding="utf-8") as sheet:
+            csv.writer(sheet).writerows([header, *labels])
+        report = labelling.reconcile_labels_job(spark, awkward_dir, f"{tmp_path}/draw.parquet", sheet.name, strict)
+        return dict(rows(report.where("status != 'accepted'"), "declaration_id", "status"))
+
+    moved, careless, lost, *rest = filled
+    edited = [["dev", *moved[1:]], [*careless[:-1], " "], ["dev", "random", "extra", *answer], *rest]
+    expected = {moved[2]: "wrong_split", careless[2]: "faulty", lost[2]: "not_returned", "extra": "not_drawn"}
+    assert reconciled(filled, strict=True) == {} and reconciled(edited) == expected
+    with pytest.raises(ValueError, match="does not match the draw"):
+        reconciled(edited, strict=True)
+    with pytest.raises(ValueError, match="1 repeated"):
+        reconciled([*filled, lost])
+
+
 def test_an_existing_sheet_is_never_overwritten(spark, awkward_dir, tmp_path):
     first = labelling.label_sheet_job(spark, awkward_dir, str(tmp_path)).orderBy("pick_no").collect()
     second = labelling.label_sheet_job(spark, awkward_dir, str(tmp_path), seed=1).orderBy("pick_no").collect()

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from tariffmatch.operators import clustering, fusion
+from tariffmatch import ModelEncoder
+from tariffmatch.operators import clustering, fusion, neighbours
 from tariffmatch.operators.learning import fit_logistic
 from tariffmatch.operators.neighbours import approximate_neighbours
 from tariffmatch.plans import learning, ranking
@@ -15,7 +16,7 @@ from tariffmatch.runtime.sizing import BLOCK_BYTES
 from tariffmatch.runtime.workspace import store
 from tariffmatch.sources.tables import read_table
 from tests import plain
-from tests.support import copy_tables, physical_plan, rows
+from tests.support import AS_IF_HUGE, copy_tables, physical_plan, rows
 
 
 def gradient(features, labels, coefficients):
@@ -82,7 +83,25 @@ def test_tuning_beats_the_pretrained_cosine_and_the_first_stage_on_the_holdout(s
         plain.reciprocal_ranks(job(spark, data_dir).collect(), plain.holdout_labels(data_dir)).mean()
         for job in (ranking.rank_dense, ranking.rank_hybrid, learning.finetune_pair_model)
     )
-    assert tuned > max(pretrained, first_stage)
+    assert tuned >= max(pretrained, first_stage) + 0.01
+
+
+def test_tuning_needs_no_broadcast_of_the_encoder(spark, awkward_dir, settings):
+    usual = rows(learning.finetune_pair_model(spark, awkward_dir).drop("score"))
+    settings(AS_IF_HUGE)
+    assert rows(learning.finetune_pair_model(spark, awkward_dir).drop("score")) == usual
+
+
+def test_tuning_calls_the_encoder_with_full_batches(spark, awkward_dir):
+    calls, texts_seen = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def encode(texts):
+        calls.add(1)
+        texts_seen.add(len(texts))
+        return np.array([[len(text), 20] for text in texts])
+
+    learning.finetune_pair_model(spark, awkward_dir, encoder=ModelEncoder(lambda: encode, 2, batch_size=8))
+    assert 7 < texts_seen.value / calls.value <= 8
 
 
 @pytest.mark.parametrize("job", [learning.train_reranker, learning.finetune_pair_model, learning.predict_code_group])
@@ -132,15 +151,26 @@ def test_clusters_are_settled_and_as_tight_as_plain_k_means(spark, data_root, tm
 
 
 @pytest.mark.parametrize("wanted", [3, 16])
-def test_rare_directions_that_the_sample_misses_still_get_clusters(spark, monkeypatch, wanted):
-    monkeypatch.setattr(clustering, "SEED_SAMPLE_ROWS", 5)
+def test_rare_directions_get_clusters(spark, wanted):
     members, _ = clustering.cluster(vectors(spark, [[1, 0, 0], [2, 0, 0]] * 100 + [[0, 1, 0], [0, 0, 1]]), wanted)
     counted = rows(members.groupBy("cluster_id").count())
     assert [number for number, _ in counted] == [0, 1, 2] and sorted(size for _, size in counted) == [1, 1, 200]
 
 
-@pytest.mark.parametrize("tables", ["awkward", "sf0.1"])
-def test_precedents_are_nearly_the_true_neighbours(spark, data_root, awkward_dir, tables):
+def test_seeding_finds_one_far_row_among_many(spark):
+    points = np.vstack([np.random.default_rng(0).normal([1, 0, 0], 1e-4, (20_000, 3)), [[0, 0, 1]]])
+    assert clustering.draw_far_rows(vectors(spark, points), np.eye(3)[:1], count=1, seed=0).tolist() == [[0, 0, 1]]
+
+
+@pytest.mark.parametrize(("tables", "most_compared"), [("awkward", 1), ("sf0.01", 0.5), ("sf0.1", 0.3)])
+def test_precedents_are_nearly_the_true_neighbours(spark, data_root, awkward_dir, monkeypatch, tables, most_compared):
+    compared, list_nearest = spark.sparkContext.accumulator(0), neighbours.list_nearest
+
+    def count_and_list(tile, top_k):
+        compared.add(tile.scores[0].size)
+        return list_nearest(tile, top_k)
+
+    monkeypatch.setattr(neighbours, "list_nearest", count_and_list)
     data_dir = awkward_dir if tables == "awkward" else str(data_root / tables)
     found, usable = rows(learning.similar_labelled_approx(spark, data_dir)), plain.unit_vectors(data_dir)
     labelled = {label["declaration_id"] for label in plain.read(data_dir, "label_sheet")} & set(usable)
@@ -153,6 +183,7 @@ def test_precedents_are_nearly_the_true_neighbours(spark, data_root, awkward_dir
     cosines = np.array([usable[name] for name in queries]) @ np.array([usable[name] for name in labelled]).T
     assert (np.diff(scores.reshape(-1, 10)) <= 0).all()
     assert (scores.reshape(-1, 10) >= np.sort(cosines)[:, [-10]] - 1e-8).mean() >= 0.9
+    assert 0 < compared.value <= most_compared * cosines.size
 
 
 def test_a_crowd_of_copies_is_split_into_blocks_and_ties_go_to_small_ids(spark, settings):
@@ -165,10 +196,9 @@ def test_a_crowd_of_copies_is_split_into_blocks_and_ties_go_to_small_ids(spark,
     ]
 
 
-def test_vectors_without_structure_are_searched_exactly(spark):
+def test_enough_effort_finds_the_neighbours_of_vectors_without_structure(spark):
     queries, candidates = np.random.default_rng(0).normal(size=(2, 400, 200)).astype(np.float32)
-    found = approximate_neighbours(vectors(spark, queries), vectors(spark, candidates), top_k=1, dimensions=200)
-    assert "CoGroup" not in physical_plan(found)
+    found = approximate_neighbours(vectors(spark, queries), vectors(spark, candidates), 1, effort=7, dimensions=200)
     nearest = (queries @ candidates.T / np.linalg.norm(candidates, axis=1)).argmax(axis=1)
     assert rows(found, "query_id", "doc_id") == list(enumerate(nearest))
 

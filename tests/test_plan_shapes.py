@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from tariffmatch.plans import audit, evaluation, fusion, labelling, tariff, text
+from tariffmatch.operators import profiling, ranking_checks
+from tariffmatch.plans import audit, checks, evaluation, fusion, labelling, reranking, tariff, text
 from tariffmatch.runtime import sizing
+from tariffmatch.runtime.workspace import store
 from tests.support import physical_plan
 
 
@@ -49,6 +51,32 @@ def test_metrics_read_no_scores_and_combine_rankings_before_their_only_shuffle(p
     assert re.search(r"Exchange hashpartitioning\(run_name.*\n.*partial_min\(rank", plan)
 
 
-@pytest.mark.parametrize("job", [fusion.top_k, evaluation.run_overlap, audit.text_length_stats, text.tfidf_weights])
+def plans_stored_by(module, monkeypatch):
+    plans = []
+    monkeypatch.setattr(module, "store", lambda frame: plans.append(physical_plan(frame)) or store(frame))
+    return plans
+
+
+def test_metrics_scan_the_rankings_once_and_meet_the_labels_before_any_shuffle(plan_of):
+    plan = plan_of(evaluation.ranking_metrics)
+    assert plan.count("run_rankings.parquet") == 1
+    assert "BroadcastHashJoin" in plan.split("run_rankings.parquet")[0].rsplit("Exchange hashpartitioning", 1)[1]
+
+
+def test_the_check_scans_the_rankings_twice(plan_of, monkeypatch):
+    stored = plans_stored_by(ranking_checks, monkeypatch)
+    assert "".join([plan_of(checks.check_ranking), *stored]).count("run_rankings.parquet") == 2
+
+
+def test_a_profile_shuffles_no_values(plan_of, monkeypatch):
+    stored = plans_stored_by(profiling, monkeypatch)
+    plans = "".join([plan_of(audit.profile_columns), *stored])
+    assert stored and not re.search(r"Exchange hashpartitioning\(.*value#", plans)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [fusion.top_k, evaluation.run_overlap, audit.text_length_stats, text.tfidf_weights, reranking.rerank_stored_run],
+)
 def test_relational_jobs_stay_in_the_jvm_and_gather_no_group(plan_of, job):
     assert not re.search("Python|Arrow|Pandas|collect_list|collect_set|percentile", plan_of(job))

@@ -41,6 +41,28 @@ def test_hot_keys_are_joined_where_they_lie(spark, skewed, how):
     assert largest_partition(joined) < 3000
 
 
+def test_partners_of_hot_keys_are_broadcast_only_if_they_fit(spark, skewed, settings):
+    table = spark.range(-1, 1).select(F.col("id").alias("key"), F.lit("я" * 5000).alias("text"))
+    for limit, is_salted in (100_000, False), (1000, True):
+        settings({sizing.BROADCAST_BYTES.setting: limit})
+        joined = skew.join_skewed(skewed, table, ["key"])
+        assert ("_salt" in physical_plan(joined)) == is_salted
+        assert joined.count() == skewed.where("key in (-1, 0)").count()
+
+
+def test_every_hot_key_is_found_however_many_there_are(spark, settings):
+    settings({sizing.GROUP_ROWS.setting: 1})
+    pairs = spark.range(240_000).select((F.col("id") % 120_000).alias("key"))
+    assert skew.hot_keys(pairs, ["key"]).table.count() == 120_000
+
+
+def test_a_scratch_folder_goes_and_takes_nothing_else(spark):
+    kept = workspace.store(spark.range(2))
+    with workspace.scratch_folder(spark) as scratch:
+        assert workspace.store(spark.range(3), scratch).count() == 3
+    assert not workspace.exists(spark, scratch) and kept.count() == 2
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, settings):
     facts, table = spark.range(10), spark.range(100).withColumn("text", F.lit("я" * 50))
     size = sizing.measure(table)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
@@ -22,7 +23,7 @@ from tariffmatch import (
     WeightedBlend,
     WordVectorEncoder,
 )
-from tariffmatch.operators.search import rankers, tiles
+from tariffmatch.operators.search import estimates, rankers, reducers, tiles
 from tariffmatch.plans import ranking
 from tariffmatch.runtime import sizing
 from tariffmatch.runtime.workspace import store
@@ -86,8 +87,8 @@ def test_an_order_column_decides_ties(spark):
 def test_fusion_uses_true_places_in_the_whole_corpus(spark, settings, monkeypatch, route):
     documents, queries, constant = phrases(300, seed=1), phrases(12, seed=2), 5
     if route == "paired blocks":
-        monkeypatch.setattr(tiles, "MAX_HELD_QUERIES", 1)
-        settings({sizing.BLOCK_BYTES.setting: 20_000})
+        settings({sizing.BROADCAST_BYTES.setting: 1, sizing.BLOCK_BYTES.setting: 20_000})
+    monkeypatch.setattr(tiles, "QUERY_GROUP_ROWS", 5)
     monkeypatch.setattr(tiles, "WIDE_TILE_CELLS", 500)
     monkeypatch.setattr(tiles, "TILE_CELLS", 100)
     fusion = RankFusion(TfIdf(CHARACTERS), TfIdf(WORDS), constant)
@@ -115,6 +116,40 @@ def test_deep_targets_are_located_alike_in_a_held_and_a_sharded_corpus(spark, mo
         assert rows(located, *shown) == rows(complete.where("rank = 1 or doc = query * 19"), *shown)
 
 
+def test_thousands_of_queries_neither_store_nor_shuffle_the_corpus(spark):
+    documents, queries = phrases(60, seed=8), asked(spark, phrases(5000, seed=9))
+    index = index_of(spark, documents, sharded=True)
+    lists = index.rank(queries, Bm25(), 2)
+    assert sorted(lists.inputFiles()) == sorted(index.corpus.inputFiles()) and "CoGroup" not in physical_plan(lists)
+    assert listed(lists) == listed(index_of(spark, documents).rank(queries, Bm25(), 2))
+
+
+def test_a_target_that_one_score_misses_has_few_rivals(spark, monkeypatch):
+    sizes = []
+
+    def store_and_count(frame):
+        sizes.append((stored := store(frame)).count())
+        return stored
+
+    monkeypatch.setattr(rankers, "store", store_and_count)
+    index = index_of(spark, [*phrases(2000, seed=10), "фланцевый"], sharded=True)
+    query = asked(spark, ["фланцы"]).withColumn("wanted", F.lit(2000))
+    located = index.locate(query, RankFusion(Bm25(), TfIdf(CHARACTERS)), "wanted")
+    assert rows(located.where("doc = 2000"), "lexical_rank", "semantic_rank") == [(2001, 1)]
+    assert max(sizes) < 300
+
+
+def test_a_score_is_lowered_only_within_a_tie(monkeypatch):
+    def first_two(*scores):
+        tile = tiles.Tile(pa.record_batch({"id": [0]}), pa.array([0, 1]), [np.array([scores])])
+        return reducers.list_nearest(tile, 2)["score"].to_pylist()
+
+    assert first_two(0.5, 0.5 + 1e-12) == [0.5, 0.5]
+    monkeypatch.setattr(reducers, "ordered_columns", lambda scores, depth: np.array([[0, 1]]))
+    with pytest.raises(ValueError, match="out of order"):
+        first_two(0.5, 0.5 + 1e-8)
+
+
 @pytest.mark.parametrize("scorer", [Bm25(), TfIdf(CHARACTERS_IN_WORDS)], ids=["bm25", "cosine"])
 def test_a_vocabulary_too_large_to_broadcast_is_narrowed_to_the_queries(spark, settings, scorer):
     documents = [f"{text} редкое{n} слово{n % 40}" if text else None for n, text in enumerate(phrases(300, seed=5))]
@@ -154,11 +189,21 @@ def test_large_inputs_are_ranked_without_a_shuffle_from_only_their_text(spark, a
     assert "ReadSchema: struct<declaration_id:string,g31_1:string,desc_extention:string>" in plan
 
 
-def test_truncated_fusion_is_close_to_the_exact_one(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_estimated_fusion_is_close_to_the_exact_one_from_few_exact_scores(spark, data_root, monkeypatch, scale):
+    scored, paired_products = spark.sparkContext.accumulator(0), estimates.paired_products
+
+    def count_and_score(queries, documents, partners):
+        scored.add(partners.size)
+        return paired_products(queries, documents, partners)
+
+    monkeypatch.setattr(estimates, "paired_products", count_and_score)
+    data_dir = str(data_root / scale)
     exact, nearly = (rows(job(spark, data_dir)) for job in (ranking.rank_hybrid, ranking.rank_hybrid_approx))
     assert len({(d, r) for d, _, r, _ in exact} & {(d, r) for d, _, r, _ in nearly}) >= 0.9 * len(exact)
     assert np.mean([a[2] == b[2] for a, b in zip(exact, nearly, strict=True) if a[1] == 1]) >= 0.95
+    all_scores = 2 * len(exact) / 10 * len(plain.read(data_dir, "regulations"))
+    assert 0 < scored.value < all_scores / 15
 
 
 def test_the_callers_encoder_gets_prefixed_texts_in_batches_and_survives_a_lost_task(spark):
@@ -176,10 +221,9 @@ def test_the_callers_encoder_gets_prefixed_texts_in_batches_and_survives_a_lost_
     assert listed(lists) == [(1, 1), (2, 1), (0, 0.8)]
 
 
-@pytest.mark.parametrize("held_queries", [10, 1])
-def test_two_passes_over_a_sharded_corpus_encode_each_document_once(spark, monkeypatch, held_queries):
-    monkeypatch.setattr(tiles, "MAX_HELD_QUERIES", held_queries)
-    monkeypatch.setattr(rankers, "MAX_HELD_QUERIES", held_queries)
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 1])
+def test_two_passes_over_a_sharded_corpus_encode_each_document_once(spark, settings, broadcast_bytes):
+    settings({sizing.BROADCAST_BYTES.setting: broadcast_bytes})
     encoded = spark.sparkContext.accumulator(0)
 
     def encode(texts):

@@ -1,12 +1,16 @@
 """Upserts, and jobs that are stopped and run again."""
 
+import json
+
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
 from tariffmatch.operators.reports import literal_rows
-from tariffmatch.plans import experiments, maintenance, maintenance_sql
+from tariffmatch.plans import experiments, maintenance, maintenance_sql, ranking_sql
 from tariffmatch.sources.keyed_table import KeyedTable
 from tariffmatch.sources.tables import read_table
+from tests import plain
 from tests.support import assert_matches_sql, copy_tables, rows
 
 
@@ -65,7 +69,7 @@ def test_a_refresh_ranks_only_changes_and_survives_a_stop(spark, awkward_dir, tm
     upsert = KeyedTable.upsert
 
     def stop_before_the_last_step(table, new_rows):
-        if table.path.endswith("declarations") and table.exists():
+        if table.path.endswith("predictions") and table.exists():
             raise InterruptedError
         upsert(table, new_rows)
 
@@ -84,6 +88,29 @@ def test_a_refresh_ranks_only_changes_and_survives_a_stop(spark, awkward_dir, tm
     assert stored.where("declaration_id = 'D000000000'").first().g011 == "ЭК"
 
 
+def test_a_correction_that_is_taken_back_after_a_stop_leaves_no_stale_list(spark, awkward_dir, tmp_path, monkeypatch):
+    original, other = plain.read(awkward_dir, "declarations")[20:22]
+    out, upsert, upserts = str(tmp_path / "out"), KeyedTable.upsert, []
+
+    def refresh(name, wording):
+        record = {"declaration_id": original["declaration_id"], "G31_1": wording["g31_1"]}
+        line = {"line_id": 1, "line": json.dumps(record | {"desc_extention": wording["desc_extention"]})}
+        feed = {"declaration_feed": lambda table: pa.Table.from_pylist([line], table.schema)}
+        return maintenance.refresh_predictions(spark, copy_tables(awkward_dir, tmp_path / name, **feed), out)
+
+    def stop_between_the_two_steps_of_the_merge(table, new_rows):
+        if len(upserts) == 3:
+            raise InterruptedError
+        upserts.append(upsert(table, new_rows))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", stop_between_the_two_steps_of_the_merge)
+        refresh("reworded", other)
+    restored = refresh("restored", original)
+    assert original["g31_1"] != other["g31_1"] and restored.where("change_type != 'unchanged'").isEmpty()
+    assert_matches_sql(restored.drop("change_type"), ranking_sql.RANK_HYBRID, awkward_dir)
+
+
 def test_ingestion_writes_what_it_reports(spark, awkward_dir, tmp_path):
     report = maintenance.ingest_declarations(spark, awkward_dir, str(tmp_path))
     accepted = read_table(spark, str(tmp_path), "accepted_declarations")

@@ -1,10 +1,13 @@
 """Streaming jobs end with the batch answer, whatever the arrival order and wherever they are stopped."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tariffmatch.plans import streams, streams_sql
+from tariffmatch.runtime.workspace import child_names, shared_folder
 from tariffmatch.sources.keyed_table import KeyedTable
 from tariffmatch.streaming import FeedAudit, FeedRanking, LiveMetrics, read_feed_stream
 from tests.support import assert_matches_sql, run_sql
@@ -44,6 +47,21 @@ def test_a_stopped_job_resumes_without_losing_or_doubling(spark, awkward_dir, tm
         assert KeyedTable(spark, f"{out}/quarantine", ["line_id"]).read().count() == broken
 
 
+@pytest.mark.parametrize("case", ["lists", "metrics"])
+def test_batches_leave_no_scratch_and_read_no_history(spark, awkward_dir, tmp_path, monkeypatch, case):
+    _, job, name, _ = CASES[case]
+    table, source, reads, read = pq.read_table(f"{awkward_dir}/{name}.parquet"), tmp_path / "source", [], KeyedTable.read
+    source.mkdir()
+    for number in range(2):
+        pq.write_table(table[20 * number :][:20], source / f"{number}.parquet")
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("*"))
+    monkeypatch.setattr(KeyedTable, "read", lambda table: reads.append(table.path) or read(table))
+    job(spark, awkward_dir, str(tmp_path / "out"), str(source), files_per_batch=1)
+    assert len(child_names(spark, str(tmp_path / "out" / "checkpoint" / "commits"))) == 2
+    assert len(reads) == 1 and set(shared.rglob("*")) <= before
+
+
 def test_a_running_job_follows_new_deliveries(spark, awkward_dir, tmp_path):
     table, source = pq.read_table(f"{awkward_dir}/declaration_feed.parquet"), tmp_path / "source"
     source.mkdir()
