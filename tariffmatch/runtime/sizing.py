@@ -118,12 +118,12 @@ def distinct_names(frame: DataFrame, column: str) -> list[str]:
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores before costly per-row work.
 
-    A few Parquet row groups would otherwise keep only a few cores busy. A large input already has enough
-    splits and is shuffled only if ``keys`` ask for its rows to be partitioned by those columns.
+    A few Parquet row groups would otherwise keep only a few cores busy. An input that is large, or in many files,
+    already has enough splits and is shuffled only if ``keys`` ask for its rows to be partitioned by those columns.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = scanned_bytes(frame)
     tasks = min(cores, math.ceil(size / TASK_BYTES.get(frame.sparkSession)))
-    if tasks > 1 and size < cores / 2 * ROW_GROUP_BYTES:
+    if tasks > 1 and size < cores / 2 * ROW_GROUP_BYTES and len(frame.inputFiles()) < tasks:
         return frame.repartition(tasks, *keys)
     return frame.repartition(*keys) if keys else frame
