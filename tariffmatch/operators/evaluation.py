@@ -89,7 +89,7 @@ def run_metrics(
 
 
 def complete_run_metrics(rankings: DataFrame, labels: DataFrame, cutoffs: Iterable[int] = CUTOFFS) -> DataFrame:
-    """The :func:`metrics` of every run, from one scan. They are null if it skips labelled declarations (``n_unranked``).
+    """The :func:`metrics` of every run, from one scan; null if it skips labelled declarations (``n_unranked``).
 
     The unlabelled rows of a run all get the same key, so they shrink to one row per task before the shuffle.
     """

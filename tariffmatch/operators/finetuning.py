@@ -34,7 +34,9 @@ class TunedWeights(NamedTuple):
     axes: list[float]
 
 
-def embedded_pairs(shortlist: DataFrame, declarations: DataFrame, regulations: DataFrame, encoder: Encoder) -> DataFrame:
+def embedded_pairs(
+    shortlist: DataFrame, declarations: DataFrame, regulations: DataFrame, encoder: Encoder
+) -> DataFrame:
     """Add ``agreement``, the products of the two embeddings axis by axis, to a valid shortlist with its details."""
 
     def embedded(table: DataFrame, kind: str, prefix: str, text: Column) -> DataFrame:

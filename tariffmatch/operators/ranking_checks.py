@@ -54,7 +54,9 @@ def require_ranking_schema(ranking: DataFrame, top_k: int) -> None:
         raise ValueError("score needs a numeric dtype")
 
 
-def _proven_lists(rankings: DataFrame, regulations: DataFrame, top_k: int, wanted: DataFrame | None = None) -> DataFrame:
+def _proven_lists(
+    rankings: DataFrame, regulations: DataFrame, top_k: int, wanted: DataFrame | None = None
+) -> DataFrame:
     """Each list, and whether one cheap pass can prove that it ``is_valid``. ``wanted`` lists are marked, or added.
 
     The pass keeps one slot per rank. That state has a fixed size however many rows a list has, and it is combined

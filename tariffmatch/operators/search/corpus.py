@@ -45,7 +45,7 @@ class Corpus:
         return total
 
     def count_terms(self, sources: Iterable[TermSource], is_small: bool) -> None:
-        """Provide the frequencies of all ``sources``: from one stored scan, or on demand if they are sure to be small."""
+        """Provide the frequencies of all ``sources``: from one stored scan, or on demand if they are surely small."""
         new = [source for source in dict.fromkeys(sources) if source not in self.frequencies]
         texts = [(analyzer, join_fields(fields)) for analyzer, fields in new]
         if is_small or not new:

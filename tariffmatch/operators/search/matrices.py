@@ -18,6 +18,7 @@ DENSE_TERM_SHARE = 1 / 12
 MAX_DENSE_CELLS = 1 << 23
 MAX_PRODUCTS_AT_ONCE = 1 << 20
 DENSE_PART_ROWS = 32
+PAIRED_PART_ROWS = 8
 
 
 class SparseRows(NamedTuple):
@@ -113,16 +114,17 @@ def paired_products(left: Matrix, right: Matrix, partners: np.ndarray) -> np.nda
     """The dot product of each row ``i`` of ``left`` with the rows ``partners[i]`` of ``right``."""
     if isinstance(left, np.ndarray):
         return np.column_stack([np.vecdot(left, right[rows]) for rows in partners.T])
-    products = []
-    for part, columns, values in dense_parts(left):
-        column_of = np.zeros(right.shape[1], np.int64)
+    products, width = [], max(left.shape[1], right.shape[1])
+    for part, columns, values in dense_parts(left, PAIRED_PART_ROWS):
+        column_of = np.zeros(width, np.int64)
         column_of[columns] = np.arange(1, len(columns) + 1)
         values, lengths = np.pad(values, [(0, 0), (1, 0)]), np.diff(right.offsets)[partners[part]]
         entries = concatenated_ranges(right.offsets[partners[part]].ravel(), lengths.ravel())
         cells = np.repeat(np.arange(0, values.size, values.shape[1]), lengths.sum(axis=1))
         cells += column_of.take(right.terms.take(entries))
         terms = np.append(values.take(cells) * right.weights.take(entries), 0)
-        products.append(np.add.reduceat(terms, lengths.cumsum() - lengths.ravel()).reshape(lengths.shape) * (lengths > 0))
+        sums = np.add.reduceat(terms, lengths.cumsum() - lengths.ravel()).reshape(lengths.shape)
+        products.append(np.where(lengths > 0, sums, 0))
     return np.concatenate(products)
 
 

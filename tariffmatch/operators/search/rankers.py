@@ -195,7 +195,8 @@ class RankFusion(Ranker):
         targets = materialize(self._place(search, search.reduce(reducers.target_scores, BOTH_SCORES), F.lit(0)))
         depths = targets.select("query_id", F.ceil(2 / F.col("score") - self.constant).alias("depth"))
         of_tiles = store(search.knowing(depths).reduce(reducers.rivals, f"{BOTH_SCORES}, side bigint"))
-        leaders = per_group(of_tiles, ["query_id", "side"], lambda rows, lists: lists.number(rows, "place", _side_order()))
+        by_side = _side_order()
+        leaders = per_group(of_tiles, ["query_id", "side"], lambda rows, lists: lists.number(rows, "place", by_side))
         rivals = store(join_skewed(leaders, depths, ["query_id"]).where("place <= depth"))
         parts = rivals.groupBy("query_id").agg(F.ceil(F.count("*") / CANDIDATES_PER_ROW).alias("parts"))
         placed = self._place(search, join_skewed(rivals, parts, ["query_id"]), F.pmod(F.xxhash64("doc_id"), "parts"))

@@ -44,8 +44,8 @@ class HotSide:
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         table, keys = F.broadcast(self.table), self.keys
         if not self._fits:
-            copies = shuffle_partitions(rows.sparkSession)
-            table, keys = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(1), F.lit(copies)))), [*keys, "_salt"]
+            copies, keys = shuffle_partitions(rows.sparkSession), [*keys, "_salt"]
+            table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(1), F.lit(copies))))
             rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(copies)) + 1)
         aliases = {key: f"_right_{key}" for key in keys}
         same = functools.reduce(operator.and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
@@ -60,7 +60,8 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotSide | None:
     most = GROUP_ROWS.get(frame.sparkSession)
     if scanned_bytes(frame) <= most * STORED_ROW_BYTES:
         return None
-    hot = HotSide(frame.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > most).drop("_rows"), keys)
+    sizes = frame.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = HotSide(sizes.where(F.col("_rows") > most).drop("_rows"), keys)
     return None if hot.table.isEmpty() else hot
 
 

@@ -86,7 +86,7 @@ def test_bad_input_writes_nothing(spark, delivery, tmp_path, name, records, mess
 
 
 # Made-up damage, such as joining files that lack a final line break would cause.
-@pytest.mark.parametrize("damage", ["{0}{1}", "{0},{1}", "{0} garbage", "[{0},{1}]", "{{'declaration_id': 'b'}}", "null"])
+@pytest.mark.parametrize("damage", ["{0}{1}", "{0},{1}", "{0} garbage", "[{0},{1}]", "{{'G31_1': 'b'}}", "null"])
 def test_a_line_that_is_not_exactly_one_object_stops_every_job(spark, delivery, tmp_path, damage):
     records = (json.dumps({"declaration_id": name, "G31_1": "вал", "desc_extention": ""}) for name in "bc")
     with open(f"{delivery}/declarations.jsonl", "a") as file:

@@ -65,7 +65,8 @@ def test_crosstab_margins(spark):
 
 
 def test_describe_by_group(spark):
-    amounts = literal_rows(spark, [("EUR", text) for text in ["1", "2", "2", "7", "1,5", None]], "unit string, sum string")
+    texts = ["1", "2", "2", "7", "1,5", None]
+    amounts = literal_rows(spark, [("EUR", text) for text in texts], "unit string, sum string")
     (described,) = rows(profiling.describe_amounts(amounts, "unit", "sum"))
     assert described == ("EUR", 2, 4, 3, pytest.approx((22 / 3) ** 0.5), 1, 1.75, 2, 3.25, 7)
 
@@ -96,7 +97,7 @@ def test_fusion_parameter_sweep(spark, tmp_path):
 
 def test_a_csv_and_a_table_are_fused_by_their_stored_ranks(spark, tmp_path):
     write_predictions(runs(spark, first={"a": "xyzv"}), str(tmp_path))
-    second = [("a", 900, "x", None), ("a", 1, "y", None), ("a", 0, "z", None), *[("a", 2, "v", None)] * 2, ("a", 3, None, None)]
+    second = [("a", rank, name, None) for rank, name in zip([900, 1, 0, 2, 2, 3], [*"xyzvv", None])]
     out = folder_of(spark, tmp_path, second=[RANKING_SCHEMA, *second, ("b", 1, "x", None)])
     paths = f"{out}/predictions.csv", f"{out}/second.parquet"
     fused = fusion.fuse_stored_runs(spark, out, out, paths=paths, constant=10).drop("other_run")

@@ -46,7 +46,7 @@ def test_batch_size_and_device_reach_the_model(spark, awkward_dir):
 def test_tuning_writes_the_best_setting_for_all_declarations(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.001")
     dev_only = copy_tables(data_dir, tmp_path / "dev", label_sheet=lambda t: t.filter(pc.field("split") != "holdout"))
-    tried = [{"method": "bm25", "document_columns": ["code"]}, '{"method": "bm25", "k1": 1}', {"method": "bm25", "k1": 1}]
+    tried = [{"method": "bm25", "document_columns": ["code"]}, *['{"method": "bm25", "k1": 1}'] * 2]
     report = experiments.tune_ranking_job(spark, dev_only, str(tmp_path), tried, top_k=4)
     assert rows(report, "setting_no", "is_best") == [(1, False), (2, True), (3, False)]
     written = read_predictions(spark, f"{tmp_path}/predictions.csv").drop("score")

@@ -50,7 +50,8 @@ def test_a_stopped_job_resumes_without_losing_or_doubling(spark, awkward_dir, tm
 @pytest.mark.parametrize("case", ["lists", "metrics"])
 def test_batches_leave_no_scratch_and_read_no_history(spark, awkward_dir, tmp_path, monkeypatch, case):
     _, job, name, _ = CASES[case]
-    table, source, reads, read = pq.read_table(f"{awkward_dir}/{name}.parquet"), tmp_path / "source", [], KeyedTable.read
+    table, source = pq.read_table(f"{awkward_dir}/{name}.parquet"), tmp_path / "source"
+    reads, read = [], KeyedTable.read
     source.mkdir()
     for number in range(2):
         pq.write_table(table[20 * number :][:20], source / f"{number}.parquet")
