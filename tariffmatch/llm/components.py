@@ -1,44 +1,32 @@
-"""Connected components by alternating large and small stars (Kiveris et al., 2014)."""
+"""Connected components by connecting, shortcutting and altering edges (Liu and Tarjan, 2019)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tariffmatch.llm.joins import Summary
 from tariffmatch.runtime.workspace import store
 
 
-def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+def connected_components(links: DataFrame, folder: str | None = None) -> Summary:
+    """Given pairs of ids, find ``node, root`` for each id that is not itself the smallest of its component.
 
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move every edge's lower end down to that end's lowest neighbour."""
-    moved = edges.join(_lowest(edges).withColumnRenamed("node", "root"), "root", "left")
-    return moved.select("node", F.coalesce("lowest", "root").alias("root"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link every node, and its other lower neighbours, to its lowest neighbour."""
-    upper = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_lowest(edges), "node").select(upper.alias("node"), F.col("lowest").alias("root")).distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    ends = edges.select(F.posexplode(F.array("node", "root")).alias("is_root", "id"))
-    roles = ends.groupBy("id").agg((F.sum(1 - F.col("is_root")) + F.max("is_root")).alias("roles"))
-    return roles.where(F.col("roles") > 1).isEmpty()
-
-
-def connected_components(links: DataFrame, folder: str | None = None) -> DataFrame:
-    """Given pairs of ids, return ``node, root`` for each id that is not itself the smallest of its component.
-
-    No step gathers a node's neighbours, so hubs are harmless. Each pass is stored in ``folder``, by default the
-    shared one, and a chain of ``n`` nodes takes about ``log n`` passes.
+    In each pass a node's lowest neighbour becomes its parent. The edge between them moves on to the grandparent,
+    and every other edge to the parents of its ends. No step gathers a node's neighbours, so hubs are harmless.
+    Each pass is stored in ``folder``, by default the shared one, and a chain of n nodes takes about log n passes.
     """
     ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = store(edges.where(F.col("node") > F.col("root")).distinct(), folder)
-    while not _are_stars(edges):
-        edges = store(_small_star(_large_star(edges)), folder)
-    return edges
+    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lower"))
+    edges = store(edges.where(F.col("node") > F.col("lower")), folder)
+    while True:
+        parents = Summary(store(edges.groupBy("node").agg(F.min("lower").alias("root")), folder))
+        known = parents.join(parents.join(edges, "node", "parent"), "lower", "further", how="left")
+        is_parent = F.col("lower") == F.col("parent")
+        ends = F.when(is_parent, F.col("node")).otherwise(F.col("parent")), F.coalesce("further", "lower")
+        has_moved = (~is_parent | F.col("further").isNotNull()).alias("has_moved")
+        moved = store(known.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lower"), has_moved), folder)
+        edges = moved.where(F.col("node") > F.col("lower"))
+        if edges.where("has_moved").isEmpty():
+            return parents
+        edges = edges.drop("has_moved")

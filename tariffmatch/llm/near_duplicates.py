@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tariffmatch.llm.arrays import as_lists, as_rows, bounds_of, runs
 from tariffmatch.llm.components import connected_components
+from tariffmatch.llm.joins import Summary
 from tariffmatch.llm.numbering import unpack_rows
 from tariffmatch.llm.order_minhash import Shingles, allowed_edits
 from tariffmatch.llm.words import slices, texts_of
@@ -42,10 +43,13 @@ def _every_block(blocks: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
 
 
-def _with_roots(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Add ``class_id``: the root of the component of the id in ``column``."""
-    found = rows.join(components.withColumnRenamed("node", column), column, "left")
-    return found.withColumn("class_id", F.coalesce("root", column)).drop("root")
+def _with_classes(rows: DataFrame, merges: Iterable[Summary]) -> DataFrame:
+    """Add ``class_id``: what is left of ``doc_id`` after each of the ``merges`` has replaced it by a smaller id."""
+    rows = rows.withColumn("class_id", F.col("doc_id"))
+    for merged in merges:
+        rows = merged.join(rows, "class_id", "root", how="left")
+        rows = rows.withColumn("class_id", F.coalesce("root", "class_id")).drop("root")
+    return rows
 
 
 @dataclass(frozen=True)
@@ -77,13 +81,15 @@ class NearDuplicates:
         texts = texts_of(documents).fillna({"text": ""})
         with scratch_folder(documents.sparkSession) as scratch:
             sketched = store(self._sketch(spread(texts)), scratch)
-            originals = sketched.groupBy("digest").agg(F.min("doc_id").alias("original"))
-            rows = store(sketched.drop("sketch", "size").join(originals, "digest").drop("digest"), scratch)
-            distinct = sketched.join(rows.where(F.col("doc_id") == F.col("original")), "doc_id", "left_semi")
-            classes = _with_roots(rows, "original", self._components(texts, self._circles(distinct, scratch), scratch))
-            class_id = F.when(F.col("doc_id").isNotNull(), F.col("class_id"))
-            is_duplicate = ~class_id.eqNullSafe(F.col("doc_id"))
-            return store(classes.select("doc_id", class_id.alias("class_id"), is_duplicate.alias("is_duplicate")))
+            groups = sketched.groupBy("digest").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
+            copied = Summary(store(groups.where("original < last").drop("last"), scratch))
+            rows = copied.join(sketched, how="left").withColumn("original", F.coalesce("original", "doc_id"))
+            merges = self._merges(texts, self._circles(rows.where("doc_id = original"), scratch), scratch)
+
+            rows = _with_classes(store(rows.select("doc_id", "original").toDF("copy", "doc_id"), scratch), merges)
+            class_id = F.when(F.col("copy").isNotNull(), F.col("class_id"))
+            classes = rows.select("copy", class_id, ~class_id.eqNullSafe(F.col("copy")))
+            return store(classes.toDF("doc_id", "class_id", "is_duplicate"))
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """Keep, with all its columns, one row of the smallest id in each class, and every row without an id."""
@@ -107,32 +113,32 @@ class NearDuplicates:
         return texts.withColumns(facts).mapInArrow(sketch, schema)
 
     def _circles(self, sketched: DataFrame, scratch: str) -> DataFrame:
-        """One row per circle and member, with the member's ``size`` and the circle's ``members`` and ``blocks``."""
+        """One row per ``circle`` and member, with the member's ``size``."""
         entries = sketched.select("doc_id", "size", F.explode("sketch").alias("bucket"))
         buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        shared = buckets.where(F.col("first") < F.col("last")).select("bucket", "first")
-        met = store(entries.join(shared, "bucket").select("first", "doc_id", "size").distinct(), scratch)
-        homes = met.groupBy("doc_id").agg(F.min("first").alias("circle")).withColumnRenamed("doc_id", "first")
-        members = met.join(homes, "first").select("circle", "doc_id", "size").distinct()
-        sizes = members.groupBy("circle").agg(F.count("*").alias("members"), self._blocks().alias("blocks"))
-        return store(members.join(sizes, "circle"), scratch)
+        shared = Summary(store(buckets.where(F.col("first") < F.col("last")).drop("last"), scratch))
+        # A text has one bucket per sketch, which bounds this list.
+        met = store(shared.join(entries).groupBy("doc_id", "size").agg(F.collect_set("first").alias("firsts")), scratch)
+        homes = Summary(met.select(F.col("doc_id").alias("first"), F.array_min("firsts").alias("circle")))
+        members = homes.join(met.select("doc_id", "size", F.explode("firsts").alias("first")))
+        return store(members.select("circle", "doc_id", "size").distinct(), scratch)
 
     def _blocks(self, size: Column | str = "size") -> Column:
         return F.ceil(F.sum(size) / self.block_bytes)
 
-    def _components(self, texts: DataFrame, circles: DataFrame, scratch: str) -> DataFrame:
-        suspects = store(texts.join(broadcast_if_small(circles.select("doc_id")), "doc_id", "left_semi"), scratch)
+    def _merges(self, texts: DataFrame, circles: DataFrame, scratch: str) -> list[Summary]:
+        """The components of the links within blocks and then, if there are any, of the links across blocks."""
+        sizes = circles.groupBy("circle").agg(F.count("*").alias("members"), self._blocks().alias("blocks"))
+        crowded = Summary(store(sizes.where(F.col("blocks") > 1), scratch))
+        members = store(texts.join(broadcast_if_small(circles), "doc_id"), scratch)
+        seated = crowded.join(members, how="left").fillna({"blocks": 1}).withColumn("class_id", F.col("doc_id"))
         is_visitor = F.pmod(F.xxhash64("circle", "doc_id"), F.col("members")) < VISITORS
         blocks = F.when(is_visitor, _every_block("blocks")).otherwise(F.array(_block_of("blocks")))
-        seated = circles.join(suspects, "doc_id").withColumn("class_id", F.col("doc_id"))
-        links = self._links(seated.withColumn("block", F.explode(blocks)), "block")
-        components = connected_components(links, scratch)
-
-        crowds = circles.where(F.col("blocks") > 1).select("circle", "doc_id", "size")
-        if crowds.isEmpty():
-            return components
-        further = store(self._links_across_blocks(_with_roots(crowds, "doc_id", components), suspects, scratch), scratch)
-        return components if further.isEmpty() else connected_components(components.unionByName(further), scratch)
+        merges = [connected_components(self._links(seated.withColumn("block", F.explode(blocks)), "block"), scratch)]
+        if crowded.table.isEmpty():
+            return merges
+        crowds = store(_with_classes(crowded.join(members, how="left_semi"), merges), scratch)
+        return [*merges, connected_components(self._links_across_blocks(crowds, scratch), scratch)]
 
     def _links(self, seated: DataFrame, *block: str) -> DataFrame:
         """Merge the classes within each block of each circle, and link each to the smallest that it has joined."""
@@ -161,28 +167,25 @@ class NearDuplicates:
         rows = rows.repartition(shuffle_partitions(rows.sparkSession), "circle", *block)
         return rows.sortWithinPartitions("circle", *block).mapInArrow(link, "node bigint, root bigint")
 
-    def _links_across_blocks(self, crowds: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
+    def _links_across_blocks(self, crowds: DataFrame, scratch: str) -> DataFrame:
         """Let the strays of each large circle, the texts outside its largest class, meet all who could match them."""
-        crowds = store(crowds, scratch)
         sizes = crowds.groupBy("circle", "class_id").count()
         largest = sizes.groupBy("circle").agg(F.max_by("class_id", F.struct("count", "class_id")).alias("largest"))
-        members = crowds.join(largest, "circle").withColumn("is_stray", F.col("class_id") != F.col("largest"))
-        members = store(members.join(texts, "doc_id"), scratch)
-        hopeful = store(self._hopeful_strays(members), scratch)
-        strays = members.where("is_stray").join(broadcast_if_small(hopeful), "doc_id", "left_semi")
+        members = Summary(store(largest, scratch)).join(crowds).withColumn("is_stray", F.expr("class_id != largest"))
+        strays = Summary(self._hopeful_strays(members, scratch)).join(members.where("is_stray"), how="left_semi")
         hosts = members.where(~F.col("is_stray")).unionByName(strays)
 
         stray_blocks = self._blocks(F.when(F.col("is_stray"), F.col("size"))).alias("stray_blocks")
         shapes = hosts.groupBy("circle").agg(stray_blocks, self._blocks().alias("host_blocks")).dropna()
-        shapes = broadcast_if_small(store(shapes, scratch))
-        strays = strays.join(shapes, "circle").withColumn("stray_block", _block_of("stray_blocks"))
-        hosts = hosts.join(shapes, "circle").withColumn("host_block", _block_of("host_blocks"))
+        hosts = store(Summary(store(shapes, scratch)).join(hosts), scratch)
+        strays = hosts.where("is_stray").withColumn("stray_block", _block_of("stray_blocks"))
+        hosts = hosts.withColumn("host_block", _block_of("host_blocks"))
         strays = strays.withColumn("host_block", F.explode(_every_block("host_blocks")))
         hosts = hosts.withColumn("stray_block", F.explode(_every_block("stray_blocks")))
         is_there_as_stray = F.col("is_stray") & (F.col("stray_block") == _block_of("stray_blocks"))
         return self._links(strays.unionByName(hosts.where(~is_there_as_stray)), "stray_block", "host_block")
 
-    def _hopeful_strays(self, members: DataFrame) -> DataFrame:
+    def _hopeful_strays(self, members: DataFrame, scratch: str) -> DataFrame:
         """The strays that find enough of their shingles in other classes. The others cannot have a partner there."""
         shingle_words, similarity = self.shingle_words, self.similarity
 
@@ -206,5 +209,6 @@ class NearDuplicates:
         common = held.groupBy("shingle").agg((F.min("lowest") < F.max("highest")).alias("common")).where("common")
         strays = members.where("is_stray").select("doc_id", "text")
         wanted = strays.mapInArrow(needs, "doc_id bigint, needed bigint, shingles array<bigint>")
-        found = wanted.withColumn("shingle", F.explode("shingles")).join(common, "shingle", "left_semi")
-        return found.groupBy("doc_id", "needed").count().where(F.col("count") >= F.col("needed")).select("doc_id")
+        wanted = wanted.select("doc_id", "needed", F.explode("shingles").alias("shingle"))
+        found = Summary(store(common.select("shingle"), scratch)).join(wanted).groupBy("doc_id", "needed").count()
+        return store(found.where(F.col("count") >= F.col("needed")).select("doc_id"), scratch)

@@ -12,6 +12,7 @@ from tariffmatch.llm import near_duplicates
 from tariffmatch.llm.components import connected_components
 from tariffmatch.llm.near_duplicates import NearDuplicates
 from tariffmatch.llm.order_minhash import Shingles
+from tariffmatch.runtime.sizing import GROUP_ROWS
 from tests.llm.corpora import documents, odd_records, prose, table, words
 from tests.llm.test_words import edit_distance
 from tests.support import AS_IF_HUGE, rows
@@ -40,7 +41,8 @@ def corpus():
     texts = [edited(rng, base, rng.randint(0, 8)) for _ in range(50)]
     texts += itertools.accumulate(range(12), lambda text, _: edited(rng, text, 3), initial=words(rng, 100))
     texts += [words(rng, rng.randint(0, 40)) + passage for _ in range(30)]
-    texts += [base[50:] + base[:50], *[base] * 20, *(["ka"] * n for n in (40, 45, 90)), *(words(rng, 80) for _ in range(9))]
+    texts += [base[50:] + base[:50], *[base] * 20, *(["ka"] * n for n in (40, 45, 90))]
+    texts += [words(rng, 80) for _ in range(9)]
     rng.shuffle(texts)
     records = [*enumerate(map(" ".join, texts)), (500, ", ".join(base).upper()), *odd_records(1000)]
 
@@ -60,7 +62,7 @@ def corpus():
 def test_classes_equal_those_of_aligning_all_pairs(spark, settings, monkeypatch, corpus, route):
     records, expected = corpus
     if route == "blocks":
-        settings(AS_IF_HUGE)
+        settings(AS_IF_HUGE | {GROUP_ROWS.setting: 20})
         monkeypatch.setattr(near_duplicates, "VISITORS", 1)
     finder = NearDuplicates(block_bytes=4000) if route == "blocks" else NearDuplicates()
     found = rows(finder.classes(documents(spark, records)))
@@ -93,4 +95,4 @@ def test_components_of_chains_and_hubs(spark):
     links = [*itertools.pairwise(order), *((99, n) for n in range(50, 99)), (200, 200), (301, 300), (300, 301)]
     expected = roots(itertools.chain(*links), links)
     found = connected_components(table(spark, links, a=pa.int64(), b=pa.int64()))
-    assert rows(found) == sorted((node, root) for node, root in expected.items() if node != root)
+    assert rows(found.table) == sorted((node, root) for node, root in expected.items() if node != root)
