@@ -35,8 +35,8 @@ def approximate_neighbours(
 
     Both tables have ``id`` and a usable ``embedding``. The result has ``query_id``, ``doc_id``, ``rank`` and
     ``score``. The cells are fitted to all candidates. Of c cells, a query visits the nearest ``effort`` times
-    sqrt(c), or as many as fill its list, so the share of pairs compared falls as the tables grow. More effort finds
-    more of the true neighbours.
+    sqrt(c), or as many as hold several lists' worth of candidates, so the share of pairs compared falls as the tables
+    grow. More effort finds more of the true neighbours.
     """
     require_positive(top_k=top_k)
     spark, schema = queries.sparkSession, pair_schema(queries, candidates, list_values())
@@ -50,7 +50,8 @@ def approximate_neighbours(
 
     centres = _train_cells(candidates, min(2 * math.isqrt(candidate_count), max_centres(candidates, dimensions)))
     filed = materialize(candidates.withColumn("cell", nearest_centres_column(candidates, centres, 1)[0]))
-    depth = max(math.ceil(effort * math.sqrt(len(centres))), _depth_for_full_lists(filed, centres, top_k))
+    usual = effort * max(math.sqrt(len(centres)), 2 * top_k * len(centres) / candidate_count)
+    depth = max(math.ceil(usual), _depth_for_full_lists(filed, centres, top_k))
     routed = materialize(spread(queries).withColumn("cells", nearest_centres_column(queries, centres, depth)))
     visits = routed.select("id", "embedding", F.explode("cells").alias("cell"))
 

@@ -78,8 +78,9 @@ def test_schema_rules_need_no_job(spark):
 
 
 def test_proving_a_ranking_valid_takes_one_shuffle(spark, awkward_dir):
-    tables = (spark.read.parquet(f"{awkward_dir}/{n}.parquet") for n in ("run_rankings", "declarations", "regulations"))
-    assert physical_plan(ranking_checks._suspect_lists(*tables, ["baseline"], 10)).count("hashpartitioning") == 1
+    rankings, regulations = (spark.read.parquet(f"{awkward_dir}/{n}.parquet") for n in ("run_rankings", "regulations"))
+    proven = ranking_checks._proven_lists(rankings, regulations, 10, wanted=rankings.select(*ranking_checks.LIST))
+    assert physical_plan(proven).count("hashpartitioning") == 1
 
 
 @pytest.mark.parametrize(
