@@ -197,7 +197,8 @@ class CrossEntropyModel:
 
         The score is the target's loss minus the background's, so the lowest are most like the target. A null or
         wordless text has no tokens, and 0 for the rest. Rows that share an id are scored together as one
-        document. Rows without an id cannot be reported and are left out.
+        document. Rows without an id cannot be reported and are left out. Long texts are scored whole, further
+        columns are ignored, and an empty table stays empty.
         """
 
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -188,7 +188,7 @@ class LanguageModel:
         max_rows: int = 1000,
         max_bytes: int = 4 * MIB,
     ) -> LanguageModel:
-        """Learn from the rows whose ``label_column`` is not null.
+        """Learn from the rows whose ``label_column`` is not null. It may name up to 256 languages.
 
         Up to ``centroids`` per language are clustered from at most ``max_rows`` whole texts and ``max_bytes`` of
         it. The IDF weights and the rejection floors come from all rows. Short texts lie further from every
@@ -223,7 +223,8 @@ class LanguageModel:
 
         A text that is null or has no letter is ``und``, scores 0 and is rejected. Any other text names its
         nearest language even if it is rejected; a tie goes to the language that sorts first. If nothing was
-        learned, such texts are ``und`` but not rejected. Null ids and repeated rows are judged like any other.
+        learned, such texts are ``und`` but not rejected. Null ids and repeated rows are judged like any other,
+        long texts are read whole, further columns are ignored, and an empty table stays empty.
         """
         judged = spread(documents.select("doc_id", "text")).withColumn("verdict", self._verdict(documents.sparkSession))
         return judged.select("doc_id", "verdict.*")

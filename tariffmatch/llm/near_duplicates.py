@@ -77,6 +77,7 @@ class NearDuplicates:
 
         Null and wordless texts form one class. Repeated rows each get the same answer, and different texts under
         one id share a class. A row without an id is compared with nothing: its class is null and it is no duplicate.
+        Long texts are aligned whole, further columns are ignored, and an empty table stays empty.
         """
         texts = texts_of(documents).fillna({"text": ""})
         with scratch_folder(documents.sparkSession) as scratch:

@@ -91,7 +91,7 @@ class ForestIndex:
         Leaves hold about ``leaf_rows``, but a tree has at most a quarter as many leaves as the sample has rows.
         Rows take no part if their id is null or their vector is null, zero, not of the most common length, or holds
         a null or non-finite number. Of rows that share an id, the least vector counts. Among copies of one vector
-        only the smallest ids can ever be returned, so only those are stored.
+        only the smallest ids can ever be returned, so only those are stored. Other columns are ignored.
         """
         if min(neighbours, trees, leaf_rows, sample_rows) < 1:
             raise ValueError("neighbours, trees, leaf_rows and sample_rows must be positive")
@@ -221,7 +221,8 @@ class ForestIndex:
 
         def score_tile(rows: pa.Table, visitors: pa.Table) -> pa.Table:
             rows = rows.sort_by("leaf")
-            leaf, ids, vectors = rows["leaf"].to_numpy(), rows["vec_id"].to_numpy(), as_matrix(rows["vector"], dimensions)
+            leaf, ids = rows["leaf"].to_numpy(), rows["vec_id"].to_numpy()
+            vectors = as_matrix(rows["vector"], dimensions)
 
             def best(query_id: int, query: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
                 firsts = np.searchsorted(leaf, leaves)

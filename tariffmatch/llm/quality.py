@@ -153,7 +153,8 @@ class QualityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``score`` (the probability of label 1) and ``predicted`` for every row, without a shuffle.
 
-        A null or wordless text scores 0. Null ids and repeated rows are scored like any other row.
+        Texts of any length are pooled whole; a null or wordless one scores 0. Null ids and repeated rows are scored
+        like any other row, further columns are ignored, and an empty table stays empty.
         """
         shared = share(documents.sparkSession, (self.vectors, self.network))
 

@@ -76,7 +76,7 @@ def _routes(texts: DataFrame, window: int, group_suffixes: int) -> tuple[DataFra
         groups = max(shuffle_partitions(spark), math.ceil(suffixes / group_suffixes))
         placed = _partition(shared, math.ceil(group_suffixes * PREFIX_SHARE), scratch)
         placed = placed.select("spelling", F.pmod("prefix", F.lit(groups)).cast("int").alias("part"), "shares")
-        routes = F.collect_list(F.struct("spelling", "part", "shares")).alias("routes")
+        routes = F.collect_set(F.struct("spelling", "part", "shares")).alias("routes")
         return store(entries.join(placed, "spelling").groupBy("doc_id").agg(routes)), groups
 
 
@@ -133,7 +133,7 @@ def _find_repeats(suffixes: DataFrame, window: int) -> DataFrame:
     repeats = findings.withColumn("earliest", earliest).where(is_settled | (F.col("doc_id") > F.col("earliest")))
     extent = ((F.col("start") + F.col(name)).alias(name) for name in ("first", "end"))
     spans = repeats.withColumn("start", F.explode("starts")).groupBy("doc_id")
-    return spans.agg(F.collect_list(F.struct("version", *extent)).alias("spans"))
+    return spans.agg(F.collect_set(F.struct("version", *extent)).alias("spans"))
 
 
 def _merged_spans(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,7 +181,8 @@ def remove_repeats(documents: DataFrame, window: int = 50, group_suffixes: int =
     Every row comes back with its other columns, the ``text`` that is left, ``n_words`` (before), ``n_removed`` and
     ``removed`` (the ranges of words, ``first`` up to ``end``); input columns of those names are replaced. A removed
     stretch takes the white space after it along, and nothing else changes. A null text stays null and has no words.
-    A row without an id neither loses words nor takes any, and neither do rows of one id from each other.
+    A row without an id neither loses words nor takes any, and neither do rows of one id from each other. Texts of any
+    length are searched whole, and an empty table stays empty.
     """
     if window < 1 or group_suffixes < 1:
         raise ValueError("window and group_suffixes must be positive")

@@ -33,7 +33,11 @@ def _anchor_choices(window: int) -> int:
 
 @dataclass(frozen=True)
 class Suffixes:
-    """The anchored suffixes of several texts. One that recurs in a text with the same context is listed once."""
+    """The anchored suffixes of several texts. One that recurs in a text with the same context is listed once.
+
+    A context runs from ``first_word`` up to ``end_word`` of ``words`` and has ``lead`` words before its anchor.
+    Within its own text, it begins at each of its ``starts``.
+    """
 
     words: Words
     text: np.ndarray
@@ -45,7 +49,6 @@ class Suffixes:
 
     @classmethod
     def of(cls, texts: pa.Array, window: int) -> Suffixes:
-        """A context runs from ``first_word`` to ``end_word``, has ``lead`` words before its anchor, and begins at each of ``starts``."""
         words = Words.split(texts)
         hashes = words.hashes()
         letters = (hashes >> 56).astype(np.uint8).tobytes() + bytes(ANCHOR_WORDS)

@@ -168,7 +168,8 @@ class ToxicityModel:
 
         Returns ``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from a score of 0.5) and the log-likelihoods per
         word, ``toxic_log_likelihood`` and ``ordinary_log_likelihood``. A null or wordless text has both at 0
-        and scores 0. Null ids and repeated rows are scored like any other row.
+        and scores 0. Null ids and repeated rows are scored like any other row, further columns are ignored, and an
+        empty table stays empty.
         """
         shared = share(documents.sparkSession, (self.models, self.curve))
 

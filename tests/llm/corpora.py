@@ -34,7 +34,8 @@ def table(spark, records, **types):
 def documents(spark, records, **more):
     """A table of ``doc_id``, ``text`` and ``more``, followed by columns whose names clash."""
     records = [(*record, *CLASHING_NAMES) for record in records]
-    return table(spark, records, doc_id=pa.int64(), text=pa.string(), **more, **dict.fromkeys(CLASHING_NAMES, pa.string()))
+    clashing = dict.fromkeys(CLASHING_NAMES, pa.string())
+    return table(spark, records, doc_id=pa.int64(), text=pa.string(), **more, **clashing)
 
 
 def odd_records(first_id: int) -> list[tuple]:

@@ -12,7 +12,8 @@ from tests.support import rows
 
 def vectors(spark, records):
     records = [(*record, "clash", "clash") for record in records]
-    return table(spark, records, vec_id=pa.int64(), embedding=pa.list_(pa.float32()), vector=pa.string(), leaves=pa.string())
+    clashing = {"vector": pa.string(), "leaves": pa.string()}
+    return table(spark, records, vec_id=pa.int64(), embedding=pa.list_(pa.float32()), **clashing)
 
 
 def test_the_queue_yields_each_leaf_once_and_the_querys_own_first():
@@ -45,7 +46,7 @@ def test_recall_with_unequal_lengths_a_crowd_of_copies_and_small_tiles(spark):
 
 def test_unusable_rows_take_no_part_and_few_rows_are_all_listed(spark):
     good = [(0, [1, 0]), (1, [2, 1]), (1, [2, 1]), (2, [2, -1]), (3, [-1, 0])]
-    bad = [(4, None), (5, [0, 0]), (6, [1, None]), (7, [np.nan, 1]), (8, [np.inf, 1]), (9, [1]), (None, [9, 9]), (11, [])]
+    bad = [*enumerate([None, [0, 0], [1, None], [np.nan, 1], [np.inf, 1], [1], []], 4), (None, [9, 9])]
     stored = vectors(spark, good + bad)
     found = ForestIndex.build(stored).search(stored.where("vec_id = 0 or vec_id > 3"))
     assert rows(found) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0)]
