@@ -3,6 +3,12 @@
 A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but the
 last return the columns that they were given. :func:`run` writes each result as Parquet and reads it back, so a
 lost executor costs at most part of one stage.
+
+Every stage reads texts of any length whole, turns an empty table into an empty one, and leaves further columns
+alone whatever their names. Null and empty texts go in the first stage; given to a later one, they count as copies
+of each other, lose nothing, are clean, and pack as one end token. Of repeated rows the second stage keeps one, and
+the others treat each alike. A row without an id is compared with no other, and one without ``lang`` is judged but
+not learned from. Among equals the smaller ``doc_id`` stays.
 """
 
 from __future__ import annotations
