@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import string
@@ -10,8 +11,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tariffmatch.llm.arrays import bounds_of, owners, ranges
 from tariffmatch.llm.words import joined, pieces, slices, texts_of
@@ -22,6 +25,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SLICE_BYTES = 4 * MIB
 MEMO_BYTES = 8 * MIB
 FRAGMENTS_PER_CALL = 2048
+# Latin or Cyrillic letters after at most one space, which the byte-level pattern never splits.
+SINGLE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
 
 
 def _is_plain_byte_level(definition: str) -> bool:
@@ -34,7 +39,7 @@ def _is_plain_byte_level(definition: str) -> bool:
 
 
 def _safe_cuts(data: bytes) -> np.ndarray:
-    """Mark bytes before which that pattern always splits: an ASCII word or punctuation ends, and something lesser begins."""
+    """Mark where that pattern always splits: between a word and punctuation, and between either and white space."""
     kinds = bytearray(256)
     for kind, members in enumerate([" \n", string.punctuation, string.ascii_letters + string.digits], start=1):
         for code in members.encode():
@@ -57,24 +62,39 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
         self._by_fragments = by_fragments
+        # A byte-level model spells printable bytes as themselves, and the others with the rest of its alphabet.
+        alphabet = sorted(ByteLevel.alphabet())
+        spare = (sign for sign in alphabet if ord(sign) >= 256)
+        self._spelling = "".join(sign if sign in alphabet else next(spare) for sign in map(chr, range(256)))
         self._forget()
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
+    def _tokenize(self, fragments: pa.Array) -> pa.Array:
+        """Single words go straight to the tokenizer's model, which takes a third of the time of its full pipeline."""
+        texts = fragments.cast(pa.large_string())
+        is_word = pc.match_substring_regex(texts, SINGLE_WORD).to_numpy(zero_copy_only=False) & self._by_fragments
+        words = b",".join(fragments.filter(is_word).to_numpy(zero_copy_only=False))
+        spelled = codecs.charmap_decode(words, "strict", self._spelling)[0].split(",") if words else []
+        others = self._tokenizer.encode_batch_fast(texts.filter(~is_word).to_pylist(), add_special_tokens=False)
+        merged = map(self._tokenizer.model.tokenize, spelled)
+        ids = [[token.id for token in tokens] for tokens in merged] + [encoding.ids for encoding in others]
+        return pa.array(ids, self._known_ids.type).take(np.argsort(np.argsort(~is_word, kind="stable")))
+
     def _ids_of(self, fragments: pa.Array) -> pa.Array:
         if self._known.nbytes > MEMO_BYTES:
             self._forget()
-        seen = len(self._known)
-        coded = pa.concat_arrays([self._known, fragments]).dictionary_encode()
-        parts = [self._known_ids]
-        for first in range(seen, len(coded.dictionary), FRAGMENTS_PER_CALL):
-            new = coded.dictionary.slice(first, FRAGMENTS_PER_CALL).cast(pa.large_string())
-            encoded = self._tokenizer.encode_batch_fast(new.to_numpy(False).tolist(), add_special_tokens=False)
-            parts.append(pa.array([one.ids for one in encoded], self._known_ids.type))
-        self._known, self._known_ids = coded.dictionary, pa.concat_arrays(parts)
-        return self._known_ids.take(coded.indices[seen:])
+        coded = fragments.dictionary_encode()
+        recurring = pc.index_in(self._known, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[recurring[recurring >= 0]] = np.flatnonzero(recurring >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = (self._tokenize(new.slice(first, FRAGMENTS_PER_CALL)) for first in range(0, len(new), FRAGMENTS_PER_CALL))
+        self._known, self._known_ids = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._known_ids, *ids])
+        return self._known_ids.take(places).take(coded.indices)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and the bounds of each text among them."""
