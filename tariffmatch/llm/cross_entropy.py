@@ -15,12 +15,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tariffmatch.llm import blocks
 from tariffmatch.llm.arrays import HashIndex, list_sums, mix, runs
 from tariffmatch.llm.vocabulary import frequent_words
-from tariffmatch.llm.words import Words, slices, texts_of
+from tariffmatch.llm.words import Words, slices, text_of, texts_of
 from tariffmatch.operators.partial_sums import sum_over_rows
 from tariffmatch.runtime.session import share
 from tariffmatch.runtime.sizing import shuffle_partitions, spread
@@ -133,8 +132,7 @@ class CrossEntropyModel:
         if not 0 < discount <= 1:
             raise ValueError("discount must be above 0 and at most 1")
         shards = shuffle_partitions(target.sparkSession)
-        text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
-        corpora = [spread(corpus.select(text)) for corpus in (target, background)]
+        corpora = [spread(corpus.select(text_of(corpus).alias("text"))) for corpus in (target, background)]
         vocabulary = Vocabulary(frequent_words(corpora[0], Words.folded, min_share))
         table = _count_bigrams(corpora, vocabulary, shards)
         smoothing = _fit_smoothing(table, vocabulary.size, discount)
@@ -159,11 +157,9 @@ class CrossEntropyModel:
                 rare = np.flatnonzero(place < 0)
                 return np.array([bigrams[rare], np.repeat(ids, words.counts)[rare]])
 
-            for batch in filter(len, batches):
-                for many in blocks.gathered(map(questions, slices([batch]))):
-                    yield blocks.deal(many, shards, QUESTIONS)
-                yield blocks.deal(blocks.summed(np.hstack(sums)), shards, LOSSES)
-                sums.clear()
+            for many in blocks.gathered(map(questions, slices(batches))):
+                yield blocks.deal(many, shards, QUESTIONS)
+            yield blocks.deal(blocks.total(sums, 4), shards, LOSSES)
 
         return texts.mapInArrow(ask, blocks.BLOCKS)
 

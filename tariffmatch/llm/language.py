@@ -14,12 +14,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmatch.llm.arrays import as_matrix, as_rows, list_sums, owners, runs
 from tariffmatch.llm.training import labelled_sample
-from tariffmatch.llm.words import joined, slices, texts_of
+from tariffmatch.llm.words import joined, slices, text_of, texts_of
 from tariffmatch.operators.partial_sums import sum_over_rows
 from tariffmatch.runtime.session import share
 from tariffmatch.runtime.sizing import MIB, spread
@@ -208,15 +208,15 @@ class LanguageModel:
         classifier = NearestCentroid(idf, vectors, owner, [*map(str, languages), UNDETERMINED], lenient)
         return cls(dataclasses.replace(classifier, floors=_fit_floors(spread(labelled), classifier, tolerance)))
 
-    def _verdict(self, spark: SparkSession) -> Column:
-        shared = share(spark, self.classifier)
+    def _verdict(self, documents: DataFrame) -> Column:
+        shared = share(documents.sparkSession, self.classifier)
 
         @F.arrow_udf(VERDICT)
         def judge(texts: pa.Array) -> pa.Array:
             parts = slices([pa.record_batch({"text": texts})])
             return pa.concat_arrays([shared.value.judge(part["text"]) for part in parts])
 
-        return judge(F.make_valid_utf8(F.col("text").cast("string")))
+        return judge(text_of(documents))
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``lang_pred``, ``score`` (the cosine) and ``rejected`` for every row, without a shuffle.
@@ -226,9 +226,9 @@ class LanguageModel:
         learned, such texts are ``und`` but not rejected. Null ids and repeated rows are judged like any other,
         long texts are read whole, further columns are ignored, and an empty table stays empty.
         """
-        judged = spread(documents.select("doc_id", "text")).withColumn("verdict", self._verdict(documents.sparkSession))
+        judged = spread(documents.select("doc_id", "text")).withColumn("verdict", self._verdict(documents))
         return judged.select("doc_id", "verdict.*")
 
     def accepted(self, documents: DataFrame) -> DataFrame:
         """Keep the rows, with all their columns, that :meth:`predict` does not reject."""
-        return documents.where(~self._verdict(documents.sparkSession)["rejected"])
+        return documents.where(~self._verdict(documents)["rejected"])

@@ -22,7 +22,7 @@ from tariffmatch.runtime.session import share
 from tariffmatch.runtime.sizing import MIB, spread
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-SLICE_BYTES = 4 * MIB
+SLICE_BYTES = 2 * MIB
 MEMO_BYTES = 8 * MIB
 FRAGMENTS_PER_CALL = 2048
 # Latin or Cyrillic letters after at most one space, which the byte-level pattern never splits.
@@ -103,6 +103,7 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._ids_of(pieces(data, cuts))
+        pa.default_memory_pool().release_unused()
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
 

@@ -22,12 +22,23 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 1 << 13
 LONG_WORD_BYTES = 64
+# By default a batch holds 64 MB of text, of which the JVM and the worker each keep copies outside the heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
+
+
+def text_of(documents: DataFrame) -> Column:
+    """The column ``text``, with U+FFFD in place of broken UTF-8.
+
+    Unless the session has its own limit on Arrow batches, it is given one that suits long texts.
+    """
+    if documents.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        documents.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return F.make_valid_utf8(F.col("text").cast("string"))
 
 
 def texts_of(documents: DataFrame, *others: Column) -> DataFrame:
-    """Select ``doc_id`` and ``text``, with U+FFFD in place of broken UTF-8, and the ``others``."""
-    text = F.make_valid_utf8(F.col("text").cast("string"))
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *others)
+    """Select ``doc_id``, :func:`text_of` the documents, and the ``others``."""
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_of(documents).alias("text"), *others)
 
 
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
