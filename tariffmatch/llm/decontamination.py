@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tariffmatch.llm.joins import Summary
 from tariffmatch.llm.numbering import unpack_rows
 from tariffmatch.llm.positional_index import PositionalIndex, as_term, split_words
 from tariffmatch.runtime.sizing import broadcast_if_small
@@ -49,13 +50,14 @@ def contamination(
         is_indexed = isinstance(documents, PositionalIndex)
         index = documents if is_indexed else PositionalIndex.build(documents, f"{scratch}/postings")
         windows = _windows(benchmark, window)
-        phrases = store(windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id()), scratch)
+        distinct = windows.select("terms").distinct()
+        phrases = store(distinct.withColumn("phrase", F.monotonically_increasing_id()), scratch)
         items = windows.join(phrases, "terms").select("phrase", F.col("item_id").cast("string").alias("item_id"))
-        matches = index.search(phrases, slop, scratch)
+        matches = store(index.search(phrases, slop, scratch), scratch)
 
         span = F.struct("first", (F.col("last") + 1).alias("end"))
         spans = matches.groupBy("document").agg(_merged(F.sort_array(F.collect_set(span))).alias("spans"))
-        sources = matches.select("document", "phrase").distinct().join(items, "phrase")
+        sources = Summary(store(items, scratch)).join(matches)
         sources = sources.groupBy("document").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         report = index.documents().join(spans, "document", "left").join(sources, "document", "left")
         report = report.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})

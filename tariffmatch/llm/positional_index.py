@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tariffmatch.llm.joins import Summary
 from tariffmatch.llm.words import texts_of
 from tariffmatch.runtime.sizing import broadcast_if_small, is_small, spread
 from tariffmatch.runtime.workspace import output_folder, store
@@ -100,7 +101,7 @@ class PositionalIndex:
     def _by_rarity(self, phrases: DataFrame, folder: str | None) -> DataFrame:
         """Number each phrase's terms from the rarest. Phrases with a term that no document has are left out."""
         terms = phrases.select("phrase", F.size("terms").alias("size"), F.posexplode("terms").alias("offset", "term"))
-        counted = terms.join(self._lists(terms).groupBy("term").count(), "term")
+        counted = Summary(store(self._lists(terms).groupBy("term").count(), folder)).join(terms)
         phrase = Window.partitionBy("phrase")
         ranked = counted.withColumns(
             {"rarity": F.row_number().over(phrase.orderBy("count", "offset")), "known": F.count("*").over(phrase)}
