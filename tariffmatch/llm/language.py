@@ -33,7 +33,7 @@ SCRAMBLER = np.uint32(0x9E3779B1)
 LENGTH_CLASSES = 32
 CLUSTERING_ROUNDS = 12
 MAX_LANGUAGES = 256
-VERDICT = "lang_pred string, score double, rejected boolean"
+ANSWER = "lang_pred string, score double, rejected boolean"
 
 
 class Vectors(NamedTuple):
@@ -208,10 +208,10 @@ class LanguageModel:
         classifier = NearestCentroid(idf, vectors, owner, [*map(str, languages), UNDETERMINED], lenient)
         return cls(dataclasses.replace(classifier, floors=_fit_floors(spread(labelled), classifier, tolerance)))
 
-    def _verdict(self, documents: DataFrame) -> Column:
+    def _answer(self, documents: DataFrame) -> Column:
         shared = share(documents.sparkSession, self.classifier)
 
-        @F.arrow_udf(VERDICT)
+        @F.arrow_udf(ANSWER)
         def judge(texts: pa.Array) -> pa.Array:
             parts = slices([pa.record_batch({"text": texts})])
             return pa.concat_arrays([shared.value.judge(part["text"]) for part in parts])
@@ -226,9 +226,9 @@ class LanguageModel:
         learned, such texts are ``und`` but not rejected. Null ids and repeated rows are judged like any other,
         long texts are read whole, further columns are ignored, and an empty table stays empty.
         """
-        judged = spread(documents.select("doc_id", "text")).withColumn("verdict", self._verdict(documents))
-        return judged.select("doc_id", "verdict.*")
+        judged = spread(documents.select("doc_id", "text")).withColumn("answer", self._answer(documents))
+        return judged.select("doc_id", "answer.*")
 
     def accepted(self, documents: DataFrame) -> DataFrame:
         """Keep the rows, with all their columns, that :meth:`predict` does not reject."""
-        return documents.where(~self._verdict(documents)["rejected"])
+        return documents.where(~self._answer(documents)["rejected"])

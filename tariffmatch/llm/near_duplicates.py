@@ -75,8 +75,8 @@ class NearDuplicates:
     def classes(self, documents: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``class_id`` (the smallest id in its class) and ``is_duplicate`` for every row.
 
-        Null and wordless texts form one class. Repeated rows each get the same answer, and different texts under
-        one id share a class. A row without an id is compared with nothing: its class is null and it is no duplicate.
+        Null and wordless texts form one class. Repeated rows each get the same answer, and an id with several texts
+        has the links of all. A row without an id is compared with nothing: its class is null and it is no duplicate.
         Long texts are aligned whole, further columns are ignored, and an empty table stays empty.
         """
         texts = texts_of(documents).fillna({"text": ""})
@@ -203,13 +203,14 @@ class NearDuplicates:
             for part in slices(batches):
                 _, labelled, counts = Shingles.of(part["text"], shingle_words)
                 needed, own = counts - allowed_edits(counts, similarity), as_lists(labelled.view(np.int64), counts)
-                yield pa.record_batch({"doc_id": part["doc_id"], "needed": needed, "shingles": own})
+                yield part.drop_columns("text").append_column("needed", pa.array(needed)).append_column("shingles", own)
 
         together = members.select("class_id", "text").sortWithinPartitions("class_id")
         held = together.mapInArrow(holders, "shingle bigint, lowest bigint, highest bigint")
         common = held.groupBy("shingle").agg((F.min("lowest") < F.max("highest")).alias("common")).where("common")
-        strays = members.where("is_stray").select("doc_id", "text")
-        wanted = strays.mapInArrow(needs, "doc_id bigint, needed bigint, shingles array<bigint>")
-        wanted = wanted.select("doc_id", "needed", F.explode("shingles").alias("shingle"))
-        found = Summary(store(common.select("shingle"), scratch)).join(wanted).groupBy("doc_id", "needed").count()
+        strays = members.where("is_stray").select("circle", "doc_id", "text")
+        wanted = strays.mapInArrow(needs, "circle bigint, doc_id bigint, needed bigint, shingles array<bigint>")
+        stray = ["circle", "doc_id", "needed"]
+        wanted = wanted.select(*stray, F.explode("shingles").alias("shingle"))
+        found = Summary(store(common.select("shingle"), scratch)).join(wanted).groupBy(*stray).count()
         return store(found.where(F.col("count") >= F.col("needed")).select("doc_id"), scratch)

@@ -34,7 +34,8 @@ def labels_of(spark, records, name):
 
 
 @pytest.mark.parametrize(
-    ("model", "column", "odd_one", "its_label"), [(ToxicityModel, "toxic", abusive, 1), (QualityModel, "quality", junk, 0)]
+    ("model", "column", "odd_one", "its_label"),
+    [(ToxicityModel, "toxic", abusive, 1), (QualityModel, "quality", junk, 0)],
 )
 def test_unseen_documents_are_told_apart_and_odd_rows_are_scored(spark, model, column, odd_one, its_label):
     rng = random.Random(1)
