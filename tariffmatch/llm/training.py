@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffmatch.llm.words import texts_of
-from tariffmatch.runtime.skew import first_rows
 from tariffmatch.runtime.workspace import store
 
 
@@ -25,13 +24,18 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """Draw whole texts, at most ``max_rows`` and ``max_bytes`` for each label, as ``doc_id, text, label``.
 
-    The draw follows a hash of the id, so partitioning does not change it. Only the drawn ids are broadcast and
-    only the drawn texts are shuffled. Copies of a text under one label count once.
+    The draw follows a hash of the id, so partitioning does not change it. The few labels are counted first,
+    which tells how small a hash must be to stand a chance, so little more than the sample is ever shuffled. Copies
+    of a text under one label count once.
     """
     if max_rows < 1 or max_bytes < 1:
         raise ValueError("the bounds of the sample must be positive")
     luck = [F.xxhash64("doc_id"), F.col("doc_id")]
-    drawn = first_rows(labels.select("doc_id", "label"), ["label"], luck, max_rows, "place").drop("place").distinct()
+    counted = labels.select("doc_id", "label").join(F.broadcast(labels.groupBy("label").count()), "label")
+    expected_place = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
+    lucky = counted.where(expected_place < 1.2 * max_rows + 100).drop("count").distinct()
+    place = F.row_number().over(Window.partitionBy("label").orderBy(*luck))
+    drawn = lucky.withColumn("place", place).where(F.col("place") <= max_rows).drop("place")
     texts = texts_of(documents).join(F.broadcast(drawn), "doc_id").fillna({"text": ""})
     size = F.octet_length("text")
     texts = texts.where(size <= max_bytes).groupBy("label", "text").agg(F.min("doc_id").alias("doc_id"))
