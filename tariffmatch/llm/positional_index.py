@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 
 from tariffmatch.llm.joins import Summary
 from tariffmatch.llm.words import texts_of
-from tariffmatch.runtime.sizing import broadcast_if_small, is_small, spread
+from tariffmatch.runtime.sizing import MIB, broadcast_if_small, is_small, spread
 from tariffmatch.runtime.workspace import output_folder, store
 
 # Anything but ASCII controls, spaces and punctuation.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 # Lists are skipped in stretches of 32 positions.
 STRETCH_BITS = 5
+# Terms are stored as numbers in a dictionary and the rest as differences, in row groups that a writer easily holds.
+STORAGE = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
+    "parquet.enable.dictionary#term": "true",
+    "parquet.dictionary.page.size": str(16 * MIB),
+    "parquet.block.size": str(32 * MIB),
+}
 
 
 def split_words(text: Column) -> Column:
@@ -32,7 +41,7 @@ def as_term(word: Column) -> Column:
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """``postings`` has ``term, document, position`` for every word, each file with a term's postings together.
+    """``postings`` has ``term, document, position`` for every word, partitioned by document.
 
     ``document`` numbers the indexed rows. Each ends with a posting without a term, which holds its ``doc_id``.
     """
@@ -52,11 +61,7 @@ class PositionalIndex:
             "position",
             F.when(F.col("word").isNull(), F.col("doc_id")).alias("doc_id"),
         )
-        # A hash brings equal terms together by radix sort. The second Parquet format stores the rest as differences.
-        options = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
-        options["parquet.enable.dictionary#term"] = "true"
-        options["parquet.dictionary.page.size"] = str(1 << 24)
-        postings.sortWithinPartitions(F.hash("term")).write.options(**options).parquet(path)
+        postings.write.options(**STORAGE).parquet(path)
         return cls.load(spark, path)
 
     @classmethod
