@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tariffmatch.llm.arrays import mix, sigmoid
 from tariffmatch.llm.language import LanguageModel
@@ -73,7 +74,7 @@ def test_the_sample_keeps_whole_texts_within_both_bounds(spark):
     docs = documents(spark, [(n, f"{n:010d}" * (1 + n % 2)) for n in range(200)])
     labels = labels_of(spark, [(n, n % 2) for n in range(200)], "label")
     sample = labelled_sample(docs, labels, max_rows=30, max_bytes=400)
-    assert rows(sample.selectExpr("label", "length(text)").groupBy("*").count()) == [(0, 10, 30), (1, 20, 20)]
+    assert rows(sample.groupBy("label", F.length("text")).count()) == [(0, 10, 30), (1, 20, 20)]
     assert rows(labelled_sample(docs.repartition(5), labels.repartition(3), 30, 400)) == rows(sample)
 
 
