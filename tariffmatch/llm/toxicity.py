@@ -20,6 +20,7 @@ from tariffmatch.llm.training import binary_labels, importance, labelled_sample,
 from tariffmatch.llm.words import Words, slices, texts_of
 from tariffmatch.runtime.session import share
 from tariffmatch.runtime.sizing import MIB, spread
+from tariffmatch.runtime.workspace import scratch_folder, store
 
 FOLDS = 4
 # A word's log-likelihood ratio counts once in full, and again for what it has above each of these margins.
@@ -35,29 +36,31 @@ def _pair_hashes(previous: np.ndarray, current: np.ndarray) -> np.ndarray:
 class KneserNeyPair:
     """Interpolated Kneser-Ney models of class 0 and class 1. The last column of each table stands for the unseen."""
 
-    def __init__(self, words: np.ndarray, left: np.ndarray, right: np.ndarray, counts: np.ndarray, discount: float):
-        """``counts[c, i]`` is the count of the bigram ``words[left[i]], words[right[i]]`` in class ``c``."""
+    def __init__(self, unigrams: tuple, contexts: tuple, bigrams: tuple, discount: float) -> None:
+        """Each table is its word hashes and then one row of counts per class.
 
-        def per_word(side: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-            return np.array([np.bincount(side, row, len(words) + 1) for row in amounts], float)
+        ``unigrams`` has every word's number of distinct predecessors, and ``contexts`` the sum of the counts of the
+        bigrams that a word begins. Bigrams and contexts whose counts are within the ``discount`` may be left out.
+        """
+        (words, continuations), (first_words, totals), (previous, current, counts) = unigrams, contexts, bigrams
+        self._words, self._contexts = HashIndex(words), HashIndex(first_words)
+        self._pairs = HashIndex(_pair_hashes(previous, current))
 
-        continuations = per_word(right, counts > 0)
+        continuations = np.pad(continuations, [(0, 0), (0, 1)])
         handed_down = np.minimum(continuations, discount)
         shared = handed_down.sum(axis=0) + 0.5
         own = (continuations - handed_down) / np.maximum(continuations.sum(axis=1, keepdims=True), 1)
         self._unigram = own + (1 - own.sum(axis=1, keepdims=True)) * shared / shared.sum()
 
-        kept = (counts > discount).any(axis=0)
-        direct = np.maximum(counts[:, kept] - discount, 0) / np.maximum(per_word(left, counts), 1)[:, left[kept]]
-        self._backoff = 1 - per_word(left[kept], direct)
+        context = self._contexts.find(previous)
+        direct = np.maximum(counts - discount, 0) / np.maximum(totals, 1)[:, context]
+        self._backoff = 1.0 - np.array([np.bincount(context, row, len(first_words) + 1) for row in direct])
         self._direct = np.pad(direct, [(0, 0), (0, 1)])
-        self._words = HashIndex(words)
-        self._pairs = HashIndex(_pair_hashes(words[left[kept]], words[right[kept]]))
 
     def log_probabilities(self, previous: np.ndarray, current: np.ndarray) -> np.ndarray:
         """Per class, the log-probability of each word after its predecessor, both given as hashes."""
         direct = self._direct.take(self._pairs.find(_pair_hashes(previous, current)), axis=1)
-        backoff = self._backoff.take(self._words.find(previous), axis=1)
+        backoff = self._backoff.take(self._contexts.find(previous), axis=1)
         return np.log(direct + backoff * self._unigram.take(self._words.find(current), axis=1))
 
     def compare(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,8 +74,8 @@ class KneserNeyPair:
         return means[:, :2], means[:, 2:]
 
 
-def _fit_models(sample: DataFrame, discount: float) -> list[KneserNeyPair]:
-    """One pair of models without each fold of the sample, and last the pair from all of it."""
+def _count_bigrams(sample: DataFrame) -> DataFrame:
+    """Per bigram and class, the number of distinct words before it: in the sample without each fold, then in all."""
 
     def list_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -83,16 +86,46 @@ def _fit_models(sample: DataFrame, discount: float) -> list[KneserNeyPair]:
             yield pa.record_batch({"before": words.shifted(previous, 0), "previous": previous, "word": word, **marks})
 
     trigrams = sample.mapInArrow(list_trigrams, "before bigint, previous bigint, word bigint, label int, fold int")
-    only_fold = F.when(F.min("fold") == F.max("fold"), F.min("fold")).otherwise(-1).cast("tinyint").alias("only_fold")
-    kinds = trigrams.groupBy(F.col("label").cast("tinyint").alias("label"), "before", "previous", "word").agg(only_fold)
-    counted = kinds.groupBy("label", "previous", "word", "only_fold").count().toArrow()
-    label, previous, word, only_fold, count = (column.to_numpy() for column in counted)
-    words, sides = np.unique(np.concatenate([previous, word]).view(np.uint64), return_inverse=True)
-    pairs, pair = np.unique(sides[: len(word)] << 32 | sides[len(word) :], return_inverse=True)
+    only_fold = F.when(F.min("fold") == F.max("fold"), F.min("fold")).otherwise(-1).alias("only_fold")
+    kinds = trigrams.groupBy("previous", "word", "before", "label").agg(only_fold)
+    counts = (
+        F.count_if((F.col("label") == label) & (F.col("only_fold") != fold)).cast("int").alias(_count_name(fold, label))
+        for fold in range(FOLDS + 1)
+        for label in (0, 1)
+    )
+    return kinds.groupBy("previous", "word").agg(*counts)
+
+
+def _count_name(fold: int, label: int) -> str:
+    return f"class_{label}_without_{fold}"
+
+
+def _fit_models(sample: DataFrame, discount: float) -> list[KneserNeyPair]:
+    """One pair of models without each fold of the sample, and last the pair from all of it.
+
+    Most bigrams are discounted to nothing, so they are collected only as sums per word.
+    """
+    with scratch_folder(sample.sparkSession) as scratch:
+        bigrams = store(_count_bigrams(sample), scratch)
+        names = bigrams.columns[2:]
+        matters = F.greatest(*names) > discount
+        summaries = [
+            bigrams.groupBy("word").agg(*(F.count_if(F.col(name) > 0).cast("int").alias(name) for name in names)),
+            bigrams.groupBy("previous").agg(*(F.sum(name).alias(name) for name in names)).where(matters),
+            bigrams.where(matters),
+        ]
+        words, contexts, pairs = (summary.toArrow() for summary in summaries)
+
+    def hashes(table: pa.Table, column: str) -> np.ndarray:
+        return table[column].to_numpy().view(np.uint64)
 
     def without(fold: int) -> KneserNeyPair:
-        counts = [np.bincount(pair, count * ((label == kind) & (only_fold != fold)), len(pairs)) for kind in (0, 1)]
-        return KneserNeyPair(words, pairs >> 32, pairs & 0xFFFFFFFF, np.array(counts), discount)
+        def counts(table: pa.Table, *keys: str) -> tuple[np.ndarray, ...]:
+            by_class = np.array([table[_count_name(fold, label)].to_numpy() for label in (0, 1)])
+            return *(hashes(table, key) for key in keys), by_class
+
+        tables = counts(words, "word"), counts(contexts, "previous"), counts(pairs, "previous", "word")
+        return KneserNeyPair(*tables, discount)
 
     return [without(fold) for fold in range(FOLDS + 1)]
 

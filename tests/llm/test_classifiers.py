@@ -63,8 +63,9 @@ def test_without_documents_or_labels_nothing_is_predicted(spark, model, column):
 
 def test_both_kneser_ney_models_are_distributions_and_agree_on_rare_words():
     hashes = mix(np.arange(1, 6, dtype=np.uint64))
-    left, right = np.array([0, 1, 2, 0, 1]), np.array([1, 1, 1, 2, 3])
-    pair = KneserNeyPair(hashes[:4], left, right, np.array([[5, 2, 1, 1, 0], [1, 4, 1, 0, 1]]), discount=1.0)
+    bigrams = hashes[[0, 1, 2, 0, 1]], hashes[[1, 1, 1, 2, 3]], np.array([[5, 2, 1, 1, 0], [1, 4, 1, 0, 1]])
+    unigrams = hashes[:4], np.array([[0, 3, 1, 0], [0, 3, 0, 1]])
+    pair = KneserNeyPair(unigrams, (hashes[:3], np.array([[6, 2, 1], [1, 5, 1]])), bigrams, discount=1.0)
     for previous in hashes:
         np.testing.assert_allclose(np.exp(pair.log_probabilities(np.full(5, previous), hashes)).sum(axis=1), 1)
     np.testing.assert_allclose(*pair.log_probabilities(hashes[[4, 4]], hashes[[2, 3]]))
