@@ -15,6 +15,7 @@ from tariffmatch.runtime.workspace import output_folder, store
 
 # Anything but ASCII controls, spaces and punctuation.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+POSTINGS = "term string, document bigint, position int, doc_id bigint, n_words bigint"
 # Lists are skipped in stretches of 32 positions.
 STRETCH_BITS = 5
 # Terms are stored as numbers in a dictionary and the rest as differences, in row groups that a writer easily holds.
@@ -35,15 +36,16 @@ def split_words(text: Column) -> Column:
 
 def as_term(word: Column) -> Column:
     """Lower the letters A to Z, and no others."""
+    is_ascii = F.octet_length(word) == F.length(word)
     lowered = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(lowered)
+    return F.when(is_ascii, F.lower(word)).when(word.rlike("[A-Z]"), lowered).otherwise(word)
 
 
 @dataclass(frozen=True)
 class PositionalIndex:
     """``postings`` has ``term, document, position`` for every word, partitioned by document.
 
-    ``document`` numbers the indexed rows. Each ends with a posting without a term, which holds its ``doc_id``.
+    ``document`` numbers the indexed rows. Each ends with a termless posting that holds ``doc_id`` and ``n_words``.
     """
 
     postings: DataFrame
@@ -60,18 +62,18 @@ class PositionalIndex:
             "document",
             "position",
             F.when(F.col("word").isNull(), F.col("doc_id")).alias("doc_id"),
+            F.when(F.col("word").isNull(), F.col("position").cast("long")).alias("n_words"),
         )
         postings.write.options(**STORAGE).parquet(path)
         return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PositionalIndex:
-        return cls(spark.read.schema("term string, document bigint, position int, doc_id bigint").parquet(path))
+        return cls(spark.read.schema(POSTINGS).parquet(path))
 
     def documents(self) -> DataFrame:
         """Return ``document``, ``doc_id`` and ``n_words`` of every indexed row."""
-        ends = self.postings.where(F.col("term").isNull())
-        return ends.select("document", "doc_id", F.col("position").cast("long").alias("n_words"))
+        return self.postings.where(F.col("n_words").isNotNull()).select("document", "doc_id", "n_words")
 
     def search(self, phrases: DataFrame, slop: int = 0, folder: str | None = None) -> DataFrame:
         """Find ``phrases``, given as a unique ``phrase`` and its array of ``terms``, in all documents.
@@ -85,33 +87,48 @@ class PositionalIndex:
         """
         if slop < 0:
             raise ValueError("slop must not be negative")
-        terms = self._by_rarity(phrases, folder)
+        terms, lists = self._look_up(phrases, folder)
+        terms = _by_rarity(terms, lists, folder)
         rarity, size = F.col("rarity"), F.col("size")
         rarest = broadcast_if_small(terms.where(rarity == 1).select("term", "phrase", "offset"))
         start = F.col("position") - F.col("offset")
         span = F.col("position").alias("first"), F.col("position").alias("last")
-        found = self.postings.join(rarest, "term").select("phrase", "document", start.alias("start"), *span)
+        found = lists.join(rarest, "term").select("phrase", "document", start.alias("start"), *span)
 
         # A phrase that has run out of terms checks its last one again.
         second, others = terms.where(rarity == F.least(size, F.lit(2))), terms.where(rarity >= F.least(size, F.lit(3)))
-        found = store(_intersect(found, second.withColumn("needed", F.lit(1)), self._lists(second), slop), folder)
-        lists = _skip_to(self._lists(others), found, terms, slop)
+        found = store(_intersect(found, second.withColumn("needed", F.lit(1)), _lists_of(second, lists), slop), folder)
+        lists = _skip_to(_lists_of(others, lists), found, terms, slop)
         found = _intersect(found, others.withColumn("needed", F.greatest(size - 2, F.lit(1))), lists, slop)
         return found.drop("start")
 
-    def _lists(self, terms: DataFrame) -> DataFrame:
-        lists = self.postings.join(broadcast_if_small(terms.select("term")), "term", "left_semi")
-        return lists.select("term", "document", "position")
+    def _look_up(self, phrases: DataFrame, folder: str | None) -> tuple[DataFrame, DataFrame]:
+        """The terms of each phrase and the whole lists of those terms, both with a number in place of each ``term``.
 
-    def _by_rarity(self, phrases: DataFrame, folder: str | None) -> DataFrame:
-        """Number each phrase's terms from the rarest. Phrases with a term that no document has are left out."""
+        Reading words costs several times as much as reading numbers, so a search reads the indexed words only here.
+        """
         terms = phrases.select("phrase", F.size("terms").alias("size"), F.posexplode("terms").alias("offset", "term"))
-        counted = Summary(store(self._lists(terms).groupBy("term").count(), folder)).join(terms)
-        phrase = Window.partitionBy("phrase")
-        ranked = counted.withColumns(
-            {"rarity": F.row_number().over(phrase.orderBy("count", "offset")), "known": F.count("*").over(phrase)}
-        )
-        return store(ranked.where(F.col("known") == F.col("size")).drop("known", "count"), folder)
+        distinct = terms.select("term").distinct()
+        vocabulary = Summary(store(distinct.withColumn("number", F.monotonically_increasing_id()), folder))
+
+        def numbered(rows: DataFrame) -> DataFrame:
+            return vocabulary.join(rows).drop("term").withColumnRenamed("number", "term")
+
+        return numbered(terms), store(numbered(self.postings.select("term", "document", "position")), folder)
+
+
+def _lists_of(terms: DataFrame, lists: DataFrame) -> DataFrame:
+    return lists.join(broadcast_if_small(terms.select("term")), "term", "left_semi")
+
+
+def _by_rarity(terms: DataFrame, lists: DataFrame, folder: str | None) -> DataFrame:
+    """Number each phrase's terms from the rarest. Phrases with a term that no document has are left out."""
+    counted = Summary(store(lists.groupBy("term").count(), folder)).join(terms)
+    phrase = Window.partitionBy("phrase")
+    ranked = counted.withColumns(
+        {"rarity": F.row_number().over(phrase.orderBy("count", "offset")), "known": F.count("*").over(phrase)}
+    )
+    return store(ranked.where(F.col("known") == F.col("size")).drop("known", "count"), folder)
 
 
 def _skip_to(lists: DataFrame, candidates: DataFrame, terms: DataFrame, slop: int) -> DataFrame:

@@ -6,8 +6,10 @@ from collections import Counter
 
 import pyarrow as pa
 
+from tariffmatch.llm import decontamination, positional_index
 from tariffmatch.llm.decontamination import contamination
 from tariffmatch.llm.positional_index import PositionalIndex
+from tariffmatch.runtime.workspace import store
 from tests.llm.corpora import documents, odd_records, prose, table, words
 from tests.support import AS_IF_HUGE, physical_plan, rows
 
@@ -49,6 +51,21 @@ def test_reports_equal_brute_force_with_and_without_broadcasts(spark, settings):
         assert Counter((*row[:3], tuple(row[3]), row[4]) for row in report) == Counter(brute_force(records, items))
 
 
+def test_the_indexed_words_are_read_once(spark, settings, monkeypatch):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    plans = []
+
+    def recording_store(frame, folder=None):
+        plans.append(physical_plan(frame))
+        return store(frame, folder)
+
+    for module in (decontamination, positional_index):
+        monkeypatch.setattr(module, "store", recording_store)
+    benchmark = table(spark, [(1, "ka ri mo")], item_id=pa.int64(), text=pa.string())
+    assert rows(contamination(documents(spark, [(1, "ta Ka ri mo")]), benchmark), "n_words", "n_hit") == [(4, 3)]
+    assert len(re.findall(r"FileScan parquet \[term#.*/postings", "\n".join(plans))) == 1
+
+
 def test_a_stored_index_answers_phrase_and_proximity_queries(spark, tmp_path):
     texts = ["the quick fox", "the quick brown fox", "the very very quick fox", "the quick", "quick the"]
     PositionalIndex.build(documents(spark, enumerate(texts)), str(tmp_path / "index"))
