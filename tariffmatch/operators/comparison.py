@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffmatch.operators.evaluation import label_outcomes, rank_within, run_metrics, run_names
+from tariffmatch.operators.evaluation import label_outcomes, rank_within, run_metrics, run_names, run_table
 from tariffmatch.operators.reports import literal_rows, union_all
 from tariffmatch.runtime.skew import first_rows
 from tariffmatch.schema import TOP_K
@@ -102,5 +102,5 @@ def _overlap(listed: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 def leaderboard(submissions: DataFrame, rankings: DataFrame, labels: DataFrame) -> DataFrame:
     """Each experiment's last submission with the metrics of its run. A run without rows scores 0."""
     latest = first_rows(submissions, ["experiment"], [F.desc("submission_no")], 1, "recency")
-    scored = run_metrics(rankings, labels, run_names(latest))
+    scored = run_metrics(rankings, labels, run_table(latest))
     return latest.join(scored, "run_name").select("experiment", "submission_no", "configuration", *scored.columns)

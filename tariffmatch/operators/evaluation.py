@@ -7,11 +7,11 @@ denominator, and the alternative regulation earns nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffmatch.functions.codes import LEVEL_LENGTHS, ancestor_code, is_full_code
@@ -20,6 +20,7 @@ from tariffmatch.functions.numbers import finite_or_null
 from tariffmatch.functions.text import declaration_text
 from tariffmatch.functions.wording import hard_case_tags
 from tariffmatch.operators.reports import each_of, examples, first_that_holds, grid
+from tariffmatch.runtime.bloom import flag_possible_matches
 from tariffmatch.runtime.sizing import distinct_names, fits_broadcast, is_auto_broadcast
 from tariffmatch.runtime.skew import join_lookup, join_skewed
 from tariffmatch.runtime.workspace import store
@@ -27,27 +28,52 @@ from tariffmatch.schema import TOP_K
 
 CUTOFFS = (1, 5, 10)
 BOOTSTRAP_RESAMPLES = 20_000
+ANSWER = ["declaration_id", "expected_regulation_id"]
+
+# The names that a caller gives, or a table of any length with one row per ``run_name``.
+Runs = Sequence[str] | DataFrame
 
 
 def run_names(rankings: DataFrame) -> list[str]:
+    """The runs as a list, for reports that repeat every label or every other run for each of them."""
     return distinct_names(rankings, "run_name")
 
 
-def label_outcomes(rankings: DataFrame, labels: DataFrame, runs: Sequence[str]) -> DataFrame:
-    """Every label once per run, with ``expected_rank`` and the best finite ``expected_score`` at that rank.
+def run_table(rankings: DataFrame) -> DataFrame:
+    """One stored row per ``run_name``, however many there are."""
+    return store(rankings.select("run_name").dropna().distinct())
+
+
+def _can_broadcast(answers: DataFrame) -> bool:
+    return is_auto_broadcast(answers) or fits_broadcast(answers)
+
+
+def _best_rows(rankings: DataFrame, labels: DataFrame) -> DataFrame:
+    """The best rank of each run's pairs that may be expected, and the best finite score at that rank.
 
-    Both are null on a miss. Labels that can be broadcast pick their rows where those lie. The rest is reduced to one
-    row per pair before it is shuffled, so a declaration that was ranked over and over does not load one task.
+    The labels, or a Bloom filter of them, pick their rows where those lie. The rest is reduced to one row per pair
+    before it is shuffled, so a declaration that was ranked over and over does not load one task.
     """
-    pair = ["declaration_id", "expected_regulation_id"]
-    rows = rankings.where((F.col("rank") >= 1) & F.col("run_name").isin(*runs))
-    rows, answers = rows.withColumnRenamed("regulation_id", "expected_regulation_id"), labels.select(*pair)
-    if is_auto_broadcast(answers) or fits_broadcast(answers):
-        rows = rows.join(F.broadcast(answers), pair, "left_semi")
+    rows = rankings.where(F.col("rank") >= 1).withColumnRenamed("regulation_id", "expected_regulation_id")
+    answers = labels.select(*ANSWER)
+    if _can_broadcast(answers):
+        rows = rows.join(F.broadcast(answers), ANSWER, "left_semi")
+    else:
+        rows = flag_possible_matches(rows, answers, ANSWER, "is_possible").where("is_possible")
     best = F.max(F.struct(-F.col("rank"), finite_or_null(F.col("score")).alias("score")))
     ranks = F.min("rank").alias("expected_rank"), best["score"].alias("expected_score")
-    found = rows.groupBy("run_name", *pair).agg(*ranks)
-    return labels.withColumn("run_name", each_of(runs)).join(found, ["run_name", *pair], "left")
+    return rows.groupBy("run_name", *ANSWER).agg(*ranks)
+
+
+def label_hits(rankings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every label once per run that finds it, with ``expected_rank`` and the best finite ``expected_score`` there."""
+    return labels.join(_best_rows(rankings, labels), ANSWER)
+
+
+def label_outcomes(rankings: DataFrame, labels: DataFrame, runs: Sequence[str]) -> DataFrame:
+    """Like :func:`label_hits` for the given ``runs``, with their misses too, whose rank and score are null."""
+    found = _best_rows(rankings.where(F.col("run_name").isin(*runs)), labels)
+    return labels.withColumn("run_name", each_of(runs)).join(found, ["run_name", *ANSWER], "left")
 
 
 def rank_within(cutoff: int = TOP_K) -> Column:
@@ -80,12 +106,43 @@ def _shares(cutoffs: Iterable[int], labels: Column) -> list[Column]:
     ]
 
 
-def run_metrics(
-    rankings: DataFrame, labels: DataFrame, runs: Sequence[str], cutoffs: Iterable[int] = CUTOFFS
+def _sizes(labels: DataFrame, section: Column) -> dict[str, int]:
+    """Count the labels in each section. The code that names the sections bounds their number."""
+    return dict(labels.select(section.alias("section")).groupBy("section").count().collect())
+
+
+def _section_rows(spark: SparkSession, runs: Runs, sizes: Mapping[str, int]) -> DataFrame:
+    """Each run with each ``section`` and its ``size``. Misses follow from these, so they need no rows of their own."""
+    sections = F.array(*(F.struct(F.lit(name), F.lit(size).cast("long")) for name, size in sizes.items()))
+    table = runs if isinstance(runs, DataFrame) else grid(spark, run_name=runs)
+    return table.select("run_name", F.inline(sections.cast("array<struct<section string, size bigint>>")))
+
+
+def _section_metrics(
+    rankings: DataFrame, labels: DataFrame, runs: Runs, always: Iterable[str] = (), cutoffs: Iterable[int] = CUTOFFS
 ) -> DataFrame:
+    """The :func:`metrics` of each run on each ``section`` that the labels' ``sections`` or ``always`` name."""
+    section, size = F.explode("sections"), F.max("size")
+    totals = _section_rows(labels.sparkSession, runs, dict.fromkeys(always, 0) | _sizes(labels, section))
+    hits = label_hits(rankings, labels).select("run_name", "expected_rank", section.alias("section"))
+    groups = hits.unionByName(totals, allowMissingColumns=True).groupBy("run_name", "section")
+    return groups.agg(size.alias("n_queries"), *_shares(cutoffs, size)).dropna(subset="n_queries")
+
+
+def run_metrics(rankings: DataFrame, labels: DataFrame, runs: Runs, cutoffs: Iterable[int] = CUTOFFS) -> DataFrame:
     """The :func:`metrics` of each run. A declaration that a run skips is a miss."""
-    every_run = grid(labels.sparkSession, run_name=runs)
-    return metrics(label_outcomes(rankings, labels, runs), ["run_name"], cutoffs, every_run)
+    together = labels.withColumn("sections", F.lit(["all"]))
+    return _section_metrics(rankings, together, runs, ["all"], cutoffs).drop("section")
+
+
+def _with_answers(rankings: DataFrame, answers: DataFrame) -> DataFrame:
+    """Join each row to its label. If that takes a shuffle, rows that surely have none first shrink to one per run."""
+    if _can_broadcast(answers):
+        return rankings.join(F.broadcast(answers), "declaration_id", "left")
+    flagged = flag_possible_matches(rankings, answers, ["declaration_id"], "is_possible")
+    pair = (F.when(F.col("is_possible"), F.col(name)).alias(name) for name in ("declaration_id", "regulation_id"))
+    best = flagged.groupBy("run_name", *pair).agg(F.min(F.when(F.col("rank") >= 1, F.col("rank"))).alias("rank"))
+    return join_skewed(store(best), answers, ["declaration_id"], "left")
 
 
 def complete_run_metrics(rankings: DataFrame, labels: DataFrame, cutoffs: Iterable[int] = CUTOFFS) -> DataFrame:
@@ -102,7 +159,7 @@ def complete_run_metrics(rankings: DataFrame, labels: DataFrame, cutoffs: Iterab
         raise ValueError(f"declaration_id must be unique among the labels: {repeated}")
     is_hit = (F.col("regulation_id") == F.col("expected_regulation_id")) & (F.col("rank") >= 1)
     return (
-        join_lookup(rankings.drop("score"), answers, ["declaration_id"], "left")
+        _with_answers(rankings, answers)
         .groupBy("run_name", "label")
         .agg(F.min(F.when(is_hit, F.col("rank"))).alias("expected_rank"))
         .groupBy("run_name")
@@ -127,23 +184,18 @@ def score_ranking(ranking: DataFrame, labels: DataFrame, cutoffs: Iterable[int]
     return complete_run_metrics(run, labels, cutoffs).drop("run_name", "n_unranked")
 
 
-def slice_metrics(
-    rankings: DataFrame, labels: DataFrame, runs: Sequence[str], slices: Sequence[str] = SLICES
-) -> DataFrame:
+def slice_metrics(rankings: DataFrame, labels: DataFrame, runs: Runs, slices: Sequence[str] = SLICES) -> DataFrame:
     """The :func:`metrics` of each run on each of the overlapping label slices."""
-    sliced = labels.withColumn("slices", slice_names(slices)).where(F.size("slices") > 0)
-    outcomes = label_outcomes(rankings, sliced, runs).withColumn("slice_name", F.explode("slices"))
-    every_slice = grid(labels.sparkSession, run_name=runs, slice_name=slices)
-    return metrics(outcomes, ["run_name", "slice_name"], groups=every_slice)
+    sliced = labels.withColumn("sections", slice_names(slices)).where(F.size("sections") > 0)
+    return _section_metrics(rankings, sliced, runs, slices).withColumnRenamed("section", "slice_name")
 
 
 def hard_case_metrics(rankings: DataFrame, labels: DataFrame, declarations: DataFrame) -> DataFrame:
     """The :func:`metrics` of each run on each kind of hard case, and on the ``untagged`` rest."""
-    tagged = labels.join(declarations, "declaration_id").select(
-        "declaration_id", "expected_regulation_id", hard_case_tags(declaration_text()).alias("tags")
-    )
-    outcomes = label_outcomes(rankings, store(tagged), run_names(rankings)).withColumn("tag", F.explode_outer("tags"))
-    return metrics(outcomes.fillna({"tag": "untagged"}), ["run_name", "tag"])
+    tagged = labels.join(declarations, "declaration_id").withColumn("tags", hard_case_tags(declaration_text()))
+    sections = F.when(F.size("tags") > 0, F.col("tags")).otherwise(F.lit(["untagged"])).alias("sections")
+    report = _section_metrics(rankings, store(tagged.select(*ANSWER, sections)), run_table(rankings))
+    return report.withColumnRenamed("section", "tag")
 
 
 def unmatched_queries(rankings: DataFrame) -> DataFrame:
@@ -178,22 +230,23 @@ def code_level_errors(rankings: DataFrame, labels: DataFrame, regulations: DataF
         .groupBy("run_name", "declaration_id")
         .agg(F.min("regulation_id").alias("regulation_id"))
     )
-    answered = wanted.withColumn("run_name", each_of(run_names(rankings))).join(
-        answers, ["run_name", "declaration_id"], "left"
-    )
+    answered = wanted.join(answers.dropna(subset="regulation_id"), "declaration_id")
     code, expected = F.col("code"), F.col("expected_code")
+    group = ancestor_code(expected, "group")
     distances = {
-        "no_answer": F.col("regulation_id").isNull(),
         "exact": F.col("regulation_id") == F.col("expected_regulation_id"),
         **{f"same_{level}": code.startswith(ancestor_code(expected, level)) for level in reversed(LEVEL_LENGTHS)},
         "other": F.lit(True),
     }
+    totals = _section_rows(labels.sparkSession, run_table(rankings), _sizes(wanted, group))
     return (
         join_lookup(answered, codes, ["regulation_id"], "left")
-        .withColumn("distance", first_that_holds(distances))
-        .groupBy("run_name", ancestor_code(expected, "group").alias("group_code"))
+        .select("run_name", group.alias("section"), first_that_holds(distances).alias("distance"))
+        .unionByName(totals, allowMissingColumns=True)
+        .groupBy("run_name", F.col("section").alias("group_code"))
         .agg(
-            F.count("*").alias("n_queries"),
+            F.max("size").alias("n_queries"),
+            (F.max("size") - F.count("distance")).alias("n_no_answer"),
             *(F.count_if(F.col("distance") == name).alias(f"n_{name}") for name in distances),
         )
     )
@@ -207,14 +260,20 @@ def metric_intervals(
     A label matters only through its ranks in the two runs, of which there are 121 combinations. Spark counts
     them, and redrawing all labels is then one multinomial draw over those counts, however many labels there are.
     """
-    runs = run_names(rankings)
-    value = F.coalesce(1.0 / rank_within(), F.lit(0.0))
-    baseline_value = F.max(F.when(F.col("run_name") == baseline, value)).over(Window.partitionBy("declaration_id"))
+    runs, answers = run_table(rankings), labels.select(*ANSWER)
+    of_baseline = label_outcomes(rankings, answers, [baseline])
+    placed = store(of_baseline.select(*ANSWER, rank_within().cast("string").alias("section")))
+    hits = label_hits(rankings, placed).select("run_name", "section", rank_within().alias("rank"))
+    # Every label starts as a miss in every run. A hit takes it from there and counts it at its rank.
+    misses = _section_rows(labels.sparkSession, runs, _sizes(placed, F.col("section")))
+    moves = hits.withColumn("size", F.explode(F.lit([-1, 1])))
+    moves = moves.withColumn("rank", F.when(F.col("size") == 1, F.col("rank")))
+    value, baseline_value = (F.coalesce(1.0 / F.col(rank).cast("int"), F.lit(0.0)) for rank in ("rank", "section"))
     counts = (
-        label_outcomes(rankings, labels, sorted({*runs, baseline}))
-        .select("run_name", value.alias("mrr"), (value - baseline_value).alias("gain"))
-        .groupBy("run_name", "mrr", "gain")
-        .count()
+        moves.unionByName(misses, allowMissingColumns=True)
+        .groupBy("run_name", value.alias("mrr"), (value - baseline_value).alias("gain"))
+        .agg(F.sum("size").alias("count"))
+        .where(F.col("count") > 0)
     )
 
     def resample(cells: pd.DataFrame) -> pd.DataFrame:
@@ -229,4 +288,4 @@ def metric_intervals(
 
     estimates = ", ".join(f"{name} double" for name in "mrr_at_10 mrr_low mrr_high gain gain_low gain_high".split())
     intervals = counts.groupBy("run_name").applyInPandas(resample, f"run_name string, n_queries bigint, {estimates}")
-    return grid(labels.sparkSession, run_name=runs).join(intervals, "run_name", "left").fillna({"n_queries": 0})
+    return runs.join(intervals, "run_name", "left").fillna({"n_queries": 0})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffmatch.operators import comparison, evaluation
-from tariffmatch.operators.evaluation import CUTOFFS, run_names
+from tariffmatch.operators.evaluation import CUTOFFS, run_names, run_table
 from tariffmatch.operators.selection import keep_ids
 from tariffmatch.plans.inputs import read_slice
 from tariffmatch.sources.tables import read_table, read_tables
@@ -21,8 +21,7 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each run ranks each label's expected regulation. A miss has no row."""
     rankings, labels = read_tables(spark, data_dir, "run_rankings", "label_sheet")
-    outcomes = evaluation.label_outcomes(rankings, labels, run_names(rankings))
-    return outcomes.where(F.col("expected_rank").isNotNull()).select("run_name", "declaration_id", "expected_rank")
+    return evaluation.label_hits(rankings, labels).select("run_name", "declaration_id", "expected_rank")
 
 
 def label_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +49,7 @@ def ranking_metrics(
 def slice_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's metrics on the dev, high-confidence dev and holdout labels."""
     rankings, labels = read_tables(spark, data_dir, "run_rankings", "label_sheet")
-    return evaluation.slice_metrics(rankings, labels, run_names(rankings))
+    return evaluation.slice_metrics(rankings, labels, run_table(rankings))
 
 
 def challenge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

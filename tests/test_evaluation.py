@@ -8,6 +8,7 @@ from tariffmatch.operators import comparison
 from tariffmatch.operators.reports import literal_rows
 from tariffmatch.plans import evaluation, evaluation_sql
 from tariffmatch.sources.csv_files import RANKING_SCHEMA
+from tariffmatch.runtime.sizing import BROADCAST_BYTES, NAME_COUNT
 from tests import plain
 from tests.support import assert_matches_sql, copy_tables, rows
 
@@ -54,12 +55,23 @@ def test_reports_come_in_reading_order(spark, awkward_dir):
     assert outcomes == sorted(outcomes)
 
 
+@pytest.mark.parametrize(
+    "job",
+    ["expected_ranks", "ranking_metrics", "slice_metrics", "challenge_metrics", "code_level_errors", "leaderboard"],
+)
+def test_metrics_need_neither_few_runs_nor_few_labels(spark, data_root, settings, job):
+    settings({NAME_COUNT.setting: 1, BROADCAST_BYTES.setting: 8000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    data_dir = str(data_root / "sf0.01")
+    assert_matches_sql(getattr(evaluation, job)(spark, data_dir), getattr(evaluation_sql, job.upper()), data_dir)
+
+
 def test_overlap_in_several_passes(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(comparison, "PAIRS_PER_PASS", 4)
     assert_matches_sql(evaluation.run_overlap(spark, awkward_dir), evaluation_sql.RUN_OVERLAP, awkward_dir)
 
 
-def test_intervals_agree_with_redrawing_the_labels_one_by_one(spark, data_root):
+def test_intervals_agree_with_redrawing_the_labels_one_by_one(spark, data_root, settings):
+    settings({NAME_COUNT.setting: 1})
     data_dir = str(data_root / "sf0.01")
     report = evaluation.metric_intervals(spark, data_dir)
     assert rows(report) == rows(evaluation.metric_intervals(spark, data_dir))

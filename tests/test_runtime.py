@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tariffmatch.runtime import sizing, skew, workspace
+from tariffmatch.runtime import bloom, sizing, skew, workspace
 from tariffmatch.runtime.session import run_together
 from tests.support import AS_IF_HUGE, physical_plan, rows
 
@@ -78,6 +78,15 @@ def test_groups_are_cut_before_the_shuffle(skewed):
     assert rows(long_cut, "value") == rows(skewed.where("key = -1"), "value")[:1200]
 
 
+@pytest.mark.parametrize(("limit", "most_strangers"), [(1 << 20, 400), (20_000, 8000), (1, 36_000)])
+def test_a_bloom_filter_of_any_size_passes_every_member(spark, settings, limit, most_strangers):
+    settings({sizing.BROADCAST_BYTES.setting: limit})
+    members = spark.range(4000).select(F.col("id").cast("int"))
+    flagged = bloom.flag_possible_matches(spark.range(40_000), members, ["id"], "passes")
+    assert flagged.count() == 40_000 and flagged.where("passes and id < 4000").count() == 4000
+    assert flagged.where("passes and id >= 4000").count() <= most_strangers
+
+
 def test_too_many_names_are_refused_not_cut(spark, settings):
     settings({sizing.NAME_COUNT.setting: 3})
     assert sizing.distinct_names(spark.range(3), "id") == [0, 1, 2]
