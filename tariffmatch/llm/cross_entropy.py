@@ -1,76 +1,77 @@
 """Cross-entropy difference (Moore and Lewis, 2010): how much more a text is like a target than like the background.
 
-Both models are interpolated Kneser-Ney word bigram models with the same discount and the target's vocabulary. The
-bigram counts cover all texts and grow with them, so they stay in a sharded table. Only what is bounded by
-``min_share`` is broadcast: the vocabulary and the frequent bigrams. These are scored where the text lies, which
-also keeps them from crowding one shard. The other bigrams travel to the shard that holds their counts.
+Both models are interpolated Kneser-Ney word bigram models with the same discount and the target's vocabulary. A
+word's chance is a product of three factors: its predecessor's backoff weight, its own unigram chance, and a gain of
+the bigram, which is 1 unless its count exceeds the discount. Each factor has a key, under which its loss is stored.
+
+Words and bigrams grow with the texts, so they stay in distributed tables. Only what is bounded by ``min_share`` is
+broadcast: the frequent words and keys. These are scored where the text lies, which also keeps them from crowding one
+shard. The other keys travel to the shard that holds their losses.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tariffmatch.llm import blocks
-from tariffmatch.llm.arrays import HashIndex, list_sums, mix, runs
-from tariffmatch.llm.vocabulary import frequent_words
-from tariffmatch.llm.words import Words, slices, text_of, texts_of
-from tariffmatch.operators.partial_sums import sum_over_rows
+from tariffmatch.llm.arrays import HashIndex, bounds_of, list_sums, mix, runs
+from tariffmatch.llm.vocabulary import START, UNKNOWN, Vocabulary
+from tariffmatch.llm.words import texts_of
 from tariffmatch.runtime.session import share
 from tariffmatch.runtime.sizing import shuffle_partitions, spread
-from tariffmatch.runtime.workspace import store
+from tariffmatch.runtime.skew import join_lookup, join_skewed
+from tariffmatch.runtime.workspace import scratch_folder, store
 
 # Losses are added as whole multiples of this many bits, so that the order of adding cannot change a score.
 LOSS_UNIT = 2.0**-18
-# Records of: bigram, target count, background count; bigram, doc_id; doc_id, tokens, target loss, background loss.
-COUNTS, QUESTIONS, LOSSES = range(3)
+# Records of: key, target loss, background loss; key, doc_id; doc_id, tokens, target loss, background loss.
+FACTORS, QUESTIONS, LOSSES = range(3)
+MODELS = "target", "background"
 
 
-class Vocabulary:
-    """Numbers words from 1. Any other word is 0, and the last number stands before the first word of a text."""
+def _bigram_key(left, right):
+    return left * (1 << 32) + right
 
-    def __init__(self, hashes: np.ndarray) -> None:
-        self._index = HashIndex(hashes)
-        self.size = len(hashes) + 2
 
-    def bigrams(self, words: Words) -> np.ndarray:
-        """For each word, its predecessor's number in the high half of an integer and its own in the low half."""
-        numbers = self._index.find(words.hashes()).astype(np.int64) + 1
-        return words.shifted(numbers, self.size - 1) << 32 | numbers
+def _context_key(left):
+    """No bigram ends in ``START``, so these keys are free."""
+    return _bigram_key(left, START)
 
 
-@dataclasses.dataclass(frozen=True)
-class Smoothing:
-    """What both models know about single words. Row 0 of each table is the target's, row 1 the background's."""
+def _word_key(right):
+    """The only negative keys."""
+    return -1 - right
+
+
+def _predecessors(texts: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    return np.where(np.diff(texts, prepend=-1) > 0, START, np.roll(numbers, 1))
+
+
+def _has_ids(corpus: DataFrame) -> bool:
+    return dict(corpus.dtypes).get("doc_id") in ("int", "bigint")
 
-    discount: float
-    context_counts: np.ndarray
-    backoff_weights: np.ndarray
-    unigrams: np.ndarray
 
-    def losses(self, bigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Each model's loss on each bigram, in ``LOSS_UNIT``, given how often the models saw it."""
-        left, right = bigrams >> 32, bigrams & 0xFFFFFFFF
-        direct = np.maximum(counts - self.discount, 0) / self.context_counts.take(left, axis=1)
-        chance = direct + self.backoff_weights.take(left, axis=1) * self.unigrams.take(right, axis=1)
-        return np.rint(np.log2(chance) / -LOSS_UNIT).astype(np.int64)
+def _word_count(numbered: DataFrame) -> int:
+    return numbered.agg(F.sum("n_words")).first()[0] or 0
 
 
-def _count_bigrams(corpora: list[DataFrame], vocabulary: Vocabulary, shards: int) -> DataFrame:
-    shared = share(corpora[0].sparkSession, vocabulary)
+def _count_bigrams(corpora: list[DataFrame], shards: int) -> DataFrame:
+    """One block per shard, with records of: bigram, target count, background count."""
 
     def dealt(model: int) -> DataFrame:
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bigrams = (shared.value.bigrams(Words.folded(part["text"]))[None] for part in slices(batches))
+            bigrams = (_bigram_key(_predecessors(*words), words[1])[None] for words in blocks.unpack_all(batches))
             for many in blocks.gathered(bigrams):
                 yield blocks.deal(np.array(np.unique(many, return_counts=True)), shards, kind=model)
 
-        return corpora[model].select("text").mapInArrow(count, blocks.BLOCKS)
+        return corpora[model].select("block").mapInArrow(count, blocks.BLOCKS)
 
     def in_own_field(batch: pa.RecordBatch) -> Iterator[blocks.Records]:
         for model, (bigrams, counts) in zip(batch["kind"].to_pylist(), blocks.unpack_all([batch])):
@@ -79,44 +80,103 @@ def _count_bigrams(corpora: list[DataFrame], vocabulary: Vocabulary, shards: int
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
             parts = itertools.chain.from_iterable(map(in_own_field, itertools.chain([first], batches)))
-            yield blocks.as_blocks({first["shard"][0].as_py(): blocks.total(parts, 3)}, COUNTS)
+            yield blocks.as_blocks({first["shard"][0].as_py(): blocks.total(parts, 3)})
 
-    return store(blocks.per_shard(dealt(0).unionByName(dealt(1)), shards, add_up, blocks.BLOCKS))
+    return blocks.per_shard(dealt(0).unionByName(dealt(1)), shards, add_up, blocks.BLOCKS)
 
 
-def _fit_smoothing(table: DataFrame, size: int, discount: float) -> Smoothing:
-    def per_word(batch: pa.RecordBatch) -> np.ndarray:
-        sums = np.zeros((3, 2, size))
-        for bigrams, *both in blocks.unpack_all([batch]):
-            for model, counts in enumerate(both):
-                sums[0, model] += np.bincount(bigrams >> 32, counts, size)
-                sums[1, model] += np.bincount(bigrams >> 32, counts > 0, size)
-                sums[2, model] += np.bincount(bigrams & 0xFFFFFFFF, counts > 0, size)
-        return sums.ravel()
+def _sum_per_word(counts: DataFrame) -> DataFrame:
+    """For the ``key`` of each context and word, the uses and the kinds of its bigrams in each model."""
+    names = [f"{model}_{figure}" for figure in ("uses", "kinds") for model in MODELS]
+    schema = ", ".join(f"{name} bigint" for name in ["key", *names])
 
-    uses, followers, predecessors = sum_over_rows(table, per_word, 6 * size).reshape(3, 2, size)
-    own = np.maximum(predecessors - discount, 0) / np.maximum(predecessors.sum(axis=1, keepdims=True), 1)
-    unigrams = own + (1 - own.sum(axis=1, keepdims=True)) / (size - 1)
-    contexts = np.maximum(uses, 1)
-    return Smoothing(discount, contexts, np.where(uses > 0, discount * followers / contexts, 1), unigrams)
+    def per_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[blocks.Records]:
+        for bigrams, *both in blocks.unpack_all(batches):
+            for side in _context_key(bigrams >> 32), _word_key(bigrams & 0xFFFFFFFF):
+                keys, places = np.unique(side, return_inverse=True)
+                sums = (np.bincount(places, amounts) for amounts in [*both, *np.sign(both)])
+                yield np.array([keys, *(row.astype(np.int64) for row in sums)])
 
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for many in blocks.gathered(per_shard(batches)):
+            yield pa.record_batch(list(blocks.summed(many)), ["key", *names])
+
+    # The unknown word needs a chance even if neither model saw it.
+    unknown = counts.sparkSession.range(0, 1, 1, 1).select(F.lit(_word_key(UNKNOWN)), *(F.lit(0) for _ in names))
+    parts = counts.mapInArrow(add_up, schema).union(unknown)
+    return parts.groupBy("key").agg(*(F.sum(name).alias(name) for name in names))
+
+
+def _bigrams_above(counts: DataFrame, discount: float) -> DataFrame:
+    """The bigrams of which the discount leaves something. All others have a gain of exactly 1 in both models."""
+    names = ["left", "right", *(f"{model}_uses" for model in MODELS)]
 
-def _frequent_bigrams(table: DataFrame, least: float) -> blocks.Records:
     def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (blocks.as_blocks({0: counts[:, counts[2] >= least]}) for counts in blocks.unpack_all(batches))
+        for records in blocks.unpack_all(batches):
+            bigrams, *both = records.compress(records[1:].max(axis=0) > discount, axis=1)
+            yield pa.record_batch([bigrams >> 32, bigrams & 0xFFFFFFFF, *both], names)
+
+    return counts.mapInArrow(select, ", ".join(f"{name} bigint" for name in names))
+
+
+def _factor_losses(bigrams: DataFrame, sums: DataFrame, vocabulary: Vocabulary, discount: float) -> DataFrame:
+    """The ``key`` of every factor, its ``uses`` in the background, and each model's loss on it in ``LOSS_UNIT``."""
+    words, contexts = sums.where("key < 0"), sums.where("key >= 0")
+    totals = words.agg(
+        *(F.sum(f"{model}_kinds").alias(f"{model}_kinds") for model in MODELS),
+        *(F.count_if(F.col(f"{model}_kinds") > 0).alias(f"{model}_words") for model in MODELS),
+    ).first()
 
-    return blocks.total(blocks.unpack_all(table.mapInArrow(select, blocks.BLOCKS).toArrow().to_batches()), 3)
+    def unigram(model: str, column: str = "kinds") -> Column:
+        kinds, seen = totals[f"{model}_kinds"], totals[f"{model}_words"]
+        spare = (discount * seen / kinds if kinds else 1) / (vocabulary.size - 1)
+        return F.greatest(F.col(f"{model}_{column}") - discount, F.lit(0)) / max(kinds, 1) + spare
+
+    def backoff_weight(model: str) -> Column:
+        return F.coalesce(F.try_divide(discount * F.col(f"{model}_kinds"), f"{model}_uses"), F.lit(1))
+
+    def gain(model: str) -> Column:
+        kept = F.col(f"{model}_uses") - discount
+        return F.when(kept > 0, 1 + kept / (discount * F.col(f"{model}_left") * unigram(model, "right"))).otherwise(1)
+
+    def with_kinds(rows: DataFrame, side: str, key_of: Callable, table: DataFrame) -> DataFrame:
+        kinds = table.select("key", *(F.col(f"{model}_kinds").alias(f"{model}_{side}") for model in MODELS))
+        rows = rows.withColumn("key", key_of(F.col(side)))
+        is_frequent = F.abs("key") < abs(key_of(vocabulary.first_rare))
+        near = join_lookup(rows.where(is_frequent), kinds.where(is_frequent), ["key"])
+        return near.unionByName(join_skewed(rows.where(~is_frequent), kinds, ["key"])).drop("key")
+
+    def losses(rows: DataFrame, factor: Callable[[str], Column]) -> DataFrame:
+        both = (F.rint(F.log2(factor(model)) / -LOSS_UNIT).cast("long").alias(model) for model in MODELS)
+        return rows.select("key", F.col("background_uses").alias("uses"), *both)
+
+    bigrams = with_kinds(with_kinds(bigrams, "left", _context_key, contexts), "right", _word_key, words)
+    bigrams = bigrams.withColumn("key", _bigram_key(F.col("left"), F.col("right")))
+    return losses(contexts, backoff_weight).union(losses(words, unigram)).union(losses(bigrams, gain))
+
+
+def _as_records(rows: pa.RecordBatch | pa.Table) -> blocks.Records:
+    return np.array([column.to_numpy() for column in rows.columns], np.int64)
+
+
+def _as_lookup(factors: blocks.Records) -> tuple[HashIndex, np.ndarray]:
+    """An index of the keys, and their losses followed by the zeros that a key not found gets."""
+    return HashIndex(mix(factors[0].view(np.uint64))), np.pad(factors[1:], [(0, 0), (0, 1)])
 
 
 @dataclasses.dataclass(frozen=True)
 class CrossEntropyModel:
-    """A target and a background model. ``table`` has one block of bigram counts for each of the ``shards``."""
+    """A target and a background model. ``table`` has the losses on all factors, ``frequent`` on the common ones.
+
+    ``numbered`` keeps the words of the ``background``, so that scoring that same table need not look them up again.
+    """
 
     vocabulary: Vocabulary
-    smoothing: Smoothing
     frequent: blocks.Records
     table: DataFrame
     shards: int
+    background: DataFrame
+    numbered: DataFrame
 
     @classmethod
     def fit(
@@ -124,69 +184,87 @@ class CrossEntropyModel:
     ) -> CrossEntropyModel:
         """Count every word of both tables' ``text``, in lower case and without ASCII punctuation.
 
-        The vocabulary is the words that occur twice in the target and make up ``min_share`` of it; all others are
-        one unknown word. The default ``discount`` takes a whole occurrence from each count, so a text earns
-        nothing merely for being among those counted. There is one shard per shuffle partition. An empty table
-        gives a uniform model.
+        The vocabulary is all words that occur twice in the target; the others are one unknown word. ``min_share``
+        decides only what is broadcast, and changes no score. The default ``discount`` takes a whole occurrence from
+        each count, so a text earns nothing merely for being among those counted. An empty table gives a uniform model.
+        There is one shard per shuffle partition.
         """
         if not 0 < discount <= 1:
             raise ValueError("discount must be above 0 and at most 1")
-        shards = shuffle_partitions(target.sparkSession)
-        corpora = [spread(corpus.select(text_of(corpus).alias("text"))) for corpus in (target, background)]
-        vocabulary = Vocabulary(frequent_words(corpora[0], Words.folded, min_share))
-        table = _count_bigrams(corpora, vocabulary, shards)
-        smoothing = _fit_smoothing(table, vocabulary.size, discount)
-        frequent = _frequent_bigrams(table, max(2, min_share * smoothing.context_counts[1].sum()))
-        return cls(vocabulary, smoothing, frequent, table, shards)
-
-    def _ask(self, texts: DataFrame) -> DataFrame:
-        """Add up the losses on frequent bigrams, and address each other bigram to its shard."""
-        known = np.pad(self.smoothing.losses(self.frequent[0], self.frequent[1:]), [(0, 0), (0, 1)])
-        tables = self.vocabulary, HashIndex(mix(self.frequent[0].view(np.uint64))), known
-        shared, shards = share(texts.sparkSession, tables), self.shards
+        spark = target.sparkSession
+        corpora = (side if _has_ids(side) else side.withColumn("doc_id", F.lit(None)) for side in (target, background))
+        target_texts, background_texts = (spread(texts_of(corpus)) for corpus in corpora)
+        vocabulary = Vocabulary.fit(target_texts, min_share)
+        with scratch_folder(spark) as scratch:
+            numbered = store(vocabulary.numbered(background_texts, scratch))
+        with scratch_folder(spark) as scratch:
+            both = [store(vocabulary.numbered(target_texts, scratch), scratch), numbered]
+            shards = shuffle_partitions(spark)
+            counts = store(_count_bigrams(both, shards), scratch)
+            bigrams, sums = store(_bigrams_above(counts, discount), scratch), store(_sum_per_word(counts), scratch)
+            table = store(_factor_losses(bigrams, sums, vocabulary, discount))
+        least = max(2, min_share * _word_count(numbered))
+        frequent = _as_records(table.where(F.col("uses") >= least).select("key", *MODELS).toArrow())
+        return cls(vocabulary, frequent, table, shards, background, numbered)
+
+    def _numbered(self, documents: DataFrame) -> DataFrame:
+        if documents is self.background and _has_ids(documents):
+            return self.numbered
+        with scratch_folder(documents.sparkSession) as scratch:
+            return store(self.vocabulary.numbered(spread(texts_of(documents)), scratch))
+
+    def _ask(self, numbered: DataFrame) -> DataFrame:
+        """Add up the losses on frequent factors, and address each other factor to its shard."""
+        shared, shards = share(numbered.sparkSession, _as_lookup(self.frequent)), self.shards
 
         def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vocabulary, index, known = shared.value
+            index, known = shared.value
             sums = []
 
-            def questions(part: pa.RecordBatch) -> blocks.Records:
-                words, ids = Words.folded(part["text"]), part["doc_id"].to_numpy()
-                bigrams = vocabulary.bigrams(words)
-                place = index.find(mix(bigrams.view(np.uint64)))
-                sums.append(np.array([ids, words.counts, *(list_sums(row.take(place), words.bounds) for row in known)]))
-                rare = np.flatnonzero(place < 0)
-                return np.array([bigrams[rare], np.repeat(ids, words.counts)[rare]])
-
-            for many in blocks.gathered(map(questions, slices(batches))):
+            def questions(batch: pa.RecordBatch) -> Iterator[blocks.Records]:
+                for listed, words in zip(batch["doc_ids"], blocks.unpack_all([batch])):
+                    ids, has_id = listed.values.fill_null(0).to_numpy(), np.array(listed.values.is_valid())
+                    texts, right = words.compress(has_id[words[0]], axis=1)
+                    left, counts = _predecessors(texts, right), np.bincount(texts, minlength=len(ids))
+                    keys = np.column_stack([_context_key(left), _word_key(right), _bigram_key(left, right)]).ravel()
+                    place, bounds = index.find(mix(keys.view(np.uint64))), 3 * bounds_of(counts)
+                    found = np.array([ids, counts, *(list_sums(row.take(place), bounds) for row in known)])
+                    sums.append(found.compress(has_id, axis=1))
+                    rare = np.flatnonzero(place < 0)
+                    yield np.array([keys[rare], ids[texts[rare // 3]]])
+
+            for many in blocks.gathered(itertools.chain.from_iterable(map(questions, batches))):
                 yield blocks.deal(many, shards, QUESTIONS)
             yield blocks.deal(blocks.total(sums, 4), shards, LOSSES)
 
-        return texts.mapInArrow(ask, blocks.BLOCKS)
+        return numbered.mapInArrow(ask, blocks.BLOCKS)
 
     def _answer(self, asked: DataFrame) -> DataFrame:
         """Turn the questions into losses per document, addressed to the document's shard."""
-        shared, shards = share(asked.sparkSession, self.smoothing), self.shards
+        shards = self.shards
+
+        def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (blocks.deal(many, shards, FACTORS) for many in blocks.gathered(map(_as_records, batches)))
 
         def losses(batches: Iterable[pa.RecordBatch]) -> Iterator[blocks.Records]:
-            index, counts = HashIndex(np.zeros(0, np.uint64)), np.zeros((2, 1))
-            for batch in batches:
-                for kind, records in zip(batch["kind"].to_pylist(), blocks.unpack_all([batch])):
-                    if kind == COUNTS:
-                        index = HashIndex(mix(records[0].view(np.uint64)))
-                        counts = np.pad(records[1:], [(0, 0), (0, 1)])
-                    elif kind == QUESTIONS:
-                        bigrams, ids = records
-                        seen = counts.take(index.find(mix(bigrams.view(np.uint64))), axis=1)
-                        firsts = runs(ids)[:-1]
-                        sums = np.add.reduceat(shared.value.losses(bigrams, seen), firsts, axis=1)
-                        yield np.vstack([ids[firsts], np.zeros_like(firsts), sums])
-                    else:
-                        yield records
+            index, known = _as_lookup(np.zeros((3, 0), np.int64))
+            arrived = (pair for batch in batches for pair in zip(batch["kind"].to_pylist(), blocks.unpack_all([batch])))
+            for kind, pairs in itertools.groupby(arrived, lambda pair: pair[0]):
+                parts = (records for _, records in pairs)
+                if kind == FACTORS:
+                    index, known = _as_lookup(np.hstack(list(parts)))
+                elif kind == QUESTIONS:
+                    for keys, ids in parts:
+                        found, firsts = known.take(index.find(mix(keys.view(np.uint64))), axis=1), runs(ids)[:-1]
+                        yield np.vstack([ids[firsts], np.zeros_like(firsts), np.add.reduceat(found, firsts, axis=1)])
+                else:
+                    yield from parts
 
         def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (blocks.deal(blocks.summed(many), shards, LOSSES) for many in blocks.gathered(losses(batches)))
 
-        return blocks.per_shard(self.table.unionByName(asked), shards, answer, blocks.BLOCKS)
+        factors = self.table.select("key", *MODELS).mapInArrow(deal, blocks.BLOCKS)
+        return blocks.per_shard(factors.unionByName(asked), shards, answer, blocks.BLOCKS)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``n_tokens``, ``target_loss`` and ``background_loss`` in bits per token, and ``score``.
@@ -203,6 +281,6 @@ class CrossEntropyModel:
             names = ["doc_id", "n_tokens", "target_loss", "background_loss", "score"]
             yield pa.record_batch([ids, tokens, target, background, target - background], names)
 
-        answers = self._answer(self._ask(spread(texts_of(documents).dropna(subset="doc_id"))))
+        answers = self._answer(self._ask(self._numbered(documents)))
         schema = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, score double"
         return blocks.per_shard(answers, self.shards, add_up, schema)

@@ -1,8 +1,9 @@
-"""The frequent words of a corpus: a vocabulary whose size does not depend on the size of the corpus."""
+"""The words of a corpus: the frequent ones, whose number is bounded, and a vocabulary of all repeated ones."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,18 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffmatch.llm import blocks
+from tariffmatch.llm.arrays import HashIndex, as_lists
+from tariffmatch.llm.numbering import number_rows
 from tariffmatch.llm.words import Words, slices
+from tariffmatch.runtime.session import share
 from tariffmatch.runtime.sizing import shuffle_partitions
 from tariffmatch.runtime.workspace import scratch_folder, store
 
+# The numbers of any word outside the vocabulary, of what stands before a text, and of the most frequent word.
+UNKNOWN, START, FIRST_WORD = range(3)
+MIN_USES = 2
 
-def frequent_words(texts: DataFrame, split: Callable[[pa.Array], Words], min_share: float) -> np.ndarray:
-    """Count all words, and return the hashes of those that occur twice and make up ``min_share`` of the text.
 
-    They come most frequent first, and there cannot be more than ``1 / min_share`` of them.
-    """
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must be above 0 and at most 1")
+def _count_words(texts: DataFrame, split: Callable[[pa.Array], Words]) -> DataFrame:
     shards = shuffle_partitions(texts.sparkSession)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,8 +35,96 @@ def frequent_words(texts: DataFrame, split: Callable[[pa.Array], Words], min_sha
         yield pa.record_batch(list(blocks.total(blocks.unpack_all(batches), 2)), ["word", "uses"])
 
     dealt = texts.select("text").mapInArrow(count, blocks.BLOCKS)
+    return blocks.per_shard(dealt, shards, add_up, "word bigint, uses bigint")
+
+
+def _split_by_share(counts: DataFrame, min_share: float) -> tuple[np.ndarray, DataFrame]:
+    """The hashes of the frequent words, most frequent first, and a table of the other repeated words."""
+    least = max(MIN_USES, min_share * (counts.agg(F.sum("uses")).first()[0] or 0))
+    found = counts.where(F.col("uses") >= least).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
+    others = counts.where((F.col("uses") >= MIN_USES) & (F.col("uses") < least))
+    return found["word"].to_numpy().view(np.uint64), others.select("word")
+
+
+def _require_share(min_share: float) -> None:
+    if not 0 < min_share <= 1:
+        raise ValueError("min_share must be above 0 and at most 1")
+
+
+def frequent_words(texts: DataFrame, split: Callable[[pa.Array], Words], min_share: float) -> np.ndarray:
+    """Count all words, and return the hashes of those that occur twice and make up ``min_share`` of the text.
+
+    They come most frequent first, and there cannot be more than ``1 / min_share`` of them.
+    """
+    _require_share(min_share)
     with scratch_folder(texts.sparkSession) as scratch:
-        counts = store(blocks.per_shard(dealt, shards, add_up, "word bigint, uses bigint"), scratch)
-        least = max(2, min_share * (counts.agg(F.sum("uses")).first()[0] or 0))
-        found = counts.where(F.col("uses") >= least).toArrow()
-    return found.sort_by([("uses", "descending"), ("word", "ascending")])["word"].to_numpy().view(np.uint64)
+        return _split_by_share(store(_count_words(texts, split), scratch), min_share)[0]
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Gives a number below ``size`` to every word that occurs twice, in lower case and without ASCII punctuation.
+
+    The ``frequent`` hashes have the first numbers and are broadcast. The table ``rare`` has all other words.
+    """
+
+    frequent: np.ndarray
+    rare: DataFrame
+    size: int
+
+    @classmethod
+    def fit(cls, texts: DataFrame, min_share: float) -> Vocabulary:
+        """Count all words. ``min_share`` of the text makes a word frequent, and has no say in which are kept."""
+        _require_share(min_share)
+        with scratch_folder(texts.sparkSession) as scratch:
+            frequent, others = _split_by_share(store(_count_words(texts, Words.folded), scratch), min_share)
+            number = F.col("number") + FIRST_WORD + len(frequent)
+            rare = store(number_rows(others, F.lit(0), ["word"]).select("row.word", number.alias("number")))
+        size = FIRST_WORD + len(frequent) + rare.count()
+        if size > 1 << 31:
+            raise ValueError(f"{size} repeated words are too many to number with 31 bits")
+        return cls(frequent, rare, size)
+
+    @property
+    def first_rare(self) -> int:
+        return FIRST_WORD + len(self.frequent)
+
+    def numbered(self, texts: DataFrame, scratch: str) -> DataFrame:
+        """Turn ``doc_id`` and ``text`` into a row per slice of texts, which can be read while ``scratch`` lasts.
+
+        A row has ``doc_ids``, ``n_words`` and a ``block`` with a record per word: its text's place and its number.
+        A slice asks for each rare word once, so no word can crowd a task of the join.
+        """
+        shared, first_rare = share(texts.sparkSession, HashIndex(self.frequent)), self.first_rare
+        names, schema = ["doc_ids", "n_words", "block"], "doc_ids array<bigint>, n_words bigint, block binary"
+
+        def number_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in slices(batches):
+                words = Words.folded(part["text"])
+                hashes = words.hashes()
+                numbers = shared.value.find(hashes).astype(np.int64) + FIRST_WORD
+                missing = np.flatnonzero(numbers < FIRST_WORD)
+                asked, places = np.unique(hashes[missing].view(np.int64), return_inverse=True)
+                numbers[missing] = first_rare + places
+                ids, block = as_lists(part["doc_id"], [len(part)]), blocks.pack(np.array([words.texts, numbers]))
+                yield pa.record_batch([ids, [len(numbers)], [block], as_lists(asked, [len(asked)])], [*names, "asked"])
+
+        def number_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                filled = []
+                for records, answers in zip(blocks.unpack_all([batch]), batch["found"]):
+                    numbers, found = records[1], answers.values.to_numpy()
+                    missing = np.flatnonzero(numbers >= first_rare)
+                    by_place = np.full(len(missing), UNKNOWN)
+                    by_place[found >> 32] = found & 0xFFFFFFFF
+                    numbers[missing] = by_place[numbers[missing] - first_rare]
+                    filled.append(blocks.pack(records))
+                yield pa.record_batch([batch["doc_ids"], batch["n_words"], pa.array(filled, pa.binary())], names)
+
+        pending = texts.mapInArrow(number_frequent, f"{schema}, asked array<bigint>")
+        pending = store(pending.withColumn("slice", F.monotonically_increasing_id()), scratch)
+        matches = pending.select("slice", F.posexplode("asked").alias("place", "word")).join(self.rare, "word")
+        answer = F.shiftleft(F.col("place").cast("long"), 32) + F.col("number")
+        found = matches.groupBy("slice").agg(F.collect_list(answer).alias("found"))
+        answered = pending.join(found, "slice", "left").select(*names, F.coalesce("found", F.array()).alias("found"))
+        return answered.mapInArrow(number_rare, schema)

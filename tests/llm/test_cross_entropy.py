@@ -48,7 +48,7 @@ def test_losses_equal_plain_kneser_ney(spark, monkeypatch, min_share, discount):
     scored = rows(model.score(docs))
 
     uses = Counter(word for text in target for word in tokens(text))
-    vocabulary = {word for word, count in uses.items() if count >= max(2, min_share * uses.total())}
+    vocabulary = {word for word, count in uses.items() if count >= 2}
     models = [plain_model(corpus, vocabulary, discount) for corpus in (target, [text for _, text in records])]
     losses = defaultdict(list)
     for doc_id, text in records:
@@ -59,6 +59,16 @@ def test_losses_equal_plain_kneser_ney(spark, monkeypatch, min_share, discount):
     assert max(row[4] for row in scored[1:60:2]) < min(row[4] for row in scored[0:60:2])
 
 
+def test_a_word_seen_twice_keeps_its_counts_however_small_its_share(spark):
+    target = documents(spark, enumerate([prose(random.Random(11), 2000), *["вода реми"] * 2])).select("text")
+    records = [(1, "вода реми"), (2, "нука тожи"), (3, "ka вода ri нука"), *odd_records(1000)]
+    background = documents(spark, records)
+    all_broadcast = rows(CrossEntropyModel.fit(target, background).score(background))
+    none_broadcast = rows(CrossEntropyModel.fit(target, background, min_share=1).score(documents(spark, records)))
+    assert none_broadcast == all_broadcast
+    assert none_broadcast[0][2] < none_broadcast[1][2]
+
+
 def test_empty_tables_give_uniform_models(spark):
     nothing = documents(spark, [])
     model = CrossEntropyModel.fit(nothing, nothing)
