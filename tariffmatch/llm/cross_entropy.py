@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import dataclasses
 import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from tariffmatch.llm.arrays import HashIndex, bounds_of, list_sums, mix, runs
 from tariffmatch.llm.vocabulary import START, UNKNOWN, Vocabulary
 from tariffmatch.llm.words import texts_of
 from tariffmatch.runtime.session import share
-from tariffmatch.runtime.sizing import shuffle_partitions, spread
+from tariffmatch.runtime.sizing import BLOCK_BYTES, shuffle_partitions, spread
 from tariffmatch.runtime.skew import join_lookup, join_skewed
 from tariffmatch.runtime.workspace import scratch_folder, store
 
@@ -34,6 +35,7 @@ LOSS_UNIT = 2.0**-18
 # Records of: key, target loss, background loss; key, doc_id; doc_id, tokens, target loss, background loss.
 FACTORS, QUESTIONS, LOSSES = range(3)
 MODELS = "target", "background"
+RECORD_BYTES = 24
 
 
 def _bigram_key(left, right):
@@ -62,6 +64,12 @@ def _word_count(numbered: DataFrame) -> int:
     return numbered.agg(F.sum("n_words")).first()[0] or 0
 
 
+def _shard_count(corpora: list[DataFrame]) -> int:
+    """Enough shards for each one's counts to fit a block, even if no bigram is repeated."""
+    spark, most_bytes = corpora[0].sparkSession, RECORD_BYTES * sum(map(_word_count, corpora))
+    return max(shuffle_partitions(spark), math.ceil(most_bytes / BLOCK_BYTES.get(spark)))
+
+
 def _count_bigrams(corpora: list[DataFrame], shards: int) -> DataFrame:
     """One block per shard, with records of: bigram, target count, background count."""
 
@@ -187,7 +195,7 @@ class CrossEntropyModel:
         The vocabulary is all words that occur twice in the target; the others are one unknown word. ``min_share``
         decides only what is broadcast, and changes no score. The default ``discount`` takes a whole occurrence from
         each count, so a text earns nothing merely for being among those counted. An empty table gives a uniform model.
-        There is one shard per shuffle partition.
+        There is one shard per shuffle partition, or more if the texts need them.
         """
         if not 0 < discount <= 1:
             raise ValueError("discount must be above 0 and at most 1")
@@ -199,7 +207,7 @@ class CrossEntropyModel:
             numbered = store(vocabulary.numbered(background_texts, scratch))
         with scratch_folder(spark) as scratch:
             both = [store(vocabulary.numbered(target_texts, scratch), scratch), numbered]
-            shards = shuffle_partitions(spark)
+            shards = _shard_count(both)
             counts = store(_count_bigrams(both, shards), scratch)
             bigrams, sums = store(_bigrams_above(counts, discount), scratch), store(_sum_per_word(counts), scratch)
             table = store(_factor_losses(bigrams, sums, vocabulary, discount))

@@ -10,6 +10,7 @@ import pytest
 
 from tariffmatch.llm import blocks
 from tariffmatch.llm.cross_entropy import CrossEntropyModel
+from tariffmatch.runtime.sizing import BLOCK_BYTES
 from tests.llm.corpora import documents, odd_records, prose
 from tests.support import rows
 
@@ -69,6 +70,17 @@ def test_a_word_seen_twice_keeps_its_counts_however_small_its_share(spark):
     assert none_broadcast[0][2] < none_broadcast[1][2]
 
 
+def test_shards_follow_the_size_of_the_texts(spark, settings):
+    settings({BLOCK_BYTES.setting: 24_000, "spark.sql.shuffle.partitions": 1})
+    text = prose(random.Random(12), 2000)
+    docs = documents(spark, [(1, text)])
+    model = CrossEntropyModel.fit(docs, docs)
+    assert model.shards == 4
+    vocabulary = {word for word, count in Counter(tokens(text)).items() if count >= 2}
+    loss = np.mean(plain_model([text], vocabulary, 1.0)(text))
+    np.testing.assert_allclose(rows(model.score(docs)), [(1, 2000, loss, loss, 0)], atol=1e-5)
+
+
 def test_empty_tables_give_uniform_models(spark):
     nothing = documents(spark, [])
     model = CrossEntropyModel.fit(nothing, nothing)
