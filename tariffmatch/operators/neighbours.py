@@ -1,31 +1,44 @@
 """Approximate nearest neighbours between two tables of vectors that both grow.
 
 The n candidates are filed under about 2 sqrt(n) k-means cells, and a query meets only those in its nearest cells
-(an inverted file; Jégou, Douze and Schmid, 2011).
+(an inverted file; Jégou, Douze and Schmid, 2011). It then goes on to any cells that are likely to improve its list.
 """
 
 from __future__ import annotations
 
 import functools
 import math
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffmatch.operators.clustering import draw_far_rows, lloyd_pass, max_centres, nearest_centres_column
+from tariffmatch.operators.clustering import (
+    CELLS_AT_ONCE,
+    draw_far_rows,
+    lloyd_pass,
+    max_centres,
+    nearest_centres_column,
+)
 from tariffmatch.operators.embedding import DIMENSIONS
+from tariffmatch.operators.partial_sums import sum_over_rows
 from tariffmatch.operators.search.matrices import unit_rows, unit_vectors
 from tariffmatch.operators.search.rankers import list_values, merge_lists
 from tariffmatch.operators.search.reducers import list_nearest
 from tariffmatch.operators.search.tiles import block_count, in_paired_blocks, pair_schema
+from tariffmatch.runtime.session import share
 from tariffmatch.runtime.sizing import spread
 from tariffmatch.runtime.skew import first_rows
 from tariffmatch.runtime.workspace import materialize
 from tariffmatch.schema import TOP_K, require_positive
 
 TRAINING_PASSES = 3
+TRAINING_ROWS_PER_TASK = 4096
 EFFORT = 2.0
+# The share of a query's true neighbours that may be expected to lie in the cells it leaves out.
+MISSED_SHARE = 0.05
 
 
 def approximate_neighbours(
@@ -35,8 +48,9 @@ def approximate_neighbours(
 
     Both tables have ``id`` and a usable ``embedding``. The result has ``query_id``, ``doc_id``, ``rank`` and
     ``score``. The cells are fitted to all candidates. Of c cells, a query visits the nearest ``effort`` times
-    sqrt(c), or as many as hold several lists' worth of candidates, so the share of pairs compared falls as the tables
-    grow. More effort finds more of the true neighbours.
+    sqrt(c), or as many as hold several lists' worth of candidates. It then visits more, until the cells left out
+    are expected to hold at most ``MISSED_SHARE`` of its true neighbours. That is an estimate, not a guarantee.
+    Clustered vectors need few further cells; vectors without structure need most of them.
     """
     require_positive(top_k=top_k)
     spark, schema = queries.sparkSession, pair_schema(queries, candidates, list_values())
@@ -48,20 +62,79 @@ def approximate_neighbours(
         return spark.createDataFrame([], schema)
     top_k = min(top_k, candidate_count)
 
-    centres = _train_cells(candidates, min(2 * math.isqrt(candidate_count), max_centres(candidates, dimensions)))
+    # Each task sends sums as large as the centres or the covariance, however few rows it has.
+    training = candidates.coalesce(math.ceil(candidate_count / TRAINING_ROWS_PER_TASK))
+    centres = _train_cells(training, min(2 * math.isqrt(candidate_count), max_centres(candidates, dimensions)))
     filed = materialize(candidates.withColumn("cell", nearest_centres_column(candidates, centres, 1)[0]))
     usual = effort * max(math.sqrt(len(centres)), 2 * top_k * len(centres) / candidate_count)
     depth = max(math.ceil(usual), _depth_for_full_lists(filed, centres, top_k))
     routed = materialize(spread(queries).withColumn("cells", nearest_centres_column(queries, centres, depth)))
+    first = materialize(merge_lists(_visit(routed, filed, top_k, dimensions), top_k))
+
+    last_scores = first.where(F.col("rank") == top_k).select(F.col("query_id").alias("id"), "score")
+    further = _further_cells_column(queries, _measure_cells(training, centres), MISSED_SHARE * top_k)
+    widened = routed.join(last_scores, "id").select("id", "embedding", further.alias("cells"))
+    widened = materialize(widened.where(F.size("cells") > 0))
+    return merge_lists(first.unionByName(_visit(widened, filed, top_k, dimensions)), top_k)
+
+
+def _visit(routed: DataFrame, filed: DataFrame, top_k: int, dimensions: int) -> DataFrame:
+    """Make lists for every query from the candidates in each of its ``cells``."""
     visits = routed.select("id", "embedding", F.explode("cells").alias("cell"))
 
     # One row per cell. A crowded cell is cut into blocks on both sides, so it is shared among many tasks.
-    blocks = block_count(F.count("*"), F.count("*") * dimensions * 8, queries)
+    blocks = block_count(F.count("*"), F.count("*") * dimensions * 8, routed)
     layout = visits.groupBy("cell").agg(blocks.alias("query_blocks"))
     layout = F.broadcast(materialize(layout.join(filed.groupBy("cell").agg(blocks.alias("corpus_blocks")), "cell")))
     sides = (side.join(layout, "cell") for side in (visits, filed))
     nearest = functools.partial(list_nearest, top_k=top_k)
-    return merge_lists(in_paired_blocks(*sides, {"embedding": unit_vectors}, nearest, schema), top_k)
+    return in_paired_blocks(*sides, {"embedding": unit_vectors}, nearest, pair_schema(routed, filed, list_values()))
+
+
+class _Cells(NamedTuple):
+    """Each cell's mean and size, and the covariance of the candidates around their means, scaled to a trace of 1."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+    covariance: np.ndarray
+
+    def expected_above(self, points: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """How many candidates of each cell beat each point's score, if their cosines are normally distributed."""
+        scatter = 1 - (self.means * self.means).sum(axis=1)
+        variances = np.outer(((points @ self.covariance) * points).sum(axis=1), scatter)
+        gaps = (scores[:, None] - points @ self.means.T) / np.sqrt(np.maximum(variances, 1e-18))
+        steps = np.linspace(-8, 8, 321)
+        return self.sizes * np.interp(gaps, steps, [math.erfc(step / math.sqrt(2)) / 2 for step in steps])
+
+
+def _measure_cells(candidates: DataFrame, centres: np.ndarray) -> _Cells:
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        points = unit_vectors(batch["embedding"])
+        return (points.T @ points).ravel()
+
+    (means, sizes, _), width = lloyd_pass(candidates, centres), centres.shape[1]
+    around_zero = sum_over_rows(candidates.select("embedding"), products, width * width).reshape(width, width)
+    around_means = around_zero - (means.T * sizes) @ means
+    return _Cells(means, sizes, around_means / max(np.trace(around_means), 1e-9))
+
+
+def _further_cells_column(frame: DataFrame, cells: _Cells, allowed_misses: float) -> Column:
+    """The cells that a row needs beyond its ``cells``, given the last ``score`` of the list that those gave it."""
+    shared = share(frame.sparkSession, cells)
+    step = max(1, CELLS_AT_ONCE // len(cells.means))
+
+    def choose(embeddings: pa.Array, visited: pa.Array, scores: pa.Array) -> pa.Array:
+        expected = shared.value.expected_above(unit_vectors(embeddings), scores.to_numpy())
+        np.put_along_axis(expected, visited.flatten().to_numpy().reshape(len(visited), -1), 0, axis=1)
+        order = np.argsort(expected, axis=1, kind="stable")
+        needed = np.take_along_axis(expected, order, axis=1).cumsum(axis=1) > allowed_misses
+        return pa.ListArray.from_arrays(np.append(0, needed.sum(axis=1).cumsum()).astype(np.int32), order[needed])
+
+    def find(embeddings: pa.Array, visited: pa.Array, scores: pa.Array) -> pa.Array:
+        parts = (slice(at, at + step) for at in range(0, len(scores), step))
+        return pa.concat_arrays([choose(embeddings[part], visited[part], scores[part]) for part in parts])
+
+    return F.arrow_udf(find, "array<bigint>")("embedding", "cells", "score")
 
 
 def _train_cells(candidates: DataFrame, cells: int) -> np.ndarray:

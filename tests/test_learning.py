@@ -203,6 +203,17 @@ def test_enough_effort_finds_the_neighbours_of_vectors_without_structure(spark):
     assert rows(found, "query_id", "doc_id") == list(enumerate(nearest))
 
 
+@pytest.mark.parametrize("count", [400, 4000])
+def test_the_default_effort_finds_most_neighbours_of_vectors_without_structure(spark, record_property, count):
+    queries, candidates = np.split(np.random.default_rng(0).normal(size=(200 + count, 200)).astype(np.float32), [200])
+    found = approximate_neighbours(vectors(spark, queries), vectors(spark, candidates), dimensions=200)
+    nearest = np.argsort(queries @ candidates.T / np.linalg.norm(candidates, axis=1))[:, -10:]
+    pairs = set(rows(found, "query_id", "doc_id"))
+    recall = sum(doc in nearest[query] for query, doc in pairs) / nearest.size
+    record_property("recall", recall)
+    assert len(pairs) == nearest.size and recall >= 0.9
+
+
 def test_with_few_candidates_all_are_listed(spark):
     found = approximate_neighbours(vectors(spark, [[1, 0.1]]), vectors(spark, [[0, 1], [1, 0], [-1, 0]]), dimensions=2)
     assert rows(found, "rank", "doc_id") == [(1, 1), (2, 0), (3, 2)]
