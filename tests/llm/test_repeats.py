@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from tariffmatch.llm import repeats
 from tariffmatch.llm.repeats import remove_repeats
 from tests.llm.corpora import documents, odd_records, prose, words
 from tests.support import AS_IF_HUGE, physical_plan, rows
@@ -59,3 +60,22 @@ def test_only_the_repeat_and_the_space_after_it_go(spark):
         (4, "a b", [], []),
     ]
     assert rows(cut, *docs.drop("text").columns) == rows(docs.drop("text"))
+
+
+def test_copies_are_emptied_without_entering_the_suffix_trees(spark, monkeypatch):
+    searched, repeated_windows = spark.sparkContext.accumulator(0), repeats.repeated_windows
+
+    def count_and_search(contexts, lead, doc_ids, window):
+        searched.add(int((doc_ids >= 100).sum()))
+        return repeated_windows(contexts, lead, doc_ids, window)
+
+    monkeypatch.setattr(repeats, "repeated_windows", count_and_search)
+    rng = random.Random(3)
+    passage = prose(rng, 80)
+    texts = [passage, f"{prose(rng, 30)} {passage}", prose(rng, 50), prose(rng, 49)]
+    records = [*enumerate(texts), (0, passage), *enumerate(texts * 5, 100)]
+
+    cut = remove_repeats(documents(spark, records))
+    found = [(row.doc_id, row.n_words, row.n_removed, tuple(WORD.findall(row.text))) for row in cut.collect()]
+    assert Counter(found) == Counter(brute_force(records, 50))
+    assert searched.value == 0
