@@ -6,15 +6,18 @@ The n candidates are filed under about 2 sqrt(n) k-means cells, and a query meet
 
 from __future__ import annotations
 
-import functools
+import itertools
 import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from tariffmatch.functions.binding import evaluated_once
 from tariffmatch.operators.clustering import (
     CELLS_AT_ONCE,
     draw_far_rows,
@@ -24,14 +27,15 @@ from tariffmatch.operators.clustering import (
 )
 from tariffmatch.operators.embedding import DIMENSIONS
 from tariffmatch.operators.partial_sums import sum_over_rows
-from tariffmatch.operators.search.matrices import unit_rows, unit_vectors
+from tariffmatch.operators.reports import union_all
+from tariffmatch.operators.search.matrices import comparable, pick, unit_rows, unit_vectors
 from tariffmatch.operators.search.rankers import list_values, merge_lists
 from tariffmatch.operators.search.reducers import list_nearest
-from tariffmatch.operators.search.tiles import block_count, in_paired_blocks, pair_schema
+from tariffmatch.operators.search.tiles import MIN_TILE_ROWS, TILE_CELLS, Tile, pair_schema
 from tariffmatch.runtime.session import share
-from tariffmatch.runtime.sizing import spread
+from tariffmatch.runtime.sizing import BLOCK_BYTES, spread
 from tariffmatch.runtime.skew import first_rows
-from tariffmatch.runtime.workspace import materialize
+from tariffmatch.runtime.workspace import materialize, store, store_and_release, store_in_parts
 from tariffmatch.schema import TOP_K, require_positive
 
 TRAINING_PASSES = 3
@@ -39,6 +43,9 @@ TRAINING_ROWS_PER_TASK = 4096
 EFFORT = 2.0
 # The share of a query's true neighbours that may be expected to lie in the cells it leaves out.
 MISSED_SHARE = 0.05
+TASKS_PER_CORE = 2
+# Fewer queries are not worth a copy of the candidates.
+MIN_TASK_QUERIES = 4096
 
 
 def approximate_neighbours(
@@ -67,28 +74,123 @@ def approximate_neighbours(
     centres = _train_cells(training, min(2 * math.isqrt(candidate_count), max_centres(candidates, dimensions)))
     filed = materialize(candidates.withColumn("cell", nearest_centres_column(candidates, centres, 1)[0]))
     usual = effort * max(math.sqrt(len(centres)), 2 * top_k * len(centres) / candidate_count)
-    depth = max(math.ceil(usual), _depth_for_full_lists(filed, centres, top_k))
-    routed = materialize(spread(queries).withColumn("cells", nearest_centres_column(queries, centres, depth)))
-    first = materialize(merge_lists(_visit(routed, filed, top_k, dimensions), top_k))
+    sizes = _cell_sizes(filed, len(centres))
+    depth, blocks = max(math.ceil(usual), _depth_for_full_lists(sizes, top_k)), _Blocks.of(filed, sizes, dimensions)
+    routed = store(spread(queries).withColumn("cells", nearest_centres_column(queries, centres, depth)))
+    first = store_and_release(_visit(routed, blocks, top_k))
 
     last_scores = first.where(F.col("rank") == top_k).select(F.col("query_id").alias("id"), "score")
     further = _further_cells_column(queries, _measure_cells(training, centres), MISSED_SHARE * top_k)
     widened = routed.join(last_scores, "id").select("id", "embedding", further.alias("cells"))
-    widened = materialize(widened.where(F.size("cells") > 0))
-    return merge_lists(first.unionByName(_visit(widened, filed, top_k, dimensions)), top_k)
+    widened = store_and_release(widened.where(F.size("cells") > 0))
+    return merge_lists(first.unionByName(_visit(widened, blocks, top_k)), top_k)
 
 
-def _visit(routed: DataFrame, filed: DataFrame, top_k: int, dimensions: int) -> DataFrame:
-    """Make lists for every query from the candidates in each of its ``cells``."""
-    visits = routed.select("id", "embedding", F.explode("cells").alias("cell"))
+class _Blocks(NamedTuple):
+    """The filed candidates, each with its ``block`` of about ``rows`` rows.
 
-    # One row per cell. A crowded cell is cut into blocks on both sides, so it is shared among many tasks.
-    blocks = block_count(F.count("*"), F.count("*") * dimensions * 8, routed)
-    layout = visits.groupBy("cell").agg(blocks.alias("query_blocks"))
-    layout = F.broadcast(materialize(layout.join(filed.groupBy("cell").agg(blocks.alias("corpus_blocks")), "cell")))
-    sides = (side.join(layout, "cell") for side in (visits, filed))
-    nearest = functools.partial(list_nearest, top_k=top_k)
-    return in_paired_blocks(*sides, {"embedding": unit_vectors}, nearest, pair_schema(routed, filed, list_values()))
+    A cell's shard is its number modulo the number of shards, and ``shards`` names the shard of each block. A shard
+    with a crowded cell has several blocks, so it is shared among many tasks.
+    """
+
+    candidates: DataFrame
+    shards: list[int]
+    rows: int
+
+    @classmethod
+    def of(cls, filed: DataFrame, cell_sizes: np.ndarray, dimensions: int) -> _Blocks:
+        rows = max(1, BLOCK_BYTES.get(filed.sparkSession) // (dimensions * 8))
+        shard_count = min(len(cell_sizes), math.ceil(cell_sizes.sum() / rows))
+        counts = [max(1, round(cell_sizes[shard::shard_count].sum() / rows)) for shard in range(shard_count)]
+        shard = (F.col("cell") % shard_count).cast("int")
+        block = F.lit([0, *itertools.accumulate(counts)])[shard] + F.pmod(F.xxhash64("id"), F.lit(counts)[shard])
+        return cls(filed.withColumn("block", block), np.repeat(np.arange(shard_count), counts).tolist(), rows)
+
+
+def _visit(routed: DataFrame, blocks: _Blocks, top_k: int) -> DataFrame:
+    """Make a list for every query from the candidates in its ``cells``.
+
+    The queries take turns, each with work for every core. A turn's shuffle is dropped before the next begins, so
+    the disk never holds the copies of all queries at once.
+    """
+    cores, queries = routed.sparkSession.sparkContext.defaultParallelism, routed.count()
+    width = max(1, min(TASKS_PER_CORE * cores // len(blocks.shards), queries // MIN_TASK_QUERIES))
+    turns = max(1, math.ceil(queries / (width * max(blocks.rows, MIN_TASK_QUERIES))))
+    parts = store_in_parts(routed, F.pmod(F.xxhash64(F.lit("turn"), "id"), F.lit(turns)), turns)
+    *earlier, last = (merge_lists(_meet(part, width, blocks, top_k), top_k) for part in parts)
+    return union_all([*map(store_and_release, earlier), last])
+
+
+def _meet(routed: DataFrame, width: int, blocks: _Blocks, top_k: int) -> DataFrame:
+    """Cut the queries into ``width`` blocks, and give each pair of blocks a task.
+
+    A query's vector travels once to a block of candidates, however many of its cells lie there.
+    """
+    task = (F.col("block") * width + F.col("query_block")).cast("int").alias("task")
+    cells_here = F.filter("cells", lambda cell: cell % (blocks.shards[-1] + 1) == F.col("shard"))
+    visits = (
+        routed.withColumn("query_block", F.pmod(F.xxhash64("id"), F.lit(width)))
+        .select("*", F.posexplode(F.lit(blocks.shards)).alias("block", "shard"))
+        .select(task, "id", "embedding", evaluated_once(cells_here).alias("cells"))
+        .where(F.size("cells") > 0)
+    )
+    hosts = blocks.candidates.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+    schema = pair_schema(routed, hosts, list_values())
+    nothing = to_arrow_schema(schema).empty_table()
+
+    def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        if not len(queries) or not len(candidates):
+            return nothing
+        return _search_cells(queries, candidates.sort_by("id"), top_k).cast(nothing.schema)
+
+    left, right = (
+        side.repartitionById(width * len(blocks.shards), F.col("task")).groupBy("task")
+        for side in (visits, hosts.select(task, "id", "embedding", "cell"))
+    )
+    return left.cogroup(right).applyInArrow(search, schema)
+
+
+def _by_cell(rows: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(cells, kind="stable")
+    present, starts = np.unique(cells[order], return_index=True)
+    return dict(zip(present.tolist(), np.split(rows[order], starts[1:])))
+
+
+def _unit_points(embeddings: pa.ChunkedArray) -> np.ndarray:
+    """The unit vectors of a whole block, made a few at a time so that the block is not copied on the way."""
+    points = np.empty((len(embeddings), len(embeddings[0])))
+    step = max(1, TILE_CELLS // points.shape[1])
+    for at in range(0, len(points), step):
+        points[at : at + step] = unit_vectors(embeddings[at : at + step].combine_chunks())
+    return points
+
+
+def _search_cells(queries: pa.Table, candidates: pa.Table, top_k: int) -> pa.Table:
+    """One list per query, from those of the candidates, in id order, that lie in its ``cells``."""
+    points, embeddings = _unit_points(queries["embedding"]), candidates["embedding"]
+    visits = queries["cells"].combine_chunks()
+    visitors = _by_cell(pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy())
+    members = _by_cell(np.arange(len(candidates)), candidates["cell"].to_numpy())
+    best_scores, best = np.full((len(queries), top_k), -np.inf), np.full((len(queries), top_k), -1)
+
+    for cell in sorted(visitors.keys() & members.keys()):
+        held, doc_ids = unit_vectors(embeddings.take(members[cell]).combine_chunks()), pa.array(members[cell])
+        step = max(MIN_TILE_ROWS, TILE_CELLS // len(held))
+        for rows in np.split(visitors[cell], range(step, len(visitors[cell]), step)):
+            cosines = points[rows] @ held.T
+            if not np.isfinite(cosines).all():
+                raise ValueError("scores must contain only finite values")
+            found = list_nearest(Tile(pa.record_batch({"id": rows}), doc_ids, [cosines]), top_k)
+            scores, docs = (found[name].to_numpy().reshape(len(rows), -1) for name in ("score", "doc_id"))
+            gains = comparable(scores[:, 0]) >= comparable(best_scores[rows, -1])
+            better = rows[gains]
+            scores, docs = np.hstack([best_scores[better], scores[gains]]), np.hstack([best[better], docs[gains]])
+            order = np.lexsort((docs, -comparable(scores)))[:, :top_k]
+            best_scores[better], best[better] = pick(scores, order), pick(docs, order)
+
+    rows, places = np.nonzero(best >= 0)
+    ids = {"query_id": queries["id"].take(rows), "doc_id": candidates["id"].take(best[rows, places])}
+    return pa.table({**ids, "rank": places + 1, "score": best_scores[rows, places]})
 
 
 class _Cells(NamedTuple):
@@ -145,7 +247,11 @@ def _train_cells(candidates: DataFrame, cells: int) -> np.ndarray:
     return centres
 
 
-def _depth_for_full_lists(filed: DataFrame, centres: np.ndarray, top_k: int) -> int:
+def _cell_sizes(filed: DataFrame, cells: int) -> np.ndarray:
+    counts = filed.groupBy("cell").count().toArrow()
+    return np.bincount(counts["cell"].to_numpy(), counts["count"].to_numpy(), cells)
+
+
+def _depth_for_full_lists(cell_sizes: np.ndarray, top_k: int) -> int:
     """How many cells hold ``top_k`` candidates even if they are the emptiest ones."""
-    sizes = np.sort(filed.groupBy("cell").count().toArrow()["count"].to_numpy())
-    return len(centres) - len(sizes) + int(np.searchsorted(np.cumsum(sizes), top_k)) + 1
+    return int(np.searchsorted(np.cumsum(np.sort(cell_sizes)), top_k)) + 1

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import GroupedData
 
 from tariffmatch import ModelEncoder
 from tariffmatch.operators import clustering, fusion, neighbours
@@ -16,7 +17,7 @@ from tariffmatch.runtime.sizing import BLOCK_BYTES
 from tariffmatch.runtime.workspace import store
 from tariffmatch.sources.tables import read_table
 from tests import plain
-from tests.support import AS_IF_HUGE, copy_tables, physical_plan, rows
+from tests.support import AS_IF_HUGE, assert_same_rows, copy_tables, physical_plan, rows
 
 
 def gradient(features, labels, coefficients):
@@ -196,6 +197,27 @@ def test_a_crowd_of_copies_is_split_into_blocks_and_ties_go_to_small_ids(spark,
     ]
 
 
+def test_a_query_travels_once_for_all_its_cells_in_a_block(spark, monkeypatch):
+    sent, cogroup = [], GroupedData.cogroup
+
+    def count_and_pair(queries, candidates):
+        sent.append(sum(count for (count,) in rows(queries.count(), "count")))
+        return cogroup(queries, candidates)
+
+    monkeypatch.setattr(GroupedData, "cogroup", count_and_pair)
+    queries, candidates = np.random.default_rng(0).normal(size=(2, 300, 4))
+    assert approximate_neighbours(vectors(spark, queries), vectors(spark, candidates), dimensions=4).count() == 3000
+    assert max(sent) == 300
+
+
+def test_queries_that_take_turns_get_the_same_neighbours(spark, settings, monkeypatch):
+    sides = [vectors(spark, points) for points in np.random.default_rng(0).normal(size=(2, 300, 16))]
+    at_once = approximate_neighbours(*sides, dimensions=16).toArrow()
+    settings({BLOCK_BYTES.setting: 100 * 16 * 8})
+    monkeypatch.setattr(neighbours, "MIN_TASK_QUERIES", 120)
+    assert_same_rows(approximate_neighbours(*sides, dimensions=16).toArrow(), at_once)
+
+
 def test_enough_effort_finds_the_neighbours_of_vectors_without_structure(spark):
     queries, candidates = np.random.default_rng(0).normal(size=(2, 400, 200)).astype(np.float32)
     found = approximate_neighbours(vectors(spark, queries), vectors(spark, candidates), 1, effort=7, dimensions=200)
