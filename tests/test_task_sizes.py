@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tariffmatch import CHARACTERS_IN_WORDS, WORDS
-from tariffmatch.operators import terms
+from tariffmatch.operators import fusion, terms
 from tariffmatch.runtime.sizing import scanned_bytes
 from tariffmatch.runtime.workspace import store
+from tests.support import rows
 
 
 @pytest.fixture
@@ -37,3 +38,24 @@ def test_the_terms_of_a_large_corpus_are_weighed_in_many_tasks(large, tasks, ana
     weights = terms.term_weights(texts, analyzer, store(terms.fit_idf(texts, analyzer)))
     assert largest_share(weights) < 2 / tasks
     assert weights.agg(F.sum(F.col("weight") ** 2)).first()[0] == pytest.approx(12_000)
+
+
+@pytest.fixture
+def two_runs(large):
+    """2,000 declarations, for each of which two runs share two of their three regulations."""
+    return large(
+        "if(id % 2 = 0, 'baseline', 'other') as run_name",
+        "string(id div 6) as declaration_id",
+        "int(id % 6 div 2 + 1) as rank",
+        "string(id % 6 div 2 + id % 2) as regulation_id",
+        "double(0) as score",
+    )
+
+
+def test_large_runs_are_lined_up_in_many_tasks(two_runs, tasks, monkeypatch):
+    shares = []
+    monkeypatch.setattr(fusion, "store", lambda frame: shares.append(largest_share(frame)) or store(frame))
+    fused, rejected = fusion.fuse_runs(two_runs, "baseline", ["other"])
+    assert max(*shares, largest_share(fused)) < 2 / tasks
+    assert rows(fused.groupBy("rank", "baseline_rank", "other_rank").count()) == [(1, 2, 1, 2000), (2, 3, 2, 2000)]
+    assert rows(rejected.groupBy("reason").count()) == [("unmatched_pair", 4000)]
