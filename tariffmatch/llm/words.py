@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmatch.llm.arrays import GOLDEN_RATIO, mix, owners
+from tariffmatch.runtime.sizing import limit_arrow_batches
 
 WHITESPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -22,8 +23,6 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 1 << 13
 LONG_WORD_BYTES = 64
-# By default a batch holds 64 MB of text, of which the JVM and the worker each keep copies outside the heap.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
 
 
 def text_of(documents: DataFrame) -> Column:
@@ -31,8 +30,7 @@ def text_of(documents: DataFrame) -> Column:
 
     Unless the session has its own limit on Arrow batches, it is given one that suits long texts.
     """
-    if documents.sparkSession.conf.get(BATCH_SETTING, None) is None:
-        documents.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    limit_arrow_batches(documents.sparkSession)
     return F.make_valid_utf8(F.col("text").cast("string"))
 
 

@@ -33,7 +33,7 @@ from tariffmatch.operators.search.rankers import list_values, merge_lists
 from tariffmatch.operators.search.reducers import list_nearest
 from tariffmatch.operators.search.tiles import MIN_TILE_ROWS, TILE_CELLS, Tile, pair_schema
 from tariffmatch.runtime.session import share
-from tariffmatch.runtime.sizing import BLOCK_BYTES, spread
+from tariffmatch.runtime.sizing import BLOCK_BYTES, limit_arrow_batches, spread
 from tariffmatch.runtime.skew import first_rows
 from tariffmatch.runtime.workspace import materialize, store, store_and_release, store_in_parts
 from tariffmatch.schema import TOP_K, require_positive
@@ -61,6 +61,7 @@ def approximate_neighbours(
     """
     require_positive(top_k=top_k)
     spark, schema = queries.sparkSession, pair_schema(queries, candidates, list_values())
+    limit_arrow_batches(spark)
     # Ties go to the smaller id, so only the first top_k copies of a vector can ever be listed.
     hashed = candidates.withColumn("fingerprint", F.xxhash64("embedding"))
     first_copies = first_rows(hashed, ["fingerprint", "embedding"], ["id"], top_k, "copy")

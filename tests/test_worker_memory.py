@@ -9,6 +9,8 @@ from tariffmatch.operators.search import tiles
 from tariffmatch.operators.search.vectors import DENSE_VECTOR, Channel, VectorTable
 from tariffmatch.runtime.sizing import MIB, TASK_BYTES
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def test_a_streamed_corpus_holds_the_scores_of_one_wide_tile_once(spark, settings, monkeypatch):
     settings({TASK_BYTES.setting: 100 * MIB})
@@ -26,3 +28,16 @@ def test_a_streamed_corpus_holds_the_scores_of_one_wide_tile_once(spark, setting
     seen = tiles.against_held_queries(tiles.held(queries), corpus, peak_so_far, "peak bigint, pairs bigint")
     peak, pairs = seen.agg(F.max("peak"), F.sum("pairs")).first()
     assert pairs == 200 * 20_000 and peak < 2 * len(channels) * 8 * MIB
+
+
+def test_long_rows_reach_a_worker_in_small_batches(spark, settings):
+    settings({BATCH_SETTING: 64 * MIB})
+    spark.conf.unset(BATCH_SETTING)
+    channel = Channel.of_column(F.array_repeat(F.col("id") / 7, 1024), DENSE_VECTOR)
+    table = VectorTable(spark.range(3000, numPartitions=1), {"vector": channel})
+
+    def sizes(blocks):
+        return (pa.record_batch({"size": [block.matrices["vector"].nbytes]}) for block in blocks)
+
+    largest, total = table.map_blocks(sizes, "size bigint").agg(F.max("size"), F.sum("size")).first()
+    assert total == 3000 * 1024 * 8 and largest < 5 * MIB
