@@ -10,6 +10,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from tariffmatch.functions.text import declaration_text, search_text
 from tariffmatch.operators.embedding import PASSAGE_PREFIX, QUERY_PREFIX, Encoder, embed
 from tariffmatch.operators.learning import COEFFICIENT_DECIMALS, answers_of, fit_logistic, labelled_examples
 from tariffmatch.operators.reranking import FIRST_STAGE_NAMES, reorder
+from tariffmatch.operators.search.matrices import from_arrow, to_arrow
 from tariffmatch.runtime.session import run_together
 from tariffmatch.runtime.skew import join_lookup
 from tariffmatch.runtime.workspace import materialize, store
@@ -26,6 +28,7 @@ from tariffmatch.schema import RANKING_COLUMNS, TOP_K, require_positive
 CLOSEST_RIVALS = 10
 # The intercept, the first-stage rank, the lexical score and the plain cosine come before the axes.
 COMMON_FEATURES = 4
+VECTORS = ("declaration_vector", "regulation_vector")
 
 
 class TunedWeights(NamedTuple):
@@ -37,11 +40,15 @@ class TunedWeights(NamedTuple):
 def embedded_pairs(
     shortlist: DataFrame, declarations: DataFrame, regulations: DataFrame, encoder: Encoder
 ) -> DataFrame:
-    """Add ``agreement``, the products of the two embeddings axis by axis, to a valid shortlist with its details."""
+    """Add ``declaration_vector`` and ``regulation_vector`` to a valid shortlist with its details.
+
+    Each is the bytes of its floats, which Spark copies as one value where it would walk through an array.
+    """
 
     def embedded(table: DataFrame, kind: str, prefix: str, text: Column) -> DataFrame:
         texts = table.select(F.col(f"{kind}_id").alias("id"), F.concat(F.lit(prefix), text).alias("text"))
-        return store(embed(texts, encoder)).toDF(f"{kind}_id", f"{kind}_vector")
+        vectors = embed(texts, encoder).withColumn("embedding", F.arrow_udf(_packed, "binary")("embedding"))
+        return store(vectors).toDF(f"{kind}_id", f"{kind}_vector")
 
     sides = [
         lambda: embedded(declarations, "declaration", QUERY_PREFIX, declaration_text()),
@@ -49,12 +56,29 @@ def embedded_pairs(
     ]
     queries, documents = run_together(shortlist.sparkSession, sides)
     pairs = shortlist.withColumnsRenamed(FIRST_STAGE_NAMES).join(queries, "declaration_id")
-    products = F.zip_with("declaration_vector", "regulation_vector", lambda left, right: left.cast("double") * right)
-    return join_lookup(pairs, documents, ["regulation_id"]).withColumn("agreement", products)
+    return join_lookup(pairs, documents, ["regulation_id"])
+
+
+def _packed(embeddings: pa.Array) -> pa.Array:
+    matrix = from_arrow(embeddings).astype("<f4")
+    rows = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix)])
+    return rows.cast(pa.binary())
+
+
+def _unpacked(vectors: pa.Array) -> np.ndarray:
+    rows = vectors.cast(pa.binary(len(vectors[0].as_py())))
+    width = rows.type.byte_width
+    return np.ndarray((len(rows), width // 4), "<f4", rows.buffers()[1], rows.offset * width)
 
 
-def _total(values: Column | str) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _agreement(queries: pa.Array, documents: pa.Array) -> np.ndarray:
+    """The products of each pair's two embeddings, axis by axis."""
+    return np.multiply(_unpacked(queries), _unpacked(documents), dtype=np.float64)
+
+
+def _totals(values: np.ndarray) -> np.ndarray:
+    """Add up each row from left to right, so that no sum depends on the batch or the processor."""
+    return values.cumsum(axis=1)[:, -1]
 
 
 def tune(
@@ -67,9 +91,14 @@ def tune(
     leave the pretrained behaviour nearly intact.
     """
     require_positive(rivals=rivals)
+
+    def cosine_and_axes(queries: pa.Array, documents: pa.Array) -> pa.Array:
+        agreement = _agreement(queries, documents)
+        return to_arrow(np.column_stack([_totals(agreement), agreement]))
+
     closest = pairs.where(F.col("first_rank") <= rivals).join(answers_of(labels), "declaration_id")
-    common = F.array(F.lit(1.0), F.log("first_rank"), "lexical_score", _total("agreement"))
-    examples = labelled_examples(closest, F.concat(common, "agreement"))
+    of_texts = F.arrow_udf(cosine_and_axes, "array<double>")(*VECTORS)
+    examples = labelled_examples(closest, F.concat(F.array(F.lit(1.0), F.log("first_rank"), "lexical_score"), of_texts))
     without_axes = materialize(examples.withColumn("features", F.slice("features", 1, COMMON_FEATURES)))
     calibrated = fit_logistic(without_axes, np.zeros(COMMON_FEATURES))
 
@@ -82,7 +111,12 @@ def tune(
 
 def rerank_tuned(pairs: DataFrame, weights: TunedWeights, top_k: int = TOP_K) -> DataFrame:
     """Rank :func:`embedded_pairs` by the tuned model, keeping ``first_rank``."""
-    of_texts = _total(F.zip_with("agreement", F.lit(np.array(weights.axes)), lambda value, weight: value * weight))
+    axes = np.array(weights.axes)
+
+    def weigh(queries: pa.Array, documents: pa.Array) -> pa.Array:
+        return pa.array(_totals(_agreement(queries, documents) * axes))
+
+    of_texts = F.arrow_udf(weigh, "double")(*VECTORS)
     score = of_texts + weights.log_first_rank * F.log("first_rank") + weights.lexical_score * F.col("lexical_score")
     scored = pairs.withColumn("score", comparable_score(score))
     return reorder(scored, F.desc("score"), top_k).select(*RANKING_COLUMNS, "first_rank")
