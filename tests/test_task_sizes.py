@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tariffmatch import CHARACTERS_IN_WORDS, WORDS
-from tariffmatch.operators import fusion, terms
+from tariffmatch.operators import fusion, scores, terms
 from tariffmatch.runtime.sizing import scanned_bytes
 from tariffmatch.runtime.workspace import store
 from tests.support import rows
@@ -59,3 +59,16 @@ def test_large_runs_are_lined_up_in_many_tasks(two_runs, tasks, monkeypatch):
     assert max(*shares, largest_share(fused)) < 2 / tasks
     assert rows(fused.groupBy("rank", "baseline_rank", "other_rank").count()) == [(1, 2, 1, 2000), (2, 3, 2, 2000)]
     assert rows(rejected.groupBy("reason").count()) == [("unmatched_pair", 4000)]
+
+
+@pytest.fixture
+def pair_scores(large):
+    """3,000 pools, each with the scores 1 to 4."""
+    pairs = "string(id div 4) as declaration_id", "string(id % 4) as regulation_id"
+    return large("'lexical' as scorer", *pairs, "double(id % 4 + 1) as score")
+
+
+def test_many_pools_are_normalized_in_many_tasks(pair_scores, tasks):
+    normalized = scores.normalize_scores(pair_scores)
+    assert largest_share(normalized) < 2 / tasks
+    assert rows(normalized.groupBy("normalized").count()) == [(0.25, 3000), (0.5, 3000), (0.75, 3000), (1.0, 3000)]
