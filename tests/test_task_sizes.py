@@ -72,3 +72,9 @@ def test_many_pools_are_normalized_in_many_tasks(pair_scores, tasks):
     normalized = scores.normalize_scores(pair_scores)
     assert largest_share(normalized) < 2 / tasks
     assert rows(normalized.groupBy("normalized").count()) == [(0.25, 3000), (0.5, 3000), (0.75, 3000), (1.0, 3000)]
+
+
+def test_many_pools_are_cut_in_many_tasks(pair_scores, tasks):
+    lists = scores.top_k(pair_scores, 2).kept
+    assert largest_share(lists) < 2 / tasks
+    assert rows(lists.groupBy("rank", "score").count()) == [(1, 4.0, 3000), (2, 3.0, 3000)]
