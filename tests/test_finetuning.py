@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from tariffmatch import ModelEncoder
-from tariffmatch.operators import finetuning
+from tariffmatch.operators import finetuning, learning
 from tariffmatch.operators.reports import literal_rows
+from tariffmatch.runtime.workspace import materialize
 from tests.support import physical_plan, rows
 
 
@@ -24,3 +25,16 @@ def test_pairs_are_scored_by_the_batch_and_not_axis_by_axis(pairs):
     lists = finetuning.rerank_tuned(pairs, finetuning.TunedWeights(-1.0, 2.0, [1.0, 5.0]))
     assert "lambdafunction" not in physical_plan(lists)
     assert rows(lists) == [("d", 1, "b", pytest.approx(4.5 - np.log(2)), 2), ("d", 2, "a", pytest.approx(1.6), 1)]
+
+
+def test_examples_hold_the_cosine_and_its_axes_and_are_made_by_the_batch(spark, pairs, monkeypatch):
+    made = []
+    monkeypatch.setattr(learning, "materialize", lambda frame: made.append(frame) or materialize(frame))
+    labels = literal_rows(spark, [("d", "b")], "declaration_id string, expected_regulation_id string")
+    first, second = finetuning.tune(pairs, labels, dimensions=2).axes
+    (examples,) = made
+    assert first < second and "lambdafunction" not in physical_plan(examples)
+    assert rows(examples) == [
+        (pytest.approx([1, 0, 0.5, 0.6, 0.6, 0]), False),
+        (pytest.approx([1, np.log(2), 0.25, 0.8, 0, 0.8]), True),
+    ]
