@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tariffmatch.operators.evaluation import label_outcomes, rank_within, run_metrics, run_names, run_table
 from tariffmatch.operators.reports import literal_rows, union_all
-from tariffmatch.runtime.skew import first_rows
+from tariffmatch.runtime.skew import Groups, first_rows, per_group
 from tariffmatch.schema import TOP_K
 
 # Each pair of runs is a few columns of one aggregation. More pairs than this are spread over several.
@@ -77,18 +77,21 @@ def run_overlap(rankings: DataFrame, top_k: int = TOP_K) -> DataFrame:
 
 
 def _overlap(listed: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Three aggregations that each combine map-side, so no declaration's lists are ever gathered or self-joined."""
+    """Three aggregations after one shuffle by declaration. A hot declaration's rows are combined where they lie."""
     column_of = {run: f"run_{number}" for number, run in enumerate(sorted({*itertools.chain(*pairs)}))}
-    set_sizes = (
-        listed.where(F.col("run_name").isin(*column_of))
-        .groupBy("declaration_id", "regulation_id")
-        .agg(*(F.bool_or(F.col("run_name") == run).alias(name) for run, name in column_of.items()))
-        .groupBy("declaration_id")
-        .agg(
-            *(F.count_if(name).alias(name) for name in column_of.values()),
-            *(F.count_if(F.least(column_of[a], column_of[b])).alias(f"both_{n}") for n, (a, b) in enumerate(pairs)),
+
+    def count_sets(rows: DataFrame, declarations: Groups) -> DataFrame:
+        return (
+            rows.groupBy(*declarations.keys, "regulation_id")
+            .agg(*(F.bool_or(F.col("run_name") == run).alias(name) for run, name in column_of.items()))
+            .groupBy(*declarations.keys)
+            .agg(
+                *(F.count_if(name).alias(name) for name in column_of.values()),
+                *(F.count_if(F.least(column_of[a], column_of[b])).alias(f"both_{n}") for n, (a, b) in enumerate(pairs)),
+            )
         )
-    )
+
+    set_sizes = per_group(listed.where(F.col("run_name").isin(*column_of)), ["declaration_id"], count_sets)
     reports = []
     for number, (a, b) in enumerate(pairs):
         size_a, size_b = F.col(column_of[a]), F.col(column_of[b])

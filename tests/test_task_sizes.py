@@ -1,13 +1,15 @@
 """Tasks that group or sort rows stay the same size as the input grows. All rows are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tariffmatch import CHARACTERS_IN_WORDS, WORDS
-from tariffmatch.operators import fusion, scores, terms
+from tariffmatch.operators import comparison, fusion, scores, terms
 from tariffmatch.runtime.sizing import scanned_bytes
 from tariffmatch.runtime.workspace import store
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 
 @pytest.fixture
@@ -78,3 +80,10 @@ def test_many_pools_are_cut_in_many_tasks(pair_scores, tasks):
     lists = scores.top_k(pair_scores, 2).kept
     assert largest_share(lists) < 2 / tasks
     assert rows(lists.groupBy("rank", "score").count()) == [(1, 4.0, 3000), (2, 3.0, 3000)]
+
+
+def test_the_pairs_of_large_runs_are_dealt_out_before_they_are_compared(two_runs, tasks):
+    overlap = comparison.run_overlap(two_runs)
+    first_shuffle = physical_plan(overlap).rsplit("Exchange hashpartitioning", 1)[1]
+    assert "Aggregate" not in first_shuffle and int(re.search(r", (\d+)\)", first_shuffle)[1]) >= tasks
+    assert rows(overlap) == [("baseline", "other", 2000, 4000, 0, 0.5)]
