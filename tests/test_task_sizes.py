@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tariffmatch import CHARACTERS_IN_WORDS, WORDS
 from tariffmatch.operators import comparison, fusion, scores, terms
-from tariffmatch.runtime.sizing import scanned_bytes
-from tariffmatch.runtime.workspace import store
+from tariffmatch.runtime import skew
+from tariffmatch.runtime.sizing import GROUP_ROWS, scanned_bytes
+from tariffmatch.runtime.workspace import materialize, store
 from tests.support import physical_plan, rows
 
 
@@ -76,6 +77,27 @@ def test_many_pools_are_normalized_in_many_tasks(pair_scores, tasks):
     assert rows(normalized.groupBy("normalized").count()) == [(0.25, 3000), (0.5, 3000), (0.75, 3000), (1.0, 3000)]
 
 
+def most_groups(plan):
+    """The most groups that any aggregation of an executed plan has held."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return most_groups(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return most_groups(plan.plan())
+    own = plan.metrics().apply("numOutputRows").value() if "Aggregate" in plan.nodeName() else 0
+    return max([own, *(most_groups(plan.children().apply(number)) for number in range(plan.children().size()))])
+
+
+def test_pools_are_sized_up_without_a_counter_for_each(spark, settings, monkeypatch):
+    settings({GROUP_ROWS.setting: 100})
+    pairs = "string(least(id, 200000)) as declaration_id", "string(id) as regulation_id"
+    table = store(spark.range(200_101, numPartitions=1).selectExpr("'lexical' as scorer", *pairs, "2d as score"))
+    counted = []
+    monkeypatch.setattr(skew, "materialize", lambda frame: counted.append(frame) or materialize(frame))
+    assert rows(scores.normalize_scores(table).groupBy("normalized").count()) == [(1.0, 200_101)]
+    assert rows(skew.hot_keys(table, scores.POOL).table) == [("lexical", "200000")]
+    assert 0 < max(most_groups(frame._jdf.queryExecution().executedPlan()) for frame in counted) < 70_000
+
+
 def test_many_pools_are_cut_in_many_tasks(pair_scores, tasks):
     lists = scores.top_k(pair_scores, 2).kept
     assert largest_share(lists) < 2 / tasks
