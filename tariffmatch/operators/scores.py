@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tariffmatch.functions.numbers import is_finite, share_of_peak
 from tariffmatch.operators.reports import Screened, first_that_holds
-from tariffmatch.runtime.skew import Groups, first_rows, per_group
+from tariffmatch.runtime.sizing import in_bounded_partitions
+from tariffmatch.runtime.skew import Groups, HotGroups, first_rows, per_group
 from tariffmatch.schema import RANKING_COLUMNS, TOP_K, require_positive
 
 POOL = ("scorer", "declaration_id")
+PAIR = (*POOL, "regulation_id")
 
 
 def _screened(scores: DataFrame) -> Screened:
@@ -22,8 +24,14 @@ def _screened(scores: DataFrame) -> Screened:
     return Screened.by(scores, first_that_holds({"null_id": null_id, "score_not_finite": ~is_finite("score")}))
 
 
-def _best_per_pair(scores: DataFrame) -> DataFrame:
-    return scores.groupBy(*POOL, "regulation_id").agg(F.max("score").alias("score"))
+def _best_per_pair(scores: DataFrame, pools: Groups) -> DataFrame:
+    """Ordinary pools arrive in partitions of bounded size; the pairs of hot ones are dealt into such partitions."""
+    best = F.max("score").alias("score")
+    if isinstance(pools, HotGroups):
+        # The copies of a pair are first merged source by source, so that they never all meet in one task.
+        dealt = in_bounded_partitions(scores.withColumn("_source", F.spark_partition_id()), *PAIR, "_source")
+        scores = in_bounded_partitions(dealt.groupBy(*PAIR, "_source").agg(best), *PAIR)
+    return scores.groupBy(*PAIR).agg(best)
 
 
 def top_k(scores: DataFrame, k: int = TOP_K) -> Screened:
@@ -34,7 +42,7 @@ def top_k(scores: DataFrame, k: int = TOP_K) -> Screened:
     require_positive(top_k=k)
 
     def cut(rows: DataFrame, pools: Groups) -> DataFrame:
-        return first_rows(_best_per_pair(rows), pools.keys, [F.desc("score"), "regulation_id"], k, "rank")
+        return first_rows(_best_per_pair(rows, pools), pools.keys, [F.desc("score"), "regulation_id"], k, "rank")
 
     usable, rejected = _screened(scores)
     return Screened(per_group(usable, POOL, cut).select("scorer", *RANKING_COLUMNS), rejected)
@@ -44,7 +52,7 @@ def normalize_scores(scores: DataFrame) -> DataFrame:
     """Add ``normalized`` to each usable pair: its score over its pool's best, if that is positive."""
 
     def scale(rows: DataFrame, pools: Groups) -> DataFrame:
-        pairs = pools.annotate(_best_per_pair(rows), peak=F.max("score"))
+        pairs = pools.annotate(_best_per_pair(rows, pools), peak=F.max("score"))
         return pairs.withColumn("normalized", share_of_peak(F.col("score"), F.col("peak"))).drop("peak")
 
     return per_group(_screened(scores).kept, POOL, scale)

@@ -104,6 +104,17 @@ def test_many_pools_are_cut_in_many_tasks(pair_scores, tasks):
     assert rows(lists.groupBy("rank", "score").count()) == [(1, 4.0, 3000), (2, 3.0, 3000)]
 
 
+def test_the_pairs_of_one_huge_pool_are_merged_in_many_tasks(large, tasks, settings, monkeypatch):
+    pairs = "'d' as declaration_id", "string(least(id, 7999)) as regulation_id"
+    table = large("'lexical' as scorer", *pairs, "double(id) as score")
+    settings({GROUP_ROWS.setting: 100})
+    merged = []
+    monkeypatch.setattr(scores, "first_rows", lambda frame, *cut: merged.append(frame) or skew.first_rows(frame, *cut))
+    lists = scores.top_k(table, 2).kept
+    assert rows(lists) == [("lexical", "d", 1, "7999", 11_999.0), ("lexical", "d", 2, "7998", 7998.0)]
+    assert largest_share(merged[-1]) < 2 / tasks
+
+
 def test_the_pairs_of_large_runs_are_dealt_out_before_they_are_compared(two_runs, tasks):
     overlap = comparison.run_overlap(two_runs)
     first_shuffle = physical_plan(overlap).rsplit("Exchange hashpartitioning", 1)[1]
