@@ -1,26 +1,35 @@
 """Fine-tune a pair model that is built on a frozen encoder.
 
 The pretrained model is the encoder's cosine: the sum of the axis-by-axis products of two unit embeddings. Tuning
-gives each axis its own weight, and learns how far to trust the first stage beside them. Every text is embedded once,
-in the encoder's own batches, and the embeddings are joined to the pairs, so an encoder may be of any size.
+gives each axis its own weight, and learns how far to trust the first stage beside them. Texts are embedded in the
+encoder's own batches and never pair by pair, so an encoder may be of any size.
+
+Pairs meet their embeddings in one of two ways, with the same result. Where the regulations' embeddings can be
+broadcast, a declaration's pairs travel as one list to the task that embeds its text. Otherwise both embeddings are
+joined to every pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tariffmatch.functions.numbers import comparable_score
+from tariffmatch.functions.numbers import COARSE_SCORE, SCORE_STEPS_PER_UNIT, comparable_score
 from tariffmatch.functions.text import declaration_text, search_text
 from tariffmatch.operators.embedding import PASSAGE_PREFIX, QUERY_PREFIX, Encoder, embed
-from tariffmatch.operators.learning import COEFFICIENT_DECIMALS, answers_of, fit_logistic, labelled_examples
+from tariffmatch.operators.learning import COEFFICIENT_DECIMALS, Examples, answers_of, fit_logistic, labelled_examples
 from tariffmatch.operators.reranking import FIRST_STAGE_NAMES, reorder
-from tariffmatch.operators.search.matrices import from_arrow, to_arrow
-from tariffmatch.runtime.session import run_together
+from tariffmatch.operators.search.matrices import comparable, from_arrow, to_arrow
+from tariffmatch.operators.search.vectors import Block, VectorTable
+from tariffmatch.runtime.sizing import BROADCAST_BYTES, measure
 from tariffmatch.runtime.skew import join_lookup
 from tariffmatch.runtime.workspace import materialize, store
 from tariffmatch.schema import RANKING_COLUMNS, TOP_K, require_positive
@@ -29,6 +38,10 @@ CLOSEST_RIVALS = 10
 # The intercept, the first-stage rank, the lexical score and the plain cosine come before the axes.
 COMMON_FEATURES = 4
 VECTORS = ("declaration_vector", "regulation_vector")
+# Few enough to stay in the processor's cache.
+PRODUCTS_AT_ONCE = 1 << 18
+
+Fit = Callable[..., np.ndarray]
 
 
 class TunedWeights(NamedTuple):
@@ -37,31 +50,93 @@ class TunedWeights(NamedTuple):
     axes: list[float]
 
 
+class ListedPairs(NamedTuple):
+    """Pairs whose ``document`` is a row number in the broadcast ``documents``, which are in ascending id order."""
+
+    pairs: DataFrame
+    queries: VectorTable
+    documents: Broadcast
+
+    def map_lists(self, work: Callable[[_Lists], pa.RecordBatch], schema: StructType, *carried: str) -> DataFrame:
+        """Apply ``work`` to batches of declarations, each with its embedding and one list per value of its pairs."""
+        names, documents = ("document", "log_first_rank", "lexical_score", *carried), self.documents
+        pairs = self.pairs.withColumn("log_first_rank", F.log("first_rank"))
+        lists = pairs.groupBy(F.col("declaration_id").alias("id")).agg(F.collect_list(F.struct(*names)).alias("pairs"))
+        lists = lists.select("id", *(F.col("pairs")[name].alias(name) for name in names))
+
+        def of_block(block: Block) -> pa.RecordBatch:
+            return work(_Lists(block.rows, block.matrices["embedding"].astype("<f4"), documents.value))
+
+        return self.queries.carrying(lists).map_blocks(partial(map, of_block), schema)
+
+
+class _Lists(NamedTuple):
+    """Some declarations inside a task: their lists, their embeddings, and those of all regulations."""
+
+    rows: pa.RecordBatch
+    queries: np.ndarray
+    documents: pa.RecordBatch
+
+    def owners(self) -> np.ndarray:
+        """For each pair, the row number of its declaration."""
+        return np.repeat(np.arange(len(self.rows)), self.rows["document"].value_lengths().to_numpy())
+
+    def agreements(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """Yield some pairs at a time: which they are, and the products of their two embeddings, axis by axis."""
+        documents = _unpacked(self.documents["regulation_vector"])
+        query, document = self.owners(), _of_pairs(self.rows, "document")
+        step = max(1, PRODUCTS_AT_ONCE // documents.shape[1])
+        for part in (slice(at, at + step) for at in range(0, len(query), step)):
+            yield part, np.multiply(self.queries[query[part]], documents[document[part]], dtype=np.float64)
+
+
+EmbeddedPairs = DataFrame | ListedPairs
+
+
 def embedded_pairs(
     shortlist: DataFrame, declarations: DataFrame, regulations: DataFrame, encoder: Encoder
-) -> DataFrame:
-    """Add ``declaration_vector`` and ``regulation_vector`` to a valid shortlist with its details.
+) -> EmbeddedPairs:
+    """Bring a valid shortlist with its details together with the embeddings of both sides.
 
-    Each is the bytes of its floats, which Spark copies as one value where it would walk through an array.
+    The regulations' are broadcast if they fit, and if that saves copies of them. Otherwise every pair gets a
+    ``declaration_vector`` and a ``regulation_vector``. Each is the bytes of its floats, which Spark copies as one
+    value where it would walk through an array.
     """
 
-    def embedded(table: DataFrame, kind: str, prefix: str, text: Column) -> DataFrame:
-        texts = table.select(F.col(f"{kind}_id").alias("id"), F.concat(F.lit(prefix), text).alias("text"))
+    def texts_of(table: DataFrame, kind: str, prefix: str, text: Column) -> DataFrame:
+        return table.select(F.col(f"{kind}_id").alias("id"), F.concat(F.lit(prefix), text).alias("text"))
+
+    def embedded(texts: DataFrame, kind: str) -> DataFrame:
         vectors = embed(texts, encoder).withColumn("embedding", F.arrow_udf(_packed, "binary")("embedding"))
         return store(vectors).toDF(f"{kind}_id", f"{kind}_vector")
 
-    sides = [
-        lambda: embedded(declarations, "declaration", QUERY_PREFIX, declaration_text()),
-        lambda: embedded(regulations, "regulation", PASSAGE_PREFIX, search_text(["description"])),
-    ]
-    queries, documents = run_together(shortlist.sparkSession, sides)
-    pairs = shortlist.withColumnsRenamed(FIRST_STAGE_NAMES).join(queries, "declaration_id")
-    return join_lookup(pairs, documents, ["regulation_id"])
+    spark, pairs = shortlist.sparkSession, shortlist.withColumnsRenamed(FIRST_STAGE_NAMES)
+    asked = texts_of(declarations, "declaration", QUERY_PREFIX, declaration_text())
+    offered = texts_of(regulations, "regulation", PASSAGE_PREFIX, search_text(["description"]))
+    documents = embedded(offered, "regulation")
+    size = measure(documents)
+    if size.bytes > BROADCAST_BYTES.get(spark) or not 0 < size.rows < pairs.count():
+        return join_lookup(pairs.join(embedded(asked, "declaration"), "declaration_id"), documents, ["regulation_id"])
+
+    (held,) = documents.toArrow().sort_by("regulation_id").combine_chunks().to_batches()
+    numbers = pa.table({"regulation_id": held["regulation_id"], "document": np.arange(len(held), dtype=np.int32)})
+    return ListedPairs(
+        pairs.join(F.broadcast(spark.createDataFrame(numbers)), "regulation_id"),
+        VectorTable(asked, {"embedding": encoder.channel(asked, F.col("text"))}),
+        spark.sparkContext.broadcast(held),
+    )
+
+
+def _of_pairs(lists: pa.RecordBatch, name: str) -> np.ndarray:
+    return lists[name].flatten().to_numpy(zero_copy_only=False)
 
 
 def _packed(embeddings: pa.Array) -> pa.Array:
-    matrix = from_arrow(embeddings).astype("<f4")
-    rows = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix)])
+    return _packed_rows(from_arrow(embeddings).astype("<f4"))
+
+
+def _packed_rows(matrix: np.ndarray) -> pa.Array:
+    rows = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix.ravel())])
     return rows.cast(pa.binary())
 
 
@@ -78,11 +153,55 @@ def _agreement(queries: pa.Array, documents: pa.Array) -> np.ndarray:
 
 def _totals(values: np.ndarray) -> np.ndarray:
     """Add up each row from left to right, so that no sum depends on the batch or the processor."""
-    return values.cumsum(axis=1)[:, -1]
+    # The last column is copied, as a slice would keep all the others in memory.
+    return values.cumsum(axis=1)[:, -1].copy()
+
+
+def _fits_of_joined(pairs: DataFrame) -> tuple[Fit, Fit]:
+    """Store the examples of answered pairs, and return the fits to their common features and to all of them."""
+
+    def cosine_and_axes(queries: pa.Array, documents: pa.Array) -> pa.Array:
+        agreement = _agreement(queries, documents)
+        return to_arrow(np.column_stack([_totals(agreement), agreement]))
+
+    of_texts = F.arrow_udf(cosine_and_axes, "array<double>")(*VECTORS)
+    examples = labelled_examples(pairs, F.concat(F.array(F.lit(1.0), F.log("first_rank"), "lexical_score"), of_texts))
+    without_axes = materialize(examples.withColumn("features", F.slice("features", 1, COMMON_FEATURES)))
+    return partial(fit_logistic, without_axes), partial(fit_logistic, examples)
+
+
+def _fits_of_listed(listed: ListedPairs) -> tuple[Fit, Fit]:
+    """Like :func:`_fits_of_joined`, storing one embedding per declaration. Each pass multiplies the axes anew."""
+    documents, common = listed.documents, ("log_first_rank", "lexical_score", "cosine")
+
+    def with_cosines(lists: _Lists) -> pa.RecordBatch:
+        offsets = lists.rows["document"].offsets.to_numpy()
+        cosines = np.concatenate([_totals(agreement) for _, agreement in lists.agreements()])
+        kept = {name: lists.rows[name] for name in ("document", "label", "log_first_rank", "lexical_score")}
+        cosine = pa.ListArray.from_arrays(offsets - offsets[0], cosines)
+        return pa.record_batch({**kept, "cosine": cosine, "vector": _packed_rows(lists.queries)})
+
+    def without_axes(batch: pa.RecordBatch) -> Iterator[Examples]:
+        label = _of_pairs(batch, "label")
+        yield np.column_stack([np.ones(len(label)), *(_of_pairs(batch, name) for name in common)]), label
+
+    def with_axes(batch: pa.RecordBatch) -> Iterator[Examples]:
+        features, label = next(without_axes(batch))
+        for part, agreement in _Lists(batch, _unpacked(batch["vector"]), documents.value).agreements():
+            yield np.hstack([features[part], agreement]), label[part]
+
+    labelled = listed.pairs.withColumn("label", F.col("regulation_id") == F.col("expected_regulation_id"))
+    numbers = ", ".join(f"{name} array<double>" for name in common)
+    schema = StructType.fromDDL(f"document array<int>, label array<boolean>, {numbers}, vector binary")
+    examples = store(listed._replace(pairs=labelled).map_lists(with_cosines, schema, "label"))
+    return (
+        partial(fit_logistic, examples.select("label", *common), read=without_axes),
+        partial(fit_logistic, examples, read=with_axes),
+    )
 
 
 def tune(
-    pairs: DataFrame, labels: DataFrame, dimensions: int, rivals: int = CLOSEST_RIVALS, freedom: float = 0.5
+    pairs: EmbeddedPairs, labels: DataFrame, dimensions: int, rivals: int = CLOSEST_RIVALS, freedom: float = 0.5
 ) -> TunedWeights:
     """Fit the weights on the :func:`embedded_pairs` of labelled declarations.
 
@@ -92,25 +211,50 @@ def tune(
     """
     require_positive(rivals=rivals)
 
-    def cosine_and_axes(queries: pa.Array, documents: pa.Array) -> pa.Array:
-        agreement = _agreement(queries, documents)
-        return to_arrow(np.column_stack([_totals(agreement), agreement]))
+    def closest(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("first_rank") <= rivals).join(answers_of(labels), "declaration_id")
 
-    closest = pairs.where(F.col("first_rank") <= rivals).join(answers_of(labels), "declaration_id")
-    of_texts = F.arrow_udf(cosine_and_axes, "array<double>")(*VECTORS)
-    examples = labelled_examples(closest, F.concat(F.array(F.lit(1.0), F.log("first_rank"), "lexical_score"), of_texts))
-    without_axes = materialize(examples.withColumn("features", F.slice("features", 1, COMMON_FEATURES)))
-    calibrated = fit_logistic(without_axes, np.zeros(COMMON_FEATURES))
+    if isinstance(pairs, ListedPairs):
+        fit_common, fit_all = _fits_of_listed(pairs._replace(pairs=closest(pairs.pairs)))
+    else:
+        fit_common, fit_all = _fits_of_joined(closest(pairs))
+    calibrated = fit_common(np.zeros(COMMON_FEATURES))
 
     leeway = freedom * max(calibrated[-1], 1.0)
     prior = np.concatenate([calibrated, np.zeros(dimensions)])
     penalty = np.concatenate([np.ones(COMMON_FEATURES), np.full(dimensions, leeway**-2)])
-    _, rank, lexical, cosine, *axes = fit_logistic(examples, prior, penalty).round(COEFFICIENT_DECIMALS).tolist()
+    _, rank, lexical, cosine, *axes = fit_all(prior, penalty).round(COEFFICIENT_DECIMALS).tolist()
     return TunedWeights(rank, lexical, [cosine + axis for axis in axes])
 
 
-def rerank_tuned(pairs: DataFrame, weights: TunedWeights, top_k: int = TOP_K) -> DataFrame:
+def _best_of_lists(lists: _Lists, weights: TunedWeights, top_k: int) -> pa.RecordBatch:
+    axes, owners, of_pairs = np.array(weights.axes), lists.owners(), partial(_of_pairs, lists.rows)
+    score = np.concatenate([_totals(agreement * axes) for _, agreement in lists.agreements()])
+    score += weights.log_first_rank * of_pairs("log_first_rank")
+    score += weights.lexical_score * of_pairs("lexical_score")
+    score = np.where(np.abs(score) < COARSE_SCORE, comparable(score) / SCORE_STEPS_PER_UNIT, score)
+
+    document, first_rank = of_pairs("document"), of_pairs("first_rank")
+    rank = np.arange(1, len(owners) + 1) - np.searchsorted(owners, owners)
+    best = np.lexsort((document, first_rank, -score, owners))[rank <= top_k]
+    return pa.record_batch(
+        {
+            "declaration_id": lists.rows["id"].take(owners[best]),
+            "rank": rank[rank <= top_k].astype(np.int32),
+            "regulation_id": lists.documents["regulation_id"].take(document[best]),
+            "score": score[best],
+            "first_rank": first_rank[best],
+        }
+    )
+
+
+def rerank_tuned(pairs: EmbeddedPairs, weights: TunedWeights, top_k: int = TOP_K) -> DataFrame:
     """Rank :func:`embedded_pairs` by the tuned model, keeping ``first_rank``."""
+    require_positive(top_k=top_k)
+    if isinstance(pairs, ListedPairs):
+        typed = pairs.pairs.withColumns({"rank": F.lit(1), "score": F.lit(None).cast("double")})
+        best = partial(_best_of_lists, weights=weights, top_k=top_k)
+        return pairs.map_lists(best, typed.select(*RANKING_COLUMNS, "first_rank").schema, "first_rank")
     axes = np.array(weights.axes)
 
     def weigh(queries: pa.Array, documents: pa.Array) -> pa.Array:

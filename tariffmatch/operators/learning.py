@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -27,23 +27,39 @@ COEFFICIENT_DECIMALS = 6
 PAIR = ["declaration_id", "regulation_id"]
 FUSION_FEATURES = ("intercept", *SIDES)
 
+# A matrix of features, and the label of each of its rows.
+Examples = tuple[np.ndarray, np.ndarray]
 
-def fit_logistic(examples: DataFrame, prior: np.ndarray, penalty: float | np.ndarray = 1.0) -> np.ndarray:
+
+def _row_by_row(batch: pa.RecordBatch) -> Iterator[Examples]:
+    yield from_arrow(batch["features"]), batch["label"].to_numpy(zero_copy_only=False)
+
+
+def fit_logistic(
+    examples: DataFrame,
+    prior: np.ndarray,
+    penalty: float | np.ndarray = 1.0,
+    read: Callable[[pa.RecordBatch], Iterable[Examples]] = _row_by_row,
+) -> np.ndarray:
     """Minimize the summed log loss plus half the ``penalty`` times the squared distance from ``prior``.
 
     ``examples`` has an array of ``features`` and a boolean ``label``, and should be materialized. Newton's method
     needs about ten passes over it whatever the scale of the features, where a gradient method needs hundreds.
+    Examples that are stored in another form come with the function that can ``read`` a batch of them.
     """
     width = len(prior)
 
     def measure(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        def partial(batch: pa.RecordBatch) -> np.ndarray:
-            features, label = from_arrow(batch["features"]), batch["label"].to_numpy(zero_copy_only=False)
+        def summed(features: np.ndarray, label: np.ndarray) -> np.ndarray:
             margin = features @ at
             chance = np.exp(-np.logaddexp(0, -margin))
             loss = np.logaddexp(0, np.where(label, -margin, margin)).sum()
-            curvature = (features.T * (chance * (1 - chance))) @ features
-            return np.concatenate([[loss], (chance - label) @ features, curvature.ravel()])
+            # A matrix times its own transpose takes half the work of a general product.
+            scaled = features * np.sqrt(chance * (1 - chance))[:, None]
+            return np.concatenate([[loss], (chance - label) @ features, (scaled.T @ scaled).ravel()])
+
+        def partial(batch: pa.RecordBatch) -> np.ndarray:
+            return sum(summed(*part) for part in read(batch))
 
         sums, pull = sum_over_rows(examples, partial, 1 + width + width * width), penalty * (at - prior)
         hessian = sums[1 + width :].reshape(width, width) + np.eye(width) * penalty

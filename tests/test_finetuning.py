@@ -6,7 +6,8 @@ import pytest
 from tariffmatch import ModelEncoder
 from tariffmatch.operators import finetuning, learning
 from tariffmatch.operators.reports import literal_rows
-from tariffmatch.runtime.workspace import materialize
+from tariffmatch.runtime.sizing import ARROW_BATCH_SETTING, BROADCAST_BYTES
+from tariffmatch.runtime.workspace import materialize, store
 from tests.support import physical_plan, rows
 
 
@@ -38,3 +39,56 @@ def test_examples_hold_the_cosine_and_its_axes_and_are_made_by_the_batch(spark,
         (pytest.approx([1, 0, 0.5, 0.6, 0.6, 0]), False),
         (pytest.approx([1, np.log(2), 0.25, 0.8, 0, 0.8]), True),
     ]
+
+
+@pytest.fixture
+def shortlisted(spark):
+    """Sixty declarations with one to six of nine regulations each. Some regulations share their description."""
+
+    def encode(texts):
+        return np.array([np.random.default_rng(list(text.encode())).normal(size=8) for text in texts])
+
+    declarations = spark.range(60).selectExpr("string(id) declaration_id", "string(id) g31_1", "'' desc_extention")
+    regulations = spark.range(9).selectExpr("string(id) regulation_id", "string(id % 7) description")
+    slots = spark.range(360).selectExpr("id div 6 as list", "int(id % 6 + 1) as rank").where("rank <= list % 6 + 1")
+    ids = "string(list) declaration_id", "rank", "string((list + 2 * rank) % 9) regulation_id"
+    shortlist = slots.selectExpr(*ids, "1d / rank score", "list * rank % 5 / 5d lexical_score").repartition(3)
+    return store(shortlist), declarations, regulations, ModelEncoder(lambda: encode, 8)
+
+
+@pytest.fixture
+def labels(spark):
+    """Forty declarations are labelled, five of them twice."""
+    return spark.range(45).selectExpr("string(id % 40) declaration_id", "string((id + 4) % 9) expected_regulation_id")
+
+
+def test_embeddings_are_not_copied_for_every_pair(shortlisted, labels, monkeypatch):
+    fitted = []
+
+    def fit_logistic(examples, *arguments, **options):
+        fitted.append(examples.count())
+        return learning.fit_logistic(examples, *arguments, **options)
+
+    monkeypatch.setattr(finetuning, "fit_logistic", fit_logistic)
+    pairs = finetuning.embedded_pairs(*shortlisted)
+    lists = finetuning.rerank_tuned(pairs, finetuning.tune(pairs, labels, dimensions=8))
+    assert fitted == [40, 40]
+    assert "regulation_vector" not in physical_plan(lists) and lists.count() == 210
+
+
+def test_listed_and_joined_pairs_give_the_same_model_and_lists(shortlisted, labels, settings, monkeypatch):
+    monkeypatch.setattr(finetuning, "PRODUCTS_AT_ONCE", 32)
+    listed = finetuning.embedded_pairs(*shortlisted)
+    settings({BROADCAST_BYTES.setting: 1, ARROW_BATCH_SETTING: 1000})
+    joined = finetuning.embedded_pairs(*shortlisted)
+    assert isinstance(listed, finetuning.ListedPairs) and "regulation_vector" in joined.columns
+
+    tuned = finetuning.tune(listed, labels, dimensions=8, rivals=4)
+    assert tuned == finetuning.tune(joined, labels, dimensions=8, rivals=4)
+    for weights in tuned, finetuning.TunedWeights(0.0, 0.0, [1.0] * 8), finetuning.TunedWeights(0.0, 1e20, [0.0] * 8):
+        assert rows(finetuning.rerank_tuned(listed, weights, 3)) == rows(finetuning.rerank_tuned(joined, weights, 3))
+
+
+def test_without_labels_both_kinds_of_pairs_learn_nothing(shortlisted, pairs, labels):
+    for embedded, dimensions in (finetuning.embedded_pairs(*shortlisted), 8), (pairs, 2):
+        assert finetuning.tune(embedded, labels.limit(0), dimensions) == (0, 0, [0] * dimensions)
